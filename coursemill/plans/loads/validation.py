@@ -1,0 +1,36 @@
+"""The report that is stored after every load."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from coursemill.operators.profile import profile
+from coursemill.operators.stack import stack
+from coursemill.sinks.folders import publish_folder
+
+
+class Subject(NamedTuple):
+    """A data set that a load read or wrote, and the key that should identify its rows."""
+
+    name: str
+    path: str
+    rows: DataFrame
+    keys: Sequence[str]
+
+
+def validate(subjects: Iterable[Subject], job: str, reports: str, execution_id: int) -> DataFrame:
+    """Profile the data sets in one Spark job, store the report, and return it."""
+    report = stack(
+        profile(subject.rows, subject.keys).select(
+            F.lit(subject.name).alias("dataset"),
+            "*",
+            F.lit(subject.path).alias("path"),
+            F.lit(job).alias("job"),
+        )
+        for subject in subjects
+    )
+    return publish_folder(report, reports, id_execucao=execution_id).rows
