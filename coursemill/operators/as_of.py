@@ -30,12 +30,14 @@ def as_of_join(
     key: str,
     clock: str,
     take: Sequence[str],
+    row_id: Sequence[str],
     rank: Sequence[str] = CHANGE_ORDER,
 ) -> DataFrame:
     """Add the ``take`` columns of the best version of the row's key that is not after the row.
 
     Both sides have the time column ``clock``, and best means last in ``rank``. A null key, a null
-    time or the lack of such a version gives nulls.
+    time or the lack of such a version gives nulls. Rows that are equal in ``row_id`` and time are
+    copies, and appear once.
     """
     candidate = F.struct(F.struct(*rank).alias("rank"), F.struct(*take).alias("taken"))
     offered = (
@@ -43,20 +45,19 @@ def as_of_join(
         .groupBy(key, clock)
         .agg(F.max(candidate).alias("_version"), F.lit(False).alias("_is_row"))
     )
-    asking = rows.withColumns({"_is_row": F.lit(True), "_spread": F.hash(*rows.columns)})
-    merged = materialize(stack([asking, offered]), "as-of")
-    order = KeyOrder.sampled(merged, [key], [clock, "_is_row", "_spread"])
-    answered = order.scan(merged, _best=running_max("_version")).where("_is_row")
+    merged = materialize(stack([rows.withColumn("_is_row", F.lit(True)), offered]), "as-of")
+    order = KeyOrder.sampled(merged, [key], [clock, "_is_row", *row_id])
+    answered = order.scan_distinct(merged, _best=running_max("_version")).where("_is_row")
     return answered.select(*rows.columns, "_best.taken.*")
 
 
 def overlap_join(
-    intervals: DataFrame, versions: DataFrame, key: str, take: Sequence[str]
+    intervals: DataFrame, versions: DataFrame, key: str, take: Sequence[str], row_id: Sequence[str]
 ) -> DataFrame:
     """Cut intervals where their key's versions change, and add each version's ``take`` columns.
 
     Both sides have ``valid_from`` and an exclusive ``valid_to``, which is null for "still valid".
-    Intervals are distinct rows. A key's versions follow one another without gaps and have
+    ``row_id`` identifies an interval. A key's versions follow one another without gaps and have
     consecutive ``version_no``. The part of an interval before the first version gets nulls.
     """
     versions = materialize(versions, "versions")
@@ -71,7 +72,7 @@ def overlap_join(
     ends = intervals.withColumn("_at", F.explode(F.array("valid_from", last_instant)))
     starts = versions.withColumnRenamed("valid_from", "_at")
     spans = (
-        as_of_join(ends, starts, key, "_at", ["version_no"], rank=["version_no"])
+        as_of_join(ends, starts, key, "_at", ["version_no"], row_id, rank=["version_no"])
         .groupBy(*intervals.columns)
         .agg(F.min("version_no").alias("_first"), F.max("version_no").alias("_last"))
     )

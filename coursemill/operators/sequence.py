@@ -25,7 +25,8 @@ class Measure:
 
     ``fold`` is the window aggregate. ``merge`` combines its result within the row's own slice
     with its result over the other slices. A ``nearest`` measure picks one neighbour, so it
-    depends on the order and leaves out the current row.
+    depends on the order and leaves out the current row. One that ``ignores_copies`` gives the
+    first copy of a row the same result however often any row is repeated.
     """
 
     value: Column
@@ -33,6 +34,7 @@ class Measure:
     merge: Callable[[Column, Column], Column]
     nearest: bool = False
     looks_ahead: bool = False
+    ignores_copies: bool = False
 
     def window(self, keys: Sequence[str], order: Sequence[str], with_own: bool) -> WindowSpec:
         """The frame from the far end up to the current row, which Spark folds in linear time."""
@@ -53,7 +55,7 @@ _last_present = partial(F.last, ignorenulls=True)
 
 def previous(value: ColumnLike) -> Measure:
     """The nearest non-null value among the earlier rows."""
-    return Measure(as_column(value), _last_present, F.coalesce, nearest=True)
+    return Measure(as_column(value), _last_present, F.coalesce, nearest=True, ignores_copies=True)
 
 
 def following(value: ColumnLike) -> Measure:
@@ -63,7 +65,7 @@ def following(value: ColumnLike) -> Measure:
 
 def running_max(value: ColumnLike) -> Measure:
     """The greatest value up to and including the current row."""
-    return Measure(as_column(value), F.max, F.greatest)
+    return Measure(as_column(value), F.max, F.greatest, ignores_copies=True)
 
 
 def running_sum(value: ColumnLike) -> Measure:
@@ -84,44 +86,66 @@ class KeyOrder:
     order: Sequence[str]
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    has_hot_copies: bool = False
 
     @classmethod
     def sampled(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> KeyOrder:
         """Choose cuts from a sample. Pass the cheapest frame that is spread like those to scan."""
-        sample = bounded_sample(rows.select(*keys, *order))
-        cuts = (
-            sample.groupBy(*keys)
-            .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts"))
-            .where(F.size("_cuts") >= HOT_KEY_HITS)
+        points = bounded_sample(rows.select(*keys, *order)).groupBy(*keys, *order)
+        hot_keys = (
+            points.agg(F.count("*").alias("_hits"))
+            .groupBy(*keys)
+            .agg(
+                F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"),
+                F.sum("_hits").alias("_key_hits"),
+                F.max("_hits").alias("_row_hits"),
+            )
+            .where(F.col("_key_hits") >= HOT_KEY_HITS)
         )
-        frozen = cuts.toArrow()
+        # Every branch of a scan has to see the same cuts, so the sample is taken only once.
+        frozen = hot_keys.toArrow()
         if frozen.num_rows == 0:
             return cls(keys, order)
-        most_cuts = max(len(points) for points in frozen["_cuts"])
-        return cls(keys, order, rows.sparkSession.createDataFrame(frozen, cuts.schema), most_cuts)
+        return cls(
+            keys,
+            order,
+            cuts=rows.sparkSession.createDataFrame(frozen, hot_keys.schema).select(*keys, "_cuts"),
+            most_cuts=max(len(cuts) for cuts in frozen["_cuts"]),
+            has_hot_copies=max(frozen["_row_hits"].to_pylist()) >= HOT_KEY_HITS,
+        )
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure. The order must tell the rows of a key apart."""
-        if self.cuts is None:
-            return rows.withColumns(self._within(self.keys, measures))
-        within = self._within([*self.keys, "_slice"], measures)
-        carried = self._carried(self._sliced(rows, "inner"), measures)
-        joined = _attach(self._sliced(rows, "left"), carried, [*self.keys, "_slice"], "left")
-        return joined.select(
-            *rows.columns,
-            *(
-                measure.merge(within[name], F.col(f"_carried_{name}")).alias(name)
-                for name, measure in measures.items()
-            ),
-        )
-
-    def _within(self, keys: Sequence[str], measures: Mapping[str, Measure]) -> dict[str, Column]:
-        return {
+        return self._scan(rows, measures).drop("_is_copy")
+
+    def scan_distinct(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+        """Like `scan`, for rows that may be repeated; each is kept once.
+
+        Sorting puts copies next to each other, so dropping them needs no shuffle of its own. Only
+        if one row has too many copies for a task, or they would distort a measure, are they
+        aggregated away beforehand.
+        """
+        if self.has_hot_copies or not all(measure.ignores_copies for measure in measures.values()):
+            return self.scan(rows.distinct(), **measures)
+        return self._scan(rows, measures).where(~F.col("_is_copy")).drop("_is_copy")
+
+    def _scan(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+        groups = self.keys if self.cuts is None else [*self.keys, "_slice"]
+        results = {
             name: measure.fold(measure.value).over(
-                measure.window(keys, self.order, with_own=not measure.nearest)
+                measure.window(groups, self.order, with_own=not measure.nearest)
             )
             for name, measure in measures.items()
         }
+        placed = rows
+        if self.cuts is not None:
+            carried = self._carried(self._sliced(rows, "inner"), measures)
+            placed = _attach(self._sliced(rows, "left"), carried, groups, "left")
+            for name, measure in measures.items():
+                results[name] = measure.merge(results[name], F.col(f"_carried_{name}"))
+        in_order = Window.partitionBy(*groups).orderBy(*self.order)
+        results["_is_copy"] = F.row_number().over(in_order) > F.rank().over(in_order)
+        return placed.select(*rows.columns, *(value.alias(name) for name, value in results.items()))
 
     def _sliced(self, rows: DataFrame, how: str) -> DataFrame:
         """Number each row's slice by a binary search among its key's cuts."""

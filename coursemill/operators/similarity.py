@@ -2,8 +2,9 @@
 
 Cut a text into equal cells. Two edits touch at most two cells, so a close text agrees with it
 everywhere else, shifted by what the edits inserted or deleted. Each text is therefore filed under
-one signature per pair of cells: a hash of what lies outside them. Only texts that share a
-signature, a block, can be close.
+one signature per pair of cells: a hash of what lies outside them. A text that searches, a probe,
+is filed once per shift that the edits may have caused. Only texts that share a signature, a block,
+can be close.
 
 Texts with much in common, such as "Bacharelado em ...", make crowded blocks. These are not
 compared but filed again with finer cells, until one side of each block is small or a cell is
@@ -12,8 +13,6 @@ a single character. No candidate is ever dropped, and texts count in full, whate
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +25,9 @@ MAX_EDITS = 2
 # Every pass cuts each cell into this many.
 _CELL_SPLIT = 3
 
-# How the first and the second edit may change a text's length.
-_SHIFTS = list(product((-1, 0, 1), repeat=2))
-
 
 def close_pairs(
-    texts: DataFrame, others: DataFrame | None = None, block_rows: int = 64
+    texts: DataFrame, others: DataFrame | None = None, block_rows: int = 256
 ) -> DataFrame:
     """Return ``text``, ``other`` and their ``distance`` for all pairs at distance 1 or 2.
 
@@ -39,28 +35,47 @@ def close_pairs(
     themselves, and each pair appears once. A block is compared as soon as one of its sides has at
     most ``block_rows`` rows, which affects the speed and not the result.
     """
-    among_themselves = others is None
-    shifts = [shift for shift in _SHIFTS if sum(shift) >= 0 or not among_themselves]
-    sides = stack(
-        frame.toDF("text").dropna().distinct().withColumn("is_probe", F.lit(is_probe))
-        for frame, is_probe in ((texts, True), (texts if among_themselves else others, False))
-    )
-    guesses = F.when(F.col("is_probe"), _int_pairs(shifts)).otherwise(_int_pairs([(0, 0)]))
-    whole = materialize(sides, "texts").select(
-        "*",
-        F.inline(guesses).alias("first_shift", "second_shift"),
-        F.lit(0).cast("bigint").alias("first_cell"),
-        F.lit(0).cast("bigint").alias("second_cell"),
+    # Among themselves, only the longer text of a pair needs to search.
+    one_way = others is None
+    sides = stack([_side(texts, is_probe=True), _side(texts if one_way else others, is_probe=False)])
+    # A text is cheap to store but costly to file, so the texts are spread over all cores.
+    spread = sides.repartition(texts.sparkSession.sparkContext.defaultParallelism, "text")
+    stored = materialize(spread.withColumn("parity", _character_parity("text")), "texts")
+
+    is_probe = F.col("is_probe")
+    surpluses = F.lit(list(range(0 if one_way else -MAX_EDITS, MAX_EDITS + 1)))
+    whole = stored.withColumns(
+        {
+            "surplus": F.explode(F.when(is_probe, surpluses).otherwise(F.lit([0]))),
+            "first_shift": F.when(~is_probe, 0),
+            "first_cell": F.lit(0).cast("bigint"),
+            "second_cell": F.lit(0).cast("bigint"),
+        }
     )
     filed = _file_into_small_blocks(whole, block_rows)
-    probes = filed.where("is_probe").select("block", "text")
-    partners = filed.where(~F.col("is_probe")).select("block", F.col("text").alias("other"))
-    candidates = enrich(probes, partners, ["block"], "inner")
-    if among_themselves:
-        text, other = (F.struct(F.length(name), F.col(name).alias("x")) for name in ("text", "other"))
-        candidates = candidates.where(text > other)
+
+    probes = filed.where(is_probe).select("block", "text", "parity", "surplus")
+    partners = filed.where(~is_probe).selectExpr("block", "text AS other", "parity AS other_parity")
+    candidates = enrich(probes, partners.hint("merge"), ["block"], "inner").where(
+        F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))) <= 2 * MAX_EDITS
+    )
+    if one_way:
+        candidates = candidates.where((F.col("surplus") > 0) | (F.col("text") > F.col("other")))
     distance = F.levenshtein("text", "other", MAX_EDITS).alias("distance")
-    return candidates.select("text", "other", distance).where(F.col("distance") > 0).distinct()
+    unequal = candidates.where(F.col("text") != F.col("other"))
+    return unequal.select("text", "other", distance).where(F.col("distance") > 0).distinct()
+
+
+def _side(texts: DataFrame, is_probe: bool) -> DataFrame:
+    return texts.toDF("text").dropna().distinct().withColumn("is_probe", F.lit(is_probe))
+
+
+def _character_parity(text: str) -> Column:
+    """One bit per class of characters, set if the text has an odd number of them.
+
+    An edit flips at most two bits, which rules out most candidates before their edits are counted.
+    """
+    return F.expr(f"aggregate(split({text}, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c)))")
 
 
 def _file_into_small_blocks(pending: DataFrame, block_rows: int) -> DataFrame:
@@ -68,50 +83,54 @@ def _file_into_small_blocks(pending: DataFrame, block_rows: int) -> DataFrame:
     settled, cells = [], 1
     while not settled or not pending.isEmpty():
         cells *= _CELL_SPLIT
-        filed = _file(pending, cells)
+        filed = _narrowed(pending).withColumn("block", _signature(cells))
         blocks = filed.groupBy("block").agg(
             F.least(F.count_if("is_probe"), F.count_if(~F.col("is_probe"))).alias("smaller_side"),
             (F.min(F.xxhash64("text")) != F.max(F.xxhash64("text"))).alias("varied"),
         )
         useful = blocks.where((F.col("smaller_side") > 0) & F.col("varied")).drop("varied")
-        sized = materialize(enrich(filed, useful, ["block"], "inner"), "blocks")
+        # Spark's size estimates ignore generated rows, so it must not pick a broadcast here.
+        sized = materialize(enrich(filed, useful.hint("merge"), ["block"], "inner"), "blocks")
         crowded = (F.col("smaller_side") > block_rows) & (_partner_length() > cells)
         settled.append(sized.where(~crowded))
         pending = sized.where(crowded).drop("block", "smaller_side")
     return stack(settled)
 
 
-def _file(rows: DataFrame, cells: int) -> DataFrame:
-    """Narrow each edit down to a part of its cell, and hash the text outside the two parts."""
-    parts = _int_pairs(list(product(range(_CELL_SPLIT), repeat=2)))
-    narrowed = rows.select("*", F.inline(parts).alias("first_part", "second_part")).withColumns(
-        {
-            "first_cell": F.col("first_cell") * _CELL_SPLIT + F.col("first_part"),
-            "second_cell": F.col("second_cell") * _CELL_SPLIT + F.col("second_part"),
-        }
-    )
+def _narrowed(rows: DataFrame) -> DataFrame:
+    """Every way to place each row's two edits in a part of their cells.
+
+    Once text lies between the edits, a probe also has to guess how much of its surplus length is
+    due to the first one.
+    """
+    for cell in ("first_cell", "second_cell"):
+        parts = (F.col(cell) * _CELL_SPLIT + part for part in range(_CELL_SPLIT))
+        rows = rows.withColumn(cell, F.explode(F.array(*parts)))
+    first, second, shift, surplus = map(F.col, ("first_cell", "second_cell", "first_shift", "surplus"))
+    guesses = F.sequence(F.greatest(surplus - 1, F.lit(-1)), F.least(surplus + 1, F.lit(1)))
+    shifts = F.when(shift.isNull() & (second > first + 1), guesses).otherwise(F.array(shift))
+    return rows.where(first <= second).withColumn("first_shift", F.explode(shifts))
+
+
+def _signature(cells: int) -> Column:
+    """A hash of the text before, between and after a row's two cells."""
     first, second, length = F.col("first_cell"), F.col("second_cell"), _partner_length()
 
-    def span(from_cell: Column, to_cell: Column, shift: Column) -> Column:
+    def span(from_cell: Column | int, to_cell: Column | int, shift: Column | int) -> Column:
         start, end = (F.floor(length * cell / cells).cast("int") for cell in (from_cell, to_cell))
         return F.col("text").substr(start + shift + 1, end - start)
 
-    signature = F.xxhash64(
+    return F.xxhash64(
         F.lit(cells),
         length,
         first,
         second,
-        span(F.lit(0), first, F.lit(0)),
-        span(first + 1, second, F.col("first_shift")),
-        span(second + 1, F.lit(cells).cast("bigint"), F.col("first_shift") + F.col("second_shift")),
+        span(0, first, 0),
+        span(first + 1, second, F.coalesce("first_shift", F.lit(0))),
+        span(second + 1, cells, F.col("surplus")),
     )
-    return narrowed.where(first <= second).select(*rows.columns, signature.alias("block"))
 
 
 def _partner_length() -> Column:
-    """The length of the texts that a row can match, given the edits that it assumes."""
-    return F.length("text") - F.col("first_shift") - F.col("second_shift")
-
-
-def _int_pairs(pairs: list[tuple[int, int]]) -> Column:
-    return F.array(*(F.struct(F.lit(first), F.lit(second)) for first, second in pairs))
+    """The length of the texts that a row can match; the cells divide that length."""
+    return (F.length("text") - F.col("surplus")).cast("bigint")

@@ -14,17 +14,18 @@ from coursemill.sources.feeds import COORDINATORS, COURSES, SPECIALITIES
 from coursemill.sources.raw_zone import RawLocation, RawZone
 
 
-def _with_coordinator_as_of(rows: DataFrame, zone: RawZone, clock: str) -> DataFrame:
+def _with_coordinator_as_of(rows: DataFrame, row_id: str, zone: RawZone, clock: str) -> DataFrame:
     """Add ``corcod`` and ``cornomechefe`` from the lookup rows that precede a row on a clock."""
-    assigned = as_of_join(rows, zone.changes(COURSES), "curcod", clock, ["corcod"])
-    return as_of_join(assigned, zone.changes(COORDINATORS), "corcod", clock, ["cornomechefe"])
+    for feed in (COURSES, COORDINATORS):
+        rows = as_of_join(rows, zone.changes(feed), *feed.key, clock, feed.attributes, [row_id])
+    return rows
 
 
 def coordinator_at_change_time(spark: SparkSession, raw: RawLocation) -> DataFrame:
     """Attach to each speciality change the coordinator who was in charge when it happened."""
     zone = RawZone(spark, raw)
     changes = zone.changes(SPECIALITIES).select("change_id", "espcod", "changed_at", "curcod")
-    return _with_coordinator_as_of(changes.distinct(), zone, "changed_at").drop("curcod")
+    return _with_coordinator_as_of(changes, "change_id", zone, "changed_at").drop("curcod")
 
 
 def coordinator_change_propagation(spark: SparkSession, raw: RawLocation) -> DataFrame:
@@ -36,7 +37,7 @@ def coordinator_change_propagation(spark: SparkSession, raw: RawLocation) -> Dat
     zone = RawZone(spark, raw)
     live = zone.live(SPECIALITIES, "curcod", "landed_at")
     current = course_coordinators(zone).withColumnRenamed("cornomechefe", "current_name")
-    both = enrich(_with_coordinator_as_of(live, zone, "landed_at"), current, ["curcod"])
+    both = enrich(_with_coordinator_as_of(live, "espcod", zone, "landed_at"), current, ["curcod"])
     return both.where(differs("cornomechefe", "current_name")).select(
         F.col("espcod").alias("cd_curso"),
         "curcod",
@@ -52,5 +53,7 @@ def coordinator_timeline(spark: SparkSession, raw: RawLocation) -> DataFrame:
     names = dated_versions(zone.changes(COORDINATORS), "corcod", ["cornomechefe"])
     # Before its first row a code has no name, so a first version without one changes nothing.
     names = names.where((F.col("version_no") > 1) | F.col("cornomechefe").isNotNull())
-    timeline = overlap_join(assignments.drop("version_no"), names, "corcod", ["cornomechefe"])
+    timeline = overlap_join(
+        assignments.drop("version_no"), names, "corcod", ["cornomechefe"], ["curcod", "valid_from"]
+    )
     return timeline.select("curcod", "valid_from", "valid_to", "corcod", "cornomechefe")

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coursemill.functions.columns import all_present, differs
+from coursemill.functions.columns import differs
 from coursemill.functions.times import elapsed
 from coursemill.operators.latest import CHANGE_ORDER, latest_per_key
 from coursemill.operators.sequence import KeyOrder, previous
@@ -33,13 +33,13 @@ def attribute_change_log(spark: SparkSession, raw: RawLocation) -> DataFrame:
 
     Deletes are left out, because some carry only the key and would seem to blank everything.
     """
-    changes = RawZone(spark, raw).changes(SPECIALITIES)
-    order = KeyOrder.sampled(changes, ["espcod"], CHANGE_ORDER)
-    edits = changes.where(all_present("espcod", "changed_at") & ~is_delete())
-    distinct = edits.select("espcod", *CHANGE_ORDER, *AUDITED_COLUMNS).distinct()
+    zone = RawZone(spark, raw)
+    order = KeyOrder.sampled(zone.changes(SPECIALITIES), ["espcod"], CHANGE_ORDER)
+    edits = zone.sequenced(SPECIALITIES).where(~is_delete())
+    audited = edits.select("espcod", *CHANGE_ORDER, *AUDITED_COLUMNS)
 
     record, before = F.struct(*AUDITED_COLUMNS), F.col("before")
-    altered = order.scan(distinct, before=previous(record)).where(before != record)
+    altered = order.scan_distinct(audited, before=previous(record)).where(before != record)
     entries = (
         F.struct(
             F.lit(name).alias("column_name"),
@@ -62,8 +62,8 @@ def edit_sessions(spark: SparkSession, raw: RawLocation, gap_minutes: int = 30)
     first. The window then sees at most one row per slot of a key, however often it is rewritten.
     """
     gap = timedelta(minutes=gap_minutes)
-    changes = RawZone(spark, raw).changes(SPECIALITIES).select("espcod", *CHANGE_ORDER, "tp_oper")
-    distinct = changes.where(all_present("espcod", "changed_at")).distinct()
+    changes = RawZone(spark, raw).sequenced(SPECIALITIES)
+    distinct = changes.select("espcod", *CHANGE_ORDER, "tp_oper").distinct()
     slots = latest_per_key(
         distinct.withColumn("slot", F.floor(F.unix_seconds("changed_at") / gap.total_seconds())),
         ["espcod", "slot"],

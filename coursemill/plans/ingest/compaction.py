@@ -25,10 +25,11 @@ def compact(rows: DataFrame, feed: Feed) -> DataFrame:
     operation = F.col("tp_oper")
     standing = F.struct(F.when(operation.isin(INSERT, UPDATE), content).alias("content"))
 
-    order = KeyOrder.sampled(feed.timed(rows), feed.key, CHANGE_ORDER)
-    compared = order.scan(feed.timed(rows.distinct()), before=previous(F.when(in_sequence, standing)))
-    is_idle = in_sequence & operation.eqNullSafe(UPDATE) & F.col("before.content").eqNullSafe(content)
-    return compared.where(~is_idle).select(*rows.columns)
+    changes = feed.timed(rows)
+    order = KeyOrder.sampled(changes, feed.key, CHANGE_ORDER)
+    compared = order.scan_distinct(changes, before=previous(F.when(in_sequence, standing)))
+    repeats = operation.eqNullSafe(UPDATE) & F.col("before.content").eqNullSafe(content)
+    return compared.where(~(in_sequence & repeats)).select(*rows.columns)
 
 
 def change_log_compaction(

@@ -42,10 +42,13 @@ def course_successor_chains(spark: SparkSession, raw: RawLocation) -> DataFrame:
 
     A course's successor is the one to which most of its specialities moved.
     """
-    changes = RawZone(spark, raw).changes(SPECIALITIES).select("espcod", *CHANGE_ORDER, "curcod")
-    order = KeyOrder.sampled(changes, ["espcod"], CHANGE_ORDER)
-    placed = changes.where(all_present("espcod", "changed_at") & is_filled("curcod")).distinct()
-    moves = order.scan(placed, node=previous("curcod")).where(F.col("node") != F.col("curcod"))
+    zone = RawZone(spark, raw)
+    order = KeyOrder.sampled(zone.changes(SPECIALITIES), ["espcod"], CHANGE_ORDER)
+    placed = zone.sequenced(SPECIALITIES).where(is_filled("curcod"))
+    steps = order.scan_distinct(
+        placed.select("espcod", *CHANGE_ORDER, "curcod"), node=previous("curcod")
+    )
+    moves = steps.where(F.col("node") != F.col("curcod"))
     successors = (
         moves.groupBy("node", "curcod")
         .agg(F.count_distinct("espcod").alias("movers"))

@@ -42,7 +42,7 @@ def late_arrival_report(spark: SparkSession, raw: RawLocation) -> DataFrame:
     )
     # Changes that land together are ordered by change time, so they never overtake one another.
     order = KeyOrder.sampled(changes, ["table_name", "natural_key"], ["landed_at", *CHANGE_ORDER])
-    arrivals = order.scan(changes.distinct(), newest=running_max("changed_at"))
+    arrivals = order.scan_distinct(changes, newest=running_max("changed_at"))
 
     lag, no_lag = elapsed("changed_at", "landed_at"), timedelta(0)
     counted = {

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coursemill.functions.columns import all_present, first_label
 from coursemill.operators.latest import CHANGE_ORDER
 from coursemill.operators.sequence import KeyOrder, previous
+from coursemill.operators.stack import stack_labelled
 from coursemill.sources.feeds import DELETE, ED_COURSES, INSERT, SPECIALITIES, has_valid_operation
 from coursemill.sources.raw_zone import RawLocation, RawZone
 
@@ -17,15 +18,18 @@ def change_sequence_anomalies(spark: SparkSession, raw: RawLocation) -> DataFram
 
     A change with an invalid operation is reported, and then skipped when judging the next one.
     """
-    changes = (
-        RawZone(spark, raw)
-        .stacked(SPECIALITIES, ED_COURSES)
-        .select("table_name", "change_id", "natural_key", "changed_at", "tp_oper")
-    )
-    order = KeyOrder.sampled(changes, ["table_name", "natural_key"], CHANGE_ORDER)
+    zone = RawZone(spark, raw)
+    feeds = (SPECIALITIES, ED_COURSES)
+    order = KeyOrder.sampled(zone.stacked(*feeds), ["table_name", "natural_key"], CHANGE_ORDER)
+    logs = {
+        feed.name: zone.sequenced(feed).select(
+            "change_id", F.col(*feed.key).alias("natural_key"), "changed_at", "tp_oper"
+        )
+        for feed in feeds
+    }
     operation, before = F.col("tp_oper"), F.col("previous_oper")
-    judged = order.scan(
-        changes.where(all_present("natural_key", "changed_at")).distinct(),
+    judged = order.scan_distinct(
+        stack_labelled(logs, "table_name"),
         previous_oper=previous(F.when(has_valid_operation(), operation)),
     )
     anomaly = first_label(

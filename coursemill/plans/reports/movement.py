@@ -48,8 +48,7 @@ def _net_moves(zone: RawZone, first_month: date) -> DataFrame:
     its last change of each month before any window sees it.
     """
     earlier = F.add_months(F.lit(first_month.replace(day=1)), -1)
-    changes = zone.changes(SPECIALITIES).where(all_present("espcod", "changed_at"))
-    monthly = changes.select(
+    monthly = zone.sequenced(SPECIALITIES).select(
         "espcod",
         F.greatest(month_of("changed_at"), earlier).alias("month"),
         *CHANGE_ORDER,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from coursemill import files
 from coursemill.sources.scan import scan
+from coursemill.workspace import SPLITTABLE
 
 
 class Published(NamedTuple):
@@ -29,7 +30,8 @@ def write_folders(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
     Rows are regrouped by folder first, which avoids a small file per task and folder. Spark splits
     a large folder over as many tasks as its size calls for.
     """
-    rows.hint("rebalance", *folders).write.partitionBy(*folders).parquet(path)
+    writer = rows.hint("rebalance", *folders).write.options(**SPLITTABLE)
+    writer.partitionBy(*folders).parquet(path)
 
 
 def publish_folders(rows: DataFrame, path: str, folders: Sequence[str]) -> None:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coursemill.functions.columns import all_present
 from coursemill.functions.times import parse_time
 from coursemill.schema import LONG, TEXT, TIME, declare
 
@@ -59,6 +60,16 @@ class Feed:
         """Add ``changed_at``, the parsed change time, which is null if the text is unparsable."""
         return rows.withColumn("changed_at", parse_time(self.time_column))
 
+    def sequenced(self, rows: DataFrame) -> DataFrame:
+        """Like `timed`, but only the changes that have a key and a parsable time.
+
+        The time passes through a generator, which keeps the optimizer from parsing it a second
+        time for the filter.
+        """
+        keyed = rows.where(all_present(*self.key))
+        parsed = keyed.withColumn("changed_at", F.explode(F.array(parse_time(self.time_column))))
+        return parsed.where(F.col("changed_at").isNotNull())
+
 
 SPECIALITIES = Feed(
     "specialities",

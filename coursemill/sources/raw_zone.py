@@ -61,6 +61,10 @@ class RawZone:
         """The feed's rows with their parsed ``changed_at``."""
         return feed.timed(self.rows(feed))
 
+    def sequenced(self, feed: Feed) -> DataFrame:
+        """The changes that have a place in their record's history: a key and a parsable time."""
+        return feed.sequenced(self.rows(feed))
+
     def stacked(self, *feeds: Feed) -> DataFrame:
         """The changes of several feeds, with ``table_name`` and the first key as ``natural_key``."""
         logs = {

@@ -15,6 +15,10 @@ from coursemill import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Writer options for files that other jobs read. A task cannot read less than one row group, and
+# these rows compress so well that a group of the default size would hold millions of them.
+SPLITTABLE = {"parquet.block.row.count.limit": "100000"}
+
 _run_folders: dict[tuple[str, str], str] = {}
 
 
@@ -41,5 +45,5 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once into a scratch table, and return a scan of that table."""
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.options(**SPLITTABLE).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
