@@ -71,8 +71,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         reading = _reading(hints[name])
         if reading is None:
             continue
-        # Without an output a job works in a scratch folder, which ends with the application.
-        required = parameter.default is parameter.empty or name == "output"
+        required = _is_required(parameter)
         command.add_argument(
             f"--{name.replace('_', '-')}",
             required=required,
@@ -82,6 +81,12 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         )
 
 
+def _is_required(parameter: inspect.Parameter) -> bool:
+    """A scheduled run must not fall back on a scratch output or on a fixed date by accident."""
+    has_no_default = parameter.default is parameter.empty
+    return has_no_default or parameter.name == "output" or isinstance(parameter.default, date)
+
+
 def _reading(hint: Any) -> dict[str, Any] | None:
     """How argparse reads a value of a type; None if the type has no text form."""
     parts = [part for part in get_args(hint) if part is not NoneType]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ def map_code(
     keep long dictionaries in a table and join them.
     """
     code = as_column(code)
-    entries = [F.lit(part) for entry in dictionary.items() if entry[0] is not None for part in entry]
-    literal = F.create_map(*entries).cast("map<string,string>")
+    entries = (entry for entry in dictionary.items() if entry[0] is not None)
+    literal = F.create_map(*map(F.lit, chain.from_iterable(entries))).cast("map<string,string>")
     mapped = F.coalesce(F.try_element_at(literal, code), F.lit(unknown))
     return F.when(code.isNull(), F.lit(dictionary.get(None))).otherwise(mapped)

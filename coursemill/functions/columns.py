@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,9 +15,18 @@ def as_column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def all_present(*values: ColumnLike) -> Column:
-    """True if none of the values is null."""
-    return reduce(operator.and_, (as_column(value).isNotNull() for value in values))
+def quoted(*names: str) -> str:
+    """Column names as they are written in SQL text, joined by commas.
+
+    The most used expressions are SQL text, which reaches the JVM in one call and not in several
+    per operator.
+    """
+    return ", ".join("`" + name.replace("`", "``") + "`" for name in names)
+
+
+def all_present(*names: str) -> Column:
+    """True if none of the columns is null."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
 def differs(left: ColumnLike, right: ColumnLike) -> Column:

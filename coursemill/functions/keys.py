@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coursemill.functions.columns import ColumnLike, all_present, as_column
+from coursemill.functions.columns import ColumnLike, as_column
 
 # The key of the dimension member that stands for "not applicable".
 SENTINEL = "-2"
@@ -30,8 +30,10 @@ def surrogate_key(source_id: int, *codes: ColumnLike) -> Column:
     length, which keeps ``("1-2", "3")`` apart from ``("1", "2-3")``.
     """
     *leading, last = (as_column(code).cast("string") for code in codes)
-    delimited = (F.concat(F.length(code).cast("string"), F.lit(":"), code) for code in leading)
-    return F.when(all_present(*codes), published_key(source_id, *delimited, last))
+    delimited = (
+        F.concat(F.length(code).cast("string"), F.lit(":"), code, F.lit("-")) for code in leading
+    )
+    return F.md5(F.concat(F.lit(f"{source_id}-"), *delimited, last))
 
 
 def or_sentinel(key: ColumnLike) -> Column:

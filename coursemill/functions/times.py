@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coursemill.functions.columns import ColumnLike, as_column
+from coursemill.functions.columns import ColumnLike, quoted
 
 # How the source systems write change times: the standard layout, then those seen by mistake.
 STANDARD_LAYOUT = "MM/dd/yyyy HH:mm:ss[.SSS]"
@@ -20,31 +20,37 @@ _CLOCKS = {"": "", "HH:mm:ss": r"\d\d:\d\d:\d\d", "HH:mm:ss[.SSS]": r"\d\d:\d\d:
 _SECONDS_PER_DAY = 86_400
 
 
-def parse_time(text: ColumnLike, layout: str = STANDARD_LAYOUT) -> Column:
-    """The instant that the whole text names; null for any other text or an impossible time.
+def parse_time(column: str, layout: str = STANDARD_LAYOUT) -> Column:
+    """The instant that a column's whole text names; null for other text or an impossible time.
 
     A layout has the fields ``yyyy``, ``MM`` and ``dd`` in any order, and may end with ``HH:mm:ss``
     or ``HH:mm:ss[.SSS]``. Fields have a fixed width, so they are cut out by position and cast,
-    which costs about half as much as Spark's pattern parser.
+    which costs about half as much as Spark's pattern parser. Counting seconds from the epoch then
+    places the time in UTC without a zone lookup per row.
     """
-    text = as_column(text)
     date_layout = layout.split("HH")[0]
     clock_layout = layout.removeprefix(date_layout)
     pieces = re.split("(yyyy|MM|dd)", date_layout)
-    if sorted(pieces[1::2]) != sorted(_DATE_FIELDS) or clock_layout not in _CLOCKS:
+    if sorted(pieces[1::2]) != sorted(_DATE_FIELDS) or clock_layout not in _CLOCKS or "'" in layout:
         raise ValueError(f"Unsupported time layout: {layout}")
     shape = "".join(_DATE_FIELDS.get(piece, re.escape(piece)) for piece in pieces)
-    day = F.concat_ws("-", *(text.substr(layout.index(f) + 1, len(f)) for f in _DATE_FIELDS))
-    clock = text.substr(len(date_layout) + 1, len(clock_layout)) if clock_layout else "00:00:00"
-    iso = F.concat(day, F.lit(" "), F.lit(clock), F.lit("Z"))
-    return F.when(text.rlike(rf"^{shape}{_CLOCKS[clock_layout]}\z"), iso.try_cast("timestamp"))
 
+    text = quoted(column)
+    fields = (f"substr({text}, {layout.index(name) + 1}, {len(name)})" for name in _DATE_FIELDS)
+    clock = f"substr({text}, {len(date_layout) + 1})" if clock_layout else "'00:00:00'"
+    iso = " || '-' || ".join(fields) + f" || ' ' || {clock}"
+    since_epoch = f"try_cast({iso} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ '1970-01-01'"
+    return F.expr(
+        rf"CASE WHEN {text} RLIKE r'^{shape}{_CLOCKS[clock_layout]}\z' "
+        f"THEN timestamp_seconds(CAST({since_epoch} AS DECIMAL(18, 6))) END"
+    )
 
-def parse_time_leniently(text: ColumnLike, layouts: Sequence[str] = KNOWN_LAYOUTS) -> Column:
+
+def parse_time_leniently(column: str, layouts: Sequence[str] = KNOWN_LAYOUTS) -> Column:
     """A struct of ``format_no`` (from 1) and ``changed_at`` for the first layout that fits."""
     attempts = []
     for number, layout in enumerate(layouts, start=1):
-        parsed = parse_time(text, layout)
+        parsed = parse_time(column, layout)
         outcome = F.struct(F.lit(number).alias("format_no"), parsed.alias("changed_at"))
         attempts.append(F.when(parsed.isNotNull(), outcome))
     return F.coalesce(*attempts)

@@ -12,9 +12,18 @@ from coursemill.plans.ingest import cleansing, compaction, enrichment, landing
 from coursemill.plans.learning import imputation, linkage, shifts, subjects
 from coursemill.plans.loads import backfill, batch, gate, refresh, republish, upsert
 from coursemill.plans.matching import lineage, names, registry
-from coursemill.plans.monitoring import arrivals, drift, sketches
-from coursemill.plans.quality import codes, durations, keys, offers, reconciliation, sequences
+from coursemill.plans.monitoring import arrivals, completeness, drift, sketches
+from coursemill.plans.quality import (
+    codes,
+    durations,
+    keys,
+    offers,
+    reconciliation,
+    sequences,
+    sheet,
+)
 from coursemill.plans.reports import activity, catalogue, movement
+from coursemill.streaming import coordinators as coordinator_streams
 from coursemill.streaming import counts, courses, mappings
 from coursemill.streaming import offers as offer_streams
 
@@ -61,16 +70,19 @@ JOBS: dict[str, Job] = {
         late_lookups.late_lookup_repair,
         keys.duplicate_key_report,
         keys.lookup_miss_report,
+        keys.padded_key_suggestions,
         keys.join_fanout_audit,
         offers.offer_dropped_courses,
         offers.latest_tie_audit,
         codes.unmapped_codes_report,
         codes.mapping_disagreements,
+        sheet.stale_mapping_rows,
         sequences.change_sequence_anomalies,
         reconciliation.build_reconciliation,
         durations.duration_outliers,
         arrivals.late_arrival_report,
         arrivals.landing_volume_anomalies,
+        completeness.feed_completeness_report,
         drift.code_distribution_drift,
         sketches.approx_distinct_profile,
         sketches.approx_landing_lag_quantiles,
@@ -95,7 +107,7 @@ JOBS: dict[str, Job] = {
         linkage.learned_cross_source_linkage,
         courses.stream_course_dim_build,
         courses.stream_current_upsert,
-        courses.stream_coordinator_lookup,
+        coordinator_streams.stream_coordinator_lookup,
         counts.stream_change_windows,
         counts.stream_quality_monitor,
         mappings.stream_mapping_join,

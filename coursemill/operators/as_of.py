@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.functions.columns import all_present
@@ -18,7 +18,7 @@ from coursemill.operators.latest import CHANGE_ORDER
 from coursemill.operators.lookup import enrich
 from coursemill.operators.sequence import KeyOrder, running_max
 from coursemill.operators.stack import stack
-from coursemill.workspace import materialize
+from coursemill.workspace import materialize_all
 
 # An interval fetches the versions that it spans in pages of this many.
 _VERSIONS_PER_PAGE = 32
@@ -37,7 +37,7 @@ def as_of_join(
 
     Both sides have the time column ``clock``, and best means last in ``rank``. A null key, a null
     time or the lack of such a version gives nulls. Rows that are equal in ``row_id`` and time are
-    copies, and appear once.
+    copies, and appear once. Both inputs are read up to three times, so store costly ones first.
     """
     candidate = F.struct(F.struct(*rank).alias("rank"), F.struct(*take).alias("taken"))
     offered = (
@@ -45,7 +45,7 @@ def as_of_join(
         .groupBy(key, clock)
         .agg(F.max(candidate).alias("_version"), F.lit(False).alias("_is_row"))
     )
-    merged = materialize(stack([rows.withColumn("_is_row", F.lit(True)), offered]), "as-of")
+    merged = stack([rows.withColumn("_is_row", F.lit(True)), offered])
     order = KeyOrder.sampled(merged, [key], [clock, "_is_row", *row_id])
     answered = order.scan_distinct(merged, _best=running_max("_version")).where("_is_row")
     return answered.select(*rows.columns, "_best.taken.*")
@@ -60,34 +60,42 @@ def overlap_join(
     ``row_id`` identifies an interval. A key's versions follow one another without gaps and have
     consecutive ``version_no``. The part of an interval before the first version gets nulls.
     """
-    versions = materialize(versions, "versions")
+    intervals, versions = materialize_all(intervals=intervals, versions=versions)
     before_first = versions.groupBy(key).agg(
         (F.min("version_no") - 1).alias("version_no"),
         instant(datetime.min).alias("valid_from"),
         F.min("valid_from").alias("valid_to"),
     )
     versions = stack([versions, before_first])
+    spans = _with_version_range(intervals, versions, key, row_id)
 
-    last_instant = F.coalesce(F.timestamp_micros(F.unix_micros("valid_to") - 1), instant(datetime.max))
-    ends = intervals.withColumn("_at", F.explode(F.array("valid_from", last_instant)))
+    first, last, number = F.col("_first"), F.col("_last"), F.col("_version.version_no")
+    header = F.struct("version_no", "valid_from", "valid_to").alias("_version")
+    paged = versions.select(key, _page_of("version_no").alias("_page"), header, *take)
+    pages = F.explode_outer(F.sequence(_page_of("_first"), _page_of("_last")))
+    fetched = enrich(spans.withColumn("_page", pages), paged, [key, "_page"])
+    narrowed = {
+        "valid_from": F.greatest("valid_from", "_version.valid_from"),
+        "valid_to": F.least("valid_to", "_version.valid_to"),
+    }
+    pieces = fetched.where(number.isNull() | number.between(first, last)).withColumns(narrowed)
+    return pieces.select(*intervals.columns, *take)
+
+
+def _with_version_range(
+    intervals: DataFrame, versions: DataFrame, key: str, row_id: Sequence[str]
+) -> DataFrame:
+    """Add the numbers of the versions at each interval's ``_first`` and ``_last`` instant."""
+    before_end = F.timestamp_micros(F.unix_micros("valid_to") - 1)
+    instants = F.array("valid_from", F.coalesce(before_end, instant(datetime.max)))
+    ends = intervals.withColumn("_at", F.explode(instants))
     starts = versions.withColumnRenamed("valid_from", "_at")
-    spans = (
+    return (
         as_of_join(ends, starts, key, "_at", ["version_no"], row_id, rank=["version_no"])
         .groupBy(*intervals.columns)
         .agg(F.min("version_no").alias("_first"), F.max("version_no").alias("_last"))
     )
 
-    first_page, last_page, page = (
-        F.floor(F.col(name) / _VERSIONS_PER_PAGE) for name in ("_first", "_last", "version_no")
-    )
-    paged = versions.select(
-        key, page.alias("_page"), F.struct("version_no", "valid_from", "valid_to").alias("_it"), *take
-    )
-    fetching = spans.withColumn("_page", F.explode_outer(F.sequence(first_page, last_page)))
-    spanned = F.col("_it").isNull() | F.col("_it.version_no").between(F.col("_first"), F.col("_last"))
-    narrowed = {
-        "valid_from": F.greatest("valid_from", "_it.valid_from"),
-        "valid_to": F.least("valid_to", "_it.valid_to"),
-    }
-    pieces = enrich(fetching, paged, [key, "_page"]).where(spanned).withColumns(narrowed)
-    return pieces.select(*intervals.columns, *take)
+
+def _page_of(version_no: str) -> Column:
+    return F.floor(F.col(version_no) / _VERSIONS_PER_PAGE)

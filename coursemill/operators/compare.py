@@ -41,9 +41,12 @@ def multiset_difference(
     (``only_left``, ``only_right``), and whether both have the ``same_values`` regardless.
     """
     values = [name for name in left.columns if name != copies]
-    sides = stack([left.withColumnRenamed(copies, "_left"), right.withColumnRenamed(copies, "_right")])
-    counted = sides.groupBy(*values).agg(total("_left").alias("_left"), total("_right").alias("_right"))
     ours, theirs = F.col("_left"), F.col("_right")
+    counted = (
+        stack([left.withColumnRenamed(copies, "_left"), right.withColumnRenamed(copies, "_right")])
+        .groupBy(*values)
+        .agg(total(ours).alias("_left"), total(theirs).alias("_right"))
+    )
     return counted.groupBy(group).agg(
         total(ours).alias("left_rows"),
         total(theirs).alias("right_rows"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coursemill.functions.columns import all_labels
+from coursemill.functions.columns import all_labels, all_present, quoted
 from coursemill.functions.numbers import to_integer, to_number
 from coursemill.functions.text import cleanse
 from coursemill.functions.times import parse_time
@@ -29,30 +29,30 @@ def conform(rows: DataFrame, target: T.StructType, losses_into: str | None = Non
     target declares it as not nullable, which is an error.
     """
     given = {field.name.lower(): field.dataType for field in rows.schema}
-    columns, losses = [], {}
+    changed, losses = {}, {}
     for field in target:
         source_type = given.get(field.name.lower())
         if source_type is None:
             if not field.nullable:
                 raise MissingColumnError(f"The input lacks the required column {field.name}")
-            columns.append(F.lit(None).cast(field.dataType).alias(field.name))
-        elif source_type == field.dataType:
-            columns.append(F.col(field.name).alias(field.name))
-        else:
-            converted = _convert(F.col(field.name), source_type, field.dataType)
-            columns.append(converted.alias(field.name))
-            losses[field.name] = F.col(field.name).isNotNull() & converted.isNull()
+            changed[field.name] = F.lit(None).cast(field.dataType)
+        elif source_type != field.dataType:
+            changed[field.name] = _convert(field.name, source_type, field.dataType)
+            if losses_into:
+                losses[field.name] = all_present(field.name) & changed[field.name].isNull()
+    names = target.names
     if losses_into:
-        columns.append(all_labels(dict(sorted(losses.items()))).alias(losses_into))
-    return rows.select(*columns)
+        changed[losses_into] = all_labels(dict(sorted(losses.items())))
+        names = [*names, losses_into]
+    return rows.withColumns(changed).selectExpr(*map(quoted, names))
 
 
-def _convert(value: Column, source_type: T.DataType, target_type: T.DataType) -> Column:
+def _convert(column: str, source_type: T.DataType, target_type: T.DataType) -> Column:
     if isinstance(source_type, T.StringType):
         if isinstance(target_type, T.IntegralType):
-            return to_integer(value, target_type)
+            return to_integer(column, target_type)
         if isinstance(target_type, T.FractionalType):
-            return to_number(value, target_type)
+            return to_number(column, target_type)
         if isinstance(target_type, T.TimestampType):
-            return parse_time(value)
-    return value.try_cast(target_type)
+            return parse_time(column)
+    return F.col(column).try_cast(target_type)

@@ -40,7 +40,8 @@ def _simplified(edges: DataFrame) -> DataFrame:
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Send each node to the least hash in its neighbourhood, and on to that node's choice."""
     ranked = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
+    either_end = F.explode(F.array("a", "b"))
+    offers = edges.select(either_end.alias("node"), F.least(*ranked).alias("best"))
     choices = offers.groupBy("node").agg(F.min("best")["node"].alias("component"))
     return _relabel(choices, "component", choices)
 
@@ -73,7 +74,7 @@ def chain_ends(steps: DataFrame) -> DataFrame:
     pass doubles the distance covered. Once a pass finishes no chain, no open chain has an end.
     """
     steps = materialize(steps, "steps")
-    continued = enrich(steps, steps.select("node", F.lit(True).alias("open")), {"successor": "node"})
+    continued = enrich(steps, steps.selectExpr("node", "true AS open"), {"successor": "node"})
     start = continued.withColumns({"end": F.col("successor"), "hops": F.lit(1).cast("bigint")})
     chains = materialize(start.fillna({"open": False}), "chains")
     open_before, open_now = None, chains.where("open").count()

@@ -7,28 +7,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursemill.functions.columns import quoted
+
 # The order of changes: by change time, and by change number where times tie.
 CHANGE_ORDER = ("changed_at", "change_id")
 
 
 def latest_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str] = CHANGE_ORDER,
-    **aggregates: Column,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = CHANGE_ORDER
 ) -> DataFrame:
     """Return the whole row that comes last in ``order`` for each key; nulls count as oldest.
 
     The order must tell any two different rows of a key apart, so that the choice is repeatable.
-    This is an aggregation: each task forwards one row per key, however hot the key is. Select
-    the columns you need first. Further ``aggregates`` over the key are computed in the same pass.
+    Spark applies a limit on the row number before the shuffle too (``WindowGroupLimit``), so each
+    task forwards one row per key, however hot the key is.
     """
+    newest_first = ", ".join(f"{quoted(name)} DESC" for name in order)
+    place = F.expr(f"row_number() OVER (PARTITION BY {quoted(*keys)} ORDER BY {newest_first})")
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def latest_with_totals(rows: DataFrame, keys: Sequence[str], /, **totals: Column) -> DataFrame:
+    """Return the latest change of each key, and aggregates over all its changes, in one pass."""
     record = F.struct(*(name for name in rows.columns if name not in keys))
     latest = rows.groupBy(*keys).agg(
-        F.max_by(record, F.struct(*order)).alias("_latest"),
-        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+        F.max_by(record, F.struct(*CHANGE_ORDER)).alias("_latest"),
+        *(aggregate.alias(name) for name, aggregate in totals.items()),
     )
-    return latest.select(*keys, "_latest.*", *aggregates)
+    return latest.select(*keys, "_latest.*", *totals)
 
 
 def latest_with_change_count(changes: DataFrame, keys: Sequence[str]) -> DataFrame:

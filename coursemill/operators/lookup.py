@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.functions.columns import all_present
+from coursemill.functions.columns import all_present, quoted
 from coursemill.operators.skew import HotKeys
 
 
@@ -44,18 +44,19 @@ def enrich(
     pairs = dict(on) if isinstance(on, Mapping) else {key: key for key in on}
     hidden = {theirs: f"_key_{theirs}" for theirs in pairs.values()}
     lookup = lookup.where(all_present(*hidden)).withColumnsRenamed(hidden)
-    matches = [_detached(ours) == _detached(hidden[theirs]) for ours, theirs in pairs.items()]
+    equal = (f"{_detached(ours)} = {_detached(hidden[theirs])}" for ours, theirs in pairs.items())
+    matches = F.expr(" AND ".join(equal))
     if hot and hot.parts:
         lookup = lookup.withColumn("_salt", F.explode(hot.all_salts(list(hidden.values()))))
-        matches.append(hot.row_salt(list(pairs)) == F.col("_salt"))
+        matches &= hot.row_salt(list(pairs)) == F.col("_salt")
     return rows.join(lookup, matches, how).drop(*hidden.values(), "_salt")
 
 
-def _detached(key: str) -> Column:
+def _detached(key: str) -> str:
     """The key's value, in a form whose partitioning is not shared with neighbouring steps.
 
     Spark splits a skewed join only if both inputs come straight from a shuffle and no later step
     relies on the join's partitioning. A lookup that was just reduced by its key would otherwise
     silently turn that protection off.
     """
-    return F.when(F.col(key).isNotNull(), F.col(key))
+    return f"CASE WHEN {quoted(key)} IS NOT NULL THEN {quoted(key)} END"

@@ -1,36 +1,61 @@
-"""The validation profile of a data set."""
+"""The validation profile of data sets."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.functions.columns import all_present
-from coursemill.operators.stack import stack
+from coursemill.functions.columns import all_present, quoted
+from coursemill.operators.stack import stack_labelled
 
 
-def profile(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return one row per column, also for an empty data set.
+class DataSet(NamedTuple):
+    """Rows that a load read or wrote, where they are, and the key that should identify them."""
 
-    ``null_count`` and ``blank_count`` describe the column. ``row_count`` and ``surplus_key_rows``
-    (rows with a complete key, minus distinct keys) describe the data set. The column counts need
-    no shuffle, so only the key columns are shuffled.
+    name: str
+    path: str
+    rows: DataFrame
+    keys: Sequence[str]
+
+
+def profile(*data_sets: DataSet) -> DataFrame:
+    """Return one row per ``dataset`` and ``column_name``, also for a data set without rows.
+
+    ``null_count`` and ``blank_count`` describe the column. ``path``, ``row_count`` and
+    ``surplus_key_rows`` (rows with a complete key, minus distinct keys) describe the data set.
+    Each task counts its own rows, so only the keys are shuffled, all in one stage.
     """
-    findings = ", ".join(_column_counts(name, kind) for name, kind in rows.dtypes)
-    counts = rows.selectExpr("count(*) AS row_count", f"array({findings}) AS findings")
-    surplus = rows.where(all_present(*keys)).agg(
-        (F.count("*") - F.count_distinct(*keys)).alias("surplus_key_rows")
+    counts = stack_labelled({each.name: _column_counts(each) for each in data_sets}, "dataset")
+    keys = stack_labelled({each.name: _complete_keys(each) for each in data_sets}, "dataset")
+    surplus = (
+        keys.groupBy(*keys.columns)
+        .count()
+        .groupBy("dataset")
+        .agg(F.expr("sum(count - 1) AS surplus"))
     )
-    halves = stack([counts, surplus])
-    whole = halves.agg(*(F.first(name, ignorenulls=True).alias(name) for name in halves.columns))
-    return whole.select("*", F.inline("findings")).select(
-        "column_name", "row_count", "null_count", "blank_count", "surplus_key_rows"
+    return counts.join(surplus, "dataset", "left").selectExpr(
+        "dataset", "inline(findings)", "coalesce(surplus, 0) AS surplus_key_rows", "path"
     )
 
 
-def _column_counts(name: str, kind: str) -> str:
-    blanks = f"count_if(trim(`{name}`) = '')" if kind == "string" else "0L"
-    nulls = f"count(*) - count(`{name}`)"
-    return f"struct('{name.lower()}' AS column_name, {nulls} AS null_count, {blanks} AS blank_count)"
+def _column_counts(data_set: DataSet) -> DataFrame:
+    def finding(name: str, kind: str) -> str:
+        blanks = f"count_if(trim({quoted(name)}) = '')" if kind == "string" else "0L"
+        return f"""struct(
+            '{name.lower()}' AS column_name,
+            count(*) AS row_count,
+            count(*) - count({quoted(name)}) AS null_count,
+            {blanks} AS blank_count
+        )"""
+
+    findings = ", ".join(finding(name, kind) for name, kind in data_set.rows.dtypes)
+    counted = data_set.rows.selectExpr(f"array({findings}) AS findings")
+    return counted.withColumn("path", F.lit(data_set.path))
+
+
+def _complete_keys(data_set: DataSet) -> DataFrame:
+    parts = (f"string({quoted(key)}) AS key_{number}" for number, key in enumerate(data_set.keys))
+    return data_set.rows.where(all_present(*data_set.keys)).selectExpr(*parts)

@@ -37,7 +37,8 @@ def close_pairs(
     """
     # Among themselves, only the longer text of a pair needs to search.
     one_way = others is None
-    sides = stack([_side(texts, is_probe=True), _side(texts if one_way else others, is_probe=False)])
+    searched = texts if one_way else others
+    sides = stack([_side(texts, is_probe=True), _side(searched, is_probe=False)])
     # A text is cheap to store but costly to file, so the texts are spread over all cores.
     spread = sides.repartition(texts.sparkSession.sparkContext.defaultParallelism, "text")
     stored = materialize(spread.withColumn("parity", _character_parity("text")), "texts")
@@ -106,7 +107,8 @@ def _narrowed(rows: DataFrame) -> DataFrame:
     for cell in ("first_cell", "second_cell"):
         parts = (F.col(cell) * _CELL_SPLIT + part for part in range(_CELL_SPLIT))
         rows = rows.withColumn(cell, F.explode(F.array(*parts)))
-    first, second, shift, surplus = map(F.col, ("first_cell", "second_cell", "first_shift", "surplus"))
+    first, second = F.col("first_cell"), F.col("second_cell")
+    shift, surplus = F.col("first_shift"), F.col("surplus")
     guesses = F.sequence(F.greatest(surplus - 1, F.lit(-1)), F.least(surplus + 1, F.lit(1)))
     shifts = F.when(shift.isNull() & (second > first + 1), guesses).otherwise(F.array(shift))
     return rows.where(first <= second).withColumn("first_shift", F.explode(shifts))

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursemill.functions.columns import quoted
+
 # One row in this many is sampled, so a hot key is split into parts of about this size.
 PART_ROWS_SETTING = "spark.coursemill.skew.partRows"
 DEFAULT_PART_ROWS = 20_000
@@ -29,38 +31,38 @@ def bounded_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(1 / part_rows, seed=1).orderBy(F.rand(seed=2)).limit(MAX_SAMPLE_ROWS)
 
 
-def _fingerprint(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
+def _fingerprint(keys: Sequence[str]) -> str:
+    return "xxhash64(" + ", ".join(f"string({quoted(key)})" for key in keys) + ")"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of one join key, each with the number of parts to split it into."""
+    """The hot values of one join key, by hash, each with the number of parts to split it into."""
 
     parts: Mapping[int, int]
     spread_by: str
 
     def row_salt(self, keys: Sequence[str]) -> Column:
         """The part that a row belongs to. It depends on the row alone, so retries agree."""
-        return F.pmod(F.hash(self.spread_by), self._part_count(keys))
+        return F.expr(f"pmod(hash({quoted(self.spread_by)}), {self._part_count(keys)})")
 
     def all_salts(self, keys: Sequence[str]) -> Column:
         """All parts of a key, each of which needs a copy of the key's lookup rows."""
-        return F.sequence(F.lit(0), self._part_count(keys) - 1)
+        return F.expr(f"sequence(0, {self._part_count(keys)} - 1)")
 
-    def _part_count(self, keys: Sequence[str]) -> Column:
+    def _part_count(self, keys: Sequence[str]) -> str:
+        """A set test spares ordinary keys the search through the map."""
         fingerprint = _fingerprint(keys)
-        counts = F.map_from_arrays(
-            F.lit(list(self.parts)).cast("array<bigint>"), F.lit(list(self.parts.values()))
-        )
-        return F.when(fingerprint.isin(*self.parts), counts[fingerprint]).otherwise(1)
+        hot = ", ".join(f"{value}L" for value in self.parts)
+        counts = ", ".join(f"{value}L, {parts}" for value, parts in self.parts.items())
+        return f"if({fingerprint} IN ({hot}), map({counts})[{fingerprint}], 1)"
 
 
 def find_hot_keys(
     rows: DataFrame, *join_keys: Sequence[str], spread_by: str = "change_id"
 ) -> list[HotKeys]:
     """Return the hot values of each join key, from a single sample of the key columns."""
-    sample = bounded_sample(rows.select(*map(_fingerprint, join_keys))).collect()
+    sample = bounded_sample(rows.selectExpr(*map(_fingerprint, join_keys))).collect()
     found = []
     for position in range(len(join_keys)):
         commonest = Counter(row[position] for row in sample).most_common(MAX_SALTED_KEYS)

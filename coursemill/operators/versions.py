@@ -24,7 +24,8 @@ def dated_versions(
     timed = changes.where(all_present(key, "changed_at"))
     order = KeyOrder.sampled(changes, [key], ["changed_at"])
     exists = F.lit(True) if is_delete is None else ~is_delete
-    states = timed.select(key, *CHANGE_ORDER, F.struct(exists.alias("_exists"), *state).alias("_now"))
+    now = F.struct(exists.alias("_exists"), *state)
+    states = timed.select(key, *CHANGE_ORDER, now.alias("_now"))
     instants = latest_per_key(states, [key, "changed_at"], ["change_id"])
     turns = order.scan(instants, _before=previous("_now")).where(differs("_now", "_before"))
     dated = order.scan(

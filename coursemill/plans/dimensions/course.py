@@ -25,11 +25,12 @@ from coursemill.sources.feeds import (
     INSERT,
     MAPPING_KEY,
     SPECIALITIES,
+    SPECIALITY_FEEDS,
     SPECIALITY_SOURCE_ID,
     UNIT_MAPPINGS,
 )
 from coursemill.sources.raw_zone import RawLocation, RawZone
-from coursemill.workspace import materialize, scratch_path
+from coursemill.workspace import materialize_all, scratch_path
 
 # The business columns of the course dimension, which both sources share.
 COURSE_DIMENSION = declare(
@@ -106,11 +107,10 @@ class CourseLookups:
 
     def stored(self) -> CourseLookups:
         """The same lookups, computed once for a run that loads several batches."""
-        return replace(
-            self,
-            mappings=materialize(self.mappings, "mappings"),
-            coordinators=materialize(self.coordinators, "coordinators"),
+        mappings, coordinators = materialize_all(
+            mappings=self.mappings, coordinators=self.coordinators
         )
+        return replace(self, mappings=mappings, coordinators=coordinators)
 
 
 def _all_mappings(zone: RawZone) -> DataFrame:
@@ -169,7 +169,7 @@ def course_dim_full_build(
     it. A second run for the same date replaces that date's folder. Returns the published rows.
     """
     output = output or scratch_path(spark, "course-dimension")
-    zone = RawZone(spark, raw, checked=True)
+    zone = RawZone(spark, raw).verified(*SPECIALITY_FEEDS)
     described = describe_courses(zone.changes(SPECIALITIES), CourseLookups.all_versions(zone))
     audit = {"id_execucao": F.lit(0), "dt_atlz": instant(run_time)}
     run_date = in_utc(run_time).date()

@@ -24,7 +24,9 @@ def customer_definition() -> EntityDefinition:
         source_id=9,
         inputs={
             "customer": declare(c_custkey=LONG, c_name=TEXT, c_nationkey=INT, c_mktsegment=TEXT),
-            "orders": declare(o_orderkey=LONG, o_custkey=LONG, o_orderstatus=TEXT, o_orderdate=TIME),
+            "orders": declare(
+                o_orderkey=LONG, o_custkey=LONG, o_orderstatus=TEXT, o_orderdate=TIME
+            ),
             "nation": declare(n_nationkey=INT, n_regionkey=INT),
             "region": declare(r_regionkey=INT, r_name=TEXT),
         },

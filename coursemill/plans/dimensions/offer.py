@@ -24,6 +24,7 @@ from coursemill.sources.feeds import (
     ED_HISTORY,
     ED_MODULES,
     ED_OFFER_TYPES,
+    OFFER_FEEDS,
     OFFER_SOURCE_ID,
     Feed,
 )
@@ -77,7 +78,8 @@ def _latest_type(zone: RawZone, feed: Feed, time_name: str) -> DataFrame:
 
 
 def _last_change(changes: DataFrame, keys: tuple[str, str], time_name: str) -> DataFrame:
-    return changes.where(all_present(*keys)).groupBy(*keys).agg(F.max("changed_at").alias(time_name))
+    keyed = changes.where(all_present(*keys))
+    return keyed.groupBy(*keys).agg(F.max("changed_at").alias(time_name))
 
 
 def offer_dimension(zone: RawZone, source_id: int = OFFER_SOURCE_ID) -> DataFrame:
@@ -103,5 +105,5 @@ def offer_dim_build(
     a second run publishes the same rows and keys. Returns the published rows.
     """
     output = output or scratch_path(spark, "offer-dimension")
-    rows = offer_dimension(RawZone(spark, raw, checked=True), source_id)
+    rows = offer_dimension(RawZone(spark, raw).verified(*OFFER_FEEDS), source_id)
     return publish_folder(rows, output, id_sistema_origem=source_id).rows

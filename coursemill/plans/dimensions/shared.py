@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coursemill.operators.conform import conform
 from coursemill.plans.dimensions.course import COURSE_DIMENSION, CourseLookups, course_changes
 from coursemill.plans.dimensions.offer import offer_dimension
-from coursemill.session import run_concurrently
+from coursemill.session import run_together
 from coursemill.sinks.folders import publish_folder
-from coursemill.sources.feeds import OFFER_SOURCE_ID, SPECIALITIES, SPECIALITY_SOURCE_ID
+from coursemill.sources.feeds import (
+    OFFER_FEEDS,
+    OFFER_SOURCE_ID,
+    SPECIALITIES,
+    SPECIALITY_FEEDS,
+    SPECIALITY_SOURCE_ID,
+)
 from coursemill.sources.raw_zone import RawLocation, RawZone
 from coursemill.sources.scan import scan
 from coursemill.workspace import scratch_path
@@ -21,10 +28,10 @@ def _speciality_dimension(zone: RawZone) -> DataFrame:
     return course_changes(zone.changes(SPECIALITIES), CourseLookups.current_coordinators(zone))
 
 
-# Each source's id, and how its rows are built.
+# Each source's id, its feeds, and how its rows are built.
 SOURCES = {
-    "specialities": (SPECIALITY_SOURCE_ID, _speciality_dimension),
-    "offers": (OFFER_SOURCE_ID, offer_dimension),
+    "specialities": (SPECIALITY_SOURCE_ID, SPECIALITY_FEEDS, _speciality_dimension),
+    "offers": (OFFER_SOURCE_ID, OFFER_FEEDS, offer_dimension),
 }
 
 
@@ -43,11 +50,12 @@ def course_dim_all_sources(
     if unknown:
         raise ValueError(f"Unknown sources {sorted(unknown)}; choose from {list(SOURCES)}")
     output = output or scratch_path(spark, "shared-dimension")
-    zone = RawZone(spark, raw, checked=True)
+    zone = RawZone(spark, raw)
 
     def load(name: str) -> None:
-        source_id, build = SOURCES[name]
-        publish_folder(conform(build(zone), COURSE_DIMENSION), output, id_sistema_origem=source_id)
+        source_id, feeds, build = SOURCES[name]
+        rows = conform(build(zone.verified(*feeds)), COURSE_DIMENSION)
+        publish_folder(rows, output, id_sistema_origem=source_id)
 
-    run_concurrently(spark, load, set(sources))
+    run_together(spark, *(partial(load, name) for name in set(sources)))
     return scan(spark, output, COURSE_DIMENSION)

@@ -12,13 +12,16 @@ from coursemill.operators.versions import dated_versions
 from coursemill.plans.catalogue import course_coordinators
 from coursemill.sources.feeds import COORDINATORS, COURSES, SPECIALITIES
 from coursemill.sources.raw_zone import RawLocation, RawZone
+from coursemill.workspace import materialize
 
 
 def _with_coordinator_as_of(rows: DataFrame, row_id: str, zone: RawZone, clock: str) -> DataFrame:
     """Add ``corcod`` and ``cornomechefe`` from the lookup rows that precede a row on a clock."""
-    for feed in (COURSES, COORDINATORS):
-        rows = as_of_join(rows, zone.changes(feed), *feed.key, clock, feed.attributes, [row_id])
-    return rows
+    assigned = as_of_join(rows, zone.changes(COURSES), "curcod", clock, ["corcod"], [row_id])
+    names = zone.changes(COORDINATORS)
+    return as_of_join(
+        materialize(assigned, "assigned"), names, "corcod", clock, ["cornomechefe"], [row_id]
+    )
 
 
 def coordinator_at_change_time(spark: SparkSession, raw: RawLocation) -> DataFrame:
@@ -35,7 +38,7 @@ def coordinator_change_propagation(spark: SparkSession, raw: RawLocation) -> Dat
     then. A later change to a lookup alone does not publish it again.
     """
     zone = RawZone(spark, raw)
-    live = zone.live(SPECIALITIES, "curcod", "landed_at")
+    live = materialize(zone.live(SPECIALITIES, "curcod", "landed_at"), "live")
     current = course_coordinators(zone).withColumnRenamed("cornomechefe", "current_name")
     both = enrich(_with_coordinator_as_of(live, "espcod", zone, "landed_at"), current, ["curcod"])
     return both.where(differs("cornomechefe", "current_name")).select(

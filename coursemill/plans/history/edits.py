@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coursemill.functions.columns import differs
 from coursemill.functions.times import elapsed
-from coursemill.operators.latest import CHANGE_ORDER, latest_per_key
+from coursemill.operators.latest import CHANGE_ORDER, latest_with_totals
 from coursemill.operators.sequence import KeyOrder, previous
 from coursemill.sources.feeds import SPECIALITIES, is_delete
 from coursemill.sources.raw_zone import RawLocation, RawZone
@@ -64,7 +64,7 @@ def edit_sessions(spark: SparkSession, raw: RawLocation, gap_minutes: int = 30)
     gap = timedelta(minutes=gap_minutes)
     changes = RawZone(spark, raw).sequenced(SPECIALITIES)
     distinct = changes.select("espcod", *CHANGE_ORDER, "tp_oper").distinct()
-    slots = latest_per_key(
+    slots = latest_with_totals(
         distinct.withColumn("slot", F.floor(F.unix_seconds("changed_at") / gap.total_seconds())),
         ["espcod", "slot"],
         first_at=F.min("changed_at"),
@@ -75,7 +75,7 @@ def edit_sessions(spark: SparkSession, raw: RawLocation, gap_minutes: int = 30)
     continues = elapsed(F.lag("changed_at").over(in_order), "first_at") <= gap
     opened = slots.withColumn("opened_at", F.when(continues, None).otherwise(F.col("first_at")))
     placed = opened.withColumn("started_at", F.max("opened_at").over(in_order))
-    sessions = latest_per_key(placed, ["espcod", "started_at"], change_count=F.sum("changes"))
+    sessions = latest_with_totals(placed, ["espcod", "started_at"], change_count=F.sum("changes"))
     return sessions.select(
         "espcod",
         "started_at",

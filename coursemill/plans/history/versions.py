@@ -66,10 +66,9 @@ class AssignmentHistory:
         usable = batch.where(all_present(*self.changes.keys)).select(*_CHANGES.names)
         added = self.changes.upsert(latest_per_key(usable, self.changes.keys, ["change_id"]))
         courses = added.select("curcod")
-        rebuilt = dated_versions(self.changes.read(matching=courses), "curcod", ["corcod"])
-        self.versions.upsert(
-            snapshot_changes(self._standing(courses), rebuilt.drop("version_no"), self.versions.keys)
-        )
+        rebuilt = dated_versions(self.changes.written(matching=courses), "curcod", ["corcod"])
+        old, new = self._standing(courses), rebuilt.drop("version_no")
+        self.versions.upsert(snapshot_changes(old, new, self.versions.keys))
 
     def read(self) -> DataFrame:
         """All versions of all courses."""
@@ -88,7 +87,7 @@ def course_assignment_type2_merge(
     The result equals a history built from all rows at once, however late a change lands.
     """
     history = AssignmentHistory(spark, output or scratch_path(spark, "assignment-history"))
-    rows = RawZone(spark, raw, checked=True).rows(COURSES)
+    rows = RawZone(spark, raw).verified(COURSES).rows(COURSES)
     for batch in land(rows, scratch_path(spark, "landing")):
         history.merge(batch.path)
     return history.read()

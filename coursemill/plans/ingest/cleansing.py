@@ -70,5 +70,6 @@ def multi_format_change_times(
         .distinct()
         for feed in (SPECIALITIES, UNIT_MAPPINGS)
     }
-    parsed = parse_time_leniently("raw_time", layouts).alias("parsed")
-    return stack_labelled(texts, "table_name").select("*", parsed).select("*", "parsed.*").drop("parsed")
+    changes = stack_labelled(texts, "table_name")
+    parsed = changes.withColumn("parsed", parse_time_leniently("raw_time", layouts))
+    return parsed.select(*changes.columns, "parsed.*")

@@ -17,7 +17,8 @@ def land_feed(spark: SparkSession, raw: RawLocation, feed: str, output: str) ->
 
 def read_feed(spark: SparkSession, raw: RawLocation, feed: str) -> DataFrame:
     """Read a feed's files of any past layout under its declared schema; refuse incomplete files."""
-    return RawZone(spark, raw, checked=True).rows(feed_named(feed))
+    declared = feed_named(feed)
+    return RawZone(spark, raw).verified(declared).rows(declared)
 
 
 def landing_folder_scan(

@@ -1,17 +1,14 @@
 """Link the second source's offers to the first source's specialities, with learned weights.
 
-This is the model of Fellegi and Sunter ("A theory for record linkage", 1969), fitted without
-labels by expectation maximisation. Records that agree in all compared fields are reduced to one
-profile first, so a popular name yields pairs of profiles and not pairs of records.
+Records that agree in all compared fields are reduced to one profile first, so a popular name
+yields pairs of profiles and not pairs of records.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from math import log2
+import logging
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.functions.text import cleanse, words
@@ -20,67 +17,17 @@ from coursemill.operators.similarity import close_pairs
 from coursemill.operators.stack import stack
 from coursemill.plans.dimensions.course import DIMENSION_NAMES
 from coursemill.plans.dimensions.offer import offer_pairs
-from coursemill.plans.learning.subjects import subject_terms
+from coursemill.plans.learning.match_model import MatchModel, chance_agreement
+from coursemill.plans.learning.terms import subject_terms
 from coursemill.sources.code_maps import CodeMaps
 from coursemill.sources.feeds import SPECIALITIES, is_delete
 from coursemill.sources.raw_zone import RawLocation, RawZone
-from coursemill.workspace import materialize
+from coursemill.workspace import materialize, materialize_all
 
-COMPARED_FIELDS = ("name", "type", "shift", "mode")
+# The fields that are compared besides the name.
+COMPARED_FIELDS = ("type", "shift", "mode")
 
-_FITTING_STEPS = 200
-
-
-@dataclass(frozen=True)
-class MatchModel:
-    """The share of true matches among candidates, and how often each field agrees in either class."""
-
-    match_share: float
-    agree_if_match: dict[str, float]
-    agree_otherwise: dict[str, float]
-
-    @classmethod
-    def fit(cls, agreements: DataFrame) -> MatchModel:
-        """Learn from one boolean column per field, which is null where a value is missing.
-
-        Spark counts the pairs per pattern of agreement, of which there are three per field, and
-        these counts are all that the fit needs. A weak prior keeps rates away from 0 and 1, and
-        agreeing is never allowed to count against a match.
-        """
-        fields = agreements.columns
-        patterns = agreements.groupBy(*fields).count().collect()
-        table = np.array(sorted(patterns, key=repr), dtype=float).reshape(-1, len(fields) + 1)
-        agrees, disagrees, pairs = table[:, :-1] == 1, table[:, :-1] == 0, table[:, -1]
-
-        def likelihood(rates: np.ndarray) -> np.ndarray:
-            return np.exp(agrees @ np.log(rates) + disagrees @ np.log1p(-rates))
-
-        def rates(weights: np.ndarray, prior: float) -> np.ndarray:
-            return (weights @ agrees + 10 * prior) / (weights @ (agrees | disagrees) + 10)
-
-        matches = np.zeros_like(pairs)
-        others = np.zeros_like(pairs)
-        for _ in range(_FITTING_STEPS):
-            share = (matches.sum() + 1) / (matches.sum() + others.sum() + 2)
-            otherwise = rates(others, prior=0.2)
-            if_match = np.maximum(rates(matches, prior=0.9), otherwise)
-            odds = share * likelihood(if_match) / ((1 - share) * likelihood(otherwise))
-            matches, others = pairs * odds / (1 + odds), pairs / (1 + odds)
-        return cls(
-            float(share), dict(zip(fields, if_match.tolist())), dict(zip(fields, otherwise.tolist()))
-        )
-
-    def weight(self) -> Column:
-        """The evidence for a match in bits: the log odds, given a row's agreement columns."""
-        weight = F.lit(log2(self.match_share / (1 - self.match_share)))
-        for field, if_match in self.agree_if_match.items():
-            otherwise = self.agree_otherwise[field]
-            weight += (
-                F.when(F.col(field), log2(if_match / otherwise))
-                .when(~F.col(field), log2((1 - if_match) / (1 - otherwise)))
-                .otherwise(0.0)
-            )
-        return weight
+logger = logging.getLogger(__name__)
 
 
 def learned_cross_source_linkage(
@@ -94,17 +41,22 @@ def learned_cross_source_linkage(
     """
     zone = RawZone(spark, raw)
     live_offers = offer_pairs(zone).where(~is_delete())
-    offers = materialize(_profiled(live_offers, zone.codes, "cd_curso", "cd_tipo_oferta"), "offers")
     live = zone.live(SPECIALITIES, "espdesc", "esptipo", "espturno", "espmodalidade")
-    profiles = (
-        _profiled(live.withColumnsRenamed(DIMENSION_NAMES), zone.codes, "cd_curso")
+    offers, profiles = materialize_all(
+        offers=_profiled(live_offers, zone.codes, "cd_curso", "cd_tipo_oferta"),
+        profiles=_profiled(live.withColumnsRenamed(DIMENSION_NAMES), zone.codes, "cd_curso")
         .groupBy(F.col("profile").alias("theirs"))
-        .agg(F.min("cd_curso").alias("espcod"), F.count("*").alias("equal_candidates"))
+        .agg(F.min("cd_curso").alias("espcod"), F.count("*").alias("equal_candidates")),
     )
-    candidates = _candidates(offers.select("profile").distinct(), materialize(profiles, "profiles"))
+    candidates = _candidates(offers.select("profile").distinct(), profiles)
     candidates = materialize(candidates, "candidates")
+    by_chance = chance_agreement(
+        offers.select("profile.*").drop("name"), profiles.select("theirs.*").drop("name")
+    )
+    model = MatchModel.fit(candidates, by_chance)
+    logger.info("Learned %s", model)
 
-    weight = MatchModel.fit(candidates.select(*COMPARED_FIELDS)).weight()
+    weight = model.weight()
     ranked = F.struct((-weight).alias("doubt"), "distance", "espcod", "equal_candidates")
     best = candidates.groupBy("profile").agg(F.min(ranked).alias("best"))
     probability = 1 / (1 + F.pow(2.0, "best.doubt"))

@@ -25,7 +25,8 @@ def suggest_shift_codes(
     """
     zone = RawZone(spark, raw)
     live = zone.live(SPECIALITIES, "espturno", "espdescexibicao", "espmodalidade")
-    described = live.select("espturno", tokens("espdescexibicao", mode="espmodalidade").alias("tokens"))
+    hints = tokens("espdescexibicao", mode="espmodalidade")
+    described = live.select("espturno", hints.alias("tokens"))
     examples = materialize((codes or zone.codes).standardise(described, "espturno"), "examples")
 
     classifier = TokenClassifier.fit(examples, standard_column("espturno"))

@@ -3,47 +3,58 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemill.functions.columns import ColumnLike
-from coursemill.functions.text import words
 from coursemill.operators.lookup import enrich
 from coursemill.operators.stack import stack
+from coursemill.plans.learning.terms import respelt, subject_terms
+from coursemill.schema import INT, TEXT
 from coursemill.sources.feeds import COURSE_FEEDS
 from coursemill.sources.raw_zone import RawLocation, RawZone
 from coursemill.workspace import materialize
 
-# Folded words that name a degree or only connect others, and say nothing about the subject.
-DEGREE_WORDS = (
-    "bacharelado",
-    "doutorado",
-    "especializacao",
-    "extensao",
-    "licenciatura",
-    "mestrado",
-    "tecnico",
-    "tecnologia",
-)
-CONNECTING_WORDS = ("com", "da", "das", "de", "do", "dos", "e", "em", "para")
+# The model's features are the commonest so many words, of those in at least a few names.
+VOCABULARY_SIZE = 1_000
+MIN_WORD_USES = 3
 
-_FEATURES = 2**11
+# In Portuguese the leading word names the field, and the others narrow it down.
+LEADING_WORD_WEIGHT = 5
 
 
-def subject_terms(name: ColumnLike) -> Column:
-    """The distinct words of a course name that describe its subject, in their order."""
-    return F.array_except(words(name), F.lit([*DEGREE_WORDS, *CONNECTING_WORDS]))
-
-
-def course_subject_clusters(spark: SparkSession, raw: RawLocation, clusters: int = 64) -> DataFrame:
+def course_subject_clusters(
+    spark: SparkSession, raw: RawLocation, clusters: int = 64, min_word_share: float = 0.001
+) -> DataFrame:
     """Assign every live course of both sources to a subject area.
 
-    Names are clustered by k-means under cosine distance. Each cluster is named after its commonest
-    leading word, and clusters of the same name form one ``subject``, so asking for too many
-    clusters is harmless. Courses whose name has no subject word get nulls.
+    A name is described by its words that are in at least ``min_word_share`` of all names, with
+    typos of these corrected. Descriptions are clustered by k-means under cosine distance. A cluster
+    is named after its commonest leading word, and clusters of one name form one ``subject``, so
+    asking for too many is harmless. A course whose name has no common word gets nulls.
     """
-    zone = RawZone(spark, raw)
+    courses = materialize(_live_courses(RawZone(spark, raw)), "courses")
+    vocabulary = _common_words(courses, min_word_share)
+    if not vocabulary:
+        unassigned = {"cluster_id": F.lit(None).cast(INT), "subject": F.lit(None).cast(TEXT)}
+        return courses.withColumns(unassigned).drop("terms")
+
+    names = courses.groupBy("terms").count().withColumn("topic", respelt("terms", vocabulary))
+    names = materialize(names, "names")
+    topics = names.where(F.size("topic") > 0).groupBy("topic").agg(F.sum("count").alias("uses"))
+    assigned = _clustered(materialize(topics, "topics"), vocabulary, clusters)
+    subjects = (
+        assigned.groupBy("cluster_id", F.get("topic", 0).alias("word"))
+        .agg(F.sum("uses").alias("uses"))
+        .groupBy("cluster_id")
+        .agg(F.min(F.struct(-F.col("uses"), "word"))["word"].alias("subject"))
+    )
+    taxonomy = enrich(names, enrich(assigned, subjects, ["cluster_id"]), ["topic"], "inner")
+    placed = enrich(courses, taxonomy.select("terms", "cluster_id", "subject"), ["terms"])
+    return placed.drop("terms")
+
+
+def _live_courses(zone: RawZone) -> DataFrame:
     named = stack(
         zone.live(source.feed, source.name_column).select(
             F.lit(source.id).cast("bigint").alias("id_sistema_origem"),
@@ -52,33 +63,26 @@ def course_subject_clusters(spark: SparkSession, raw: RawLocation, clusters: int
         )
         for source in COURSE_FEEDS
     )
-    courses = materialize(named.withColumn("terms", subject_terms("ds_curso")), "courses")
-    names = materialize(courses.where(F.size("terms") > 0).groupBy("terms").count(), "names")
-    assigned = materialize(_clustered(names, clusters), "clusters")
+    return named.withColumn("terms", subject_terms("ds_curso"))
 
-    subjects = (
-        assigned.groupBy("cluster_id", F.get("terms", 0).alias("word"))
-        .agg(F.sum("count").alias("uses"))
-        .groupBy("cluster_id")
-        .agg(F.min(F.struct(-F.col("uses"), "word"))["word"].alias("subject"))
-    )
-    taxonomy = enrich(assigned.drop("count"), subjects, ["cluster_id"])
-    return enrich(courses, taxonomy, ["terms"]).drop("terms")
 
+def _common_words(courses: DataFrame, min_share: float) -> list[str]:
+    uses = courses.select(F.explode("terms").alias("word")).groupBy("word").count()
+    common = uses.where(F.col("count") >= max(MIN_WORD_USES, min_share * courses.count()))
+    return [row.word for row in common.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
 
-def _clustered(names: DataFrame, clusters: int) -> DataFrame:
-    """Add ``cluster_id``.
 
-    The leading word, which names the field in Portuguese, is described by its letter triples. That
-    gives it most of the weight, and lets a name with a typo land with its correct spelling.
-    """
-    if names.isEmpty():
-        return names.withColumn("cluster_id", F.lit(None).cast("int"))
-    leading = F.concat(F.lit("<"), F.get("terms", 0), F.lit(">"))
-    triples = F.regexp_extract_all(leading, F.lit("(?=(...))"), 1)
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES)
-    vectors = hashing.transform(names.withColumn("tokens", F.concat(triples, triples, "terms")))
+def _clustered(topics: DataFrame, vocabulary: list[str], clusters: int) -> DataFrame:
+    """Add ``cluster_id``; a topic weighs as much as the courses that it stands for."""
+    emphasis = F.array_repeat(F.get("topic", 0), LEADING_WORD_WEIGHT - 1)
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
+    vectors = counter.transform(topics.withColumn("tokens", F.concat(emphasis, "topic")))
     model = KMeans(
-        k=clusters, distanceMeasure="cosine", predictionCol="cluster_id", maxIter=10, seed=7
+        k=clusters,
+        distanceMeasure="cosine",
+        weightCol="uses",
+        predictionCol="cluster_id",
+        maxIter=10,
+        seed=7,
     ).fit(vectors)
-    return model.transform(vectors).select(*names.columns, "cluster_id")
+    return model.transform(vectors).select(*topics.columns, "cluster_id")

@@ -10,8 +10,8 @@ from coursemill.plans.dimensions.course import CourseLookups
 from coursemill.plans.loads.batch import publish_course_changes
 from coursemill.schema import LONG, TIME, declare
 from coursemill.sinks.table import KeyedTable
-from coursemill.sources.feeds import SPECIALITIES
-from coursemill.sources.landing import Batch, monthly_batches, read_batch
+from coursemill.sources.feeds import SPECIALITIES, SPECIALITY_LOOKUPS
+from coursemill.sources.landing import Batch, monthly_batches, read_batch, require_complete_batches
 from coursemill.sources.raw_zone import RawLocation, RawZone
 
 LEDGER = declare(
@@ -31,7 +31,8 @@ class Backfill:
         self.landing = landing
         self.output = output
         self.ledger = KeyedTable(spark, f"{output}/ledger", LEDGER, ["id_execucao"])
-        self.lookups = CourseLookups.current_coordinators(RawZone(spark, raw, checked=True)).stored()
+        zone = RawZone(spark, raw).verified(*SPECIALITY_LOOKUPS)
+        self.lookups = CourseLookups.current_coordinators(zone).stored()
 
     def pending(self) -> list[Batch]:
         """The batches that the ledger, which has one row per month, does not list yet."""
@@ -65,6 +66,8 @@ def backfill_course_dimension(
 ) -> DataFrame:
     """Load the landed months that are not in the ledger yet, oldest first; return the ledger."""
     backfill = Backfill(spark, raw, landing, output)
-    for batch in backfill.pending():
+    pending = backfill.pending()
+    require_complete_batches(spark, SPECIALITIES, *(batch.path for batch in pending))
+    for batch in pending:
         backfill.record(backfill.write(batch))
     return backfill.ledger.read()

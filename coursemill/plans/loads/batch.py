@@ -7,19 +7,27 @@ folder per execution.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coursemill.operators.conform import conform
+from coursemill.operators.profile import DataSet, profile
 from coursemill.plans.dimensions.course import BATCH_TARGET, CourseLookups, course_changes
-from coursemill.plans.loads.validation import Subject, validate
-from coursemill.session import run_concurrently
+from coursemill.session import run_together
 from coursemill.sinks.folders import Published, publish_folder
-from coursemill.sources.feeds import SPECIALITIES, SPECIALITY_SOURCE_ID, UNIT_MAPPINGS
-from coursemill.sources.landing import Batch, land, read_batch
+from coursemill.sources.feeds import (
+    SPECIALITIES,
+    SPECIALITY_FEEDS,
+    SPECIALITY_LOOKUPS,
+    SPECIALITY_SOURCE_ID,
+    UNIT_MAPPINGS,
+)
+from coursemill.sources.landing import Batch, land, read_batch, require_complete_batches
 from coursemill.sources.raw_zone import RawLocation, RawZone
 from coursemill.sources.scan import scan
-from coursemill.workspace import scratch_path
+from coursemill.workspace import materialize, scratch_path
 
 JOB_NAME = "load_course_batch"
 
@@ -31,7 +39,7 @@ def publish_course_changes(
 ) -> Published:
     """Publish the dimension rows of some changes as one execution, replacing an earlier attempt."""
     published = publish_folder(
-        conform(course_changes(changes, lookups), BATCH_TARGET),
+        course_changes(changes, lookups),
         f"{output}/dimension",
         id_sistema_origem=SPECIALITY_SOURCE_ID,
         id_execucao=execution_id,
@@ -45,17 +53,41 @@ def read_course_dimension(spark: SparkSession, output: str) -> DataFrame:
     return scan(spark, f"{output}/dimension", BATCH_TARGET, may_be_absent=True)
 
 
-def _load(zone: RawZone, lookups: CourseLookups, batch: Batch, output: str) -> DataFrame:
-    rows = read_batch(zone.spark, SPECIALITIES, batch.path)
-    result = publish_course_changes(SPECIALITIES.timed(rows), lookups, output, batch.execution_id)
-    sheet_path = zone.path(UNIT_MAPPINGS.name)
-    sheet = scan(zone.spark, sheet_path, UNIT_MAPPINGS.schema)
-    subjects = [
-        Subject(SPECIALITIES.name, batch.path, rows, SPECIALITIES.key),
-        Subject(UNIT_MAPPINGS.name, sheet_path, sheet, UNIT_MAPPINGS.key),
-        Subject("result", result.path, result.rows, ["id_curso"]),
-    ]
-    return validate(subjects, JOB_NAME, f"{output}/validation", batch.execution_id)
+@dataclass(frozen=True)
+class BatchLoader:
+    """Loads batches into one output, from lookups and a mapping profile that they all share."""
+
+    spark: SparkSession
+    output: str
+    lookups: CourseLookups
+    mapping_profile: DataFrame
+
+    @classmethod
+    def of(cls, zone: RawZone, output: str) -> BatchLoader:
+        """A loader that looks batches up in a zone's tables as they are now."""
+        feed = UNIT_MAPPINGS
+        sheet = DataSet(feed.name, zone.path(feed.name), zone.rows(feed), feed.key)
+        return cls(zone.spark, output, CourseLookups.current_coordinators(zone), profile(sheet))
+
+    def stored(self) -> BatchLoader:
+        """The same loader with the shared parts computed once, for a run of several batches."""
+        store_profile = partial(materialize, self.mapping_profile, "mapping-profile")
+        lookups, mapping_profile = run_together(self.spark, self.lookups.stored, store_profile)
+        return replace(self, lookups=lookups, mapping_profile=mapping_profile)
+
+    def load(self, batch: Batch) -> DataFrame:
+        """Publish a batch, then store and return the validation of its inputs and its result."""
+        rows = read_batch(self.spark, SPECIALITIES, batch.path)
+        result = publish_course_changes(
+            SPECIALITIES.timed(rows), self.lookups, self.output, batch.execution_id
+        )
+        findings = profile(
+            DataSet(SPECIALITIES.name, batch.path, rows, SPECIALITIES.key),
+            DataSet("result", result.path, result.rows, ["id_curso"]),
+        )
+        report = findings.union(self.mapping_profile).withColumn("job", F.lit(JOB_NAME))
+        reports = f"{self.output}/validation"
+        return publish_folder(report, reports, id_execucao=batch.execution_id).rows
 
 
 def load_course_batch(
@@ -66,9 +98,9 @@ def load_course_batch(
     Other executions stay in the target. The batch, the mapping sheet and the saved rows are
     validated after the save, and findings never undo it.
     """
-    zone = RawZone(spark, raw, checked=True)
-    lookups = CourseLookups.current_coordinators(zone)
-    return _load(zone, lookups, Batch(execution_id, batch_path), output)
+    require_complete_batches(spark, SPECIALITIES, batch_path)
+    zone = RawZone(spark, raw).verified(*SPECIALITY_LOOKUPS)
+    return BatchLoader.of(zone, output).load(Batch(execution_id, batch_path))
 
 
 def course_dim_batch_build(
@@ -79,10 +111,13 @@ def course_dim_batch_build(
     Batches write separate folders, so several load at once, from lookups that are prepared once.
     """
     output = output or scratch_path(spark, "course-batches")
-    zone = RawZone(spark, raw, checked=True)
-    batches = land(zone.rows(SPECIALITIES), scratch_path(spark, "landing"))
-    lookups = CourseLookups.current_coordinators(zone).stored()
-    run_concurrently(spark, lambda batch: _load(zone, lookups, batch, output), batches)
+    zone = RawZone(spark, raw).verified(*SPECIALITY_FEEDS)
+    batches, loader = run_together(
+        spark,
+        lambda: land(zone.rows(SPECIALITIES), scratch_path(spark, "landing")),
+        lambda: BatchLoader.of(zone, output).stored(),
+    )
+    run_together(spark, *(partial(loader.load, batch) for batch in batches))
     return read_course_dimension(spark, output)
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from coursemill.functions.columns import all_labels
 from coursemill.functions.numbers import is_number
 from coursemill.functions.text import is_filled
+from coursemill.operators.stack import stack
+from coursemill.session import run_together
 from coursemill.sinks.folders import publish_folder
 from coursemill.sinks.table import save_table
 from coursemill.sources.code_maps import is_unmapped
@@ -45,7 +47,7 @@ def course_dim_gated_publish(
     it was. Returns the verdict on every row.
     """
     output = output or scratch_path(spark, "gated-load")
-    zone = RawZone(spark, raw, checked=True)
+    zone = RawZone(spark, raw).verified(SPECIALITIES)
     changes = zone.changes(SPECIALITIES)
     judged = zone.codes.standardise(changes, "espcampus").select(
         *SPECIALITIES.schema.names, all_labels(broken_rules()).alias("reasons")
@@ -53,15 +55,15 @@ def course_dim_gated_publish(
     is_good = F.col("reasons").isNull()
 
     quarantine = f"{output}/quarantine/{execution_id}"
-    bad_rows = save_table(judged.where(~is_good), quarantine).count()
-    all_rows = changes.count()
+    bad = save_table(judged.where(~is_good), quarantine)
+    good = judged.where(is_good).drop("reasons")
+    bad_rows, all_rows = run_together(spark, bad.count, changes.count)
     passed = bad_rows <= max_bad_share * all_rows
     if passed:
-        accepted = judged.where(is_good).drop("reasons")
-        publish_folder(accepted, f"{output}/accepted", id_execucao=execution_id)
+        good = publish_folder(good, f"{output}/accepted", id_execucao=execution_id).rows
     else:
         logger.warning("Load refused: %d of %d rows are in %s", bad_rows, all_rows, quarantine)
-    return judged.select(
+    return stack([bad, good]).select(
         "change_id",
         "espcod",
         F.when(is_good, "accepted").otherwise("quarantined").alias("verdict"),

@@ -46,7 +46,7 @@ def offer_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def affected_courses(zone: RawZone, since: datetime) -> DataFrame:
-    """The ``ecur_cd`` of every course that a row landed since then reaches, in any of the tables."""
+    """The ``ecur_cd`` of every course that a row landed since then reaches, in any table."""
     new = zone.landed_since(since)
 
     def reached(rows: DataFrame, changed: DataFrame, key: str) -> DataFrame:

@@ -43,7 +43,7 @@ def publish_landing_days(
     last_day: date | None = None,
 ) -> None:
     """Publish each change that landed on the given days once, replacing exactly those days."""
-    zone = RawZone(spark, raw, checked=True)
+    zone = RawZone(spark, raw).verified(SPECIALITIES)
     if first_day:
         zone = zone.landed_since(start_of(first_day))
     if last_day:

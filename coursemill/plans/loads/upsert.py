@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from coursemill.operators.latest import CHANGE_ORDER, latest_per_key
 from coursemill.plans.dimensions.course import CourseLookups, as_incremental_load, describe_courses
 from coursemill.schema import FLAG, LONG, TEXT, TIME, declare, extend
+from coursemill.session import run_together
 from coursemill.sinks.table import KeyedTable
-from coursemill.sources.feeds import SPECIALITIES, is_delete
-from coursemill.sources.landing import land, read_batch
+from coursemill.sources.feeds import SPECIALITIES, SPECIALITY_FEEDS, SPECIALITY_LOOKUPS, is_delete
+from coursemill.sources.landing import land, read_batch, require_complete_batches
 from coursemill.sources.raw_zone import RawLocation, RawZone
 from coursemill.workspace import scratch_path
 
@@ -53,15 +54,22 @@ class CurrentCourses:
 
 def merge_course_batch(spark: SparkSession, raw: RawLocation, batch_path: str, output: str) -> None:
     """Merge the speciality files below one path into the table of current courses."""
-    lookups = CourseLookups.current(RawZone(spark, raw, checked=True))
+    require_complete_batches(spark, SPECIALITIES, batch_path)
+    lookups = CourseLookups.current(RawZone(spark, raw).verified(*SPECIALITY_LOOKUPS))
     CurrentCourses(spark, output).merge(batch_path, lookups)
 
 
-def course_dim_upsert(spark: SparkSession, raw: RawLocation, output: str | None = None) -> DataFrame:
-    """Land the speciality feed by month, merge month after month, and return the current courses."""
-    zone = RawZone(spark, raw, checked=True)
+def course_dim_upsert(
+    spark: SparkSession, raw: RawLocation, output: str | None = None
+) -> DataFrame:
+    """Land the speciality feed by month, merge each in turn, and return the current courses."""
+    zone = RawZone(spark, raw).verified(*SPECIALITY_FEEDS)
     courses = CurrentCourses(spark, output or scratch_path(spark, "current-courses"))
-    lookups = CourseLookups.current(zone).stored()
-    for batch in land(zone.rows(SPECIALITIES), scratch_path(spark, "landing")):
+    batches, lookups = run_together(
+        spark,
+        lambda: land(zone.rows(SPECIALITIES), scratch_path(spark, "landing")),
+        lambda: CourseLookups.current(zone).stored(),
+    )
+    for batch in batches:
         courses.merge(batch.path, lookups)
     return courses.read()

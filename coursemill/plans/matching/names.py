@@ -13,7 +13,7 @@ from coursemill.operators.stack import stack
 from coursemill.plans.catalogue import coordinator_names
 from coursemill.sources.feeds import ED_COURSES, SPECIALITIES
 from coursemill.sources.raw_zone import RawLocation, RawZone
-from coursemill.workspace import materialize
+from coursemill.workspace import materialize, materialize_all
 
 # The folded name that stands in for a coordinator who is yet to be appointed.
 PLACEHOLDER_NAME = "a definir"
@@ -46,13 +46,12 @@ def cross_source_fuzzy_match(spark: SparkSession, raw: RawLocation) -> DataFrame
     match are searched for.
     """
     zone = RawZone(spark, raw)
-    courses = materialize(_named_courses(zone), "courses")
     first_by_name = (
         zone.live(SPECIALITIES, "espdesc")
         .groupBy(fold_name("espdesc").alias("other"))
         .agg(F.min("espcod").alias("espcod"))
     )
-    offered = materialize(first_by_name, "speciality-names")
+    courses, offered = materialize_all(courses=_named_courses(zone), offered=first_by_name)
     names = offered.select("other")
 
     near = close_pairs(courses.select("folded_name").subtract(names), names)

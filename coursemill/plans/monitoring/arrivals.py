@@ -12,13 +12,12 @@ from coursemill.functions.times import day_of, elapsed
 from coursemill.operators.latest import CHANGE_ORDER
 from coursemill.operators.sequence import KeyOrder, running_max
 from coursemill.sources.feeds import (
-    COORDINATORS,
     COURSES,
     ED_COURSES,
     ED_HISTORY,
     ED_MODULES,
     SPECIALITIES,
-    UNIT_MAPPINGS,
+    SPECIALITY_FEEDS,
 )
 from coursemill.sources.raw_zone import RawLocation, RawZone
 
@@ -26,7 +25,7 @@ PROMPT_WITHIN = timedelta(hours=1)
 LATE_AFTER = timedelta(hours=24)
 
 # The feeds that deliver every day.
-DAILY_FEEDS = (SPECIALITIES, UNIT_MAPPINGS, COURSES, COORDINATORS, ED_COURSES, ED_MODULES, ED_HISTORY)
+DAILY_FEEDS = (*SPECIALITY_FEEDS, ED_COURSES, ED_MODULES, ED_HISTORY)
 BASELINE_DAYS = 7
 
 
@@ -41,7 +40,7 @@ def late_arrival_report(spark: SparkSession, raw: RawLocation) -> DataFrame:
         .select("table_name", "natural_key", "landed_at", *CHANGE_ORDER)
     )
     # Changes that land together are ordered by change time, so they never overtake one another.
-    order = KeyOrder.sampled(changes, ["table_name", "natural_key"], ["landed_at", *CHANGE_ORDER])
+    order = KeyOrder.sampled(changes, ["natural_key", "table_name"], ["landed_at", *CHANGE_ORDER])
     arrivals = order.scan_distinct(changes, newest=running_max("changed_at"))
 
     lag, no_lag = elapsed("changed_at", "landed_at"), timedelta(0)
@@ -59,7 +58,9 @@ def late_arrival_report(spark: SparkSession, raw: RawLocation) -> DataFrame:
     )
 
 
-def landing_volume_anomalies(spark: SparkSession, raw: RawLocation, factor: float = 3.0) -> DataFrame:
+def landing_volume_anomalies(
+    spark: SparkSession, raw: RawLocation, factor: float = 3.0
+) -> DataFrame:
     """Judge each feed's daily volume against the median of the week before.
 
     The windows run over one row per feed and calendar day.
@@ -70,10 +71,9 @@ def landing_volume_anomalies(spark: SparkSession, raw: RawLocation, factor: floa
     # Each day with rows also stands in for the silent days that follow it.
     next_day = F.lead("day").over(Window.partitionBy("table_name").orderBy("day"))
     spans = volumes.withColumn("until", F.coalesce(F.date_sub(next_day, 1), "day"))
+    landed = F.when(F.col("landing_day") == F.col("day"), F.col("count")).otherwise(0)
     calendar = spans.withColumn("landing_day", F.explode(F.sequence("day", "until"))).select(
-        "table_name",
-        "landing_day",
-        F.when(F.col("landing_day") == F.col("day"), F.col("count")).otherwise(0).alias("row_count"),
+        "table_name", "landing_day", landed.alias("row_count")
     )
 
     week = Window.partitionBy("table_name").orderBy("landing_day").rowsBetween(-BASELINE_DAYS, -1)

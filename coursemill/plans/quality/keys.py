@@ -1,4 +1,4 @@
-"""Audits of lookup keys: repeated, missing, and multiplying. All count per key before they join."""
+"""Audits of repeated, missing, padded and multiplying keys. All count per key before joining."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.functions.columns import all_present, total
+from coursemill.functions.text import is_filled
 from coursemill.operators.lookup import enrich
 from coursemill.operators.stack import stack, stack_labelled
 from coursemill.plans.dimensions.course import MAPPED_VALUES
@@ -25,6 +26,7 @@ from coursemill.sources.feeds import (
     Feed,
 )
 from coursemill.sources.raw_zone import RawLocation, RawZone
+from coursemill.workspace import materialize
 
 # The lookups, and the values that the builds take from each.
 LOOKUP_VALUES = {
@@ -104,6 +106,47 @@ def _link_integrity(zone: RawZone, child: Feed, parent: Feed, on: Mapping[str, s
     )
 
 
+def padded_key_suggestions(spark: SparkSession, raw: RawLocation) -> DataFrame:
+    """List the references that miss their parent only through outer spaces or leading zeros.
+
+    The builds compare keys exactly, so such rows lose their lookup values or drop out. If exactly
+    one parent key is equal apart from padding, it is the ``suggested_key``. All links on a single
+    column are covered.
+    """
+    zone = RawZone(spark, raw)
+    link = ("child_table", "parent_table")
+    mentions = stack(
+        zone.rows(feed).selectExpr(
+            f"'{child.name}' AS child_table",
+            f"'{parent.name}' AS parent_table",
+            f"{parent.key[0]} AS code",
+            f"{feed is parent} AS is_parent",
+        )
+        for child, parent, on in LINKS
+        if len(on) == 1
+        for feed in (child, parent)
+    )
+    codes = (
+        mentions.where(is_filled("code"))
+        .groupBy(*link, "code")
+        .agg(F.count("*").alias("row_count"), F.bool_or("is_parent").alias("is_parent"))
+        .withColumn("bare_code", F.ltrim(F.trim("code"), F.lit("0")))
+    )
+    codes = materialize(codes, "codes")
+    candidates = (
+        codes.where("is_parent")
+        .groupBy(*link, "bare_code")
+        .agg(F.count("*").alias("candidate_count"), F.min("code").alias("candidate"))
+    )
+    return enrich(codes.where("NOT is_parent"), candidates, [*link, "bare_code"], "inner").select(
+        *link,
+        F.col("code").alias("missed_key"),
+        "row_count",
+        "candidate_count",
+        F.when(F.col("candidate_count") == 1, F.col("candidate")).alias("suggested_key"),
+    )
+
+
 def join_fanout_audit(spark: SparkSession, raw: RawLocation) -> DataFrame:
     """Show which specialities the full build's lookups multiply, and at which join.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.functions.columns import all_present, first_label
-from coursemill.operators.latest import CHANGE_ORDER, latest_per_key
+from coursemill.operators.latest import CHANGE_ORDER, latest_per_key, latest_with_totals
 from coursemill.operators.lookup import enrich
 from coursemill.sources.feeds import (
     ED_COURSE_TYPES,
@@ -44,7 +44,7 @@ def offer_dropped_courses(spark: SparkSession, raw: RawLocation) -> DataFrame:
     versions = flag_known(zone.changes(ED_COURSES), ED_COURSE_TYPES, "typed").select(
         "ecur_cd", "ecur_nm", "tp_oper", "typed", *CHANGE_ORDER
     )
-    courses = latest_per_key(
+    courses = latest_with_totals(
         versions.where(all_present("ecur_cd")), ["ecur_cd"], has_course_type=F.max("typed")
     )
     links = ("course_type", "module", "history", "offer_type")

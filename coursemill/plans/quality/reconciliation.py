@@ -22,8 +22,10 @@ from coursemill.sources.feeds import SPECIALITIES
 from coursemill.sources.raw_zone import RawLocation, RawZone
 from coursemill.workspace import materialize
 
-# The builds differ in the operation and its time by design.
-_COMPARED = extend(without(COURSE_DIMENSION, "tp_oper", "dt_oper"), copies=LONG)
+# The builds differ in the operation and its time by design. The surrogate keys follow from codes
+# that are compared, and would be the bulk of the shuffle.
+_LEFT_OUT = ("tp_oper", "dt_oper", "id_curso", "id_unidade")
+_COMPARED = extend(without(COURSE_DIMENSION, *_LEFT_OUT), copies=LONG)
 
 
 def build_reconciliation(spark: SparkSession, raw: RawLocation) -> DataFrame:

@@ -53,7 +53,8 @@ def busiest_coordinators(spark: SparkSession, raw: RawLocation, places: int = 3)
         .groupBy("cd_unidade", "corcod")
         .agg(F.count("*").alias("speciality_count"))
     )
-    busiest = top_per_group(workloads, ["cd_unidade"], [F.desc("speciality_count"), "corcod"], places)
+    ranking = [F.desc("speciality_count"), "corcod"]
+    busiest = top_per_group(workloads, ["cd_unidade"], ranking, places)
     return enrich(busiest, coordinator_names(zone), ["corcod"]).select(
         "cd_unidade", "place", "corcod", "cornomechefe", "speciality_count"
     )

@@ -28,8 +28,8 @@ def monthly_catalogue_movement(
     first, last = (F.lit(month.replace(day=1)) for month in (first_month, last_month))
     moves = _net_moves(RawZone(spark, raw), first_month).where(F.col("month") <= last)
     # Moves bear on their own month and on every later one of the report.
-    months = F.sequence(F.col("month"), last, F.expr("INTERVAL 1 MONTH"))
-    bearing = moves.withColumn("month_start", F.explode(months)).where(F.col("month_start") >= first)
+    months = F.sequence(F.greatest("month", first), last, F.expr("INTERVAL 1 MONTH"))
+    bearing = moves.withColumn("month_start", F.explode(months))
 
     within, net = F.col("month") == F.col("month_start"), F.col("entered") - F.col("departed")
     report = bearing.groupBy("month_start", "cd_unidade").agg(
@@ -63,7 +63,8 @@ def _net_moves(zone: RawZone, first_month: date) -> DataFrame:
         F.lag(unit).over(Window.partitionBy("espcod").orderBy("month")).alias("departed"),
     )
     directions = ["entered", "departed"]
-    moves = steps.where(differs(*directions)).unpivot("month", directions, "direction", "cd_unidade")
+    moved = steps.where(differs(*directions))
+    moves = moved.unpivot("month", directions, "direction", "cd_unidade")
     return (
         moves.where(all_present("cd_unidade"))
         .groupBy("month", "cd_unidade")

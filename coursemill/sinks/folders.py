@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemill import files
+from coursemill.schema import LONG
 from coursemill.sources.scan import scan
 from coursemill.workspace import SPLITTABLE
 
@@ -24,38 +25,46 @@ class EmptyReplacementError(RuntimeError):
     """A load without rows was to replace a folder that has some."""
 
 
-def write_folders(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
-    """Write a new partitioned data set; it is an error if the path exists.
+def regrouped(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Bring each folder's rows together, which avoids a small file per task and folder.
 
-    Rows are regrouped by folder first, which avoids a small file per task and folder. Spark splits
-    a large folder over as many tasks as its size calls for.
+    Spark splits a large folder over as many tasks as its size calls for.
     """
-    writer = rows.hint("rebalance", *folders).write.options(**SPLITTABLE)
-    writer.partitionBy(*folders).parquet(path)
+    return rows.hint("rebalance", *folders)
+
+
+def write_folders(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
+    """Write a new partitioned data set; it is an error if the path exists."""
+    rows.write.options(**SPLITTABLE).partitionBy(*folders).parquet(path)
 
 
 def publish_folders(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
-    """Like `write_folders`, but replace the folders that the rows fall into and keep all others."""
-    _swap_in(rows.hint("rebalance", *folders), path, folders)
+    """Replace the folders that the rows fall into, and keep all others."""
+    _swap_in(regrouped(rows, folders), path, folders)
 
 
 def publish_folder(rows: DataFrame, path: str, **folder: int) -> Published:
     """Publish the rows as the one folder with the given column values.
 
-    Every task writes its own rows, so nothing is shuffled. An empty load never wipes published
-    rows: it is refused instead.
+    Every task writes its own rows, so nothing is shuffled. A new folder is written in place, which
+    also saves the sort of a partitioned write; an existing one is exchanged only once its
+    replacement is complete. An empty load never wipes published rows: it is refused instead.
     """
     spark = rows.sparkSession
     types = dict(rows.dtypes)
     rows = rows.withColumns(
-        {name: F.lit(value).cast(types.get(name, "bigint")) for name, value in folder.items()}
+        {name: F.lit(value).cast(types.get(name, LONG)) for name, value in folder.items()}
     )
     location = "/".join([path, *(f"{name}={value}" for name, value in folder.items())])
-    before = files.find(spark, f"{location}/*.parquet")
-    _swap_in(rows, path, list(folder))
-    if before and before == files.find(spark, f"{location}/*.parquet"):
-        raise EmptyReplacementError(f"The load for {location} is empty; the folder was kept")
-    return Published(location, scan(spark, location, rows.schema, root=path, may_be_absent=True))
+    if files.exists(spark, location):
+        before = files.find(spark, f"{location}/*.parquet")
+        _swap_in(rows, path, list(folder))
+        was_kept = before == files.find(spark, f"{location}/*.parquet")
+        if was_kept and not scan(spark, location, rows.schema).isEmpty():
+            raise EmptyReplacementError(f"The load for {location} is empty; the folder was kept")
+    else:
+        rows.drop(*folder).write.parquet(location)
+    return Published(location, scan(spark, location, rows.schema, root=path))
 
 
 def _swap_in(rows: DataFrame, path: str, folders: Sequence[str]) -> None:

@@ -41,14 +41,14 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those whose key columns equal a row of ``matching``."""
         folders = self._live_folders()
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(extend(self.schema, _write_no=INT)).parquet(*folders)
-        if matching is not None:
-            rows = enrich(rows, matching.distinct(), matching.columns, "left_semi")
+        rows = self._scan(folders, matching)
         if len(folders) > 1:
             rows = latest_per_key(rows, self.keys, [*self.order, "_write_no"])
-        return rows.select(*self.schema.names)
+        return rows.drop("_write_no")
+
+    def written(self, matching: DataFrame | None = None) -> DataFrame:
+        """Like `read`, but superseded rows may be among them, which saves a shuffle."""
+        return self._scan(self._live_folders(), matching).drop("_write_no")
 
     def exists(self) -> bool:
         """Tell whether anything has been written."""
@@ -74,6 +74,14 @@ class KeyedTable:
         live = self._live_folders()
         return [folder for folder in self._all_folders() if live and folder < live[0]]
 
+    def _scan(self, folders: Sequence[str], matching: DataFrame | None) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        rows = self.spark.read.schema(extend(self.schema, _write_no=INT)).parquet(*folders)
+        if matching is None:
+            return rows
+        return enrich(rows, matching.distinct(), matching.columns, "left_semi")
+
     def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
         names = [folder.rpartition("/")[2] for folder in self._all_folders()]
         number = int(names[-1].partition("-")[0]) + 1 if names else 1

@@ -54,8 +54,7 @@ class CodeMaps:
 
     def entries(self, raw_column: str) -> DataFrame:
         """The ``raw_code`` and ``std_code`` pairs that apply to a column."""
-        own = F.col("map_name") == MAP_OF_COLUMN[raw_column]
-        return self.table.where(own).select("raw_code", "std_code")
+        return self.table.where(f"map_name = '{MAP_OF_COLUMN[raw_column]}'").drop("map_name")
 
     def standardise(self, rows: DataFrame, *raw_columns: str, **renamed: str) -> DataFrame:
         """Add the standard code of each raw column; null if the code is null or has no entry.
@@ -64,7 +63,7 @@ class CodeMaps:
         """
         targets = {standard_column(column): column for column in raw_columns} | renamed
         for target, column in targets.items():
-            joined = rows.join(self.entries(column), F.col(column) == F.col("raw_code"), "left")
+            joined = rows.join(self.entries(column), F.expr(f"{column} = raw_code"), "left")
             rows = joined.drop("raw_code").withColumnRenamed("std_code", target)
         return rows
 

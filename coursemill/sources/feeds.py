@@ -108,17 +108,10 @@ ED_HISTORY = Feed("ed_history", key=("modu_cd", "tpof_cd"), attributes=())
 ED_OFFER_TYPES = Feed("ed_offer_types", key=("tpof_cd",), attributes=("tpof_ds",))
 ED_COURSE_TYPES = Feed("ed_course_types", key=("tpcs_cd",), attributes=("tpcs_ds",))
 
-FEEDS = (
-    SPECIALITIES,
-    UNIT_MAPPINGS,
-    COURSES,
-    COORDINATORS,
-    ED_COURSES,
-    ED_MODULES,
-    ED_HISTORY,
-    ED_OFFER_TYPES,
-    ED_COURSE_TYPES,
-)
+SPECIALITY_LOOKUPS = (UNIT_MAPPINGS, COURSES, COORDINATORS)
+SPECIALITY_FEEDS = (SPECIALITIES, *SPECIALITY_LOOKUPS)
+OFFER_FEEDS = (ED_COURSES, ED_MODULES, ED_HISTORY, ED_OFFER_TYPES, ED_COURSE_TYPES)
+FEEDS = (*SPECIALITY_FEEDS, *OFFER_FEEDS)
 
 
 class CourseFeed(NamedTuple):

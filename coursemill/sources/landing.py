@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from coursemill import files
 from coursemill.functions.times import date_parts
 from coursemill.schema import INT, extend
-from coursemill.sinks.folders import write_folders
+from coursemill.sinks.folders import regrouped, write_folders
 from coursemill.sources.feeds import Feed
-from coursemill.sources.scan import scan
+from coursemill.sources.scan import require_columns, scan
 
 BY_MONTH = ("year", "month")
 BY_DAY = ("year", "month", "day")
@@ -27,9 +27,14 @@ class Batch(NamedTuple):
 
 
 def land(rows: DataFrame, root: str, folders: Sequence[str] = BY_MONTH) -> list[Batch]:
-    """File raw rows below a new root by landing date, and return the monthly batches."""
+    """File raw rows below a new root by landing date, and return the monthly batches.
+
+    Months are few, so each task files its own rows and nothing is shuffled. Days are many, so
+    their rows are regrouped first.
+    """
     parts = date_parts("landed_at")
-    write_folders(rows.withColumns({name: parts[name] for name in folders}), root, folders)
+    dated = rows.withColumns({name: parts[name] for name in folders})
+    write_folders(regrouped(dated, folders) if "day" in folders else dated, root, folders)
     return monthly_batches(rows.sparkSession, root)
 
 
@@ -49,10 +54,16 @@ def read_batch(
     folders: Sequence[str] = (),
     may_be_absent: bool = False,
 ) -> DataFrame:
-    """Read only the files below a path, refusing any that lack a required column.
+    """Read only the files below a path, under the feed's declared schema.
 
     The ``folders`` columns are kept, also those that the path itself fixes.
     """
     schema = extend(feed.schema, **dict.fromkeys(folders, INT))
     root = path.rsplit(f"/{folders[0]}=", 1)[0] if folders else None
-    return scan(spark, path, schema, feed.required, root, may_be_absent)
+    return scan(spark, path, schema, root, may_be_absent)
+
+
+def require_complete_batches(spark: SparkSession, feed: Feed, *paths: str) -> None:
+    """Refuse batches in which a file lacks the feed's key or time column."""
+    if paths:
+        require_columns(spark, dict.fromkeys(paths, feed.required))

@@ -16,7 +16,7 @@ from coursemill.operators.latest import CHANGE_ORDER, latest_per_key
 from coursemill.operators.stack import stack_labelled
 from coursemill.sources.code_maps import CODE_MAPS_SCHEMA, CODE_MAPS_TABLE, CodeMaps
 from coursemill.sources.feeds import Feed, is_delete
-from coursemill.sources.scan import scan
+from coursemill.sources.scan import require_columns, scan
 
 # A folder that holds a file or folder `<table>.parquet` per table, or each table's own location.
 RawLocation = str | Mapping[str, str]
@@ -24,11 +24,10 @@ RawLocation = str | Mapping[str, str]
 
 @dataclass(frozen=True, eq=False)
 class RawZone:
-    """The raw tables at a location. With ``checked``, files that lack a key or time are refused."""
+    """The raw tables at a location, of which only the ``visible`` changes are read."""
 
     spark: SparkSession
     location: RawLocation
-    checked: bool = False
     visible: Column | None = None
 
     def path(self, table: str) -> str:
@@ -37,9 +36,15 @@ class RawZone:
             return self.location[table]
         return f"{str(self.location).rstrip('/')}/{table}.parquet"
 
+    def verified(self, *feeds: Feed) -> RawZone:
+        """Return the zone, or refuse it if a file of these feeds lacks a key or time column."""
+        require_columns(self.spark, {self.path(feed.name): feed.required for feed in feeds})
+        return self
+
     def where(self, condition: Column) -> RawZone:
         """A view of the zone in which only the changes that meet a condition exist."""
-        return replace(self, visible=condition if self.visible is None else self.visible & condition)
+        visible = condition if self.visible is None else self.visible & condition
+        return replace(self, visible=visible)
 
     def landed_before(self, moment: datetime) -> RawZone:
         """The zone as it was at an earlier moment."""
@@ -51,8 +56,7 @@ class RawZone:
 
     def rows(self, feed: Feed) -> DataFrame:
         """The feed's rows as they were delivered."""
-        required = feed.required if self.checked else ()
-        rows = scan(self.spark, self.path(feed.name), feed.schema, required)
+        rows = scan(self.spark, self.path(feed.name), feed.schema)
         if self.visible is None:
             return rows
         return feed.timed(rows).where(self.visible).drop("changed_at")
@@ -66,7 +70,7 @@ class RawZone:
         return feed.sequenced(self.rows(feed))
 
     def stacked(self, *feeds: Feed) -> DataFrame:
-        """The changes of several feeds, with ``table_name`` and the first key as ``natural_key``."""
+        """Several feeds' changes, with ``table_name`` and the first key as ``natural_key``."""
         logs = {
             feed.name: self.changes(feed).withColumnRenamed(feed.key[0], "natural_key")
             for feed in feeds

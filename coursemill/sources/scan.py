@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from coursemill import files
-from coursemill.functions.columns import all_labels
+from coursemill.functions.columns import quoted
 from coursemill.operators.conform import MissingColumnError
+from coursemill.operators.stack import stack
 from coursemill.schema import TEXT
 
 
@@ -19,25 +20,21 @@ def scan(
     spark: SparkSession,
     path: str,
     schema: StructType,
-    required: Sequence[str] = (),
     root: str | None = None,
     may_be_absent: bool = False,
 ) -> DataFrame:
     """Read Parquet files with exactly the declared columns, in the declared order.
 
-    Columns are matched by name, in any case and order. One that a file lacks is null for its
-    rows, unless it is one of the ``required`` text columns: then the input is refused. When the
-    path lies below a partitioned ``root``, the folder columns above it are kept. A path that
-    ``may_be_absent`` reads as no rows if it does not exist.
+    Columns are matched by name, in any case and order, and one that a file lacks is null for its
+    rows. When the path lies below a partitioned ``root``, the folder columns above it are kept. A
+    path that ``may_be_absent`` reads as no rows if it does not exist.
     """
     if may_be_absent and not files.exists(spark, path):
         return no_rows(spark, schema)
-    if required:
-        _refuse_incomplete_files(spark, path, required)
     reader = spark.read.schema(schema)
     if root:
         reader = reader.option("basePath", root)
-    return reader.parquet(path).selectExpr(*schema.names)
+    return reader.parquet(path).selectExpr(*map(quoted, schema.names))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -45,27 +42,32 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*")
 
 
-def _refuse_incomplete_files(spark: SparkSession, path: str, required: Sequence[str]) -> None:
-    """Check every file, on the executors.
+def require_columns(spark: SparkSession, required: Mapping[str, Sequence[str]]) -> None:
+    """Refuse the inputs if any file below a path lacks one of the text columns given for it.
+
+    All files are checked in one job, on the executors.
+    """
+    findings = stack(_absent_columns(spark, path, names) for path, names in required.items())
+    finding = findings.orderBy("file_path").first()
+    if finding:
+        raise MissingColumnError(f"{finding.file_path} lacks the required column {finding.names}")
+
+
+def _absent_columns(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """The ``file_path`` of incomplete files, with the ``names`` that they lack.
 
     Spark fills a column that a file lacks with the column's default value. A default that occurs
     in no data thus tells an absent column from one full of nulls, and the statistics and
     dictionaries of complete files let the reader skip most of their contents.
     """
-    absent = f"~absent-{uuid4().hex}"
-    default = {"EXISTS_DEFAULT": f"'{absent}'"}
-    probe = StructType([StructField(name, TEXT, metadata=default) for name in required])
-    lacking = all_labels({name: F.col(name) == absent for name in required})
-    incomplete = (
-        spark.read.schema(probe)
+    absent = f"'~absent-{uuid4().hex}'"
+    fields = [StructField(name, TEXT, metadata={"EXISTS_DEFAULT": absent}) for name in names]
+    tests = {name: f"{quoted(name)} = {absent}" for name in names}
+    labels = ", ".join(f"CASE WHEN {test} THEN '{name}' END" for name, test in tests.items())
+    return (
+        spark.read.schema(StructType(fields))
         .option("recursiveFileLookup", "true")
         .parquet(path)
-        .where(" OR ".join(f"{name} = '{absent}'" for name in required))
-        .select("_metadata.file_path", lacking.alias("lacking"))
-        .agg(F.min(F.struct("file_path", "lacking")))
-        .first()[0]
+        .where(" OR ".join(tests.values()))
+        .selectExpr("_metadata.file_path", f"concat_ws(', ', {labels}) AS names")
     )
-    if incomplete:
-        raise MissingColumnError(
-            f"{incomplete.file_path} lacks the required column {incomplete.lacking}"
-        )

@@ -19,7 +19,8 @@ from pathlib import Path
 
 from coursemill.sources.feeds import FEEDS, Feed
 
-_PARSED_TIME = r"""CASE WHEN regexp_full_match({0}, '\d\d/\d\d/\d{{4}} \d\d:\d\d:\d\d(\.\d{{1,3}})?')
+_PARSED_TIME = r"""CASE
+    WHEN regexp_full_match({0}, '\d\d/\d\d/\d{{4}} \d\d:\d\d:\d\d(\.\d{{1,3}})?')
     THEN try_strptime({0}, ['%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M:%S.%f']) END"""
 
 
@@ -55,15 +56,16 @@ def _definitions() -> dict[str, str]:
 
 
 def _views(feed: Feed, rows: str) -> dict[str, str]:
-    name = feed.name
+    name, changed_at = feed.name, _PARSED_TIME.format(feed.time_column)
     return {
-        f"{name}_timed": f"SELECT *, {_PARSED_TIME.format(feed.time_column)} AS changed_at FROM {rows}",
+        f"{name}_timed": f"SELECT *, {changed_at} AS changed_at FROM {rows}",
         f"{name}_changes": f"SELECT DISTINCT * FROM {name}_timed",
         f"{name}_latest": f"""
             SELECT * FROM {name}_timed
             WHERE {" AND ".join(f"{column} IS NOT NULL" for column in feed.key)}
             QUALIFY 1 = row_number() OVER (
-                PARTITION BY {", ".join(feed.key)} ORDER BY changed_at DESC NULLS LAST, change_id DESC
+                PARTITION BY {", ".join(feed.key)}
+                ORDER BY changed_at DESC NULLS LAST, change_id DESC
             )""",
         f"{name}_live": f"SELECT * FROM {name}_latest WHERE tp_oper IS DISTINCT FROM 'D'",
     }

@@ -61,7 +61,7 @@ def stream_quality_monitor(
     pace: Pace = CATCH_UP,
     max_bad_share: float = 0.25,
 ) -> DataFrame:
-    """Count faulty speciality rows per landing day, with an alert for bad days; return the report."""
+    """Count faulty speciality rows per landing day, flag bad days, and return the report."""
     zone = RawZone(spark, raw)
     coded = ("espcampus", "espturno", "espmodalidade")
     rows = zone.codes.standardise(zone.stream(SPECIALITIES, pace.files_per_batch), *coded)

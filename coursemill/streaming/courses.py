@@ -1,4 +1,4 @@
-"""Keep the course dimension and its lookups up to date as changes land."""
+"""Keep the course dimension up to date as changes land."""
 
 from __future__ import annotations
 
@@ -6,21 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.functions.columns import all_present
-from coursemill.operators.latest import CHANGE_ORDER, latest_per_key
-from coursemill.operators.lookup import enrich
-from coursemill.operators.stack import stack, stack_labelled
+from coursemill.operators.latest import latest_per_key
+from coursemill.operators.stack import stack
 from coursemill.plans.dimensions.course import CourseLookups
 from coursemill.plans.loads.batch import publish_course_changes, read_course_dimension
 from coursemill.schema import FLAG, LONG, TEXT, TIME, declare
 from coursemill.sinks.table import KeyedTable
-from coursemill.sources.feeds import (
-    COORDINATORS,
-    COURSE_FEEDS,
-    COURSES,
-    SPECIALITIES,
-    Feed,
-    is_delete,
-)
+from coursemill.sources.feeds import COURSE_FEEDS, SPECIALITIES, is_delete
 from coursemill.sources.raw_zone import RawLocation, RawZone
 from coursemill.streaming.runner import CATCH_UP, Pace, run_stream
 from coursemill.workspace import scratch_path
@@ -34,8 +26,6 @@ CURRENT_RECORDS = declare(
     dt_oper=TIME,
     is_deleted=FLAG,
 )
-COORDINATOR_LOOKUP = declare(curcod=TEXT, corcod=TEXT, cornomechefe=TEXT, dt_oper=TIME)
-_LOOKUP_RECORDS = declare(feed=TEXT, key=TEXT, value=TEXT, changed_at=TIME, change_id=LONG)
 
 
 def stream_course_dim_build(
@@ -70,7 +60,7 @@ def stream_current_upsert(
         spark,
         f"{output}/courses",
         CURRENT_RECORDS,
-        keys=["id_sistema_origem", "cd_curso"],
+        keys=["cd_curso", "id_sistema_origem"],
         order=["dt_oper", "change_id"],
     )
     changes = stack(
@@ -92,47 +82,3 @@ def stream_current_upsert(
 
     run_stream(spark, changes.writeStream.foreachBatch(upsert), output, pace)
     return table.read()
-
-
-def stream_coordinator_lookup(
-    spark: SparkSession, raw: RawLocation, output: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Keep the lookup from course to coordinator current from both feeds, and return it.
-
-    The latest record of every course and coordinator is stored. A micro-batch rewrites the courses
-    that it changes, and all courses of the coordinators that it changes.
-    """
-    output = output or scratch_path(spark, "lookup-stream")
-    zone = RawZone(spark, raw)
-    records = KeyedTable(spark, f"{output}/records", _LOOKUP_RECORDS, ["feed", "key"], CHANGE_ORDER)
-    lookup = KeyedTable(spark, f"{output}/lookup", COORDINATOR_LOOKUP, ["curcod"])
-
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        changed = records.upsert(latest_per_key(batch.where(all_present("key")), records.keys))
-        lookup.upsert(_affected_entries(records.read(), changed))
-
-    logs = {
-        feed.name: zone.stream(feed, pace.files_per_batch)
-        .select(*feed.key, *feed.attributes, *CHANGE_ORDER)
-        .toDF("key", "value", *CHANGE_ORDER)
-        for feed in (COURSES, COORDINATORS)
-    }
-    run_stream(spark, stack_labelled(logs, "feed").writeStream.foreachBatch(update), output, pace)
-    return lookup.read()
-
-
-def _affected_entries(records: DataFrame, changed: DataFrame) -> DataFrame:
-    flags = changed.select("feed", "key", F.lit(True).alias("touched"))
-    flagged = records.join(flags, ["feed", "key"], "left")
-
-    def side(feed: Feed) -> DataFrame:
-        return flagged.where(F.col("feed") == feed.name).select(
-            F.col("key").alias(*feed.key),
-            F.col("value").alias(*feed.attributes),
-            F.struct("changed_at", "touched").alias(feed.name),
-        )
-
-    entries = enrich(side(COURSES), side(COORDINATORS), ["corcod"])
-    return entries.where(F.col("courses.touched") | F.col("coordinators.touched")).withColumn(
-        "dt_oper", F.greatest("courses.changed_at", "coordinators.changed_at")
-    )

@@ -50,8 +50,8 @@ def stream_mapping_join(
     run_stream(spark, writer, output, pace)
 
     stored, is_pair = table.read(), all_present("mapping_change_id")
-    paired_inserts = stored.where(is_pair).select("change_id").distinct()
-    return stack([stored.where(is_pair), stored.where(~is_pair).join(paired_inserts, "change_id", "anti")])
+    pairs, singles = stored.where(is_pair), stored.where(~is_pair)
+    return stack([pairs, singles.join(pairs.select("change_id").distinct(), "change_id", "anti")])
 
 
 def _pairs(inserts: DataFrame, mappings: DataFrame, pace: Pace) -> DataFrame:

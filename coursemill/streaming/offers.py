@@ -15,7 +15,7 @@ from coursemill.sources.feeds import ED_HISTORY, ED_MODULES
 from coursemill.sources.raw_zone import RawLocation, RawZone
 from coursemill.sources.scan import scan
 from coursemill.streaming.runner import CATCH_UP, Pace, distinct_changes, run_stream
-from coursemill.workspace import scratch_path
+from coursemill.workspace import materialize, scratch_path
 
 DISCOVERED_OFFERS = declare(ecur_cd=TEXT, tpof_cd=TEXT, known_since=TIME, module_count=LONG)
 
@@ -56,8 +56,7 @@ def stream_offer_discovery(
     def discover(batch: DataFrame, _batch_id: int) -> None:
         first = batch.groupBy(*sightings.keys).agg(F.min("landed_at").alias("seen_at"))
         added = sightings.upsert(first.withColumn("earliness", -F.unix_micros("seen_at")))
-        courses = sightings.read(matching=added.select("modu_cd")).select("ecur_cd")
-        offers.upsert(_offers_of(courses, sightings))
+        offers.upsert(_offers(sightings, added.select("modu_cd") if offers.exists() else None))
 
     mentions = stack(
         zone.stream(feed, pace.files_per_batch)
@@ -69,10 +68,20 @@ def stream_offer_discovery(
     return offers.read()
 
 
-def _offers_of(courses: DataFrame, sightings: KeyedTable) -> DataFrame:
-    modules = sightings.read(matching=courses).drop("tpof_cd")
-    takes = sightings.read().select("modu_cd", "tpof_cd", F.col("seen_at").alias("taken_at"))
-    links = enrich(modules, takes.where(all_present("tpof_cd")), ["modu_cd"], "inner")
+def _offers(sightings: KeyedTable, mentioned: DataFrame | None) -> DataFrame:
+    """The pairs of the courses that have one of the ``mentioned`` modules, or of all courses."""
+    if mentioned is None:
+        modules = takes = sightings.read()
+    else:
+        courses = sightings.written(matching=mentioned).select("ecur_cd")
+        modules = materialize(sightings.read(matching=courses), "modules")
+        takes = sightings.read(matching=modules.select("modu_cd"))
+    links = enrich(
+        modules.where(all_present("ecur_cd")).drop("tpof_cd"),
+        takes.where(all_present("tpof_cd")).selectExpr("modu_cd", "tpof_cd", "seen_at AS taken_at"),
+        ["modu_cd"],
+        "inner",
+    )
     return links.groupBy("ecur_cd", "tpof_cd").agg(
         F.min(F.greatest("seen_at", "taken_at")).alias("known_since"),
         F.count("*").alias("module_count"),

@@ -59,9 +59,10 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, pace:
     }
     settings = {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    writer = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
     # A stream copies the session's settings when it starts.
     with temporary_settings(spark, {**settings, "spark.sql.session.timeZone": "UTC"}):
-        query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -7,11 +7,13 @@ of any executor, end the lineage of iterative jobs, and give the optimizer their
 from __future__ import annotations
 
 import tempfile
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coursemill import files
+from coursemill.session import run_together
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -19,6 +21,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # these rows compress so well that a group of the default size would hold millions of them.
 SPLITTABLE = {"parquet.block.row.count.limit": "100000"}
 
+# Scratch tables are read once or twice; without dictionaries they are written a third faster.
+_SCRATCH_OPTIONS = {**SPLITTABLE, "parquet.enable.dictionary": "false"}
+
 _run_folders: dict[tuple[str, str], str] = {}
 
 
@@ -45,5 +50,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once into a scratch table, and return a scan of that table."""
     path = scratch_path(rows.sparkSession, label)
-    rows.write.options(**SPLITTABLE).parquet(path)
+    rows.write.options(**_SCRATCH_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(**frames: DataFrame) -> list[DataFrame]:
+    """Like `materialize` for independent frames, each under its label, computed side by side."""
+    spark = next(iter(frames.values())).sparkSession
+    steps = (partial(materialize, rows, label) for label, rows in frames.items())
+    return run_together(spark, *steps)
