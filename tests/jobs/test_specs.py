@@ -16,10 +16,12 @@ def test_awkward_rows_with_hot_keys_split(spark, awkward_zone, name):
 
 
 @exact_jobs
+@pytest.mark.exhaustive
 def test_tables_without_rows(spark, empty_zone, name):
     assert_matches_spec(JOBS[name](spark, empty_zone), empty_zone, name)
 
 
 @exact_jobs
+@pytest.mark.exhaustive
 def test_generated_tables(spark, sample_zone, name):
     assert_matches_spec(JOBS[name](spark, sample_zone), sample_zone, name)

@@ -1,7 +1,7 @@
 """A small raw zone that is dense with awkward rows.
 
 All names and all garbled text are made up for the tests. Values come from short lists, so keys
-repeat, times tie and boundaries are hit often. The first key of each feed holds a third of it.
+repeat, times tie and boundaries are hit often. One key holds a third of each large feed.
 """
 
 from datetime import datetime, timedelta
@@ -49,19 +49,23 @@ BAD_TIMES = [
 ]
 
 # Landings cluster around the moments at which the jobs' default parameters cut the feeds.
-LANDINGS = [datetime(2024, 3, 1), datetime(2024, 3, 16), datetime(2024, 4, 3), datetime(2024, 6, 24)]
+LANDINGS = [datetime(2024, month, day) for month, day in [(3, 1), (3, 16), (4, 3), (6, 24)]]
 LANDING_HOURS = [-48, -6, -0.5, 0, 0, 0.5, 6, 48, 49]
 LAG_HOURS = [-1, 0, 0, 0.5, 1, 2, 24, 25, 48, 2_000, 30_000]
 
 CODE_MAPS = {
     "camcod": {"U1": "10", "U2": "10", "U3": "30"},
-    "turno": {None: "SEM", "M": "MATUTINO", "Manhã": "MATUTINO", "N": "NOTURNO", "Noite": "NOTURNO"},
-    "modalidade": {None: "SEM", "P": "PRESENCIAL", "EAD": "DISTANCIA", "Ead": "MISTO", "N": "MISTO"},
+    "turno": {None: "SEM", "M": "DIURNO", "Manhã": "DIURNO", "N": "NOTURNO", "Noite": "NOTURNO"},
+    "modalidade": {None: "SEM", "P": "LOCAL", "EAD": "DISTANCIA", "Ead": "MISTO", "N": "MISTO"},
 }
 
 
 def _keys(count):
-    return ["1"] * (count // 2 + 2) + [str(n) for n in range(2, count + 1)] + ["01", " 1", "", None]
+    return [str(number) for number in range(1, count + 1)] + ["01", " 1", "02", "", None]
+
+
+def _skewed_keys(count):
+    return _keys(count) + ["1"] * (count // 2)
 
 
 def _feed(dice, size, **choices):
@@ -101,9 +105,9 @@ def _first_source(dice):
         "specialities": _feed(
             dice,
             600,
-            espcod=_keys(90),
+            espcod=_skewed_keys(90),
             espcampus=CAMPUSES[:3] * 2 + CAMPUSES,
-            curcod=_keys(40),
+            curcod=_skewed_keys(40),
             espdesc=NAMES,
             espturno=SHIFTS + BLANKS,
             espduracao=NUMBERS + BLANKS,
@@ -127,7 +131,7 @@ def _first_source(dice):
             fl_migrar=["1", "0", " 1 ", "01", "S", "2", "1.0", "2147483648", *BLANKS],
             ds_especialidade_mkt=NAMES[:6] + BLANKS,
         ),
-        "courses": _feed(dice, 70, curcod=_keys(36), corcod=_keys(22)),
+        "courses": _feed(dice, 70, curcod=_keys(36), corcod=_skewed_keys(22)),
         "coordinators": _feed(dice, 50, corcod=_keys(20), cornomechefe=PEOPLE * 2 + BLANKS),
     }
 
@@ -137,14 +141,14 @@ def _second_source(dice):
         "ed_courses": _feed(
             dice,
             150,
-            ecur_cd=_keys(40),
+            ecur_cd=_skewed_keys(40),
             ecur_nm=[*NAMES, "Gestao Publcia", "Direito", "Química", "abc"],
             ecur_tp_turno=SHIFTS + BLANKS,
             tpcs_cd=_keys(6),
             tp_oper=OPERATIONS,
         ),
         "ed_modules": _feed(dice, 120, modu_cd=_keys(60), ecur_cd=_keys(42)),
-        "ed_history": _feed(dice, 300, modu_cd=_keys(64), tpof_cd=_keys(6)),
+        "ed_history": _feed(dice, 300, modu_cd=_skewed_keys(64), tpof_cd=_keys(6)),
         "ed_offer_types": _feed(dice, 16, tpof_cd=_keys(5), tpof_ds=MODES + BLANKS),
         "ed_course_types": _feed(dice, 16, tpcs_cd=_keys(5), tpcs_ds=["Bacharelado", *BLANKS]),
     }
