@@ -30,8 +30,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    job = JOBS[options.job]
-    given = vars(options) | {"raw": options.raw or dict(options.table)}
+    job, given = JOBS[options.job], dict(vars(options))
+    if given.get("table"):
+        given["raw"] = dict(options.table)
     given["pace"] = Pace(**_accepted_by(Pace, given))
     result = job(build_session(options.job), **_accepted_by(job, given))
     if result is None:
@@ -54,14 +55,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _describe_job(command: argparse.ArgumentParser, job: Job) -> None:
-    inputs = command.add_mutually_exclusive_group(required=True)
-    inputs.add_argument("--raw", metavar="FOLDER", help="holds <table>.parquet for each table")
-    inputs.add_argument(
-        "--table", nargs=2, action="append", metavar=("NAME", "PATH"), help="once for each table"
-    )
+    parameters = inspect.signature(job).parameters
+    if "raw" in parameters:
+        inputs = command.add_mutually_exclusive_group(required=True)
+        inputs.add_argument("--raw", metavar="FOLDER", help="holds <table>.parquet for each table")
+        inputs.add_argument(
+            "--table", nargs=2, action="append", metavar=("NAME", "PATH"), help="once per table"
+        )
     command.add_argument("--save-result", metavar="PATH", help="a new folder for the returned rows")
     _add_options(command, job)
-    if "pace" in inspect.signature(job).parameters:
+    if "pace" in parameters:
         _add_options(command, Pace)
 
 

@@ -27,7 +27,7 @@ from coursemill.streaming import coordinators as coordinator_streams
 from coursemill.streaming import counts, courses, mappings
 from coursemill.streaming import offers as offer_streams
 
-# A job takes a session, the location of the raw tables and options of its own.
+# A job takes a session, the location of its input and options of its own.
 Job = Callable[..., DataFrame | None]
 
 JOBS: dict[str, Job] = {
@@ -59,6 +59,7 @@ JOBS: dict[str, Job] = {
         cleansing.multi_format_change_times,
         enrichment.guarded_lookup_enrichment,
         versions.course_dim_type2_history,
+        versions.merge_assignment_batch,
         versions.course_assignment_type2_merge,
         snapshots.course_dim_as_of,
         snapshots.course_snapshot_diff,

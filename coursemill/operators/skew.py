@@ -5,14 +5,16 @@ Samples only decide how work is divided. Results are the same whatever a sample
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.functions.columns import quoted
+from coursemill.operators.stack import stack
 
 # One row in this many is sampled, so a hot key is split into parts of about this size.
 PART_ROWS_SETTING = "spark.coursemill.skew.partRows"
@@ -31,41 +33,70 @@ def bounded_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(1 / part_rows, seed=1).orderBy(F.rand(seed=2)).limit(MAX_SAMPLE_ROWS)
 
 
-def _fingerprint(keys: Sequence[str]) -> str:
-    return "xxhash64(" + ", ".join(f"string({quoted(key)})" for key in keys) + ")"
+def on_all_cores(scanned: DataFrame, spread_by: str = "change_id") -> DataFrame:
+    """Spread a scan with too few splits for the cluster, ahead of work that is costly per row."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    leaves_most_idle = 2 * scanned.rdd.getNumPartitions() < cores
+    return scanned.repartition(cores, spread_by) if leaves_most_idle else scanned
+
+
+class JoinSide(NamedTuple):
+    """One input of a join, its key, and a column that varies among the rows of a key."""
+
+    rows: DataFrame
+    keys: Iterable[str]
+    spread_by: str = "change_id"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of one join key, by hash, each with the number of parts to split it into."""
+    """The hot keys of a join side, by hash, each with the number of parts to split it into."""
 
-    parts: Mapping[int, int]
-    spread_by: str
+    parts: Mapping[int, int] = field(default_factory=dict)
+    spread_by: str = "change_id"
+
+    def contains(self, keys: Sequence[str]) -> Column:
+        """True for the rows with a hot key."""
+        return F.expr(self._is_hot(keys))
 
     def row_salt(self, keys: Sequence[str]) -> Column:
         """The part that a row belongs to. It depends on the row alone, so retries agree."""
         return F.expr(f"pmod(hash({quoted(self.spread_by)}), {self._part_count(keys)})")
 
     def all_salts(self, keys: Sequence[str]) -> Column:
-        """All parts of a key, each of which needs a copy of the key's lookup rows."""
+        """All parts of a key, each of which needs a copy of the other side's rows."""
         return F.expr(f"sequence(0, {self._part_count(keys)} - 1)")
 
+    def _is_hot(self, keys: Sequence[str]) -> str:
+        return f"{_fingerprint(keys)} IN ({', '.join(f'{value}L' for value in self.parts)})"
+
     def _part_count(self, keys: Sequence[str]) -> str:
-        """A set test spares ordinary keys the search through the map."""
-        fingerprint = _fingerprint(keys)
-        hot = ", ".join(f"{value}L" for value in self.parts)
+        """The set test spares ordinary keys the search through the map."""
         counts = ", ".join(f"{value}L, {parts}" for value, parts in self.parts.items())
-        return f"if({fingerprint} IN ({hot}), map({counts})[{fingerprint}], 1)"
+        return f"if({self._is_hot(keys)}, map({counts})[{_fingerprint(keys)}], 1)"
 
 
-def find_hot_keys(
-    rows: DataFrame, *join_keys: Sequence[str], spread_by: str = "change_id"
-) -> list[HotKeys]:
-    """Return the hot values of each join key, from a single sample of the key columns."""
-    sample = bounded_sample(rows.selectExpr(*map(_fingerprint, join_keys))).collect()
+NO_HOT_KEYS = HotKeys()
+
+
+def find_hot_keys(*sides: JoinSide) -> list[HotKeys]:
+    """Return the hot keys of each side, from one job that samples only the key columns."""
+    columns_of = defaultdict(list)
+    for number, side in enumerate(sides):
+        columns_of[side.rows].append(f"{_fingerprint(side.keys)} AS side_{number}")
+    fingerprints = stack(rows.selectExpr(*columns) for rows, columns in columns_of.items())
+    sample = bounded_sample(fingerprints).collect()
     found = []
-    for position in range(len(join_keys)):
-        commonest = Counter(row[position] for row in sample).most_common(MAX_SALTED_KEYS)
+    for number, side in enumerate(sides):
+        counts = Counter(row[f"side_{number}"] for row in sample)
+        del counts[None]
+        commonest = counts.most_common(MAX_SALTED_KEYS)
         parts = {fingerprint: hits for fingerprint, hits in commonest if hits >= HOT_KEY_HITS}
-        found.append(HotKeys(parts, spread_by))
+        found.append(HotKeys(parts, side.spread_by))
     return found
+
+
+def _fingerprint(keys: Iterable[str]) -> str:
+    """A hash of a key. Spark's hash skips nulls, so their places are hashed as well."""
+    parts = (f"string({quoted(key)}), {quoted(key)} IS NULL" for key in keys)
+    return f"xxhash64({', '.join(parts)})"

@@ -14,9 +14,10 @@ from coursemill.functions.text import blank_to_null
 from coursemill.functions.times import in_utc, instant
 from coursemill.operators.conform import conform
 from coursemill.operators.lookup import enrich
-from coursemill.operators.skew import find_hot_keys
+from coursemill.operators.skew import NO_HOT_KEYS, HotKeys, JoinSide, find_hot_keys, on_all_cores
 from coursemill.plans.catalogue import course_coordinators, latest_mappings
 from coursemill.schema import DOUBLE, INT, LONG, TEXT, TIME, declare, extend
+from coursemill.session import run_together
 from coursemill.sinks.folders import publish_folder
 from coursemill.sources.code_maps import CodeMaps
 from coursemill.sources.feeds import (
@@ -30,7 +31,7 @@ from coursemill.sources.feeds import (
     UNIT_MAPPINGS,
 )
 from coursemill.sources.raw_zone import RawLocation, RawZone
-from coursemill.workspace import materialize_all, scratch_path
+from coursemill.workspace import materialize, materialize_all, scratch_path
 
 # The business columns of the course dimension, which both sources share.
 COURSE_DIMENSION = declare(
@@ -82,23 +83,29 @@ DEFAULT_RUN_TIME = datetime(2024, 7, 1, 3)
 
 @dataclass(frozen=True)
 class CourseLookups:
-    """What a speciality is enriched with. The builds differ in which versions they look up."""
+    """What a speciality is enriched with. The builds differ in which versions they look up.
+
+    A lookup that keeps all versions comes with the keys that have too many of them for one task.
+    """
 
     mappings: DataFrame
     coordinators: DataFrame
     codes: CodeMaps
+    hot_mappings: HotKeys = NO_HOT_KEYS
+    hot_coordinators: HotKeys = NO_HOT_KEYS
 
     @classmethod
     def all_versions(cls, zone: RawZone) -> CourseLookups:
         """Every row of every lookup, so repeated keys multiply the specialities."""
-        names = zone.rows(COORDINATORS).select("corcod", "cornomechefe")
-        named = enrich(zone.rows(COURSES).select("curcod", "corcod"), names, ["corcod"])
-        return cls(_all_mappings(zone), named.drop("corcod"), zone.codes)
+        mappings, coordinators = _all_mappings(zone), _all_coordinators(zone)
+        hot_keys = find_hot_keys(mappings, coordinators)
+        return cls(mappings.rows, coordinators.rows, zone.codes, *hot_keys)
 
     @classmethod
     def current_coordinators(cls, zone: RawZone) -> CourseLookups:
         """Every row of the mapping sheet, and each course's current coordinator."""
-        return cls(_all_mappings(zone), course_coordinators(zone), zone.codes)
+        mappings = _all_mappings(zone)
+        return cls(mappings.rows, course_coordinators(zone), zone.codes, *find_hot_keys(mappings))
 
     @classmethod
     def current(cls, zone: RawZone) -> CourseLookups:
@@ -113,23 +120,45 @@ class CourseLookups:
         return replace(self, mappings=mappings, coordinators=coordinators)
 
 
-def _all_mappings(zone: RawZone) -> DataFrame:
-    mapped_at = F.col("changed_at").alias("mapped_at")
-    return zone.changes(UNIT_MAPPINGS).select(*UNIT_MAPPINGS.key, *MAPPED_VALUES, mapped_at)
+def _all_mappings(zone: RawZone) -> JoinSide:
+    rows = zone.changes(UNIT_MAPPINGS).selectExpr(
+        *UNIT_MAPPINGS.key, *MAPPED_VALUES, "changed_at AS mapped_at", "change_id AS mapping_no"
+    )
+    return JoinSide(rows, UNIT_MAPPINGS.key, spread_by="mapping_no")
+
+
+def _all_coordinators(zone: RawZone) -> JoinSide:
+    """Every version of a course with every version of its coordinator."""
+    courses = zone.rows(COURSES).select("curcod", "corcod", "change_id")
+    names = zone.rows(COORDINATORS).selectExpr("corcod", "cornomechefe", "change_id AS name_no")
+    hot_keys = find_hot_keys(JoinSide(courses, ["corcod"]), JoinSide(names, ["corcod"], "name_no"))
+    named = enrich(courses, names, ["corcod"], "left", *hot_keys).selectExpr(
+        "curcod", "cornomechefe", "hash(change_id, name_no) AS pairing_no"
+    )
+    return JoinSide(materialize(named, "coordinators"), ["curcod"], spread_by="pairing_no")
 
 
-def describe_courses(changes: DataFrame, lookups: CourseLookups, salted: bool = True) -> DataFrame:
+def hot_join_keys(changes: DataFrame) -> list[HotKeys]:
+    """The keys on which speciality changes crowd in the mapping join and in the course join."""
+    return find_hot_keys(JoinSide(changes, MAPPING_KEY), JoinSide(changes, ["curcod"]))
+
+
+def describe_courses(
+    changes: DataFrame,
+    lookups: CourseLookups,
+    by_mapping: HotKeys = NO_HOT_KEYS,
+    by_course: HotKeys = NO_HOT_KEYS,
+) -> DataFrame:
     """Enrich speciality changes and give their columns the dimension's names.
 
-    Columns that the dimension does not use are carried along. With ``salted``, the changes are
-    sampled for hot keys first; turn it off for input that has been reduced per speciality.
+    Columns that the dimension does not use are carried along. Pass the changes' `hot_join_keys`,
+    unless they have been reduced per speciality.
     """
-    hot_mappings, hot_courses = None, None
-    if salted:
-        hot_mappings, hot_courses = find_hot_keys(changes, list(MAPPING_KEY), ["curcod"])
     rows = changes.withColumn("qt_duracao_curso", to_number("espduracao"))
-    rows = enrich(rows, lookups.mappings, MAPPING_KEY, hot=hot_mappings)
-    rows = enrich(rows, lookups.coordinators, ["curcod"], hot=hot_courses)
+    rows = enrich(rows, lookups.mappings, MAPPING_KEY, "left", by_mapping, lookups.hot_mappings)
+    rows = enrich(
+        rows, lookups.coordinators, ["curcod"], "left", by_course, lookups.hot_coordinators
+    )
     rows = lookups.codes.standardise(rows, "espcampus", "espturno", "espmodalidade")
     derived = {
         "id_sistema_origem": F.lit(SPECIALITY_SOURCE_ID),
@@ -154,7 +183,8 @@ def as_incremental_load(described: DataFrame) -> DataFrame:
 
 def course_changes(changes: DataFrame, lookups: CourseLookups) -> DataFrame:
     """The dimension rows that a batch of speciality changes makes."""
-    return conform(as_incremental_load(describe_courses(changes, lookups)), COURSE_DIMENSION)
+    described = describe_courses(changes, lookups, *hot_join_keys(changes))
+    return conform(as_incremental_load(described), COURSE_DIMENSION)
 
 
 def course_dim_full_build(
@@ -170,7 +200,11 @@ def course_dim_full_build(
     """
     output = output or scratch_path(spark, "course-dimension")
     zone = RawZone(spark, raw).verified(*SPECIALITY_FEEDS)
-    described = describe_courses(zone.changes(SPECIALITIES), CourseLookups.all_versions(zone))
+    rows = zone.rows(SPECIALITIES)
+    lookups, hot_keys = run_together(
+        spark, lambda: CourseLookups.all_versions(zone), lambda: hot_join_keys(rows)
+    )
+    described = describe_courses(SPECIALITIES.timed(on_all_cores(rows)), lookups, *hot_keys)
     audit = {"id_execucao": F.lit(0), "dt_atlz": instant(run_time)}
     run_date = in_utc(run_time).date()
     folder = publish_folder(

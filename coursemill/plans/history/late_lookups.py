@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coursemill.functions.columns import all_present
 from coursemill.functions.times import elapsed_seconds
 from coursemill.operators.lookup import enrich
-from coursemill.operators.skew import find_hot_keys
+from coursemill.operators.skew import JoinSide, find_hot_keys
 from coursemill.schema import without
 from coursemill.sinks.table import KeyedTable
 from coursemill.sources.feeds import ED_HISTORY, ED_MODULES
@@ -39,7 +39,7 @@ def late_lookup_repair(
         .groupBy("modu_cd")
         .agg(F.min(F.struct("landed_at", "change_id", "ecur_cd")).alias("module"))
     )
-    (hot_modules,) = find_hot_keys(entries, ["modu_cd"])
+    (hot_modules,) = find_hot_keys(JoinSide(entries, ["modu_cd"]))
     is_pending = F.col("module").isNull()
     early = enrich(entries, arrivals, ["modu_cd"], hot=hot_modules).where(
         is_pending | (F.col("module.landed_at") > F.col("landed_at"))

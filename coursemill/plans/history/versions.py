@@ -13,7 +13,7 @@ from coursemill.plans.dimensions.course import DIMENSION_NAMES
 from coursemill.schema import LONG, TEXT, TIME, declare
 from coursemill.sinks.table import KeyedTable, save_table
 from coursemill.sources.feeds import COURSES, DELETE, SPECIALITIES, is_delete
-from coursemill.sources.landing import land, read_batch
+from coursemill.sources.landing import land, read_batch, require_complete_batches
 from coursemill.sources.raw_zone import RawLocation, RawZone
 from coursemill.workspace import scratch_path
 
@@ -79,6 +79,12 @@ class AssignmentHistory:
         return versions.where(F.col("operation") != DELETE).drop("operation")
 
 
+def merge_assignment_batch(spark: SparkSession, batch_path: str, output: str) -> None:
+    """Merge the course files below one path into the stored history of coordinators."""
+    require_complete_batches(spark, COURSES, batch_path)
+    AssignmentHistory(spark, output).merge(batch_path)
+
+
 def course_assignment_type2_merge(
     spark: SparkSession, raw: RawLocation, output: str | None = None
 ) -> DataFrame:

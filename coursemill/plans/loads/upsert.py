@@ -44,7 +44,7 @@ class CurrentCourses:
         """Merge the speciality files below a path; only each course's last change is enriched."""
         changes = SPECIALITIES.timed(read_batch(self.table.spark, SPECIALITIES, batch_path))
         latest = latest_per_key(changes.dropna(subset=["espcod"]), ["espcod"])
-        rows = as_incremental_load(describe_courses(latest, lookups, salted=False))
+        rows = as_incremental_load(describe_courses(latest, lookups))
         self.table.upsert(rows.withColumn("is_deleted", is_delete()))
 
     def read(self) -> DataFrame:

@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from math import prod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.operators.compare import multiset_difference
 from coursemill.operators.conform import conform
+from coursemill.operators.lookup import enrich
+from coursemill.plans.catalogue import course_coordinators
 from coursemill.plans.dimensions.course import (
     COURSE_DIMENSION,
     DIMENSION_NAMES,
+    MAPPED_VALUES,
     CourseLookups,
     as_incremental_load,
     as_initial_load,
     describe_courses,
 )
 from coursemill.schema import LONG, TIME, extend, without
-from coursemill.sources.feeds import SPECIALITIES
+from coursemill.sources.feeds import COORDINATORS, COURSES, SPECIALITIES, UNIT_MAPPINGS
 from coursemill.sources.raw_zone import RawLocation, RawZone
-from coursemill.workspace import materialize
+from coursemill.workspace import materialize_all
 
 # The builds differ in the operation and its time by design. The surrogate keys follow from codes
 # that are compared, and would be the bulk of the shuffle.
@@ -35,15 +38,25 @@ def build_reconciliation(spark: SparkSession, raw: RawLocation) -> DataFrame:
     with a weight. Their fan-out is thereby multiplied out instead of produced.
     """
     zone = RawZone(spark, raw)
-    rows = zone.rows(SPECIALITIES)
-    published = [name for name in rows.columns if name in DIMENSION_NAMES]
-    contents = rows.select(*published, "espcampus", "curcod", "espduracao")
-    specialities = materialize(_collapsed(contents, "changed_at", "own_copies"), "contents")
-
-    full = _weighted_build(specialities, CourseLookups.all_versions(zone), as_initial_load)
-    batch = _weighted_build(
-        specialities, CourseLookups.current_coordinators(zone), as_incremental_load
+    published = [name for name in SPECIALITIES.schema.names if name in DIMENSION_NAMES]
+    contents = zone.rows(SPECIALITIES).select(*published, "espcampus", "curcod", "espduracao")
+    sheet = zone.rows(UNIT_MAPPINGS).select(*UNIT_MAPPINGS.key, *MAPPED_VALUES)
+    no_time = F.lit(None).cast(TIME)
+    specialities, mappings = materialize_all(
+        specialities=_collapsed(contents, "own_copies").withColumn("changed_at", no_time),
+        mappings=_collapsed(sheet, "mapping_copies").withColumn("mapped_at", no_time),
+    )
+    all_coordinators = enrich(
+        _collapsed(zone.rows(COURSES).select("curcod", "corcod"), "course_copies"),
+        _collapsed(zone.rows(COORDINATORS).select("corcod", "cornomechefe"), "name_copies"),
+        ["corcod"],
     )
+
+    def described(coordinators: DataFrame) -> DataFrame:
+        return describe_courses(specialities, CourseLookups(mappings, coordinators, zone.codes))
+
+    full = _weighted(as_initial_load(described(all_coordinators)))
+    batch = _weighted(as_incremental_load(described(course_coordinators(zone))))
     verdict = (
         F.when(F.col("only_left") + F.col("only_right") == 0, "equal")
         .when(F.col("same_values"), "copies_differ")
@@ -59,21 +72,11 @@ def build_reconciliation(spark: SparkSession, raw: RawLocation) -> DataFrame:
     )
 
 
-def _collapsed(rows: DataFrame, time: str, weight: str) -> DataFrame:
-    """Count the rows that are equal apart from their time, which is not compared."""
-    counted = rows.groupBy(*rows.drop(time).columns).agg(F.count("*").alias(weight))
-    return counted.withColumn(time, F.lit(None).cast(TIME))
+def _collapsed(rows: DataFrame, weight: str) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(weight))
 
 
-def _weighted_build(
-    specialities: DataFrame, lookups: CourseLookups, rules: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    weighted = CourseLookups(
-        _collapsed(lookups.mappings, "mapped_at", "mapping_copies"),
-        lookups.coordinators.groupBy(*lookups.coordinators.columns).count(),
-        lookups.codes,
-    )
-    built = rules(describe_courses(specialities, weighted, salted=False))
-    matches = built.fillna(1, ["mapping_copies", "count"])
-    copies = F.col("own_copies") * F.col("mapping_copies") * F.col("count")
-    return conform(matches.withColumn("copies", copies), _COMPARED)
+def _weighted(built: DataFrame) -> DataFrame:
+    """The compared columns, and the product of all weights; a lookup that missed counts once."""
+    weights = (F.coalesce(name, F.lit(1)) for name in built.columns if name.endswith("_copies"))
+    return conform(built.withColumn("copies", prod(weights)), _COMPARED)

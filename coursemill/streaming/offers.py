@@ -15,7 +15,7 @@ from coursemill.sources.feeds import ED_HISTORY, ED_MODULES
 from coursemill.sources.raw_zone import RawLocation, RawZone
 from coursemill.sources.scan import scan
 from coursemill.streaming.runner import CATCH_UP, Pace, distinct_changes, run_stream
-from coursemill.workspace import materialize, scratch_path
+from coursemill.workspace import scratch_path
 
 DISCOVERED_OFFERS = declare(ecur_cd=TEXT, tpof_cd=TEXT, known_since=TIME, module_count=LONG)
 
@@ -74,8 +74,8 @@ def _offers(sightings: KeyedTable, mentioned: DataFrame | None) -> DataFrame:
         modules = takes = sightings.read()
     else:
         courses = sightings.written(matching=mentioned).select("ecur_cd")
-        modules = materialize(sightings.read(matching=courses), "modules")
-        takes = sightings.read(matching=modules.select("modu_cd"))
+        modules = sightings.read(matching=courses)
+        takes = sightings.read(matching=sightings.written(matching=courses).select("modu_cd"))
     links = enrich(
         modules.where(all_present("ecur_cd")).drop("tpof_cd"),
         takes.where(all_present("tpof_cd")).selectExpr("modu_cd", "tpof_cd", "seen_at AS taken_at"),

@@ -9,7 +9,7 @@ from coursemill.operators.lookup import RepeatedKeyError
 from coursemill.plans.dimensions.course import FULL_TARGET, course_dim_full_build
 from coursemill.plans.dimensions.shared import course_dim_all_sources
 from coursemill.plans.history.late_lookups import late_lookup_repair
-from coursemill.plans.history.versions import AssignmentHistory
+from coursemill.plans.history.versions import AssignmentHistory, merge_assignment_batch
 from coursemill.plans.ingest.compaction import change_log_compaction
 from coursemill.plans.ingest.enrichment import guarded_lookup_enrichment
 from coursemill.plans.loads.backfill import Backfill, backfill_course_dimension
@@ -131,7 +131,7 @@ def test_a_late_assignment_splits_a_closed_version(spark, zone, output):
     history = AssignmentHistory(spark, output)
     for batch in (timely, [(2, "a", "y")], [(2, "a", "y")]):
         rows = [change(day, on(day), curcod=course, corcod=code) for day, course, code in batch]
-        history.merge(deliver(zone, "courses", rows))
+        merge_assignment_batch(spark, deliver(zone, "courses", rows), output)
     versions = history.read().selectExpr("curcod || corcod", "day(valid_from)", "day(valid_to)")
     expected = [("ax", 1, 2), ("ay", 2, 3), ("ax", 3, 4), ("az", 4, None), ("bx", 5, None)]
     assert_rows(versions, expected)

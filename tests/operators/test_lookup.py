@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coursemill.operators.latest import latest_per_key, latest_with_totals
 from coursemill.operators.lookup import RepeatedKeyError, enrich, require_unique
-from coursemill.operators.skew import find_hot_keys
+from coursemill.operators.skew import JoinSide, find_hot_keys
 from coursemill.session import temporary_settings
 from tests.support.compare import assert_rows, largest_task_share, multiset, physical_plan
 
@@ -55,7 +55,7 @@ def test_composite_keys_match_whole_and_never_on_null(spark):
 @pytest.mark.usefixtures("as_at_scale")
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(skewed, lookup, how):
-    (hot,) = find_hot_keys(skewed, ["key"])
+    (hot,) = find_hot_keys(JoinSide(skewed, ["key"]))
     salted = enrich(skewed, lookup, ["key"], how, hot)
     assert len(hot.parts) == 2
     assert multiset(salted) == multiset(skewed.join(lookup, "key", how).select(*salted.columns))
@@ -63,12 +63,32 @@ def test_salting_does_not_change_a_join(skewed, lookup, how):
 
 @pytest.mark.usefixtures("as_at_scale")
 def test_salting_spreads_a_hot_key_over_all_tasks(spark, skewed, lookup):
-    (hot,) = find_hot_keys(skewed, ["key"])
+    (hot,) = find_hot_keys(JoinSide(skewed, ["key"]))
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert largest_task_share(enrich(skewed, lookup, ["key"])) > 0.5
         assert largest_task_share(enrich(skewed, lookup, ["key"], hot=hot)) < 0.2
 
 
+@pytest.mark.usefixtures("as_at_scale")
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_key_may_be_hot_on_both_sides(spark, how):
+    rows = spark.range(300).selectExpr("id AS change_id", "nullif(greatest(id - 150, 0), 9) AS key")
+    # Few distinct values leave most parts of the lookup's hot keys empty.
+    versions = spark.range(400).selectExpr("if(id < 300, id % 2, id - 200) key", "id % 3 value")
+    hot_keys = find_hot_keys(JoinSide(rows, ["key"]), JoinSide(versions, ["key"], "value"))
+    salted = enrich(rows, versions, ["key"], how, *hot_keys)
+    assert [len(hot.parts) for hot in hot_keys] == [1, 2]
+    assert multiset(salted) == multiset(rows.join(versions, "key", how).select(*salted.columns))
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_the_matches_of_a_single_row_are_spread_over_all_tasks(spark, skewed):
+    one_row = spark.range(1).toDF("key")
+    (hot,) = find_hot_keys(JoinSide(skewed, ["key"]))
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_task_share(enrich(one_row, skewed, ["key"], hot_in_lookup=hot)) < 0.2
+
+
 @pytest.mark.usefixtures("as_at_scale")
 def test_spark_can_split_an_unsalted_join_between_two_aggregations(spark, skewed, lookup):
     tiny_partitions = {
