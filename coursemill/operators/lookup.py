@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.functions.columns import all_present, quoted
-from coursemill.operators.skew import NO_HOT_KEYS, HotKeys
+from coursemill.operators.skew import NO_HOT_KEYS, POSITION, HotKeys
 
 
 class RepeatedKeyError(ValueError):
@@ -41,27 +41,29 @@ def enrich(
     No broadcast is forced: Spark broadcasts a lookup whose size is below its threshold. When it
     shuffles instead, the rows of a ``hot`` key are dealt out to parts, each with a copy of the
     key's lookup rows. Keys that are ``hot_in_lookup`` are split the other way round, and a key that
-    is hot on both sides becomes a grid. Adaptive execution splits other oversized partitions.
+    is hot on both sides becomes a grid; a side with hot keys must be `positioned`. Adaptive
+    execution splits any other partition that turns out too large.
     """
     if hot_in_lookup.parts and how not in ("left", "inner"):
         raise ValueError(f"A {how} join needs each lookup key only once; make the keys distinct")
     pairs = dict(on) if isinstance(on, Mapping) else {key: key for key in on}
     hidden = {name: f"_key_{name}" for name in pairs.values()}
     ours, theirs = list(pairs), list(hidden.values())
-    lookup = lookup.where(all_present(*hidden)).withColumnsRenamed(hidden)
+    lookup = lookup.where(all_present(*hidden))
+    lookup = lookup.withColumnsRenamed(hidden | {POSITION: "_lookup_position"})
     equal = (f"{_detached(one)} = {_detached(other)}" for one, other in zip(ours, theirs))
     matches = F.expr(" AND ".join(equal))
     if hot.parts:
         lookup = lookup.withColumn("_salt", F.explode(hot.all_salts(theirs)))
-        matches &= hot.row_salt(ours) == F.col("_salt")
+        matches &= hot.row_salt(ours, POSITION) == F.col("_salt")
     if hot_in_lookup.parts:
         rows = rows.withColumn("_lookup_salt", F.explode(hot_in_lookup.all_salts(ours)))
-        matches &= hot_in_lookup.row_salt(theirs) == F.col("_lookup_salt")
+        matches &= hot_in_lookup.row_salt(theirs, "_lookup_position") == F.col("_lookup_salt")
     joined = rows.join(lookup, matches, how)
     if hot_in_lookup.parts:
         # Such a key is known to match, so a copy that met an empty part is not a miss.
         joined = joined.where(all_present(*theirs) | ~hot_in_lookup.contains(ours))
-    return joined.drop(*theirs, "_salt", "_lookup_salt")
+    return joined.drop(*theirs, "_salt", "_lookup_salt", "_lookup_position")
 
 
 def _detached(key: str) -> str:

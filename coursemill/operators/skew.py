@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,9 @@ HOT_KEY_HITS = 3
 # Any key beyond these holds under 0.4% of the rows, and is left to adaptive execution.
 MAX_SALTED_KEYS = 256
 
+# The column by which the rows of a hot key are dealt out.
+POSITION = "_position"
+
 
 def bounded_sample(rows: DataFrame) -> DataFrame:
     """A uniform sample of at most `MAX_SAMPLE_ROWS` rows, taken in one pass."""
@@ -33,35 +36,42 @@ def bounded_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(1 / part_rows, seed=1).orderBy(F.rand(seed=2)).limit(MAX_SAMPLE_ROWS)
 
 
-def on_all_cores(scanned: DataFrame, spread_by: str = "change_id") -> DataFrame:
-    """Spread a scan with too few splits for the cluster, ahead of work that is costly per row."""
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    leaves_most_idle = 2 * scanned.rdd.getNumPartitions() < cores
-    return scanned.repartition(cores, spread_by) if leaves_most_idle else scanned
+def positioned(scanned: DataFrame) -> DataFrame:
+    """Add `POSITION` to rows that come straight from Parquet files, so that they can be salted.
+
+    A row's place in its file is the same when a task is retried, which a random number is not, and
+    it differs between copies of a row, which a hash of the contents does not.
+    """
+    return scanned.withColumn(POSITION, F.expr("hash(_metadata.file_name, _metadata.row_index)"))
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread `positioned` rows whose files have too few splits, ahead of costly work per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    leaves_most_idle = 2 * rows.rdd.getNumPartitions() < cores
+    return rows.repartition(cores, POSITION) if leaves_most_idle else rows
 
 
 class JoinSide(NamedTuple):
-    """One input of a join, its key, and a column that varies among the rows of a key."""
+    """One input of a join, and its key columns."""
 
     rows: DataFrame
     keys: Iterable[str]
-    spread_by: str = "change_id"
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """The hot keys of a join side, by hash, each with the number of parts to split it into."""
 
-    parts: Mapping[int, int] = field(default_factory=dict)
-    spread_by: str = "change_id"
+    parts: Mapping[int, int]
 
     def contains(self, keys: Sequence[str]) -> Column:
         """True for the rows with a hot key."""
         return F.expr(self._is_hot(keys))
 
-    def row_salt(self, keys: Sequence[str]) -> Column:
-        """The part that a row belongs to. It depends on the row alone, so retries agree."""
-        return F.expr(f"pmod(hash({quoted(self.spread_by)}), {self._part_count(keys)})")
+    def row_salt(self, keys: Sequence[str], position: str) -> Column:
+        """The part that a row belongs to."""
+        return F.expr(f"pmod({position}, {self._part_count(keys)})")
 
     def all_salts(self, keys: Sequence[str]) -> Column:
         """All parts of a key, each of which needs a copy of the other side's rows."""
@@ -76,7 +86,7 @@ class HotKeys:
         return f"if({self._is_hot(keys)}, map({counts})[{_fingerprint(keys)}], 1)"
 
 
-NO_HOT_KEYS = HotKeys()
+NO_HOT_KEYS = HotKeys({})
 
 
 def find_hot_keys(*sides: JoinSide) -> list[HotKeys]:
@@ -92,7 +102,7 @@ def find_hot_keys(*sides: JoinSide) -> list[HotKeys]:
         del counts[None]
         commonest = counts.most_common(MAX_SALTED_KEYS)
         parts = {fingerprint: hits for fingerprint, hits in commonest if hits >= HOT_KEY_HITS}
-        found.append(HotKeys(parts, side.spread_by))
+        found.append(HotKeys(parts))
     return found
 
 

@@ -14,7 +14,14 @@ from coursemill.functions.text import blank_to_null
 from coursemill.functions.times import in_utc, instant
 from coursemill.operators.conform import conform
 from coursemill.operators.lookup import enrich
-from coursemill.operators.skew import NO_HOT_KEYS, HotKeys, JoinSide, find_hot_keys, on_all_cores
+from coursemill.operators.skew import (
+    NO_HOT_KEYS,
+    HotKeys,
+    JoinSide,
+    find_hot_keys,
+    on_all_cores,
+    positioned,
+)
 from coursemill.plans.catalogue import course_coordinators, latest_mappings
 from coursemill.schema import DOUBLE, INT, LONG, TEXT, TIME, declare, extend
 from coursemill.session import run_together
@@ -98,14 +105,15 @@ class CourseLookups:
     def all_versions(cls, zone: RawZone) -> CourseLookups:
         """Every row of every lookup, so repeated keys multiply the specialities."""
         mappings, coordinators = _all_mappings(zone), _all_coordinators(zone)
-        hot_keys = find_hot_keys(mappings, coordinators)
-        return cls(mappings.rows, coordinators.rows, zone.codes, *hot_keys)
+        sides = JoinSide(mappings, UNIT_MAPPINGS.key), JoinSide(coordinators, ["curcod"])
+        return cls(mappings, coordinators, zone.codes, *find_hot_keys(*sides))
 
     @classmethod
     def current_coordinators(cls, zone: RawZone) -> CourseLookups:
         """Every row of the mapping sheet, and each course's current coordinator."""
         mappings = _all_mappings(zone)
-        return cls(mappings.rows, course_coordinators(zone), zone.codes, *find_hot_keys(mappings))
+        hot_keys = find_hot_keys(JoinSide(mappings, UNIT_MAPPINGS.key))
+        return cls(mappings, course_coordinators(zone), zone.codes, *hot_keys)
 
     @classmethod
     def current(cls, zone: RawZone) -> CourseLookups:
@@ -120,22 +128,18 @@ class CourseLookups:
         return replace(self, mappings=mappings, coordinators=coordinators)
 
 
-def _all_mappings(zone: RawZone) -> JoinSide:
-    rows = zone.changes(UNIT_MAPPINGS).selectExpr(
-        *UNIT_MAPPINGS.key, *MAPPED_VALUES, "changed_at AS mapped_at", "change_id AS mapping_no"
-    )
-    return JoinSide(rows, UNIT_MAPPINGS.key, spread_by="mapping_no")
+def _all_mappings(zone: RawZone) -> DataFrame:
+    columns = (*UNIT_MAPPINGS.key, *MAPPED_VALUES, "changed_at AS mapped_at")
+    return positioned(zone.changes(UNIT_MAPPINGS).selectExpr(*columns))
 
 
-def _all_coordinators(zone: RawZone) -> JoinSide:
+def _all_coordinators(zone: RawZone) -> DataFrame:
     """Every version of a course with every version of its coordinator."""
-    courses = zone.rows(COURSES).select("curcod", "corcod", "change_id")
-    names = zone.rows(COORDINATORS).selectExpr("corcod", "cornomechefe", "change_id AS name_no")
-    hot_keys = find_hot_keys(JoinSide(courses, ["corcod"]), JoinSide(names, ["corcod"], "name_no"))
-    named = enrich(courses, names, ["corcod"], "left", *hot_keys).selectExpr(
-        "curcod", "cornomechefe", "hash(change_id, name_no) AS pairing_no"
-    )
-    return JoinSide(materialize(named, "coordinators"), ["curcod"], spread_by="pairing_no")
+    courses = positioned(zone.rows(COURSES).select("curcod", "corcod"))
+    names = positioned(zone.rows(COORDINATORS).select("corcod", "cornomechefe"))
+    hot_keys = find_hot_keys(JoinSide(courses, ["corcod"]), JoinSide(names, ["corcod"]))
+    named = enrich(courses, names, ["corcod"], "left", *hot_keys)
+    return positioned(materialize(named.select("curcod", "cornomechefe"), "coordinators"))
 
 
 def hot_join_keys(changes: DataFrame) -> list[HotKeys]:
@@ -182,7 +186,7 @@ def as_incremental_load(described: DataFrame) -> DataFrame:
 
 
 def course_changes(changes: DataFrame, lookups: CourseLookups) -> DataFrame:
-    """The dimension rows that a batch of speciality changes makes."""
+    """The dimension rows that a batch of `positioned` speciality changes makes."""
     described = describe_courses(changes, lookups, *hot_join_keys(changes))
     return conform(as_incremental_load(described), COURSE_DIMENSION)
 
@@ -200,7 +204,7 @@ def course_dim_full_build(
     """
     output = output or scratch_path(spark, "course-dimension")
     zone = RawZone(spark, raw).verified(*SPECIALITY_FEEDS)
-    rows = zone.rows(SPECIALITIES)
+    rows = positioned(zone.rows(SPECIALITIES))
     lookups, hot_keys = run_together(
         spark, lambda: CourseLookups.all_versions(zone), lambda: hot_join_keys(rows)
     )

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from coursemill.operators.conform import conform
+from coursemill.operators.skew import positioned
 from coursemill.plans.dimensions.course import COURSE_DIMENSION, CourseLookups, course_changes
 from coursemill.plans.dimensions.offer import offer_dimension
 from coursemill.session import run_together
@@ -25,7 +26,8 @@ from coursemill.workspace import scratch_path
 
 
 def _speciality_dimension(zone: RawZone) -> DataFrame:
-    return course_changes(zone.changes(SPECIALITIES), CourseLookups.current_coordinators(zone))
+    changes = positioned(zone.changes(SPECIALITIES))
+    return course_changes(changes, CourseLookups.current_coordinators(zone))
 
 
 # Each source's id, its feeds, and how its rows are built.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coursemill.functions.columns import all_present
 from coursemill.functions.times import elapsed_seconds
 from coursemill.operators.lookup import enrich
-from coursemill.operators.skew import JoinSide, find_hot_keys
+from coursemill.operators.skew import POSITION, JoinSide, find_hot_keys, positioned
 from coursemill.schema import without
 from coursemill.sinks.table import KeyedTable
 from coursemill.sources.feeds import ED_HISTORY, ED_MODULES
@@ -32,7 +32,8 @@ def late_lookup_repair(
     output = output or scratch_path(spark, "parked-entries")
     parked = KeyedTable(spark, output, PARKED_ENTRIES, ["change_id"])
     new = (zone.landed_since(since) if since else zone).rows(ED_HISTORY)
-    entries = new.where(all_present("modu_cd")).select(*PARKED_ENTRIES.names).union(parked.read())
+    new = positioned(new.where(all_present("modu_cd")).select(*PARKED_ENTRIES.names))
+    entries = new.union(parked.read().withColumn(POSITION, F.hash("change_id")))
 
     arrivals = (
         zone.rows(ED_MODULES)
@@ -44,7 +45,7 @@ def late_lookup_repair(
     early = enrich(entries, arrivals, ["modu_cd"], hot=hot_modules).where(
         is_pending | (F.col("module.landed_at") > F.col("landed_at"))
     )
-    waited = materialize(early.distinct(), "early-entries")
+    waited = materialize(early.drop(POSITION).distinct(), "early-entries")
     parked.replace(waited.where(is_pending))
     return waited.select(
         "change_id",

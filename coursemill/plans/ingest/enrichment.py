@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursemill.operators.latest import CHANGE_ORDER, latest_with_change_count
 from coursemill.operators.lookup import enrich, require_unique
-from coursemill.operators.skew import JoinSide, find_hot_keys
+from coursemill.operators.skew import JoinSide, find_hot_keys, positioned
 from coursemill.plans.catalogue import coordinator_names, course_assignments
 from coursemill.sources.feeds import COORDINATORS, COURSES, MAPPING_KEY, SPECIALITIES, UNIT_MAPPINGS
 from coursemill.sources.raw_zone import RawLocation, RawZone
@@ -36,7 +36,7 @@ def guarded_lookup_enrichment(
         ["corcod"],
     )
 
-    rows = zone.rows(SPECIALITIES)
+    rows = positioned(zone.rows(SPECIALITIES))
     by_mapping, by_course = find_hot_keys(JoinSide(rows, MAPPING_KEY), JoinSide(rows, ["curcod"]))
     rows = enrich(rows, mappings, MAPPING_KEY, hot=by_mapping)
     return enrich(rows, courses, ["curcod"], hot=by_course).select(

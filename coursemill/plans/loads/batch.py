@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.operators.profile import DataSet, profile
+from coursemill.operators.skew import positioned
 from coursemill.plans.dimensions.course import BATCH_TARGET, CourseLookups, course_changes
 from coursemill.session import run_together
 from coursemill.sinks.folders import Published, publish_folder
@@ -78,9 +79,8 @@ class BatchLoader:
     def load(self, batch: Batch) -> DataFrame:
         """Publish a batch, then store and return the validation of its inputs and its result."""
         rows = read_batch(self.spark, SPECIALITIES, batch.path)
-        result = publish_course_changes(
-            SPECIALITIES.timed(rows), self.lookups, self.output, batch.execution_id
-        )
+        changes = SPECIALITIES.timed(positioned(rows))
+        result = publish_course_changes(changes, self.lookups, self.output, batch.execution_id)
         findings = profile(
             DataSet(SPECIALITIES.name, batch.path, rows, SPECIALITIES.key),
             DataSet("result", result.path, result.rows, ["id_curso"]),

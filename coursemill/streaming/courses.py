@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coursemill.functions.columns import all_present
 from coursemill.operators.latest import latest_per_key
+from coursemill.operators.skew import positioned
 from coursemill.operators.stack import stack
 from coursemill.plans.dimensions.course import CourseLookups
 from coursemill.plans.loads.batch import publish_course_changes, read_course_dimension
@@ -42,7 +43,7 @@ def stream_course_dim_build(
     def publish(changes: DataFrame, batch_id: int) -> None:
         publish_course_changes(changes, CourseLookups.current_coordinators(zone), output, batch_id)
 
-    changes = zone.stream(SPECIALITIES, pace.files_per_batch)
+    changes = positioned(zone.stream(SPECIALITIES, pace.files_per_batch))
     run_stream(spark, changes.writeStream.foreachBatch(publish), output, pace)
     return read_course_dimension(spark, output).drop("id_execucao")
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -47,10 +50,24 @@ def distinct_changes(changes: DataFrame, pace: Pace) -> DataFrame:
     A copy repeats the landing time of its original. So either the original is still remembered,
     or the copy is behind the watermark, however much later it arrives.
     """
-    watermarked = changes.withWatermark("landed_at", pace.max_disorder)
+    watermarked = _thinned(changes).withWatermark("landed_at", pace.max_disorder)
     return watermarked.dropDuplicates(["change_id", "landed_at"])
 
 
+def _thinned(changes: DataFrame) -> DataFrame:
+    """Drop the copies that are read together, before they are shuffled.
+
+    Spark does that by itself for a batch, but not for a stream, where a change that is delivered
+    over and over would flood the one task that remembers it.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["change_id"], return_index=True)[1])
+
+    return changes.mapInArrow(first_copies, changes.schema)
+
+
 def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> None:
     """Run a stream with its checkpoint below the output, until it has caught up or is stopped."""
     defaults = {

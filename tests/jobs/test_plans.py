@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from coursemill.jobs import JOBS
+from coursemill.operators.skew import positioned
 from coursemill.plans.dimensions.course import CourseLookups, course_changes
 from coursemill.plans.dimensions.offer import offer_dimension
 from coursemill.sources.feeds import SPECIALITIES
@@ -20,7 +21,7 @@ def zone(spark, awkward_zone):
 
 @pytest.mark.usefixtures("as_at_scale")
 def test_the_builds_force_no_broadcast_and_stay_in_the_jvm(zone):
-    first = course_changes(zone.changes(SPECIALITIES), CourseLookups.all_versions(zone))
+    first = course_changes(positioned(zone.changes(SPECIALITIES)), CourseLookups.all_versions(zone))
     for build in (first, offer_dimension(zone)):
         assert not re.search("Broadcast|Cartesian|Python|SinglePartition", physical_plan(build))
 

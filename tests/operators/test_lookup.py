@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from coursemill.operators.latest import latest_per_key, latest_with_totals
 from coursemill.operators.lookup import RepeatedKeyError, enrich, require_unique
-from coursemill.operators.skew import JoinSide, find_hot_keys
+from coursemill.operators.skew import POSITION, JoinSide, find_hot_keys, positioned
 from coursemill.session import temporary_settings
+from coursemill.workspace import materialize
 from tests.support.compare import assert_rows, largest_task_share, multiset, physical_plan
 
 
@@ -21,7 +22,8 @@ def versions(spark):
 def skewed(spark):
     """Half of the rows have the key 0, and a quarter have none."""
     key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 4 = 1 THEN id END AS key"
-    return spark.range(4_000, numPartitions=8).selectExpr("id AS change_id", key)
+    rows = spark.range(4_000, numPartitions=8).selectExpr("id AS change_id", key)
+    return positioned(materialize(rows, "skewed"))
 
 
 @pytest.fixture
@@ -62,7 +64,8 @@ def test_salting_does_not_change_a_join(skewed, lookup, how):
 
 
 @pytest.mark.usefixtures("as_at_scale")
-def test_salting_spreads_a_hot_key_over_all_tasks(spark, skewed, lookup):
+def test_salting_spreads_even_copies_of_one_row_over_all_tasks(spark, skewed, lookup):
+    skewed = skewed.drop("change_id")
     (hot,) = find_hot_keys(JoinSide(skewed, ["key"]))
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert largest_task_share(enrich(skewed, lookup, ["key"])) > 0.5
@@ -73,10 +76,11 @@ def test_salting_spreads_a_hot_key_over_all_tasks(spark, skewed, lookup):
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_key_may_be_hot_on_both_sides(spark, how):
     rows = spark.range(300).selectExpr("id AS change_id", "nullif(greatest(id - 150, 0), 9) AS key")
-    # Few distinct values leave most parts of the lookup's hot keys empty.
     versions = spark.range(400).selectExpr("if(id < 300, id % 2, id - 200) key", "id % 3 value")
-    hot_keys = find_hot_keys(JoinSide(rows, ["key"]), JoinSide(versions, ["key"], "value"))
-    salted = enrich(rows, versions, ["key"], how, *hot_keys)
+    hot_keys = find_hot_keys(JoinSide(rows, ["key"]), JoinSide(versions, ["key"]))
+    # Only three different positions leave most parts of the lookup's hot keys empty.
+    sides = rows.withColumn(POSITION, rows.change_id), versions.withColumn(POSITION, versions.value)
+    salted = enrich(*sides, ["key"], how, *hot_keys).drop(POSITION)
     assert [len(hot.parts) for hot in hot_keys] == [1, 2]
     assert multiset(salted) == multiset(rows.join(versions, "key", how).select(*salted.columns))
 
