@@ -40,7 +40,7 @@ def enrich(
 
     No broadcast is forced: Spark broadcasts a lookup whose size is below its threshold. When it
     shuffles instead, the rows of a ``hot`` key are dealt out to parts, each with a copy of the
-    key's lookup rows. Keys that are ``hot_in_lookup`` are split the other way round, and a key that
+    key's lookup rows. Keys that are ``hot_in_lookup`` are split in the opposite way, and a key that
     is hot on both sides becomes a grid; a side with hot keys must be `positioned`. Adaptive
     execution splits any other partition that turns out too large.
     """

@@ -1,7 +1,8 @@
 """Link the second source's offers to the first source's specialities, with learned weights.
 
-Records that agree in all compared fields are reduced to one profile first, so a popular name
-yields pairs of profiles and not pairs of records.
+Records that agree in all compared fields are reduced to one profile first. The second source's
+types, shifts and modes come from small dictionaries, so a name has few profiles on that side, and
+the pairs grow with the number of records and not with its square, however popular a name is.
 """
 
 from __future__ import annotations

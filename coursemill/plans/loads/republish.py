@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursemill import files
 from coursemill.functions.keys import published_key
 from coursemill.functions.times import date_parts, start_of
 from coursemill.operators.conform import conform
@@ -32,6 +33,7 @@ DAILY_TARGET = declare(
     month=INT,
     day=INT,
 )
+FIRST_EXECUTION = 1
 
 
 def publish_landing_days(
@@ -68,12 +70,14 @@ def course_dim_republish(
     output: str | None = None,
     first_day: date = date(2024, 3, 1),
     last_day: date = date(2024, 3, 15),
+    execution_id: int = FIRST_EXECUTION + 1,
 ) -> DataFrame:
-    """Publish all days as execution 1, then some of them again as execution 2; return the target.
+    """Publish some landing days again, without touching any other day, and return the target.
 
-    The second run does not touch the files of any other day.
+    If there is no target yet, all days are published first, as the first execution.
     """
     output = output or scratch_path(spark, "daily-dimension")
-    publish_landing_days(spark, raw, output, 1)
-    publish_landing_days(spark, raw, output, 2, first_day, last_day)
+    if not files.find(spark, f"{output}/id_sistema_origem=*"):
+        publish_landing_days(spark, raw, output, FIRST_EXECUTION)
+    publish_landing_days(spark, raw, output, execution_id, first_day, last_day)
     return scan(spark, output, DAILY_TARGET)

@@ -24,7 +24,7 @@ _MARKER = "_COMMITTED"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table that takes upserts at a cost proportional to the rows that change.
+    """A table whose upserts write only the rows that change, with a compaction now and then.
 
     Each write adds a numbered folder, which counts once its marker file exists, so a stop at any
     moment leaves the previous contents readable. Of a key's rows the last in ``order`` wins, and
@@ -86,7 +86,11 @@ class KeyedTable:
         names = [folder.rpartition("/")[2] for folder in self._all_folders()]
         number = int(names[-1].partition("-")[0]) + 1 if names else 1
         folder = f"{self.path}/{number:010d}-{kind}"
-        conform(rows, self.schema).withColumn("_write_no", F.lit(number)).write.parquet(folder)
+        rows = conform(rows, self.schema)
+        # A snapshot has exactly the table's columns. Its missing number reads as the oldest.
+        if kind == "changes":
+            rows = rows.withColumn("_write_no", F.lit(number))
+        rows.write.parquet(folder)
         files.touch(self.spark, f"{folder}/{_MARKER}")
         return self.spark.read.schema(self.schema).parquet(folder)
 

@@ -17,11 +17,24 @@ import re
 from functools import cache
 from pathlib import Path
 
-from coursemill.sources.feeds import FEEDS, Feed
-
-_PARSED_TIME = r"""CASE
-    WHEN regexp_full_match({0}, '\d\d/\d\d/\d{{4}} \d\d:\d\d:\d\d(\.\d{{1,3}})?')
-    THEN try_strptime({0}, ['%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M:%S.%f']) END"""
+from coursemill.sources.feeds import FEEDS
+
+FEED_VIEWS = {
+    "{feed}_timed": r"""
+        SELECT *, CASE
+            WHEN regexp_full_match({time}, '\d\d/\d\d/\d{{4}} \d\d:\d\d:\d\d(\.\d{{1,3}})?')
+            THEN try_strptime({time}, ['%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M:%S.%f'])
+        END AS changed_at
+        FROM {rows}""",
+    "{feed}_changes": "SELECT DISTINCT * FROM {feed}_timed",
+    "{feed}_latest": """
+        SELECT * FROM {feed}_timed
+        WHERE list_count([{key}]) = len([{key}])
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY {key} ORDER BY changed_at DESC NULLS LAST, change_id DESC
+        )""",
+    "{feed}_live": "SELECT * FROM {feed}_latest WHERE tp_oper IS DISTINCT FROM 'D'",
+}
 
 
 def sql_spec(name: str) -> str:
@@ -51,21 +64,12 @@ def _definitions() -> dict[str, str]:
     definitions = {path.stem: path.read_text(encoding="utf-8") for path in files}
     for feed in FEEDS:
         decoded = f"{feed.name}_decoded"
-        definitions |= _views(feed, decoded if decoded in definitions else feed.name)
+        names = {
+            "feed": feed.name,
+            "rows": decoded if decoded in definitions else feed.name,
+            "key": ", ".join(feed.key),
+            "time": feed.time_column,
+        }
+        for view, statement in FEED_VIEWS.items():
+            definitions[view.format(**names)] = statement.format(**names)
     return definitions
-
-
-def _views(feed: Feed, rows: str) -> dict[str, str]:
-    name, changed_at = feed.name, _PARSED_TIME.format(feed.time_column)
-    return {
-        f"{name}_timed": f"SELECT *, {changed_at} AS changed_at FROM {rows}",
-        f"{name}_changes": f"SELECT DISTINCT * FROM {name}_timed",
-        f"{name}_latest": f"""
-            SELECT * FROM {name}_timed
-            WHERE {" AND ".join(f"{column} IS NOT NULL" for column in feed.key)}
-            QUALIFY 1 = row_number() OVER (
-                PARTITION BY {", ".join(feed.key)}
-                ORDER BY changed_at DESC NULLS LAST, change_id DESC
-            )""",
-        f"{name}_live": f"SELECT * FROM {name}_latest WHERE tp_oper IS DISTINCT FROM 'D'",
-    }
