@@ -57,12 +57,14 @@ def enrich(
         lookup = lookup.withColumn("_salt", F.explode(hot.all_salts(theirs)))
         matches &= hot.row_salt(ours, POSITION) == F.col("_salt")
     if hot_in_lookup.parts:
-        rows = rows.withColumn("_lookup_salt", F.explode(hot_in_lookup.all_salts(ours)))
+        is_copied = all_present(*ours) & hot_in_lookup.contains(ours)
+        salts = F.when(is_copied, hot_in_lookup.all_salts(ours)).otherwise(F.lit([0]))
+        rows = rows.withColumn("_lookup_salt", F.explode(salts))
         matches &= hot_in_lookup.row_salt(theirs, "_lookup_position") == F.col("_lookup_salt")
     joined = rows.join(lookup, matches, how)
     if hot_in_lookup.parts:
-        # Such a key is known to match, so a copy that met an empty part is not a miss.
-        joined = joined.where(all_present(*theirs) | ~hot_in_lookup.contains(ours))
+        # A copied row is known to match, so a copy that met an empty part is not a miss.
+        joined = joined.where(all_present(*theirs) | ~is_copied)
     return joined.drop(*theirs, "_salt", "_lookup_salt", "_lookup_position")
 
 

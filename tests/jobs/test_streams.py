@@ -1,6 +1,8 @@
 """Streams give the same result across micro-batches, restarts and repeated micro-batches."""
 
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
+from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from coursemill.jobs import JOBS
 from coursemill.streaming.runner import Pace
 from tests.support.awkward import awkward_tables
-from tests.support.compare import assert_matches_spec
-from tests.support.zones import deliver, write_zone
+from tests.support.compare import assert_matches_spec, assert_rows
+from tests.support.zones import change, deliver, write_zone
 
 # The tables that each job streams. These jobs expire state, so they need files in landing order.
 IN_LANDING_ORDER = {
@@ -66,3 +68,28 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, tmp_path, monk
     for table, rows in feeds.items():
         deliver(zone, table, rows[-12:])
     assert_matches_spec(JOBS[name](spark, zone, output, Pace(files_per_batch=1)), zone, name)
+
+
+def test_a_continuous_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    zone = write_zone(tmp_path / "raw", specialities=[change(1, espcod="a")])
+    job, pace = JOBS["stream_current_upsert"], Pace(every="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, zone, str(tmp_path / "output"), pace)
+        while not spark.streams.active and not running.done():
+            sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            deliver(zone, "specialities", [change(2, espcod="a", tp_oper="D")])
+            query.processAllAvailable()
+            query.stop()
+    assert_rows(running.result().select("change_id", "is_deleted"), [(2, True)])
+
+
+def test_rows_behind_the_watermark_are_reported(spark, tmp_path, caplog):
+    zone, output = str(tmp_path / "raw"), str(tmp_path / "output")
+    for number, landed in [(1, "2024-01-01"), (2, "2024-02-01"), (3, "2024-03-01")] * 2:
+        deliver(zone, "ed_history", [change(number, landed=landed)])
+        if number > 1:
+            stored = JOBS["stream_deduplicate_changes"](spark, zone, output)
+    assert_rows(stored.select("change_id"), [(1,), (2,), (3,)])
+    assert "taken for copies" in caplog.text

@@ -1,11 +1,19 @@
 """Keeping the latest row, and joining lookups."""
 
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
 from coursemill.operators.latest import latest_per_key, latest_with_totals
 from coursemill.operators.lookup import RepeatedKeyError, enrich, require_unique
-from coursemill.operators.skew import POSITION, JoinSide, find_hot_keys, positioned
+from coursemill.operators.skew import (
+    PART_ROWS_SETTING,
+    POSITION,
+    JoinSide,
+    find_hot_keys,
+    positioned,
+)
 from coursemill.session import temporary_settings
 from coursemill.workspace import materialize
 from tests.support.compare import assert_rows, largest_task_share, multiset, physical_plan
@@ -85,6 +93,30 @@ def test_a_key_may_be_hot_on_both_sides(spark, how):
     assert multiset(salted) == multiset(rows.join(versions, "key", how).select(*salted.columns))
 
 
+@pytest.mark.usefixtures("as_at_scale")
+def test_a_row_without_a_key_stays_once_when_many_lookup_rows_lack_theirs(spark, skewed):
+    keyless = spark.createDataFrame([(None,)], "key long")
+    (hot,) = find_hot_keys(JoinSide(skewed, ["key"]))
+    assert_rows(enrich(keyless, skewed, ["key"], hot_in_lookup=hot), [(None, None)])
+
+
+@pytest.mark.usefixtures("as_at_scale")
+@pytest.mark.parametrize("seed", range(3))
+def test_random_composite_keys_join_alike_when_nearly_all_are_hot(spark, seed):
+    dice, codes = Random(seed), [None, "", "1", "2"]
+
+    def side(value):
+        rows = [(dice.choice(codes), dice.choice(codes), dice.randrange(3)) for _ in range(50)]
+        frame = spark.createDataFrame(rows, f"a string, b string, {value} int")
+        return positioned(materialize(frame, value))
+
+    rows, versions, keys = side("ours"), side("theirs"), ["a", "b"]
+    with temporary_settings(spark, {PART_ROWS_SETTING: "1"}):
+        hot_keys = find_hot_keys(JoinSide(rows, keys), JoinSide(versions, keys))
+    salted = enrich(rows, versions, keys, "left", *hot_keys).drop(POSITION)
+    assert multiset(salted) == multiset(rows.join(versions, keys, "left").drop(POSITION))
+
+
 @pytest.mark.usefixtures("as_at_scale")
 def test_the_matches_of_a_single_row_are_spread_over_all_tasks(spark, skewed):
     one_row = spark.range(1).toDF("key")
