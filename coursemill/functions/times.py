@@ -42,7 +42,7 @@ def parse_time(column: str, layout: str = STANDARD_LAYOUT) -> Column:
     since_epoch = f"try_cast({iso} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ '1970-01-01'"
     return F.expr(
         rf"CASE WHEN {text} RLIKE r'^{shape}{_CLOCKS[clock_layout]}\z' "
-        f"THEN timestamp_seconds(CAST({since_epoch} AS DECIMAL(18, 6))) END"
+        f"THEN CAST(CAST({since_epoch} AS DECIMAL(18, 6)) AS TIMESTAMP) END"
     )
 
 

@@ -40,13 +40,14 @@ def as_of_join(
     copies, and appear once. Both inputs are read up to three times, so store costly ones first.
     """
     candidate = F.struct(F.struct(*rank).alias("rank"), F.struct(*take).alias("taken"))
-    offered = (
-        versions.where(all_present(key, clock))
-        .groupBy(key, clock)
-        .agg(F.max(candidate).alias("_version"), F.lit(False).alias("_is_row"))
-    )
-    merged = stack([rows.withColumn("_is_row", F.lit(True)), offered])
-    order = KeyOrder.sampled(merged, [key], [clock, "_is_row", *row_id])
+    usable = versions.where(all_present(key, clock))
+    offered = usable.groupBy(key, clock).agg(F.max(candidate).alias("_version"))
+    asking = rows.withColumn("_is_row", F.lit(True))
+    # At equal times a version sorts before the rows, which therefore see it.
+    as_version = {"_is_row": F.lit(False)} | dict.fromkeys(row_id, F.lit(None))
+    position = [clock, "_is_row", *row_id]
+    order = KeyOrder.sampled([key], position, asking, usable.withColumns(as_version))
+    merged = stack([asking, offered.withColumns(as_version)])
     answered = order.scan_distinct(merged, _best=running_max("_version")).where("_is_row")
     return answered.select(*rows.columns, "_best.taken.*")
 

@@ -89,11 +89,12 @@ class KeyOrder:
     has_hot_copies: bool = False
 
     @classmethod
-    def sampled(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> KeyOrder:
-        """Choose cuts from a sample. Pass the cheapest frame that is spread like those to scan."""
-        points = bounded_sample(rows.select(*keys, *order)).groupBy(*keys, *order)
+    def sampled(cls, keys: Sequence[str], order: Sequence[str], *frames: DataFrame) -> KeyOrder:
+        """Choose cuts from a sample of any cheap frames that are spread like the rows to scan."""
         hot_keys = (
-            points.agg(F.count("*").alias("_hits"))
+            bounded_sample([rows.select(*keys, *order) for rows in frames])
+            .groupBy(*keys, *order)
+            .agg(F.count("*").alias("_hits"))
             .groupBy(*keys)
             .agg(
                 F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"),
@@ -106,10 +107,11 @@ class KeyOrder:
         frozen = hot_keys.toArrow()
         if frozen.num_rows == 0:
             return cls(keys, order)
+        restored = hot_keys.sparkSession.createDataFrame(frozen, hot_keys.schema)
         return cls(
             keys,
             order,
-            cuts=rows.sparkSession.createDataFrame(frozen, hot_keys.schema).select(*keys, "_cuts"),
+            cuts=restored.select(*keys, "_cuts"),
             most_cuts=max(len(cuts) for cuts in frozen["_cuts"]),
             has_hot_copies=max(frozen["_row_hits"].to_pylist()) >= HOT_KEY_HITS,
         )

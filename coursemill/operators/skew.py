@@ -30,10 +30,14 @@ MAX_SALTED_KEYS = 256
 POSITION = "_position"
 
 
-def bounded_sample(rows: DataFrame) -> DataFrame:
-    """A uniform sample of at most `MAX_SAMPLE_ROWS` rows, taken in one pass."""
-    part_rows = int(rows.sparkSession.conf.get(PART_ROWS_SETTING, str(DEFAULT_PART_ROWS)))
-    return rows.sample(1 / part_rows, seed=1).orderBy(F.rand(seed=2)).limit(MAX_SAMPLE_ROWS)
+def bounded_sample(frames: Sequence[DataFrame]) -> DataFrame:
+    """A uniform sample of at most `MAX_SAMPLE_ROWS` of all the frames' rows, taken in one pass.
+
+    Each frame is sampled before they are stacked, so that Spark computes only the sampled rows.
+    """
+    part_rows = int(frames[0].sparkSession.conf.get(PART_ROWS_SETTING, str(DEFAULT_PART_ROWS)))
+    sample = stack(rows.sample(1 / part_rows, seed=1) for rows in frames)
+    return sample.orderBy(F.rand(seed=2)).limit(MAX_SAMPLE_ROWS)
 
 
 def positioned(scanned: DataFrame) -> DataFrame:
@@ -94,7 +98,7 @@ def find_hot_keys(*sides: JoinSide) -> list[HotKeys]:
     columns_of = defaultdict(list)
     for number, side in enumerate(sides):
         columns_of[side.rows].append(f"{_fingerprint(side.keys)} AS side_{number}")
-    fingerprints = stack(rows.selectExpr(*columns) for rows, columns in columns_of.items())
+    fingerprints = [rows.selectExpr(*columns) for rows, columns in columns_of.items()]
     sample = bounded_sample(fingerprints).collect()
     found = []
     for number, side in enumerate(sides):

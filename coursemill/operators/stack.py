@@ -1,4 +1,4 @@
-"""Put frames or columns below one another, so that one job serves them all."""
+"""Put frames below one another, so that one job serves them all."""
 
 from __future__ import annotations
 
@@ -14,6 +14,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def labelled(frames: Mapping[str, DataFrame], label: str) -> list[DataFrame]:
+    """The frames, each with a first column that holds its name."""
+    return [frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items()]
+
+
 def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Like `stack`, with a first column that names the frame each row came from."""
-    return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
+    return stack(labelled(frames, label))

@@ -17,7 +17,7 @@ def exact_medians(rows: DataFrame, group: str, value: str, into: str) -> DataFra
     at least half at or above it.
     """
     histogram = rows.dropna(subset=[value]).groupBy(group, value).count()
-    order = KeyOrder.sampled(histogram, [group], [value])
+    order = KeyOrder.sampled([group], [value], histogram)
     ranked = order.scan(histogram, below=running_sum("count"), above=remaining_sum("count"))
     middle = ranked.where(F.abs(F.col("below") - F.col("above")) <= F.col("count"))
     return middle.groupBy(group).agg(F.avg(value).alias(into))

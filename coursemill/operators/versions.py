@@ -22,14 +22,15 @@ def dated_versions(
     counts. A delete ends a version without opening one. Changes without key or time are ignored.
     """
     timed = changes.where(all_present(key, "changed_at"))
-    order = KeyOrder.sampled(changes, [key], ["changed_at"])
+    order = KeyOrder.sampled([key], ["changed_at"], changes)
     exists = F.lit(True) if is_delete is None else ~is_delete
     now = F.struct(exists.alias("_exists"), *state)
     states = timed.select(key, *CHANGE_ORDER, now.alias("_now"))
     instants = latest_per_key(states, [key, "changed_at"], ["change_id"])
-    turns = order.scan(instants, _before=previous("_now")).where(differs("_now", "_before"))
+    compared = order.scan(instants, _before=previous("_now"))
+    turns = compared.where(differs("_now", "_before")).select(key, "changed_at", "_now")
     dated = order.scan(
-        turns.select(key, "changed_at", "_now"),
+        turns,
         version_no=running_sum(F.col("_now._exists").cast("int")),
         valid_to=following("changed_at"),
     )

@@ -34,7 +34,7 @@ def attribute_change_log(spark: SparkSession, raw: RawLocation) -> DataFrame:
     Deletes are left out, because some carry only the key and would seem to blank everything.
     """
     zone = RawZone(spark, raw)
-    order = KeyOrder.sampled(zone.changes(SPECIALITIES), ["espcod"], CHANGE_ORDER)
+    order = KeyOrder.sampled(["espcod"], CHANGE_ORDER, zone.changes(SPECIALITIES))
     edits = zone.sequenced(SPECIALITIES).where(~is_delete())
     audited = edits.select("espcod", *CHANGE_ORDER, *AUDITED_COLUMNS)
 

@@ -26,7 +26,7 @@ def compact(rows: DataFrame, feed: Feed) -> DataFrame:
     standing = F.struct(F.when(operation.isin(INSERT, UPDATE), content).alias("content"))
 
     changes = feed.timed(rows)
-    order = KeyOrder.sampled(changes, feed.key, CHANGE_ORDER)
+    order = KeyOrder.sampled(feed.key, CHANGE_ORDER, changes)
     compared = order.scan_distinct(changes, before=previous(F.when(in_sequence, standing)))
     repeats = operation.eqNullSafe(UPDATE) & F.col("before.content").eqNullSafe(content)
     return compared.where(~(in_sequence & repeats)).select(*rows.columns)

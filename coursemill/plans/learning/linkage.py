@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursemill.functions.text import cleanse, words
@@ -36,9 +36,10 @@ def learned_cross_source_linkage(
 ) -> DataFrame:
     """Give every live second-source offer its most probable live speciality.
 
-    Candidates have a subject within two edits of the offer's. ``is_link`` tells whether the best
-    one is probable enough. ``equal_candidates`` counts the specialities that equal it in every
-    compared field, usually the same course at other campuses; the least ``espcod`` is shown.
+    Candidates have the offer's subject or, if none has, the nearest within two edits. ``is_link``
+    tells whether the best one is probable enough. ``equal_candidates`` counts the specialities that
+    equal it in every compared field, usually the same course at other campuses; the least
+    ``espcod`` is shown.
     """
     zone = RawZone(spark, raw)
     live_offers = offer_pairs(zone).where(~is_delete())
@@ -49,8 +50,7 @@ def learned_cross_source_linkage(
         .groupBy(F.col("profile").alias("theirs"))
         .agg(F.min("cd_curso").alias("espcod"), F.count("*").alias("equal_candidates")),
     )
-    candidates = _candidates(offers.select("profile").distinct(), profiles)
-    candidates = materialize(candidates, "candidates")
+    candidates = materialize(_candidates(offers, profiles), "candidates")
     by_chance = chance_agreement(
         offers.select("profile.*").drop("name"), profiles.select("theirs.*").drop("name")
     )
@@ -85,13 +85,34 @@ def _profiled(courses: DataFrame, codes: CodeMaps, *keys: str) -> DataFrame:
     return standard.select(*keys, profile.alias("profile"))
 
 
-def _candidates(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-    """The pairs of profiles with equal or close names, with one agreement column per field."""
-    ours = ours.withColumn("text", F.col("profile.name"))
-    theirs = theirs.withColumn("other", F.col("theirs.name"))
-    names = ours.select("text").distinct()
+def _candidates(offers: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The pairs of profiles with equal or close names, with one agreement column per field.
+
+    In ``pairs``, an offer counts once per name that it is compared with, shared out among that
+    name's profiles. A few popular names would otherwise decide what the model learns.
+    """
+    ours = offers.groupBy("profile").count().withColumn("text", F.col("profile.name"))
+    theirs = profiles.withColumn("other", F.col("theirs.name"))
+    namesakes = theirs.groupBy("other").agg(F.sum("equal_candidates").alias("namesakes"))
+
+    names, known = ours.select("text").distinct(), theirs.select("other")
     equal = names.withColumns({"other": F.col("text"), "distance": F.lit(0)})
-    partners = stack([equal, close_pairs(names, theirs.select("other"))])
-    pairs = enrich(enrich(ours, partners, ["text"], "inner"), theirs, ["other"], "inner")
-    agreements = {name: F.col("profile")[name] == F.col("theirs")[name] for name in COMPARED_FIELDS}
-    return pairs.withColumns(agreements).drop("text", "other", "theirs")
+    partners = stack([equal, _nearest_names(names.subtract(known), known)])
+    named = enrich(ours, enrich(partners, namesakes, ["other"], "inner"), ["text"], "inner")
+    return enrich(named, theirs, ["other"], "inner").select(
+        "profile",
+        "espcod",
+        "equal_candidates",
+        "distance",
+        *(F.expr(f"profile.{name} = theirs.{name} AS {name}") for name in COMPARED_FIELDS),
+        (F.col("count") * F.col("equal_candidates") / F.col("namesakes")).alias("pairs"),
+    )
+
+
+def _nearest_names(names: DataFrame, known: DataFrame) -> DataFrame:
+    """For each name, the known names that are fewest typos away; two swapped letters are one."""
+    is_swap = F.expr("sort_array(split(text, '')) = sort_array(split(other, ''))")
+    typos = F.when(is_swap, 1).otherwise(F.col("distance"))
+    close = close_pairs(names, known).withColumn("distance", typos)
+    place = F.rank().over(Window.partitionBy("text").orderBy("distance"))
+    return close.withColumn("place", place).where("place = 1").drop("place")

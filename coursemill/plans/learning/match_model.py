@@ -52,12 +52,12 @@ class MatchModel:
     def fit(cls, candidates: DataFrame, agree_by_chance: dict[str, float]) -> MatchModel:
         """Learn from the name ``distance`` and a boolean per field, null if a value is missing.
 
-        Spark counts the pairs per pattern. Each column has three possible values, so the patterns
-        are few, and their counts are all that the fit needs. Agreeing is never allowed to count
-        against a match.
+        Spark sums the ``pairs`` that the rows stand for per pattern. Each column has three possible
+        values, so the patterns are few, and their sums are all that the fit needs. Agreeing is
+        never allowed to count against a match.
         """
         fields = list(agree_by_chance)
-        patterns = candidates.groupBy("distance", *fields).count().collect()
+        patterns = candidates.groupBy("distance", *fields).sum("pairs").collect()
         table = np.array(sorted(patterns, key=repr), dtype=float).reshape(-1, len(fields) + 2)
         at_distance = table[:, :1] == np.arange(MAX_EDITS + 1)
         agrees, disagrees, pairs = table[:, 1:-1] == 1, table[:, 1:-1] == 0, table[:, -1]

@@ -43,7 +43,7 @@ def course_successor_chains(spark: SparkSession, raw: RawLocation) -> DataFrame:
     A course's successor is the one to which most of its specialities moved.
     """
     zone = RawZone(spark, raw)
-    order = KeyOrder.sampled(zone.changes(SPECIALITIES), ["espcod"], CHANGE_ORDER)
+    order = KeyOrder.sampled(["espcod"], CHANGE_ORDER, zone.changes(SPECIALITIES))
     placed = zone.sequenced(SPECIALITIES).where(is_filled("curcod"))
     steps = order.scan_distinct(
         placed.select("espcod", *CHANGE_ORDER, "curcod"), node=previous("curcod")

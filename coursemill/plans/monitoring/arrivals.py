@@ -11,6 +11,7 @@ from coursemill.functions.columns import all_present
 from coursemill.functions.times import day_of, elapsed
 from coursemill.operators.latest import CHANGE_ORDER
 from coursemill.operators.sequence import KeyOrder, running_max
+from coursemill.operators.stack import stack
 from coursemill.sources.feeds import (
     COURSES,
     ED_COURSES,
@@ -34,13 +35,10 @@ def late_arrival_report(spark: SparkSession, raw: RawLocation) -> DataFrame:
 
     An overtaken change would overwrite newer data in a load that trusts the landing order.
     """
-    changes = (
-        RawZone(spark, raw)
-        .stacked(SPECIALITIES, COURSES, ED_COURSES, ED_MODULES)
-        .select("table_name", "natural_key", "landed_at", *CHANGE_ORDER)
-    )
+    logs = RawZone(spark, raw).logs(SPECIALITIES, COURSES, ED_COURSES, ED_MODULES)
     # Changes that land together are ordered by change time, so they never overtake one another.
-    order = KeyOrder.sampled(changes, ["natural_key", "table_name"], ["landed_at", *CHANGE_ORDER])
+    order = KeyOrder.sampled(["natural_key", "table_name"], ["landed_at", *CHANGE_ORDER], *logs)
+    changes = stack(logs).select(*order.keys, *order.order)
     arrivals = order.scan_distinct(changes, newest=running_max("changed_at"))
 
     lag, no_lag = elapsed("changed_at", "landed_at"), timedelta(0)

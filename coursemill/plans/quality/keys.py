@@ -130,7 +130,7 @@ def padded_key_suggestions(spark: SparkSession, raw: RawLocation) -> DataFrame:
         mentions.where(is_filled("code"))
         .groupBy(*link, "code")
         .agg(F.count("*").alias("row_count"), F.bool_or("is_parent").alias("is_parent"))
-        .withColumn("bare_code", F.ltrim(F.trim("code"), F.lit("0")))
+        .withColumn("bare_code", F.regexp_replace(F.trim("code"), "^0+", ""))
     )
     codes = materialize(codes, "codes")
     candidates = (

@@ -20,7 +20,7 @@ def change_sequence_anomalies(spark: SparkSession, raw: RawLocation) -> DataFram
     """
     zone = RawZone(spark, raw)
     feeds = (SPECIALITIES, ED_COURSES)
-    order = KeyOrder.sampled(zone.stacked(*feeds), ["natural_key", "table_name"], CHANGE_ORDER)
+    order = KeyOrder.sampled(["natural_key", "table_name"], CHANGE_ORDER, *zone.logs(*feeds))
     logs = {
         feed.name: zone.sequenced(feed).select(
             "change_id", F.col(*feed.key).alias("natural_key"), "changed_at", "tp_oper"

@@ -13,7 +13,7 @@ from coursemill import files
 from coursemill.functions.columns import all_present
 from coursemill.functions.times import instant
 from coursemill.operators.latest import CHANGE_ORDER, latest_per_key
-from coursemill.operators.stack import stack_labelled
+from coursemill.operators.stack import labelled, stack
 from coursemill.sources.code_maps import CODE_MAPS_SCHEMA, CODE_MAPS_TABLE, CodeMaps
 from coursemill.sources.feeds import Feed, is_delete
 from coursemill.sources.scan import require_columns, scan
@@ -69,13 +69,17 @@ class RawZone:
         """The changes that have a place in their record's history: a key and a parsable time."""
         return feed.sequenced(self.rows(feed))
 
-    def stacked(self, *feeds: Feed) -> DataFrame:
-        """Several feeds' changes, with ``table_name`` and the first key as ``natural_key``."""
+    def logs(self, *feeds: Feed) -> list[DataFrame]:
+        """Each feed's changes, with its ``table_name`` and its first key as ``natural_key``."""
         logs = {
             feed.name: self.changes(feed).withColumnRenamed(feed.key[0], "natural_key")
             for feed in feeds
         }
-        return stack_labelled(logs, "table_name")
+        return labelled(logs, "table_name")
+
+    def stacked(self, *feeds: Feed) -> DataFrame:
+        """The `logs` of several feeds as one frame."""
+        return stack(self.logs(*feeds))
 
     def latest(self, feed: Feed, *columns: str) -> DataFrame:
         """The key, change time and number, and given columns of each key's latest change."""

@@ -109,7 +109,8 @@ def test_match_weights_recover_planted_rates(spark):
     for distance, share in [(0, 0.9), (1, 0.5), (2, 0.1)] * 4_000:
         rates = if_match if dice.random() < share else by_chance.values()
         rows.append((distance, *(dice.random() < rate for rate in rates)))
-    model = MatchModel.fit(spark.createDataFrame(rows, ["distance", *by_chance]), by_chance)
+    candidates = spark.createDataFrame(rows, ["distance", *by_chance]).selectExpr("*", "1 AS pairs")
+    model = MatchModel.fit(candidates, by_chance)
     assert model.match_share == pytest.approx([0.9, 0.5, 0.1], abs=0.04)
     assert list(model.agree_if_match.values()) == pytest.approx(if_match, abs=0.04)
 
@@ -124,7 +125,8 @@ def test_linkage_finds_twins_despite_typos_and_namesakes(spark, tmp_path):
             kind, shift = kinds[number % 4 - offset], shifts[number % 3 - offset]
             traits = {"espdesc": name, "esptipo": kind, "espturno": shift}
             specialities.append(change(len(specialities), espcod=role + code, **traits))
-        typed = dice.choice([name.upper(), name[:-1], invented_word(dice)])
+        swapped = name.replace("Artes", "Atres")
+        typed = dice.choice([name.upper(), name[:-1], swapped, invented_word(dice)])
         traits = {"tpcs_cd": kinds[number % 4], "ecur_tp_turno": shifts[number % 3]}
         courses.append(change(number, ecur_cd=code, ecur_nm=typed, modu_cd="m", **traits))
         twins[code] = f"twin{code}" if " " in typed else None

@@ -41,7 +41,7 @@ def steps(spark):
 
 
 def test_measures_over_slices_equal_plain_windows(steps):
-    order = KeyOrder.sampled(steps, ["key"], ["step"])
+    order = KeyOrder.sampled(["key"], ["step"], steps)
     sliced = order.scan(
         steps,
         previous=previous("value"),
@@ -66,7 +66,7 @@ def test_measures_over_slices_equal_plain_windows(steps):
 def test_copies_are_kept_once_however_many_there_are(steps, copies):
     repeated = steps.where("step = 30").select("*", F.explode(F.array_repeat(F.lit(0), copies)))
     rows = steps.union(repeated.drop("col"))
-    order = KeyOrder.sampled(rows, ["key"], ["step"])
+    order = KeyOrder.sampled(["key"], ["step"], rows)
     plain = steps.select("*", F.last("value", ignorenulls=True).over(plain_window(last=-1)))
     assert order.has_hot_copies == (copies > 1)
     assert multiset(order.scan_distinct(rows, before=previous("value"))) == multiset(plain)
@@ -74,7 +74,7 @@ def test_copies_are_kept_once_however_many_there_are(steps, copies):
 
 def test_a_single_key_is_spread_over_all_tasks(spark):
     rows = spark.range(4_000).selectExpr("id div 4000 AS key", "id AS step")
-    order = KeyOrder.sampled(rows, ["key"], ["step"])
+    order = KeyOrder.sampled(["key"], ["step"], rows)
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert largest_task_share(order.scan(rows, before=previous("step"))) < 0.25
 
