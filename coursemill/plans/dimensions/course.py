@@ -83,6 +83,14 @@ DIMENSION_NAMES = {
     "sgcontcodigoctb": "cd_conta_curso",
     "cornomechefe": "ds_coordenador_curso",
 }
+
+# The raw values that the dimension is made from, apart from operations and times.
+SPECIALITY_VALUES = (
+    *(name for name in SPECIALITIES.schema.names if name in DIMENSION_NAMES),
+    "espcampus",
+    "curcod",
+    "espduracao",
+)
 MAPPED_VALUES = ("ds_especialidade_mkt", "fl_migrar")
 
 DEFAULT_RUN_TIME = datetime(2024, 7, 1, 3)

@@ -13,8 +13,8 @@ from coursemill.operators.lookup import enrich
 from coursemill.plans.catalogue import course_coordinators
 from coursemill.plans.dimensions.course import (
     COURSE_DIMENSION,
-    DIMENSION_NAMES,
     MAPPED_VALUES,
+    SPECIALITY_VALUES,
     CourseLookups,
     as_incremental_load,
     as_initial_load,
@@ -38,8 +38,7 @@ def build_reconciliation(spark: SparkSession, raw: RawLocation) -> DataFrame:
     with a weight. Their fan-out is thereby multiplied out instead of produced.
     """
     zone = RawZone(spark, raw)
-    published = [name for name in SPECIALITIES.schema.names if name in DIMENSION_NAMES]
-    contents = zone.rows(SPECIALITIES).select(*published, "espcampus", "curcod", "espduracao")
+    contents = zone.rows(SPECIALITIES).select(*SPECIALITY_VALUES)
     sheet = zone.rows(UNIT_MAPPINGS).select(*UNIT_MAPPINGS.key, *MAPPED_VALUES)
     no_time = F.lit(None).cast(TIME)
     specialities, mappings = materialize_all(

@@ -9,7 +9,7 @@ from coursemill.functions.columns import all_present
 from coursemill.operators.latest import latest_per_key
 from coursemill.operators.skew import positioned
 from coursemill.operators.stack import stack
-from coursemill.plans.dimensions.course import CourseLookups
+from coursemill.plans.dimensions.course import SPECIALITY_VALUES, CourseLookups
 from coursemill.plans.loads.batch import publish_course_changes, read_course_dimension
 from coursemill.schema import FLAG, LONG, TEXT, TIME, declare
 from coursemill.sinks.table import KeyedTable
@@ -43,7 +43,9 @@ def stream_course_dim_build(
     def publish(changes: DataFrame, batch_id: int) -> None:
         publish_course_changes(changes, CourseLookups.current_coordinators(zone), output, batch_id)
 
-    changes = positioned(zone.stream(SPECIALITIES, pace.files_per_batch))
+    # Spark cannot tell which columns a batch function uses, so they are selected here.
+    feed = zone.stream(SPECIALITIES, pace.files_per_batch)
+    changes = positioned(feed.select(*SPECIALITY_VALUES, "tp_oper", "changed_at"))
     run_stream(spark, changes.writeStream.foreachBatch(publish), output, pace)
     return read_course_dimension(spark, output).drop("id_execucao")
 

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from coursemill.cli import build_parser, main
@@ -8,9 +10,10 @@ from tests.support.compare import assert_rows
 from tests.support.zones import change, deliver, write_zone
 
 
-def test_the_help_lists_every_job():
-    text = build_parser().format_help()
-    assert all(name in text for name in JOBS)
+def test_the_help_and_the_readme_list_every_job():
+    readme = Path(__file__).parents[1] / "README.md"
+    for text in (build_parser().format_help(), readme.read_text(encoding="utf-8")):
+        assert [name for name in JOBS if name not in text] == []
 
 
 def test_outputs_and_dates_must_be_given(capsys):
