@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemill.functions.columns import all_present
+from coursemill.functions.columns import all_present, total
 from coursemill.functions.keys import surrogate_key
 from coursemill.functions.numbers import semesters, to_integer, to_number
 from coursemill.operators.lookup import enrich
@@ -47,11 +47,12 @@ def busiest_coordinators(spark: SparkSession, raw: RawLocation, places: int = 3)
     """Name the coordinators with the most live specialities in each unit."""
     zone = RawZone(spark, raw)
     live = zone.codes.standardise(zone.live(SPECIALITIES, "espcampus", "curcod"), "espcampus")
+    per_course = live.groupBy("cd_unidade", "curcod").count()
     workloads = (
-        enrich(live, course_assignments(zone), ["curcod"], "inner")
+        enrich(per_course, course_assignments(zone), ["curcod"], "inner")
         .where(all_present("cd_unidade", "corcod"))
         .groupBy("cd_unidade", "corcod")
-        .agg(F.count("*").alias("speciality_count"))
+        .agg(total("count").alias("speciality_count"))
     )
     ranking = [F.desc("speciality_count"), "corcod"]
     busiest = top_per_group(workloads, ["cd_unidade"], ranking, places)
