@@ -36,6 +36,17 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a writer has just put into a new folder the suffix of their format."""
+    file_system, path = _resolve(spark, folder)
+    for status in file_system.listStatus(path):
+        name = status.getPath().getName()
+        if name.endswith(old):
+            target = spark._jvm.org.apache.hadoop.fs.Path(path, name.removesuffix(old) + new)
+            if not file_system.rename(status.getPath(), target):
+                raise OSError(f"Could not rename {name} in {folder}")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a new folder with a unique name, which goes away when the application ends."""
     location = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
