@@ -30,6 +30,23 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and file_system.getFileStatus(path).isDirectory()
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def parquet_columns(spark: SparkSession, uri: str) -> list[str] | None:
+    """The column names in a Parquet file's footer; None for an empty file, which Spark skips."""
+    file_system, path = _resolve(spark, spark._jvm.java.net.URI(uri))
+    status = file_system.getFileStatus(path)
+    if not status.getLen():
+        return None
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(file_system.getConf(), status).getFileMetaData().getSchema()
+    return [schema.getFieldName(number) for number in range(schema.getFieldCount())]
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file; fail if it exists already."""
     file_system, path = _resolve(spark, location)

@@ -6,11 +6,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from coursemill.plans.dimensions import course, customer, offer, shared, unit
+from coursemill.plans.dimensions import course, customer, entities, offer, shared, unit
 from coursemill.plans.history import coordinators, edits, late_lookups, snapshots, versions
 from coursemill.plans.ingest import cleansing, compaction, enrichment, landing
 from coursemill.plans.learning import imputation, linkage, shifts, subjects
-from coursemill.plans.loads import backfill, batch, gate, refresh, republish, upsert
+from coursemill.plans.loads import (
+    backfill,
+    batch,
+    facts,
+    gate,
+    refresh,
+    republish,
+    restatement,
+    upsert,
+)
 from coursemill.plans.matching import lineage, names, registry
 from coursemill.plans.monitoring import arrivals, completeness, drift, sketches
 from coursemill.plans.quality import (
@@ -39,6 +48,7 @@ JOBS: dict[str, Job] = {
         unit.unit_dim_build,
         unit.null_safe_surrogate_keys,
         customer.entity_build_from_definition,
+        entities.load_course_entity,
         batch.load_course_batch,
         batch.course_dim_batch_build,
         batch.batch_validation_report,
@@ -49,6 +59,9 @@ JOBS: dict[str, Job] = {
         republish.course_dim_republish,
         gate.course_dim_gated_publish,
         refresh.offer_dim_incremental_refresh,
+        facts.offer_fact_load,
+        restatement.publish_coded_changes,
+        restatement.apply_dictionary_release,
         landing.land_feed,
         landing.read_feed,
         landing.landing_folder_scan,

@@ -19,7 +19,9 @@ def class_weights(labels: np.ndarray, positive_share: float) -> np.ndarray:
     return np.where(labels == 1, positive_share / sampled, (1 - positive_share) / (1 - sampled))
 
 
-def fit_logistic(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+def fit_logistic(
+    values: np.ndarray, labels: np.ndarray, weights: np.ndarray
+) -> tuple[float, float]:
     """The slope and intercept of the most likely logistic curve (Platt scaling)."""
     design = np.column_stack([values, np.ones(len(values))])
     targets, line = _soft_targets(labels), np.zeros(2)

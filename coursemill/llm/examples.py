@@ -11,7 +11,7 @@ from coursemill.llm.frames import store
 
 
 class Examples(NamedTuple):
-    """Distinct texts as ``id``, ``text`` and ``label``, and the share of label 1 before sampling."""
+    """Distinct texts (``id``, ``text``, ``label``), and the share of label 1 before sampling."""
 
     rows: DataFrame
     positive_share: float
@@ -33,8 +33,8 @@ def sample_examples(
     labelled = store(agreed.join(texts.select("id").distinct(), "id"), "labelled")
 
     def draw(rows: DataFrame) -> DataFrame:
-        shuffled = F.xxhash64(F.lit(seed), *rows.columns)
-        zeros, ones = (rows.where(label == n).orderBy(shuffled).limit(max_per_class) for n in (0, 1))
+        lot = F.xxhash64(F.lit(seed), *rows.columns)
+        zeros, ones = (rows.where(label == n).orderBy(lot).limit(max_per_class) for n in (0, 1))
         return F.broadcast(zeros.union(ones))
 
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")

@@ -1,4 +1,4 @@
-"""A hash-prefix forest over the vectors of one shard (Bawa, Condie and Ganesan, "LSH forest", 2005).
+"""A hash-prefix forest over one shard's vectors (Bawa, Condie and Ganesan, "LSH forest", 2005).
 
 A tree is the sorted array of the vectors' 64-bit hashes, in which all hashes with a given prefix
 form one range. Each bit tells the side of a random hyperplane. One more coordinate gives all

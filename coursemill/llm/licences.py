@@ -1,8 +1,8 @@
 """Find licences in texts by the Dice coefficient over word bigrams, in native Spark functions.
 
 A licence is usually a small part of a text, so passages are compared: every line, every run of
-lines that read like a licence, and the whole text. Sets of sizes ``a`` and ``b`` reach a coefficient
-of ``2 min(a, b) / (a + b)`` at most, which rules out most templates by size alone. The templates are
+lines that read like a licence, and the whole text. Sets of sizes ``a`` and ``b`` can reach no more
+than ``2 min(a, b) / (a + b)``, which rules out most templates by size alone. The templates are
 constants of the plan, so the scan is one pass over the texts without a shuffle.
 """
 
@@ -54,20 +54,22 @@ def scan_licences(
             ),
         )
 
+    def can_match(own: Column) -> Column:
+        """No template shares more bigrams with a passage than all templates together do."""
+        shared = F.size(own["shared"])
+        return _dice(shared, own["size"], shared) >= min_dice
+
     def matches(lines: Column) -> Column:
         def stretch(span: Column) -> Column:
             first, last = span["first"], span["last"]
-            return passage(_bigrams(F.flatten(F.slice(lines, first, last - first + 1))), first, last)
+            words = F.flatten(F.slice(lines, first, last - first + 1))
+            return passage(_bigrams(words), first, last)
 
         single = F.transform(lines, lambda words, n: passage(_bigrams(words), n + 1, n + 1))
         passages = _let(
             single, lambda each: F.concat(each, F.transform(_longer_spans(each), stretch))
         )
-        # No template can share more bigrams with a passage than all templates together do.
-        promising = F.filter(
-            passages,
-            lambda own: _dice(F.size(own["shared"]), own["size"], F.size(own["shared"])) >= min_dice,
-        )
+        promising = F.filter(passages, can_match)
         best = F.transform(promising, lambda own: _best_template(own, catalogue, min_dice))
         return _let(F.sort_array(F.array_compact(best)), _outermost)
 
@@ -110,7 +112,7 @@ def _compile(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple
     (sets,) = spark.range(1).select(sets).first()
     literals = (f"array({', '.join(f'{bigram}L' for bigram in own)})" for own in sets)
     bigrams = F.expr(f"array({', '.join(literals)})").cast("array<array<long>>")
-    catalogue = F.arrays_zip(licences, bigrams).cast("array<struct<licence string, bigrams array<long>>>")
+    catalogue = F.arrays_zip(licences.alias("licence"), bigrams.alias("bigrams"))
     return catalogue, sorted({bigram for own in sets for bigram in own})
 
 

@@ -30,7 +30,7 @@ def extract_main_text(
     url_column: str = "url",
     html_column: str = "html",
 ) -> DataFrame:
-    """Add each page's main ``text``, the ``path`` that it came from, and if that is ``by_consensus``.
+    """Add each page's main ``text``, its ``path``, and whether that was found ``by_consensus``.
 
     A path wins on a host with ``min_votes`` and ``min_share`` of its votes. A page takes the most
     popular winning path under which it has text, and failing that its own best container. Menus,
@@ -67,8 +67,8 @@ def _winning_paths(votes: DataFrame, min_votes: int, min_share: float) -> DataFr
     popularity = Window.partitionBy("key").orderBy(F.desc("votes"), "path")
     leading = votes.withColumn("rank", F.row_number().over(popularity))
     turnout = votes.groupBy("key").agg(F.sum("votes").alias("n_rows"))
-    winning = leading.where(F.col("rank") <= int(1 / min_share)).join(turnout, "key")
-    winning = winning.where(F.col("votes") >= F.greatest(F.lit(min_votes), min_share * F.col("n_rows")))
+    enough = F.col("votes") >= F.greatest(F.lit(min_votes), min_share * F.col("n_rows"))
+    winning = leading.where(F.col("rank") <= int(1 / min_share)).join(turnout, "key").where(enough)
     ranked = F.sort_array(F.collect_list(F.struct("rank", "path")))
     return winning.groupBy("key", "n_rows").agg(ranked["path"].alias("paths"))
 

@@ -159,6 +159,7 @@ def _last_draws(draws: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _where_it_runs_out(parts: DataFrame, order: str) -> DataFrame:
-    """The part at which a source's running ``size`` reaches ``wanted``, and what is wanted of it."""
+    """The part at which a source's running ``size`` reaches ``wanted``, with what remains."""
     before = F.sum("size").over(Window.partitionBy("key").orderBy(order)) - F.col("size")
-    return parts.withColumn("wanted", F.col("wanted") - before).where("0 < wanted AND wanted <= size")
+    remaining = parts.withColumn("wanted", F.col("wanted") - before)
+    return remaining.where("0 < wanted AND wanted <= size")

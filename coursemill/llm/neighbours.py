@@ -74,7 +74,8 @@ def nearest_neighbours(
     cores = rows.sparkSession.sparkContext.defaultParallelism
     blocks = max(ceil(queries.count() / block_queries), ceil(cores / plan.shards))
     found = _visit_shards(rows, queries, plan, blocks, partial(_ascend, entries))
-    return found.select("query_id", "rank", "vec_id", "score", F.lit(recall).alias("sampled_recall"))
+    measured = F.lit(recall).alias("sampled_recall")
+    return found.select("query_id", "rank", "vec_id", "score", measured)
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -141,8 +142,8 @@ def _visit_shards(
     )
     dealt = cells.repartitionById(plan.shards * blocks, F.col("shard") * blocks + F.col("block"))
     found = dealt.mapInArrow(partial(_search_cell, plan, search), _FOUND)
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= plan.k)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= plan.k)
 
 
 def _search_cell(

@@ -19,6 +19,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_EMPTY = re.compile(r"""(?:^|[\s"'])/$""")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 # HTML elements by their role in extraction.
@@ -41,8 +42,8 @@ _SELF_ENDING = frozenset("dd dt li p td th tr".split())
 # Words in class, id and role attributes that mark boilerplate, or content.
 _BOILERPLATE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies footer header masthead menu modal nav"
-    " navbar navigation newsletter notice pagination popup promo related replies share sidebar"
+    " comments complementary consent contentinfo cookie cookies footer header masthead menu modal"
+    " nav navbar navigation newsletter notice pagination popup promo related replies share sidebar"
     " social sponsor sponsored subscribe toolbar widget".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
@@ -142,7 +143,7 @@ class Outline:
             self._end_block()
         elif tag == "br":
             self._add_text(" ")
-        if tag in _VOID or tag in _IMPLIED or (tag not in _BLOCKS and attributes.endswith("/")):
+        if tag in _VOID or tag in _IMPLIED or (tag not in _BLOCKS and _EMPTY.search(attributes)):
             return
         parent = self._open[-1]
         classes, words, invisible = _describe(attributes)
@@ -185,7 +186,7 @@ class Outline:
 
 
 def _describe(attributes: str) -> tuple[list[str], set[str], bool]:
-    """An element's classes without their numbers, the words that name it, and if it is invisible."""
+    """An element's classes without numbers, the words that name it, and if it is invisible."""
     if not attributes:
         return [], set(), False
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}

@@ -1,7 +1,7 @@
 """Each corpus operator applied to a whole table, with the settings that the pipeline uses too.
 
-A corpus folder holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``, each as
-``<name>.parquet``.
+A corpus folder holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``, each
+as ``<name>.parquet``.
 """
 
 from __future__ import annotations

@@ -133,8 +133,8 @@ def _select_cues(examples: DataFrame, limit: int, min_evidence: float, min_lift:
     sizes = dict(examples.groupBy("label").count().collect())
     if len(sizes) < 2:
         return pa.array([], pa.string())
-    counts = examples.mapInArrow(_count_by_label, "word string, clean long, toxic long")
-    counts = counts.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    per_slice = examples.mapInArrow(_count_by_label, "word string, clean long, toxic long")
+    counts = per_slice.groupBy("word").sum().toDF(*per_slice.columns)
     clean, toxic = F.col("clean"), F.col("toxic")
     evidence = 2 * (
         _log_likelihood(toxic, sizes[1])
@@ -158,7 +158,8 @@ def _count_by_label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         size = len(words.vocabulary)
         rows, ids, _ = _tally(words.lengths, words.ids, size)
         counts = np.bincount(2 * ids + batch["label"].to_numpy()[rows], minlength=2 * size)
-        yield pa.record_batch({"word": words.vocabulary, "clean": counts[::2], "toxic": counts[1::2]})
+        clean, toxic = counts.reshape(-1, 2).T
+        yield pa.record_batch({"word": words.vocabulary, "clean": clean, "toxic": toxic})
 
 
 def _tally(lengths: np.ndarray, ids: np.ndarray, size: int) -> tuple[np.ndarray, ...]:

@@ -155,7 +155,8 @@ def _page_record(
         fields["WARC-Refers-To"] = _record_id(original, digest)
         fields["WARC-Refers-To-Page-ID"] = original
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
-    return format_record(fields, http % len(payload) + BLANK_LINE + (b"" if is_revisit else payload))
+    head = http % len(payload) + BLANK_LINE
+    return format_record(fields, head if is_revisit else head + payload)
 
 
 def _record_id(page_id: int | None, digest: str) -> str:

@@ -68,8 +68,8 @@ def sha1_base32(content: bytes) -> str:
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with the fields that are not None, and the block's digest and length."""
-    fields = {**fields, "WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
-    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
+    own = {"WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
+    lines = [f"{name}: {value}" for name, value in {**fields, **own}.items() if value is not None]
     return b"".join(["\r\n".join([_VERSIONS[-1], *lines]).encode(), BLANK_LINE, block, BLANK_LINE])
 
 
@@ -190,5 +190,6 @@ def _verify_digest(fields: Mapping[str, str], name: str, content: bytes) -> None
     algorithm, _, declared = fields.get(name, "").lower().partition(":")
     if algorithm in ("md5", "sha1", "sha256", "sha512"):
         digest = hashlib.new(algorithm, content).digest()
-        if declared.rstrip("=") not in (digest.hex(), b32encode(digest).decode().lower().rstrip("=")):
+        spellings = digest.hex(), b32encode(digest).decode().lower().rstrip("=")
+        if declared.rstrip("=") not in spellings:
             raise WarcError(f"{name} does not match")

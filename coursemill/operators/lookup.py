@@ -32,6 +32,7 @@ def enrich(
     how: str = "left",
     hot: HotKeys = NO_HOT_KEYS,
     hot_in_lookup: HotKeys = NO_HOT_KEYS,
+    even: bool = False,
 ) -> DataFrame:
     """Add the lookup's other columns to the rows with an equal key. Null keys never match.
 
@@ -43,6 +44,9 @@ def enrich(
     key's lookup rows. Keys that are ``hot_in_lookup`` are split in the opposite way, and a key that
     is hot on both sides becomes a grid; a side with hot keys must be `positioned`. Adaptive
     execution splits any other partition that turns out too large.
+
+    ``even`` declares that neither side can have many rows of one key. Such a join needs no
+    splitting, and shares its shuffles with the steps around it.
     """
     if hot_in_lookup.parts and how not in ("left", "inner"):
         raise ValueError(f"A {how} join needs each lookup key only once; make the keys distinct")
@@ -51,7 +55,8 @@ def enrich(
     ours, theirs = list(pairs), list(hidden.values())
     lookup = lookup.where(all_present(*hidden))
     lookup = lookup.withColumnsRenamed(hidden | {POSITION: "_lookup_position"})
-    equal = (f"{_detached(one)} = {_detached(other)}" for one, other in zip(ours, theirs))
+    value = quoted if even else _detached
+    equal = (f"{value(one)} = {value(other)}" for one, other in zip(ours, theirs))
     matches = F.expr(" AND ".join(equal))
     if hot.parts:
         lookup = lookup.withColumn("_salt", F.explode(hot.all_salts(theirs)))

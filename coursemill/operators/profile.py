@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from coursemill.functions.columns import all_present, quoted
@@ -13,12 +13,22 @@ from coursemill.operators.stack import stack_labelled
 
 
 class DataSet(NamedTuple):
-    """Rows that a load read or wrote, where they are, and the key that should identify them."""
+    """Rows that a load read or wrote, where they are, and the key that should identify them.
+
+    Of rows that were `observed` while they were written, only the key is read again.
+    """
 
     name: str
     path: str
     rows: DataFrame
     keys: Sequence[str]
+    observation: Observation | None = None
+
+
+def observed(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The rows, whose columns are profiled into the observation by the job that writes them."""
+    observation = Observation()
+    return rows.observe(observation, F.to_json(_findings(rows)).alias("findings")), observation
 
 
 def profile(*data_sets: DataSet) -> DataFrame:
@@ -42,6 +52,16 @@ def profile(*data_sets: DataSet) -> DataFrame:
 
 
 def _column_counts(data_set: DataSet) -> DataFrame:
+    rows = data_set.rows
+    counted = rows.select(_findings(rows).alias("findings"))
+    # Spark observes nothing if it can tell beforehand that there are no rows.
+    if data_set.observation and (known := data_set.observation.get.get("findings")):
+        findings = F.from_json(F.lit(known), counted.schema["findings"].dataType)
+        counted = rows.sparkSession.range(1, numPartitions=1).select(findings.alias("findings"))
+    return counted.withColumn("path", F.lit(data_set.path))
+
+
+def _findings(rows: DataFrame) -> Column:
     def finding(name: str, kind: str) -> str:
         blanks = f"count_if(trim({quoted(name)}) = '')" if kind == "string" else "0L"
         return f"""struct(
@@ -51,9 +71,7 @@ def _column_counts(data_set: DataSet) -> DataFrame:
             {blanks} AS blank_count
         )"""
 
-    findings = ", ".join(finding(name, kind) for name, kind in data_set.rows.dtypes)
-    counted = data_set.rows.selectExpr(f"array({findings}) AS findings")
-    return counted.withColumn("path", F.lit(data_set.path))
+    return F.expr(f"array({', '.join(finding(name, kind) for name, kind in rows.dtypes)})")
 
 
 def _complete_keys(data_set: DataSet) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursemill.operators.graph import connected_components
 from coursemill.operators.lookup import enrich
 from coursemill.operators.stack import stack
 from coursemill.workspace import materialize
@@ -35,6 +36,41 @@ def close_pairs(
     themselves, and each pair appears once. A block is compared as soon as one of its sides has at
     most ``block_rows`` rows, which affects the speed and not the result.
     """
+    probes, partners = _blocks(texts, others, block_rows)
+    candidates = enrich(probes, partners.hint("merge"), ["block"], "inner")
+    if others is None:
+        candidates = candidates.where((F.col("surplus") > 0) | (F.col("text") > F.col("other")))
+    return _verified(candidates).select("text", "other", "distance").distinct()
+
+
+def spanning_links(texts: DataFrame, block_rows: int = 256) -> DataFrame:
+    """Few edges ``text``, ``other`` that connect the same texts as all their `close_pairs` would.
+
+    Every text is first compared only with the least text of each of its blocks, which already
+    connects dense families. Then the blocks that still hold several components are searched for
+    pairs between these, and each two components that touch get one edge.
+    """
+    probes, partners = _blocks(texts, None, block_rows)
+    hubs = partners.groupBy("block").agg(F.min(F.struct("other", "other_parity")).alias("hub"))
+    spokes = enrich(probes, hubs.select("block", "hub.*").hint("merge"), ["block"], "inner")
+    stars = materialize(connected_components(_verified(spokes).select("text", "other")), "stars")
+
+    def labelled(rows: DataFrame, text: str, label: str) -> DataFrame:
+        found = enrich(rows, stars, {text: "node"})
+        return found.withColumn(label, F.coalesce("component", text)).drop("component")
+
+    probes, partners = labelled(probes, "text", "ours"), labelled(partners, "other", "theirs")
+    one_component = F.when(F.min("theirs") == F.max("theirs"), F.min("theirs")).alias("ours")
+    settled = partners.groupBy("block").agg(one_component)
+    searching = enrich(probes, settled.hint("merge"), ["block", "ours"], "left_anti")
+    apart = enrich(searching, partners.hint("merge"), ["block"], "inner").where("ours != theirs")
+    return stars.union(_verified(apart).select("ours", "theirs").distinct()).toDF("text", "other")
+
+
+def _blocks(
+    texts: DataFrame, others: DataFrame | None, block_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The probes and the partners of all blocks that can hold a pair."""
     # Among themselves, only the longer text of a pair needs to search.
     one_way = others is None
     searched = texts if one_way else others
@@ -54,17 +90,17 @@ def close_pairs(
         }
     )
     filed = _file_into_small_blocks(whole, block_rows)
-
     probes = filed.where(is_probe).select("block", "text", "parity", "surplus")
     partners = filed.where(~is_probe).selectExpr("block", "text AS other", "parity AS other_parity")
-    candidates = enrich(probes, partners.hint("merge"), ["block"], "inner").where(
-        F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))) <= 2 * MAX_EDITS
-    )
-    if one_way:
-        candidates = candidates.where((F.col("surplus") > 0) | (F.col("text") > F.col("other")))
-    distance = F.levenshtein("text", "other", MAX_EDITS).alias("distance")
-    unequal = candidates.where(F.col("text") != F.col("other"))
-    return unequal.select("text", "other", distance).where(F.col("distance") > 0).distinct()
+    return probes, partners
+
+
+def _verified(candidates: DataFrame) -> DataFrame:
+    """The candidates at distance 1 or 2, with that ``distance``."""
+    flipped = F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity")))
+    possible = candidates.where((flipped <= 2 * MAX_EDITS) & (F.col("text") != F.col("other")))
+    measured = possible.withColumn("distance", F.levenshtein("text", "other", MAX_EDITS))
+    return measured.where(F.col("distance") > 0)
 
 
 def _side(texts: DataFrame, is_probe: bool) -> DataFrame:

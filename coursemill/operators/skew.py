@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from coursemill.functions.columns import quoted
 from coursemill.operators.stack import stack
 
-# One row in this many is sampled, so a hot key is split into parts of about this size.
+# At most one row in this many is sampled, so a hot key is split into parts of this size or more.
 PART_ROWS_SETTING = "spark.coursemill.skew.partRows"
 DEFAULT_PART_ROWS = 20_000
 
@@ -31,13 +31,27 @@ POSITION = "_position"
 
 
 def bounded_sample(frames: Sequence[DataFrame]) -> DataFrame:
-    """A uniform sample of at most `MAX_SAMPLE_ROWS` of all the frames' rows, taken in one pass.
+    """A uniform sample of at most `MAX_SAMPLE_ROWS` of all the frames' rows."""
+    return thinned(frames).orderBy(F.rand(seed=2)).limit(MAX_SAMPLE_ROWS)
 
-    Each frame is sampled before they are stacked, so that Spark computes only the sampled rows.
+
+def thinned(frames: Sequence[DataFrame]) -> DataFrame:
+    """The rows that tasks offer for a sample: one per part, but about `MAX_SAMPLE_ROWS` at most.
+
+    Each frame is sampled before they are stacked, so that Spark computes only the sampled rows. The
+    rows are counted first, unless even one row per stored byte would stay within the bound.
     """
     part_rows = int(frames[0].sparkSession.conf.get(PART_ROWS_SETTING, str(DEFAULT_PART_ROWS)))
-    sample = stack(rows.sample(1 / part_rows, seed=1) for rows in frames)
-    return sample.orderBy(F.rand(seed=2)).limit(MAX_SAMPLE_ROWS)
+    if sum(map(_stored_bytes, frames)) > part_rows * MAX_SAMPLE_ROWS:
+        all_rows = stack(rows.select() for rows in frames).count()
+        part_rows = max(part_rows, all_rows / MAX_SAMPLE_ROWS)
+    return stack(rows.sample(1 / part_rows, seed=1) for rows in frames)
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size of all that a frame reads. Spark takes a source of unknown size to be huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
 
 
 def positioned(scanned: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.functions.keys import published_key
@@ -16,6 +18,7 @@ from coursemill.operators.conform import conform
 from coursemill.operators.lookup import enrich
 from coursemill.operators.skew import (
     NO_HOT_KEYS,
+    POSITION,
     HotKeys,
     JoinSide,
     find_hot_keys,
@@ -93,7 +96,8 @@ SPECIALITY_VALUES = (
 )
 MAPPED_VALUES = ("ds_especialidade_mkt", "fl_migrar")
 
-DEFAULT_RUN_TIME = datetime(2024, 7, 1, 3)
+# The date of a trial run, whose rows should be the same whenever it is made.
+TRIAL_RUN_TIME = datetime(2024, 7, 1, 3)
 
 
 @dataclass(frozen=True)
@@ -101,6 +105,7 @@ class CourseLookups:
     """What a speciality is enriched with. The builds differ in which versions they look up.
 
     A lookup that keeps all versions comes with the keys that have too many of them for one task.
+    ``hot_changes`` are those of the changes to be enriched, in the mapping and in the course join.
     """
 
     mappings: DataFrame
@@ -108,20 +113,38 @@ class CourseLookups:
     codes: CodeMaps
     hot_mappings: HotKeys = NO_HOT_KEYS
     hot_coordinators: HotKeys = NO_HOT_KEYS
+    hot_changes: Sequence[HotKeys] = ()
 
     @classmethod
-    def all_versions(cls, zone: RawZone) -> CourseLookups:
+    def all_versions(cls, zone: RawZone, changes: DataFrame | None = None) -> CourseLookups:
         """Every row of every lookup, so repeated keys multiply the specialities."""
-        mappings, coordinators = _all_mappings(zone), _all_coordinators(zone)
-        sides = JoinSide(mappings, UNIT_MAPPINGS.key), JoinSide(coordinators, ["curcod"])
-        return cls(mappings, coordinators, zone.codes, *find_hot_keys(*sides))
+        courses = positioned(zone.rows(COURSES).select("curcod", "corcod"))
+        names = positioned(zone.rows(COORDINATORS).select("corcod", "cornomechefe"))
+        return cls.of_versions(_all_mappings(zone), courses, names, zone.codes, changes)
 
     @classmethod
-    def current_coordinators(cls, zone: RawZone) -> CourseLookups:
+    def of_versions(
+        cls,
+        mappings: DataFrame,
+        courses: DataFrame,
+        names: DataFrame,
+        codes: CodeMaps,
+        changes: DataFrame | None,
+    ) -> CourseLookups:
+        """The given `positioned` rows; each course row meets all rows of its coordinator's name."""
+        (hot_mappings, *hot_changes), (coordinators, hot_coordinators) = run_together(
+            mappings.sparkSession,
+            partial(_sample_together, mappings, changes),
+            partial(_all_coordinators, courses, names),
+        )
+        return cls(mappings, coordinators, codes, hot_mappings, hot_coordinators, hot_changes)
+
+    @classmethod
+    def current_coordinators(cls, zone: RawZone, changes: DataFrame | None = None) -> CourseLookups:
         """Every row of the mapping sheet, and each course's current coordinator."""
-        mappings = _all_mappings(zone)
-        hot_keys = find_hot_keys(JoinSide(mappings, UNIT_MAPPINGS.key))
-        return cls(mappings, course_coordinators(zone), zone.codes, *hot_keys)
+        mappings, coordinators = _all_mappings(zone), course_coordinators(zone)
+        hot_mappings, *hot_changes = _sample_together(mappings, changes)
+        return cls(mappings, coordinators, zone.codes, hot_mappings, hot_changes=hot_changes)
 
     @classmethod
     def current(cls, zone: RawZone) -> CourseLookups:
@@ -135,42 +158,41 @@ class CourseLookups:
         )
         return replace(self, mappings=mappings, coordinators=coordinators)
 
+    def join(self, changes: DataFrame) -> DataFrame:
+        """Add the mapped values and the coordinator's name to speciality changes."""
+        by_mapping, by_course = self.hot_changes or (NO_HOT_KEYS, NO_HOT_KEYS)
+        rows = enrich(changes, self.mappings, MAPPING_KEY, "left", by_mapping, self.hot_mappings)
+        return enrich(rows, self.coordinators, ["curcod"], "left", by_course, self.hot_coordinators)
+
+
+def _join_sides(changes: DataFrame) -> list[JoinSide]:
+    return [JoinSide(changes, MAPPING_KEY), JoinSide(changes, ["curcod"])]
+
+
+def _sample_together(mappings: DataFrame, changes: DataFrame | None) -> list[HotKeys]:
+    """The hot keys of the sheet and then, from the same job, those of the changes if given."""
+    others = [] if changes is None else _join_sides(changes)
+    return find_hot_keys(JoinSide(mappings, UNIT_MAPPINGS.key), *others)
+
 
 def _all_mappings(zone: RawZone) -> DataFrame:
     columns = (*UNIT_MAPPINGS.key, *MAPPED_VALUES, "changed_at AS mapped_at")
     return positioned(zone.changes(UNIT_MAPPINGS).selectExpr(*columns))
 
 
-def _all_coordinators(zone: RawZone) -> DataFrame:
-    """Every version of a course with every version of its coordinator."""
-    courses = positioned(zone.rows(COURSES).select("curcod", "corcod"))
-    names = positioned(zone.rows(COORDINATORS).select("corcod", "cornomechefe"))
+def _all_coordinators(courses: DataFrame, names: DataFrame) -> tuple[DataFrame, HotKeys]:
     hot_keys = find_hot_keys(JoinSide(courses, ["corcod"]), JoinSide(names, ["corcod"]))
     named = enrich(courses, names, ["corcod"], "left", *hot_keys)
-    return positioned(materialize(named.select("curcod", "cornomechefe"), "coordinators"))
-
-
-def hot_join_keys(changes: DataFrame) -> list[HotKeys]:
-    """The keys on which speciality changes crowd in the mapping join and in the course join."""
-    return find_hot_keys(JoinSide(changes, MAPPING_KEY), JoinSide(changes, ["curcod"]))
+    stored = positioned(materialize(named.drop("corcod", POSITION), "coordinators"))
+    return stored, *find_hot_keys(JoinSide(stored, ["curcod"]))
 
 
-def describe_courses(
-    changes: DataFrame,
-    lookups: CourseLookups,
-    by_mapping: HotKeys = NO_HOT_KEYS,
-    by_course: HotKeys = NO_HOT_KEYS,
-) -> DataFrame:
+def describe_courses(changes: DataFrame, lookups: CourseLookups) -> DataFrame:
     """Enrich speciality changes and give their columns the dimension's names.
 
-    Columns that the dimension does not use are carried along. Pass the changes' `hot_join_keys`,
-    unless they have been reduced per speciality.
+    Columns that the dimension does not use are carried along.
     """
-    rows = changes.withColumn("qt_duracao_curso", to_number("espduracao"))
-    rows = enrich(rows, lookups.mappings, MAPPING_KEY, "left", by_mapping, lookups.hot_mappings)
-    rows = enrich(
-        rows, lookups.coordinators, ["curcod"], "left", by_course, lookups.hot_coordinators
-    )
+    rows = lookups.join(changes.withColumn("qt_duracao_curso", to_number("espduracao")))
     rows = lookups.codes.standardise(rows, "espcampus", "espturno", "espmodalidade")
     derived = {
         "id_sistema_origem": F.lit(SPECIALITY_SOURCE_ID),
@@ -186,37 +208,42 @@ def as_initial_load(described: DataFrame) -> DataFrame:
     return described.withColumns({"tp_oper": F.lit(INSERT), "dt_oper": F.col("changed_at")})
 
 
-def as_incremental_load(described: DataFrame) -> DataFrame:
+def incremental_rules() -> dict[str, Column]:
     """The batch build's rules: a blank shift is null, and a later mapping dates the row."""
-    return described.withColumns(
-        {"ds_turno": blank_to_null("ds_turno"), "dt_oper": F.greatest("changed_at", "mapped_at")}
-    )
+    return {"ds_turno": blank_to_null("ds_turno"), "dt_oper": F.greatest("changed_at", "mapped_at")}
+
+
+def as_incremental_load(described: DataFrame) -> DataFrame:
+    """Apply the `incremental_rules`."""
+    return described.withColumns(incremental_rules())
 
 
 def course_changes(changes: DataFrame, lookups: CourseLookups) -> DataFrame:
     """The dimension rows that a batch of `positioned` speciality changes makes."""
-    described = describe_courses(changes, lookups, *hot_join_keys(changes))
-    return conform(as_incremental_load(described), COURSE_DIMENSION)
+    if not lookups.hot_changes:
+        lookups = replace(lookups, hot_changes=find_hot_keys(*_join_sides(changes)))
+    return conform(as_incremental_load(describe_courses(changes, lookups)), COURSE_DIMENSION)
 
 
 def course_dim_full_build(
     spark: SparkSession,
     raw: RawLocation,
     output: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Build the first source's course dimension from all raw rows, and publish it by run date.
 
     Nothing is deduplicated: every version of a lookup row multiplies the specialities that match
     it. A second run for the same date replaces that date's folder. Returns the published rows.
+
+    The run time is the clock's unless it is given. A trial, which has no output, has a fixed one.
     """
+    run_time = run_time or (datetime.now(UTC) if output else TRIAL_RUN_TIME)
     output = output or scratch_path(spark, "course-dimension")
     zone = RawZone(spark, raw).verified(*SPECIALITY_FEEDS)
     rows = positioned(zone.rows(SPECIALITIES))
-    lookups, hot_keys = run_together(
-        spark, lambda: CourseLookups.all_versions(zone), lambda: hot_join_keys(rows)
-    )
-    described = describe_courses(SPECIALITIES.timed(on_all_cores(rows)), lookups, *hot_keys)
+    lookups = CourseLookups.all_versions(zone, rows)
+    described = describe_courses(SPECIALITIES.timed(on_all_cores(rows)), lookups)
     audit = {"id_execucao": F.lit(0), "dt_atlz": instant(run_time)}
     run_date = in_utc(run_time).date()
     folder = publish_folder(

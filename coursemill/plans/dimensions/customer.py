@@ -5,11 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coursemill.functions.text import cleanse
-from coursemill.plans.dimensions.definition import CodeMap, EntityDefinition, Lookup, build_entity
+from coursemill.plans.dimensions.definition import (
+    CodeMap,
+    EntityDefinition,
+    Lookup,
+    Table,
+    build_entity,
+    looking_up,
+)
 from coursemill.schema import INT, LONG, TEXT, TIME, declare
 from coursemill.sources.raw_zone import RawLocation
 from coursemill.workspace import scratch_path
 
+CUSTOMERS = Table(
+    "customer",
+    declare(c_custkey=LONG, c_name=TEXT, c_nationkey=INT, c_mktsegment=TEXT),
+    ["c_custkey"],
+)
+ORDERS = Table(
+    "orders",
+    declare(o_orderkey=LONG, o_custkey=LONG, o_orderstatus=TEXT, o_orderdate=TIME),
+    ["o_orderkey"],
+)
+NATIONS = Table("nation", declare(n_nationkey=INT, n_regionkey=INT), ["n_nationkey"])
+REGIONS = Table("region", declare(r_regionkey=INT, r_name=TEXT), ["r_regionkey"])
+
 SECTOR_OF_SEGMENT = {
     "AUTOMOBILE": "INDUSTRY",
     "MACHINERY": "INDUSTRY",
@@ -22,25 +42,18 @@ def customer_definition() -> EntityDefinition:
     """Customers with their sector, their region and the state of their latest order."""
     return EntityDefinition(
         source_id=9,
-        inputs={
-            "customer": declare(c_custkey=LONG, c_name=TEXT, c_nationkey=INT, c_mktsegment=TEXT),
-            "orders": declare(
-                o_orderkey=LONG, o_custkey=LONG, o_orderstatus=TEXT, o_orderdate=TIME
-            ),
-            "nation": declare(n_nationkey=INT, n_regionkey=INT),
-            "region": declare(r_regionkey=INT, r_name=TEXT),
-        },
-        base="customer",
-        lookups=[
+        inputs=[CUSTOMERS, ORDERS, NATIONS, REGIONS],
+        join=looking_up(
+            CUSTOMERS,
             Lookup(
-                "orders",
+                ORDERS,
                 on={"c_custkey": "o_custkey"},
                 take=["o_orderstatus", "o_orderdate"],
                 latest_by=["o_orderdate", "o_orderkey"],
             ),
-            Lookup("nation", on={"c_nationkey": "n_nationkey"}, take=["n_regionkey"]),
-            Lookup("region", on={"n_regionkey": "r_regionkey"}, take=["r_name"]),
-        ],
+            Lookup(NATIONS, on={"c_nationkey": "n_nationkey"}, take=["n_regionkey"]),
+            Lookup(REGIONS, on={"n_regionkey": "r_regionkey"}, take=["r_name"]),
+        ),
         columns={
             "customer_code": "c_custkey",
             "customer_name": cleanse("c_name"),
@@ -65,8 +78,8 @@ def customer_definition() -> EntityDefinition:
 
 
 def entity_build_from_definition(
-    spark: SparkSession, raw: RawLocation, output: str | None = None
+    spark: SparkSession, raw: RawLocation, output: str | None = None, execution_id: int = 0
 ) -> DataFrame:
     """Build the customer dimension with the template that serves any entity."""
     output = output or scratch_path(spark, "customer-dimension")
-    return build_entity(spark, raw, customer_definition(), output)
+    return build_entity(spark, raw, customer_definition(), output, execution_id).rows

@@ -1,23 +1,49 @@
-"""Build any entity from its definition: read, join, transform, save."""
+"""Build any entity from its definition: read, join, transform, save, validate.
+
+Below the output folder, ``dimension`` holds the rows by source, run date and execution, and
+``validation`` the reports by source and execution.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coursemill.functions.codes import map_code
 from coursemill.functions.columns import ColumnLike, as_column
 from coursemill.functions.keys import surrogate_key
+from coursemill.functions.times import in_utc, instant
 from coursemill.operators.conform import conform
 from coursemill.operators.latest import latest_per_key
 from coursemill.operators.lookup import enrich, require_unique
-from coursemill.sinks.table import save_table
+from coursemill.operators.profile import DataSet, observed, profile
+from coursemill.schema import LONG, TIME, extend
+from coursemill.sinks.folders import publish_folder
+from coursemill.sources.feeds import Feed
 from coursemill.sources.raw_zone import RawLocation, RawZone
 from coursemill.sources.scan import scan
 
+logger = logging.getLogger(__name__)
+
+
+class Table(NamedTuple):
+    """An input that is not a change feed, and the key that should identify its rows."""
+
+    name: str
+    schema: StructType
+    key: Sequence[str]
+
+
+def _read(zone: RawZone, table: Table | Feed) -> DataFrame:
+    return scan(zone.spark, zone.path(table.name), table.schema)
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -27,69 +53,125 @@ class Lookup:
     the last row of each key in that order; without, a repeated key is an error.
     """
 
-    input: str
+    input: Table | Feed
     on: Mapping[str, str]
     take: Sequence[str]
     latest_by: Sequence[str] = ()
     how: str = "left"
 
-    def apply(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+    def apply(self, rows: DataFrame, zone: RawZone) -> DataFrame:
         """Enrich the rows from the input's table."""
-        keys = list(self.on.values())
+        table, keys = _read(zone, self.input), list(self.on.values())
         if self.latest_by:
             needed = dict.fromkeys([*keys, *self.take, *self.latest_by])
             table = latest_per_key(table.select(*needed), keys, self.latest_by)
         else:
-            table = require_unique(table, keys, self.input)
+            table = require_unique(table, keys, self.input.name)
         return enrich(rows, table.select(*keys, *self.take), self.on, self.how)
 
 
+def looking_up(base: Table | Feed, *lookups: Lookup) -> Callable[[RawZone], DataFrame]:
+    """The usual join of an entity: one row per row of the base, enriched by each lookup in turn."""
+
+    def join(zone: RawZone) -> DataFrame:
+        rows = _read(zone, base)
+        for lookup in lookups:
+            rows = lookup.apply(rows, zone)
+        return rows
+
+    return join
+
+
 @dataclass(frozen=True)
 class CodeMap:
-    """A column, and the dictionary that standardises it (see `map_code`)."""
+    """A column and its dictionary: one of ``code_maps`` by name, or a mapping (see `map_code`)."""
 
     column: str
-    dictionary: Mapping[str | None, str]
-    unknown: str | None = None
+    dictionary: str | Mapping[str | None, str]
 
+    def apply(self, rows: DataFrame, into: str, zone: RawZone) -> DataFrame:
+        """Add the standard code; null if the code has no entry."""
+        if isinstance(self.dictionary, str):
+            return zone.codes.translate(rows, self.column, self.dictionary, into)
+        return rows.withColumn(into, map_code(self.column, self.dictionary))
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, kw_only=True)
 class EntityDefinition:
     """Everything that sets one entity apart from another.
 
-    The ``base`` input gives one row per member. The steps apply in the order of the fields, and
-    each can use the columns of those before it. ``keys`` maps each surrogate key to the columns
-    it is made from.
+    The first of the ``inputs`` is the one that arrives in batches. The steps apply in the order of
+    the fields, and each can use the columns of those before it. ``keys`` maps each surrogate key,
+    the entity's own first, to the columns that ``key_rule`` makes it from.
     """
 
     source_id: int
-    inputs: Mapping[str, StructType]
-    base: str
-    lookups: Sequence[Lookup] = ()
+    inputs: Sequence[Table | Feed]
+    join: Callable[[RawZone], DataFrame]
     columns: Mapping[str, ColumnLike] = field(default_factory=dict)
     code_maps: Mapping[str, CodeMap] = field(default_factory=dict)
-    keys: Mapping[str, Sequence[str]] = field(kw_only=True)
-    target: StructType = field(kw_only=True)
+    keys: Mapping[str, Sequence[str]]
+    key_rule: Callable[..., Column] = surrogate_key
+    target: StructType
+
+    def rows(self, zone: RawZone) -> DataFrame:
+        """The entity's rows with the target schema."""
+        derived = {name: as_column(value) for name, value in self.columns.items()}
+        rows = self.join(zone).withColumns({"id_sistema_origem": F.lit(self.source_id), **derived})
+        for name, code_map in self.code_maps.items():
+            rows = code_map.apply(rows, name, zone)
+        keys = {name: self.key_rule(self.source_id, *parts) for name, parts in self.keys.items()}
+        return conform(rows.withColumns(keys), self.target)
+
+
+class EntityRun(NamedTuple):
+    """What one execution has saved: its rows under the target schema, and their validation."""
+
+    rows: DataFrame
+    validation: DataFrame
 
 
 def build_entity(
-    spark: SparkSession, raw: RawLocation, definition: EntityDefinition, output: str
-) -> DataFrame:
-    """Build an entity, save it as a table with the target schema, and return that table."""
-    zone = RawZone(spark, raw)
-    inputs = {
-        name: scan(spark, zone.path(name), schema) for name, schema in definition.inputs.items()
-    }
-    rows = inputs[definition.base]
-    for lookup in definition.lookups:
-        rows = lookup.apply(rows, inputs[lookup.input])
-    derived = {name: as_column(value) for name, value in definition.columns.items()}
-    mapped = {
-        name: map_code(codes.column, codes.dictionary, codes.unknown)
-        for name, codes in definition.code_maps.items()
-    }
-    keys = {
-        name: surrogate_key(definition.source_id, *parts) for name, parts in definition.keys.items()
-    }
-    rows = rows.withColumns(derived).withColumns(mapped).withColumns(keys)
-    return save_table(conform(rows, definition.target), output)
+    spark: SparkSession,
+    raw: RawLocation,
+    definition: EntityDefinition,
+    output: str,
+    execution_id: int,
+    batch_path: str | None = None,
+    run_time: datetime | None = None,
+) -> EntityRun:
+    """Build an entity and save it as one execution; then validate its inputs and its result.
+
+    With a ``batch_path``, only the files below it are read of the first input. Every row stores the
+    ``run_time``, by default the clock's, as ``dt_atlz``. An execution that is repeated on the same
+    run date replaces its own rows and no others. Findings never undo the save.
+    """
+    run_time = in_utc(run_time or datetime.now(UTC))
+    batches = {definition.inputs[0].name: batch_path} if batch_path else {}
+    feeds = (table for table in definition.inputs if isinstance(table, Feed))
+    zone = RawZone(spark, raw, batches=batches).verified(*feeds)
+    rows, counts = observed(definition.rows(zone))
+    saved = publish_folder(
+        rows.withColumn("dt_atlz", instant(run_time)),
+        f"{output}/dimension",
+        id_sistema_origem=definition.source_id,
+        year=run_time.year,
+        month=run_time.month,
+        day=run_time.day,
+        id_execucao=execution_id,
+    )
+    logger.info("Execution %s is published at %s", execution_id, saved.path)
+    rows = saved.rows.select(*definition.target.names)
+    read = (
+        DataSet(table.name, zone.path(table.name), _read(zone, table), table.key)
+        for table in definition.inputs
+    )
+    report = profile(*read, DataSet("result", saved.path, rows, list(definition.keys)[:1], counts))
+    folder = {"id_sistema_origem": definition.source_id, "id_execucao": execution_id}
+    return EntityRun(rows, publish_folder(report, f"{output}/validation", **folder).rows)
+
+
+def read_entity(spark: SparkSession, output: str, target: StructType) -> DataFrame:
+    """The rows of all executions below an output folder, with ``id_execucao`` and ``dt_atlz``."""
+    schema = extend(target, id_execucao=LONG, dt_atlz=TIME)
+    return scan(spark, f"{output}/dimension", schema, may_be_absent=True)

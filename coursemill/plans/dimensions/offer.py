@@ -7,6 +7,8 @@ result needs of it: its latest row, or the time of its last change.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from coursemill.operators.conform import conform
 from coursemill.operators.latest import CHANGE_ORDER, latest_per_key
 from coursemill.operators.lookup import enrich
 from coursemill.plans.dimensions.course import COURSE_DIMENSION
+from coursemill.plans.dimensions.definition import CodeMap, EntityDefinition
 from coursemill.schema import TEXT, extend, without
 from coursemill.sinks.folders import publish_folder
 from coursemill.sources.feeds import (
@@ -29,7 +32,7 @@ from coursemill.sources.feeds import (
     Feed,
 )
 from coursemill.sources.raw_zone import RawLocation, RawZone
-from coursemill.workspace import scratch_path
+from coursemill.workspace import materialize, scratch_path
 
 OFFER_KEY = ("cd_curso", "cd_tipo_oferta")
 OFFER_DIMENSION = extend(
@@ -43,16 +46,12 @@ def offer_pairs(zone: RawZone, only_courses: DataFrame | None = None) -> DataFra
     ``dt_oper`` is the last change to anything that the pair is made of. ``only_courses``, a frame
     of ``ecur_cd``, restricts the work to those courses.
     """
-    courses, modules = zone.changes(ED_COURSES), zone.changes(ED_MODULES)
-    if only_courses is not None:
-        courses = enrich(courses, only_courses, ["ecur_cd"], "left_semi")
-        modules = enrich(modules, only_courses, ["ecur_cd"], "left_semi")
-
+    courses, modules, history = course_parts(zone, only_courses)
     versions = courses.select(*ED_COURSES.key, *ED_COURSES.attributes, *CHANGE_ORDER)
     typed = enrich(versions, _latest_type(zone, ED_COURSE_TYPES, "typed_at"), ["tpcs_cd"], "inner")
     links = enrich(
         _last_change(modules, ("modu_cd", "ecur_cd"), "assigned_at"),
-        _last_change(zone.changes(ED_HISTORY), ("modu_cd", "tpof_cd"), "taken_at"),
+        _last_change(history, ("modu_cd", "tpof_cd"), "taken_at"),
         ["modu_cd"],
         "inner",
     )
@@ -60,7 +59,8 @@ def offer_pairs(zone: RawZone, only_courses: DataFrame | None = None) -> DataFra
         F.max(F.greatest("assigned_at", "taken_at")).alias("linked_at")
     )
     pairs = enrich(pairs, _latest_type(zone, ED_OFFER_TYPES, "offered_at"), ["tpof_cd"], "inner")
-    return enrich(pairs, latest_per_key(typed, ["ecur_cd"]), ["ecur_cd"], "inner").select(
+    latest = latest_per_key(typed, ["ecur_cd"])
+    return enrich(pairs, latest, ["ecur_cd"], "inner", even=True).select(
         F.col("ecur_cd").alias("cd_curso"),
         F.col("tpof_cd").alias("cd_tipo_oferta"),
         F.col("ecur_nm").alias("ds_curso"),
@@ -72,6 +72,20 @@ def offer_pairs(zone: RawZone, only_courses: DataFrame | None = None) -> DataFra
     )
 
 
+def course_parts(zone: RawZone, only_courses: DataFrame | None) -> tuple[DataFrame, ...]:
+    """The changes of the given courses or of all, of their modules, and of those modules' history.
+
+    Other rows are dropped before their times are parsed.
+    """
+    courses, modules, history = (zone.rows(feed) for feed in (ED_COURSES, ED_MODULES, ED_HISTORY))
+    if only_courses is not None:
+        courses = enrich(courses, only_courses, ["ecur_cd"], "left_semi")
+        # Once stored, the modules have a known size, and a few are broadcast to the history's scan.
+        modules = materialize(enrich(modules, only_courses, ["ecur_cd"], "left_semi"), "modules")
+        history = enrich(history, modules.select("modu_cd").distinct(), ["modu_cd"], "left_semi")
+    return ED_COURSES.timed(courses), ED_MODULES.timed(modules), ED_HISTORY.timed(history)
+
+
 def _latest_type(zone: RawZone, feed: Feed, time_name: str) -> DataFrame:
     latest = zone.latest(feed, *feed.attributes)
     return latest.drop("change_id").withColumnRenamed("changed_at", time_name)
@@ -82,15 +96,25 @@ def _last_change(changes: DataFrame, keys: tuple[str, str], time_name: str) -> D
     return keyed.groupBy(*keys).agg(F.max("changed_at").alias(time_name))
 
 
-def offer_dimension(zone: RawZone, source_id: int = OFFER_SOURCE_ID) -> DataFrame:
+def offer_definition(source_id: int = OFFER_SOURCE_ID) -> EntityDefinition:
     """The pairs with standard codes and keys. This source has no units, so all get the sentinel."""
-    rows = zone.codes.standardise(offer_pairs(zone), "ds_turno", "ds_modalidade")
-    keys = {
-        "id_sistema_origem": F.lit(source_id),
-        "id_curso": surrogate_key(source_id, *OFFER_KEY),
-        "id_unidade": F.lit(SENTINEL),
-    }
-    return conform(rows.withColumns(keys), OFFER_DIMENSION)
+    return EntityDefinition(
+        source_id=source_id,
+        inputs=OFFER_FEEDS,
+        join=offer_pairs,
+        columns={"id_unidade": F.lit(SENTINEL)},
+        code_maps={
+            "ds_turno_padronizado": CodeMap("ds_turno", "turno"),
+            "ds_modalidade_padronizado": CodeMap("ds_modalidade", "modalidade"),
+        },
+        keys={"id_curso": OFFER_KEY},
+        target=COURSE_DIMENSION,
+    )
+
+
+def offer_dimension(zone: RawZone, source_id: int = OFFER_SOURCE_ID) -> DataFrame:
+    """The rows of `offer_definition` under this source's own schema, which has the offer type."""
+    return replace(offer_definition(source_id), target=OFFER_DIMENSION).rows(zone)
 
 
 def offer_dim_build(

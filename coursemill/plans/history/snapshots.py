@@ -32,7 +32,7 @@ def course_dim_as_of(
     known = RawZone(spark, raw).landed_before(knowledge_time)
     zone = known.where(F.col("changed_at") < instant(effective_time))
     rows = zone.live(SPECIALITIES, "espdesc", "espcampus", "curcod", "changed_at")
-    rows = enrich(rows, latest_mappings(zone, "ds_especialidade_mkt"), MAPPING_KEY)
+    rows = enrich(rows, latest_mappings(zone, "ds_especialidade_mkt"), MAPPING_KEY, even=True)
     rows = enrich(rows, course_coordinators(zone), ["curcod"])
     rows = zone.codes.standardise(rows, "espcampus").withColumnsRenamed(DIMENSION_NAMES)
     return rows.select(

@@ -13,6 +13,7 @@ from coursemill.functions.columns import all_present
 from coursemill.functions.keys import surrogate_key
 from coursemill.functions.numbers import semesters, to_number
 from coursemill.functions.text import blank_to_null
+from coursemill.operators.lookup import enrich
 from coursemill.plans.learning.models import TokenClassifier, TokenRegressor, tokens
 from coursemill.sources.feeds import SPECIALITIES, SPECIALITY_SOURCE_ID
 from coursemill.sources.raw_zone import RawLocation, RawZone
@@ -41,15 +42,9 @@ def course_type_imputation(spark: SparkSession, raw: RawLocation) -> DataFrame:
     months = to_number("espduracao")
     features = tokens("espdesc", months=months, terms=semesters(months), account="sgcontcodigoctb")
     training, wanted = _split(live, blank_to_null("esptipo"), features)
-    return (
-        TokenClassifier.fit(training, "known")
-        .with_chances(wanted)
-        .select(
-            "espcod",
-            "held_out",
-            F.col("known").alias("known_type"),
-            F.array_max("chances")["label"].alias("predicted_type"),
-        )
+    types = TokenClassifier.fit(training, "known").likeliest(wanted, "espcod", "espcod")
+    return enrich(wanted, types, ["espcod"], even=True).selectExpr(
+        "espcod", "held_out", "known AS known_type", "label AS predicted_type"
     )
 
 

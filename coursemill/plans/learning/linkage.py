@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.functions.text import cleanse, words
@@ -19,7 +19,7 @@ from coursemill.operators.stack import stack
 from coursemill.plans.dimensions.course import DIMENSION_NAMES
 from coursemill.plans.dimensions.offer import offer_pairs
 from coursemill.plans.learning.match_model import MatchModel, chance_agreement
-from coursemill.plans.learning.terms import subject_terms
+from coursemill.plans.learning.terms import name_terms
 from coursemill.sources.code_maps import CodeMaps
 from coursemill.sources.feeds import SPECIALITIES, is_delete
 from coursemill.sources.raw_zone import RawLocation, RawZone
@@ -36,10 +36,10 @@ def learned_cross_source_linkage(
 ) -> DataFrame:
     """Give every live second-source offer its most probable live speciality.
 
-    Candidates have the offer's subject or, if none has, the nearest within two edits. ``is_link``
-    tells whether the best one is probable enough. ``equal_candidates`` counts the specialities that
-    equal it in every compared field, usually the same course at other campuses; the least
-    ``espcod`` is shown.
+    Every speciality whose name is within two edits of the offer's is scored. ``is_link`` tells
+    whether the best one is probable enough. ``equal_candidates`` counts the specialities that equal
+    it in every compared field, usually the same course at other campuses; the least ``espcod`` is
+    shown.
     """
     zone = RawZone(spark, raw)
     live_offers = offer_pairs(zone).where(~is_delete())
@@ -76,7 +76,7 @@ def learned_cross_source_linkage(
 def _profiled(courses: DataFrame, codes: CodeMaps, *keys: str) -> DataFrame:
     """The keys of dimension rows, and their compared fields in a form that both sources share."""
     profile = F.struct(
-        cleanse(F.array_join(subject_terms("ds_curso"), " ")).alias("name"),
+        cleanse(F.array_join(name_terms("ds_curso"), " ")).alias("name"),
         cleanse(F.array_join(words("ds_tipo_curso"), " ")).alias("type"),
         "shift",
         "mode",
@@ -97,7 +97,7 @@ def _candidates(offers: DataFrame, profiles: DataFrame) -> DataFrame:
 
     names, known = ours.select("text").distinct(), theirs.select("other")
     equal = names.withColumns({"other": F.col("text"), "distance": F.lit(0)})
-    partners = stack([equal, _nearest_names(names.subtract(known), known)])
+    partners = stack([equal, _close_names(names, known)])
     named = enrich(ours, enrich(partners, namesakes, ["other"], "inner"), ["text"], "inner")
     return enrich(named, theirs, ["other"], "inner").select(
         "profile",
@@ -109,10 +109,8 @@ def _candidates(offers: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_names(names: DataFrame, known: DataFrame) -> DataFrame:
-    """For each name, the known names that are fewest typos away; two swapped letters are one."""
+def _close_names(names: DataFrame, known: DataFrame) -> DataFrame:
+    """All known names within two edits of each name; two swapped letters count as one typo."""
     is_swap = F.expr("sort_array(split(text, '')) = sort_array(split(other, ''))")
     typos = F.when(is_swap, 1).otherwise(F.col("distance"))
-    close = close_pairs(names, known).withColumn("distance", typos)
-    place = F.rank().over(Window.partitionBy("text").orderBy("distance"))
-    return close.withColumn("place", place).where("place = 1").drop("place")
+    return close_pairs(names, known).withColumn("distance", typos)

@@ -1,26 +1,26 @@
-"""Models over rows that are described by tokens, trained and applied with Spark ML.
-
-Tokens are hashed into a fixed number of features, so a model's size does not grow with the data.
-"""
+"""Models over rows that are described by tokens, trained and applied in Spark."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursemill.functions.columns import ColumnLike, all_present, as_column
+from coursemill.functions.columns import ColumnLike, all_present, as_column, total
 from coursemill.functions.text import words
+from coursemill.operators.lookup import enrich
+from coursemill.workspace import materialize
 
 FEATURES = 2**15
 
-# Labels beyond the commonest so many are too rare to be proposed.
-MAX_CLASSES = 128
+# The share of a label's tokens that is taken to come from the tokens of all labels.
+SMOOTHING = 0.05
+
+# A token that every row has, and that no text can produce.
+_ANY_ROW = ""
 
 
 def tokens(text: ColumnLike, **categories: ColumnLike) -> Column:
@@ -32,39 +32,72 @@ def tokens(text: ColumnLike, **categories: ColumnLike) -> Column:
     return F.array_union(words(text), F.array_compact(F.array(*tagged)))
 
 
-def hashed(rows: DataFrame) -> DataFrame:
-    """Turn the ``tokens`` column into a ``features`` vector."""
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES).transform(rows)
+def hashed(rows: DataFrame, features: int = FEATURES) -> DataFrame:
+    """Turn the ``tokens`` column into a ``features`` vector, in which every token counts."""
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=features).transform(rows)
 
 
 @dataclass(frozen=True)
 class TokenClassifier:
-    """Naive Bayes over ``tokens``, which trains in a single aggregation."""
+    """Naive Bayes over ``tokens``. The model is a table, so there may be any number of labels.
+
+    Tokens are smoothed towards their overall frequency, which makes a token weigh the same for all
+    labels that it was never seen with. Only the pairs that were seen need a row of ``evidence``.
+    """
 
-    labels: list[str]
-    model: NaiveBayesModel | None
+    evidence: DataFrame
 
     @classmethod
     def fit(cls, rows: DataFrame, label: str) -> TokenClassifier:
         """Learn from the rows whose label is not null."""
-        counts = rows.where(all_present(label)).groupBy(label).count()
-        commonest = counts.orderBy(F.desc("count"), label).limit(MAX_CLASSES)
-        labels = [row[label] for row in commonest.collect()]
-        if not labels:
-            return cls(labels, None)
-        index = F.array_position(F.lit(labels), F.col(label)) - 1
-        training = rows.select("tokens", index.cast("double").alias("label")).where("label >= 0")
-        return cls(labels, NaiveBayes(smoothing=0.1).fit(hashed(training)))
-
-    def with_chances(self, rows: DataFrame) -> DataFrame:
-        """Add ``chances``, an array of ``(chance, label)``; null if there was nothing to learn."""
-        if self.model is None:
-            nothing = F.lit(None).cast("array<struct<chance:double,label:string>>")
-            return rows.withColumn("chances", nothing)
-        chances = F.arrays_zip(
-            vector_to_array(F.col("probability")).alias("chance"), F.lit(self.labels).alias("label")
+        uses = rows.where(all_present(label)).select(F.col(label).alias("label"), _each_token())
+        counts = materialize(uses.groupBy("token", "label").count(), "token-counts")
+        is_any = F.col("token") == _ANY_ROW
+        labels = counts.groupBy("label").agg(
+            total("count", is_any).alias("label_rows"), total("count").alias("label_tokens")
+        )
+        all_rows, all_tokens, commonest = labels.agg(
+            F.sum("label_rows"), F.sum("label_tokens"), F.max(F.struct("label_rows", "label")).label
+        ).first()
+        overall = counts.groupBy("token").agg((F.sum("count") / all_tokens).alias("overall"))
+        pairs = enrich(enrich(counts, labels, ["label"], "inner"), overall, ["token"], "inner")
+        lift = F.col("count") / F.col("label_tokens") / F.col("overall")
+        # Of the labels without evidence only the commonest can win, so it runs for every row.
+        evidence = pairs.where(~is_any | (F.col("label") == commonest)).select(
+            "token",
+            "label",
+            (F.col("label_rows") / all_rows).alias("prior"),
+            F.when(is_any, 0).otherwise(F.log1p(lift * (1 / SMOOTHING - 1))).alias("evidence"),
         )
-        return self.model.transform(hashed(rows)).select(*rows.columns, chances.alias("chances"))
+        return cls(materialize(evidence, "evidence"))
+
+    def likeliest(self, rows: DataFrame, row_id: str, group: str) -> DataFrame:
+        """For each ``group`` of rows, the ``label`` with the highest mean probability, ``chance``.
+
+        There are no rows if there was nothing to learn from.
+        """
+        asked = rows.select(F.col(row_id).alias("row"), F.col(group).alias("group"), _each_token())
+        found = enrich(asked, self.evidence, ["token"], "inner")
+        scores = found.groupBy("row", "group", "label", "prior").agg(F.sum("evidence").alias("sum"))
+        prior, per_row, per_group = F.col("prior"), *map(Window.partitionBy, ("row", "group"))
+        # A label's probability is its prior times the row's `floor`, plus a `gain` from evidence.
+        top = F.max("sum").over(per_row)
+        scaled = scores.withColumns(
+            {"floor": F.exp(-top), "gain": prior * (F.exp(F.col("sum") - top) - F.exp(-top))}
+        )
+        whole = F.col("floor") + F.sum("gain").over(per_row)
+        shares = scaled.withColumns({name: F.col(name) / whole for name in ("floor", "gain")})
+        sums = shares.groupBy("group", "label", "prior").agg(
+            F.count("*").alias("rows"), F.sum("floor").alias("floor"), F.sum("gain").alias("gain")
+        )
+        group_rows, group_floor = (F.max(name).over(per_group) for name in ("rows", "floor"))
+        chance = F.round((F.col("gain") + prior * group_floor) / group_rows, 9)
+        rated = sums.withColumn("chance", chance).groupBy(F.col("group").alias(group))
+        return rated.agg(F.max(F.struct("chance", "label")).alias("best")).select(group, "best.*")
+
+
+def _each_token() -> Column:
+    return F.explode(F.array_append("tokens", _ANY_ROW)).alias("token")
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursemill.operators.lookup import enrich
 from coursemill.plans.learning.models import TokenClassifier, tokens
 from coursemill.sinks.folders import write_new
 from coursemill.sources.code_maps import CodeMaps, is_unmapped, standard_column
@@ -26,20 +27,16 @@ def suggest_shift_codes(
     zone = RawZone(spark, raw)
     live = zone.live(SPECIALITIES, "espturno", "espdescexibicao", "espmodalidade")
     hints = tokens("espdescexibicao", mode="espmodalidade")
-    described = live.select("espturno", hints.alias("tokens"))
+    described = live.select("espcod", "espturno", hints.alias("tokens"))
     examples = materialize((codes or zone.codes).standardise(described, "espturno"), "examples")
 
     classifier = TokenClassifier.fit(examples, standard_column("espturno"))
-    candidates = (
-        classifier.with_chances(examples.where(is_unmapped("espturno")))
-        .select(F.col("espturno").alias("raw_code"), F.inline_outer("chances"))
-        .groupBy("raw_code", F.col("label").alias("suggested_code"))
-        .agg(F.count("*").alias("speciality_count"), F.avg("chance").alias("confidence"))
-    )
-    best = F.max(F.struct("confidence", "suggested_code", "speciality_count")).alias("best")
-    proposals = (
-        candidates.groupBy("raw_code")
-        .agg(best)
-        .select("raw_code", "best.speciality_count", "best.suggested_code", "best.confidence")
+    unmapped = examples.where(is_unmapped("espturno"))
+    shifts = classifier.likeliest(unmapped, "espcod", "espturno")
+    proposals = enrich(unmapped.groupBy("espturno").count(), shifts, ["espturno"]).selectExpr(
+        "espturno AS raw_code",
+        "count AS speciality_count",
+        "label AS suggested_code",
+        "chance AS confidence",
     )
     return write_new(proposals, output or scratch_path(spark, "shift-proposals"))

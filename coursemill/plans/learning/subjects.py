@@ -3,46 +3,39 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import IDF
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursemill.functions.text import cleanse
 from coursemill.operators.lookup import enrich
 from coursemill.operators.stack import stack
-from coursemill.plans.learning.terms import respelt, subject_terms
-from coursemill.schema import INT, TEXT
+from coursemill.plans.learning.models import hashed
+from coursemill.plans.learning.terms import name_terms, with_typos_corrected
+from coursemill.schema import INT
 from coursemill.sources.feeds import COURSE_FEEDS
 from coursemill.sources.raw_zone import RawLocation, RawZone
 from coursemill.workspace import materialize
 
-# The model's features are the commonest so many words, of those in at least a few names.
-VOCABULARY_SIZE = 1_000
-MIN_WORD_USES = 3
+# All words and letter trigrams are hashed into so many features.
+FEATURES = 2**13
 
 # In Portuguese the leading word names the field, and the others narrow it down.
 LEADING_WORD_WEIGHT = 5
 
 
-def course_subject_clusters(
-    spark: SparkSession, raw: RawLocation, clusters: int = 64, min_word_share: float = 0.001
-) -> DataFrame:
+def course_subject_clusters(spark: SparkSession, raw: RawLocation, clusters: int = 64) -> DataFrame:
     """Assign every live course of both sources to a subject area.
 
-    A name is described by its words that are in at least ``min_word_share`` of all names, with
-    typos of these corrected. Descriptions are clustered by k-means under cosine distance. A cluster
-    is named after its commonest leading word, and clusters of one name form one ``subject``, so
-    asking for too many is harmless. A course whose name has no common word gets nulls.
+    With typos corrected, a name is described by the TF-IDF of all its words and letter trigrams.
+    Descriptions are clustered by k-means under cosine distance. A cluster is named after its
+    commonest leading word, and clusters of one name form one ``subject``, so asking for too many is
+    harmless. Only a course without a name gets nulls.
     """
     courses = materialize(_live_courses(RawZone(spark, raw)), "courses")
-    vocabulary = _common_words(courses, min_word_share)
-    if not vocabulary:
-        unassigned = {"cluster_id": F.lit(None).cast(INT), "subject": F.lit(None).cast(TEXT)}
-        return courses.withColumns(unassigned).drop("terms")
-
-    names = courses.groupBy("terms").count().withColumn("topic", respelt("terms", vocabulary))
-    names = materialize(names, "names")
-    topics = names.where(F.size("topic") > 0).groupBy("topic").agg(F.sum("count").alias("uses"))
-    assigned = _clustered(materialize(topics, "topics"), vocabulary, clusters)
+    names = materialize(with_typos_corrected(courses.groupBy("terms").count()), "names")
+    topics = names.groupBy("topic").agg(F.sum("count").alias("uses"))
+    assigned = _clustered(materialize(topics, "topics"), clusters)
     subjects = (
         assigned.groupBy("cluster_id", F.get("topic", 0).alias("word"))
         .agg(F.sum("uses").alias("uses"))
@@ -63,26 +56,37 @@ def _live_courses(zone: RawZone) -> DataFrame:
         )
         for source in COURSE_FEEDS
     )
-    return named.withColumn("terms", subject_terms("ds_curso"))
+    # A name without any word, such as "???", is its own term.
+    terms, whole = name_terms("ds_curso"), F.array_compact(F.array(cleanse("ds_curso")))
+    return named.withColumn("terms", F.coalesce(F.nullif(terms, F.array()), whole))
 
 
-def _common_words(courses: DataFrame, min_share: float) -> list[str]:
-    uses = courses.select(F.explode("terms").alias("word")).groupBy("word").count()
-    common = uses.where(F.col("count") >= max(MIN_WORD_USES, min_share * courses.count()))
-    return [row.word for row in common.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+def _features_of(word: Column) -> Column:
+    """The word itself and its letter trigrams, with its two ends marked."""
+    marked = F.concat(F.lit("<"), word, F.lit(">"))
+    starts = F.sequence(F.lit(1), F.length(word))
+    return F.array_append(F.transform(starts, lambda start: F.substring(marked, start, 3)), marked)
 
 
-def _clustered(topics: DataFrame, vocabulary: list[str], clusters: int) -> DataFrame:
+def _clustered(topics: DataFrame, clusters: int) -> DataFrame:
     """Add ``cluster_id``; a topic weighs as much as the courses that it stands for."""
-    emphasis = F.array_repeat(F.get("topic", 0), LEADING_WORD_WEIGHT - 1)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-    vectors = counter.transform(topics.withColumn("tokens", F.concat(emphasis, "topic")))
+    if topics.isEmpty():
+        return topics.withColumn("cluster_id", F.lit(None).cast(INT))
+    stressed = F.concat(F.array_repeat(F.get("topic", 0), LEADING_WORD_WEIGHT - 1), "topic")
+    described = topics.withColumn("tokens", F.flatten(F.transform(stressed, _features_of)))
+    # Next to an empty description, even a token that all topics have keeps some weight.
+    blank = topics.sparkSession.range(1).select(F.array().cast("array<string>").alias("tokens"))
+    weighting = IDF(inputCol="features", outputCol="weighted")
+    weighting = weighting.fit(hashed(stack([described, blank]), FEATURES))
+    vectors = weighting.transform(hashed(described, FEATURES)).select(*topics.columns, "weighted")
+    vectors = materialize(vectors, "topic-vectors")
     model = KMeans(
         k=clusters,
+        featuresCol="weighted",
         distanceMeasure="cosine",
         weightCol="uses",
         predictionCol="cluster_id",
         maxIter=10,
         seed=7,
     ).fit(vectors)
-    return model.transform(vectors).select(*topics.columns, "cluster_id")
+    return model.transform(vectors).drop("weighted")

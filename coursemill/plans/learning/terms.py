@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.functions.columns import ColumnLike
 from coursemill.functions.text import words
+from coursemill.operators.lookup import enrich
+from coursemill.operators.similarity import close_pairs
+from coursemill.workspace import materialize
 
-# Folded Portuguese words that name a degree, and those of three or more letters that only connect.
+# Folded Portuguese words that name a degree, and those that only connect.
 DEGREE_WORDS = (
     "bacharelado",
     "doutorado",
@@ -21,38 +22,52 @@ DEGREE_WORDS = (
     "tecnico",
     "tecnologia",
 )
-CONNECTING_WORDS = ("com", "das", "dos", "para")
+CONNECTING_WORDS = ("com", "da", "das", "de", "do", "dos", "e", "em", "para")
 
 MAX_TYPOS = 2
 _LETTERS_PER_TYPO = 3
 
+# A word is taken for a typo of a similar one that is used so many times as often.
+_TYPO_RARITY = 10
+
+
+def name_terms(name: ColumnLike) -> Column:
+    """A name's words in order, except connecting ones and a leading degree, however spelt.
 
-def subject_terms(name: ColumnLike) -> Column:
-    """A name's distinct words in order, except short ones and a leading degree, however spelt."""
+    The last word always stays, so only a name without words has no terms.
+    """
     degrees = F.lit(list(DEGREE_WORDS))
 
-    def describes(word: Column, position: Column) -> Column:
-        is_degree = F.exists(degrees, lambda degree: F.levenshtein(word, degree, MAX_TYPOS) >= 0)
-        return (F.length(word) > 2) & ((position > 0) | ~is_degree)
+    def describing(own: Column) -> Column:
+        def describes(word: Column, position: Column) -> Column:
+            is_degree = F.exists(degrees, lambda other: F.levenshtein(word, other, MAX_TYPOS) >= 0)
+            is_filler = word.isin(*CONNECTING_WORDS) | ((position == 0) & is_degree)
+            return ~is_filler | (position == F.size(own) - 1)
+
+        return F.filter(own, describes)
 
-    return F.array_except(F.filter(words(name), describes), F.lit(list(CONNECTING_WORDS)))
+    # Passing the words through a lambda has them computed once, and not once per word.
+    return F.transform(F.array(words(name)), describing)[0]
 
 
-def respelt(terms: ColumnLike, vocabulary: Sequence[str]) -> Column:
-    """Replace each term by the closest word of a vocabulary, and drop those that are close to none.
+def with_typos_corrected(names: DataFrame) -> DataFrame:
+    """Add to distinct ``terms``, each with its ``count``, a ``topic``: the same words, respelt.
 
-    Of equally close words the earlier one is taken, so list the commonest first.
+    A rare word becomes the closest much commoner one, if there is any. No word is dropped.
     """
-    known = F.split(F.lit(" ".join(vocabulary)), " ")
-
-    def closest(term: Column) -> Column:
-        allowed = F.least(F.floor(F.length(term) / _LETTERS_PER_TYPO), F.lit(MAX_TYPOS))
-        edits = F.transform(known, lambda word: F.levenshtein(term, word, MAX_TYPOS))
-        places = (
-            F.when(allowed >= count, F.nullifzero(F.array_position(edits, count)))
-            for count in range(1, MAX_TYPOS + 1)
-        )
-        guess = F.try_element_at(known, F.coalesce(*places).cast("int"))
-        return F.when(F.array_contains(known, term), term).otherwise(guess)
-
-    return F.array_distinct(F.array_compact(F.transform(terms, closest)))
+    names = names.withColumn("name", F.xxhash64("terms"))
+    placed = names.select("name", "count", F.posexplode("terms").alias("place", "text"))
+    uses = materialize(placed.groupBy("text").agg(F.sum("count").alias("uses")), "word-uses")
+    common = uses.where(F.col("uses") >= _TYPO_RARITY).toDF("other", "other_uses")
+    close = close_pairs(uses.select("text"), common.select("other"))
+    typos = (
+        enrich(enrich(close, uses, ["text"], "inner"), common, ["other"], "inner")
+        .where(F.col("distance") * _LETTERS_PER_TYPO <= F.length("text"))
+        .where(F.col("uses") * _TYPO_RARITY <= F.col("other_uses"))
+        .groupBy("text")
+        .agg(F.min(F.struct("distance", -F.col("other_uses"), "other")).other.alias("meant"))
+    )
+    word = F.struct("place", F.coalesce("meant", "text").alias("word"))
+    topic = F.array_distinct(F.sort_array(F.collect_list(word)).word).alias("topic")
+    topics = enrich(placed, typos, ["text"]).groupBy("name").agg(topic)
+    return enrich(names, topics, ["name"], "inner", even=True).drop("name")

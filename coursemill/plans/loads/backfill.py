@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursemill.operators.skew import positioned
 from coursemill.operators.stack import stack
-from coursemill.plans.dimensions.course import CourseLookups
+from coursemill.plans.dimensions.course import CourseLookups, course_changes
 from coursemill.plans.loads.batch import publish_course_changes
 from coursemill.schema import LONG, TIME, declare
 from coursemill.sinks.table import KeyedTable
@@ -44,8 +44,8 @@ class Backfill:
     def write(self, batch: Batch) -> DataFrame:
         """Publish a batch, and return the ledger entry that describes what the target now holds."""
         rows = read_batch(self.spark, SPECIALITIES, batch.path)
-        changes = SPECIALITIES.timed(positioned(rows))
-        published = publish_course_changes(changes, self.lookups, self.output, batch.execution_id)
+        built = course_changes(SPECIALITIES.timed(positioned(rows)), self.lookups)
+        published = publish_course_changes(built, self.output, batch.execution_id)
         read = rows.select(F.lit(True).alias("read"))
         written = published.rows.select(F.lit(True).alias("written"), "cd_curso", "dt_oper")
         return stack([read, written]).agg(

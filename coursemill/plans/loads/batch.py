@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemill.operators.profile import DataSet, profile
+from coursemill.operators.profile import DataSet, observed, profile
 from coursemill.operators.skew import positioned
 from coursemill.plans.dimensions.course import BATCH_TARGET, CourseLookups, course_changes
 from coursemill.session import run_together
@@ -35,16 +35,10 @@ JOB_NAME = "load_course_batch"
 logger = logging.getLogger(__name__)
 
 
-def publish_course_changes(
-    changes: DataFrame, lookups: CourseLookups, output: str, execution_id: int
-) -> Published:
-    """Publish the dimension rows of some changes as one execution, replacing an earlier attempt."""
-    published = publish_folder(
-        course_changes(changes, lookups),
-        f"{output}/dimension",
-        id_sistema_origem=SPECIALITY_SOURCE_ID,
-        id_execucao=execution_id,
-    )
+def publish_course_changes(rows: DataFrame, output: str, execution_id: int) -> Published:
+    """Publish dimension rows as one execution, replacing an earlier attempt."""
+    folder = {"id_sistema_origem": SPECIALITY_SOURCE_ID, "id_execucao": execution_id}
+    published = publish_folder(rows, f"{output}/dimension", **folder)
     logger.info("Execution %s is published at %s", execution_id, published.path)
     return published
 
@@ -64,11 +58,12 @@ class BatchLoader:
     mapping_profile: DataFrame
 
     @classmethod
-    def of(cls, zone: RawZone, output: str) -> BatchLoader:
-        """A loader that looks batches up in a zone's tables as they are now."""
+    def of(cls, zone: RawZone, output: str, changes: DataFrame) -> BatchLoader:
+        """A loader for batches of some changes, which looks them up in a zone as it is now."""
         feed = UNIT_MAPPINGS
         sheet = DataSet(feed.name, zone.path(feed.name), zone.rows(feed), feed.key)
-        return cls(zone.spark, output, CourseLookups.current_coordinators(zone), profile(sheet))
+        lookups = CourseLookups.current_coordinators(zone, changes)
+        return cls(zone.spark, output, lookups, profile(sheet))
 
     def stored(self) -> BatchLoader:
         """The same loader with the shared parts computed once, for a run of several batches."""
@@ -79,11 +74,13 @@ class BatchLoader:
     def load(self, batch: Batch) -> DataFrame:
         """Publish a batch, then store and return the validation of its inputs and its result."""
         rows = read_batch(self.spark, SPECIALITIES, batch.path)
-        changes = SPECIALITIES.timed(positioned(rows))
-        result = publish_course_changes(changes, self.lookups, self.output, batch.execution_id)
+        built = course_changes(SPECIALITIES.timed(positioned(rows)), self.lookups)
+        execution = F.lit(batch.execution_id).cast("bigint")
+        built, counts = observed(built.withColumn("id_execucao", execution))
+        result = publish_course_changes(built, self.output, batch.execution_id)
         findings = profile(
             DataSet(SPECIALITIES.name, batch.path, rows, SPECIALITIES.key),
-            DataSet("result", result.path, result.rows, ["id_curso"]),
+            DataSet("result", result.path, result.rows, ["id_curso"], counts),
         )
         report = findings.union(self.mapping_profile).withColumn("job", F.lit(JOB_NAME))
         reports = f"{self.output}/validation"
@@ -100,7 +97,8 @@ def load_course_batch(
     """
     require_complete_batches(spark, SPECIALITIES, batch_path)
     zone = RawZone(spark, raw).verified(*SPECIALITY_LOOKUPS)
-    return BatchLoader.of(zone, output).load(Batch(execution_id, batch_path))
+    loader = BatchLoader.of(zone, output, read_batch(spark, SPECIALITIES, batch_path))
+    return loader.load(Batch(execution_id, batch_path))
 
 
 def course_dim_batch_build(
@@ -115,7 +113,7 @@ def course_dim_batch_build(
     batches, loader = run_together(
         spark,
         lambda: land(zone.rows(SPECIALITIES), scratch_path(spark, "landing")),
-        lambda: BatchLoader.of(zone, output).stored(),
+        lambda: BatchLoader.of(zone, output, zone.rows(SPECIALITIES)).stored(),
     )
     run_together(spark, *(partial(loader.load, batch) for batch in batches))
     return read_course_dimension(spark, output)

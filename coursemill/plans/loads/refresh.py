@@ -52,8 +52,10 @@ def affected_courses(zone: RawZone, since: datetime) -> DataFrame:
     def reached(rows: DataFrame, changed: DataFrame, key: str) -> DataFrame:
         return enrich(rows, changed.select(key).distinct(), [key], "left_semi")
 
-    renamed_takes = reached(zone.rows(ED_HISTORY), new.rows(ED_OFFER_TYPES), "tpof_cd")
-    takes = stack([new.rows(ED_HISTORY), renamed_takes])
+    takes, offer_types = new.rows(ED_HISTORY), new.rows(ED_OFFER_TYPES)
+    # Only a change to an offer type, which is rare, calls for a search of the whole history.
+    if not offer_types.isEmpty():
+        takes = stack([takes, reached(zone.rows(ED_HISTORY), offer_types, "tpof_cd")])
     origins = [
         new.rows(ED_COURSES),
         reached(zone.rows(ED_COURSES), new.rows(ED_COURSE_TYPES), "tpcs_cd"),

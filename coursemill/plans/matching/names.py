@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coursemill.functions.text import fold_name
 from coursemill.operators.graph import linked_groups
 from coursemill.operators.lookup import enrich
-from coursemill.operators.similarity import close_pairs
+from coursemill.operators.similarity import close_pairs, spanning_links
 from coursemill.operators.stack import stack
 from coursemill.plans.catalogue import coordinator_names
 from coursemill.sources.feeds import ED_COURSES, SPECIALITIES
@@ -74,5 +74,5 @@ def duplicate_coordinator_groups(spark: SparkSession, raw: RawLocation) -> DataF
     name = F.nullif(fold_name("cornomechefe"), F.lit(PLACEHOLDER_NAME))
     named = coordinator_names(RawZone(spark, raw)).withColumn("name", name)
     coordinators = materialize(named, "coordinators")
-    links = close_pairs(coordinators.select("name")).select("text", "other")
+    links = spanning_links(coordinators.select("name"))
     return linked_groups(coordinators, "corcod", "name", links).drop("name")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursemill.functions.columns import total
+from coursemill.operators.stack import stack
 from coursemill.sources.feeds import FEEDS
 from coursemill.sources.raw_zone import RawLocation, RawZone
 
@@ -16,13 +18,14 @@ def feed_completeness_report(spark: SparkSession, raw: RawLocation) -> DataFrame
     """Count per feed the redelivered rows, and the change numbers that never arrived.
 
     A number is missing if it lies between the feed's first and last but has no row. The counts are
-    exact, yet tasks exchange bitmaps of the numbers they saw and not the numbers themselves.
+    exact, yet tasks exchange bitmaps of the numbers they saw and not the numbers themselves. A feed
+    that delivered nothing is listed with counts of 0.
     """
     number = F.col("change_id")
     words = (
         RawZone(spark, raw)
         .stacked(*FEEDS)
-        .groupBy("table_name", F.shiftright(number, _WORD_BITS))
+        .groupBy("table_name", F.shiftright(number, _WORD_BITS).alias("word"))
         .agg(
             F.count("*").alias("rows"),
             F.expr(f"bit_or(shiftleft(1L, int(change_id & {2**_WORD_BITS - 1})))").alias("seen"),
@@ -30,11 +33,14 @@ def feed_completeness_report(spark: SparkSession, raw: RawLocation) -> DataFrame
             F.max(number).alias("last"),
         )
     )
-    changes, first, last = F.sum(F.bit_count("seen")), F.min("first"), F.max("last")
-    return words.groupBy("table_name").agg(
+    changes, first, last = total(F.bit_count("seen")), F.min("first"), F.max("last")
+    missing = F.when(changes == 0, 0).otherwise(F.try_subtract(last - (changes - 1), first))
+    feeds = spark.range(1).select(F.explode(F.lit([feed.name for feed in FEEDS])))
+    listed = stack([words, feeds.toDF("table_name")])
+    return listed.groupBy("table_name").agg(
         first.alias("first_change_id"),
         last.alias("last_change_id"),
         changes.alias("change_count"),
-        (F.sum("rows") - changes).alias("redelivered_rows"),
-        F.try_subtract(last - (changes - 1), first).alias("missing_changes"),
+        (total("rows") - changes).alias("redelivered_rows"),
+        missing.alias("missing_changes"),
     )

@@ -59,7 +59,8 @@ def mapping_disagreements(spark: SparkSession, raw: RawLocation) -> DataFrame:
     """
     zone = RawZone(spark, raw)
     live = zone.live(SPECIALITIES, "espcampus", *SHEET_COLUMN)
-    listed = enrich(live, latest_mappings(zone, *SHEET_COLUMN.values()), MAPPING_KEY, "inner")
+    sheet = latest_mappings(zone, *SHEET_COLUMN.values())
+    listed = enrich(live, sheet, MAPPING_KEY, "inner", even=True)
     coded = [*SHEET_COLUMN, *SHEET_COLUMN.values()]
     standard = zone.codes.standardise(listed, **{f"standard_{name}": name for name in coded})
     comparisons = (

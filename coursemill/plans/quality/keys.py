@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.functions.columns import all_present, total
@@ -73,12 +75,16 @@ def _repeated_keys(rows: DataFrame, feed: Feed, values: Iterable[str]) -> DataFr
         total("changes").alias("change_count"),
         F.count("*").alias("value_count"),
     )
-    first, second = [*map(F.col, feed.key), F.lit("")][:2]
+    first, second = _two_parts(feed.key)
     return per_key.where(F.col("row_count") > 1).select(
         first.alias("key_1"), second.alias("key_2"), "row_count", "change_count", "value_count"
     )
 
 
+def _two_parts(key: Iterable[str]) -> list[Column]:
+    return [*map(F.col, key), F.lit("")][:2]
+
+
 def lookup_miss_report(spark: SparkSession, raw: RawLocation) -> DataFrame:
     """Measure referential integrity along every join of the two builds."""
     zone = RawZone(spark, raw)
@@ -110,40 +116,36 @@ def padded_key_suggestions(spark: SparkSession, raw: RawLocation) -> DataFrame:
     """List the references that miss their parent only through outer spaces or leading zeros.
 
     The builds compare keys exactly, so such rows lose their lookup values or drop out. If exactly
-    one parent key is equal apart from padding, it is the ``suggested_key``. All links on a single
-    column are covered.
+    one parent key is equal apart from the padding of its parts, it is suggested. Every link of the
+    builds is covered; ``key_2`` is empty for those on a single column.
     """
     zone = RawZone(spark, raw)
-    link = ("child_table", "parent_table")
+    link, parts = ("child_table", "parent_table"), ("key_1", "key_2")
     mentions = stack(
-        zone.rows(feed).selectExpr(
-            f"'{child.name}' AS child_table",
-            f"'{parent.name}' AS parent_table",
-            f"{parent.key[0]} AS code",
-            f"{feed is parent} AS is_parent",
-        )
+        zone.rows(feed)
+        .where(reduce(operator.and_, map(is_filled, key)))
+        .select(F.lit(child.name), F.lit(parent.name), *_two_parts(key), F.lit(feed is parent))
+        .toDF(*link, *parts, "is_parent")
         for child, parent, on in LINKS
-        if len(on) == 1
-        for feed in (child, parent)
+        for feed, key in ((child, on.keys()), (parent, on.values()))
     )
-    codes = (
-        mentions.where(is_filled("code"))
-        .groupBy(*link, "code")
-        .agg(F.count("*").alias("row_count"), F.bool_or("is_parent").alias("is_parent"))
-        .withColumn("bare_code", F.regexp_replace(F.trim("code"), "^0+", ""))
+    bare = F.array(*(F.regexp_replace(F.trim(part), "^0+", "") for part in parts))
+    keys = mentions.groupBy(*link, *parts).agg(
+        F.count("*").alias("row_count"), F.bool_or("is_parent").alias("is_parent")
     )
-    codes = materialize(codes, "codes")
+    keys = materialize(keys.withColumn("bare_key", bare), "keys")
     candidates = (
-        codes.where("is_parent")
-        .groupBy(*link, "bare_code")
-        .agg(F.count("*").alias("candidate_count"), F.min("code").alias("candidate"))
+        keys.where("is_parent")
+        .groupBy(*link, "bare_key")
+        .agg(F.count("*").alias("candidate_count"), F.min(F.struct(*parts)).alias("candidate"))
     )
-    return enrich(codes.where("NOT is_parent"), candidates, [*link, "bare_code"], "inner").select(
+    suggested = F.when(F.col("candidate_count") == 1, F.col("candidate"))
+    return enrich(keys.where("NOT is_parent"), candidates, [*link, "bare_key"], "inner").select(
         *link,
-        F.col("code").alias("missed_key"),
+        *parts,
         "row_count",
         "candidate_count",
-        F.when(F.col("candidate_count") == 1, F.col("candidate")).alias("suggested_key"),
+        *(suggested[part].alias(f"suggested_{part}") for part in parts),
     )
 
 

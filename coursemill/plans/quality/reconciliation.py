@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from math import prod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from coursemill.operators.compare import multiset_difference
 from coursemill.operators.conform import conform
-from coursemill.operators.lookup import enrich
+from coursemill.operators.skew import NO_HOT_KEYS, positioned
 from coursemill.plans.catalogue import course_coordinators
 from coursemill.plans.dimensions.course import (
     COURSE_DIMENSION,
@@ -35,27 +36,24 @@ def build_reconciliation(spark: SparkSession, raw: RawLocation) -> DataFrame:
     """Reconcile the full build with the batch build, course by course.
 
     Both builds run with their real code, but on inputs in which equal rows are collapsed into one
-    with a weight. Their fan-out is thereby multiplied out instead of produced.
+    with a weight. Their fan-out is thereby multiplied out instead of produced. A key that has many
+    different versions on one side of a join, or on both, is split as in the builds.
     """
     zone = RawZone(spark, raw)
     contents = zone.rows(SPECIALITIES).select(*SPECIALITY_VALUES)
     sheet = zone.rows(UNIT_MAPPINGS).select(*UNIT_MAPPINGS.key, *MAPPED_VALUES)
     no_time = F.lit(None).cast(TIME)
-    specialities, mappings = materialize_all(
+    collapsed = materialize_all(
         specialities=_collapsed(contents, "own_copies").withColumn("changed_at", no_time),
         mappings=_collapsed(sheet, "mapping_copies").withColumn("mapped_at", no_time),
+        courses=_collapsed(zone.rows(COURSES).select("curcod", "corcod"), "course_copies"),
+        names=_collapsed(zone.rows(COORDINATORS).select("corcod", "cornomechefe"), "name_copies"),
     )
-    all_coordinators = enrich(
-        _collapsed(zone.rows(COURSES).select("curcod", "corcod"), "course_copies"),
-        _collapsed(zone.rows(COORDINATORS).select("corcod", "cornomechefe"), "name_copies"),
-        ["corcod"],
-    )
-
-    def described(coordinators: DataFrame) -> DataFrame:
-        return describe_courses(specialities, CourseLookups(mappings, coordinators, zone.codes))
-
-    full = _weighted(as_initial_load(described(all_coordinators)))
-    batch = _weighted(as_incremental_load(described(course_coordinators(zone))))
+    specialities, mappings, courses, names = map(positioned, collapsed)
+    lookups = CourseLookups.of_versions(mappings, courses, names, zone.codes, specialities)
+    current = replace(lookups, coordinators=course_coordinators(zone), hot_coordinators=NO_HOT_KEYS)
+    full = _weighted(as_initial_load(describe_courses(specialities, lookups)))
+    batch = _weighted(as_incremental_load(describe_courses(specialities, current)))
     verdict = (
         F.when(F.col("only_left") + F.col("only_right") == 0, "equal")
         .when(F.col("same_values"), "copies_differ")

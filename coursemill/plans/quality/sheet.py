@@ -33,7 +33,7 @@ def stale_mapping_rows(spark: SparkSession, raw: RawLocation) -> DataFrame:
         }
     )
     entries = latest_mappings(zone, "fl_migrar")
-    judged = enrich(entries, specialities, {"cd_especialidade": "espcod"}).select(
+    judged = enrich(entries, specialities, {"cd_especialidade": "espcod"}, even=True).select(
         *UNIT_MAPPINGS.key,
         to_integer("fl_migrar", "int").alias("fl_migrar"),
         "mapped_at",

@@ -49,7 +49,7 @@ def busiest_coordinators(spark: SparkSession, raw: RawLocation, places: int = 3)
     live = zone.codes.standardise(zone.live(SPECIALITIES, "espcampus", "curcod"), "espcampus")
     per_course = live.groupBy("cd_unidade", "curcod").count()
     workloads = (
-        enrich(per_course, course_assignments(zone), ["curcod"], "inner")
+        enrich(per_course, course_assignments(zone), ["curcod"], "inner", even=True)
         .where(all_present("cd_unidade", "corcod"))
         .groupBy("cd_unidade", "corcod")
         .agg(total("count").alias("speciality_count"))
@@ -67,7 +67,7 @@ def migration_progress(spark: SparkSession, raw: RawLocation) -> DataFrame:
     decisions = latest_mappings(zone, "fl_migrar").withColumns(
         {"flag": to_integer("fl_migrar", "int"), "listed": F.lit(True)}
     )
-    live = enrich(zone.live(SPECIALITIES, "espcampus"), decisions, MAPPING_KEY)
+    live = enrich(zone.live(SPECIALITIES, "espcampus"), decisions, MAPPING_KEY, even=True)
     units = with_unit_or_sentinel(live, zone.codes).groupBy(F.col("cd_unidade").alias("unit_code"))
     migrate, stay = F.count_if(F.col("flag") == 1), F.count_if(F.col("flag") == 0)
     return units.agg(

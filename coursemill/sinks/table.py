@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +17,15 @@ from coursemill.operators.latest import latest_per_key
 from coursemill.operators.lookup import enrich
 from coursemill.schema import INT, extend
 from coursemill.sources.scan import no_rows
+from coursemill.workspace import SPLITTABLE
 
-# Once readers have to merge this many folders, they are folded into one snapshot.
+# Once readers have to merge this many folders, the newest are folded into one.
 MAX_LIVE_FOLDERS = 16
 
+# Up to so many wanted keys are handed to the Parquet reader, in lists as short as it needs them.
+MAX_PUSHED_KEYS = 500
+_KEYS_PER_LIST = 10
+
 _MARKER = "_COMMITTED"
 
 
@@ -30,6 +37,9 @@ class KeyedTable:
     moment leaves the previous contents readable. Of a key's rows the last in ``order`` wins, and
     then the last written. Writing the same rows twice thus changes nothing, and with an ``order``
     neither does the sequence of writes. There must be one writer at a time.
+
+    A folder is rewritten only once the newer ones together rival its size. An ``indexed`` table
+    sorts its large folders by key, so that reading a few values of its first key skips the rest.
     """
 
     spark: SparkSession
@@ -37,14 +47,11 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     order: Sequence[str] = ()
+    indexed: bool = False
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those whose key columns equal a row of ``matching``."""
-        folders = self._live_folders()
-        rows = self._scan(folders, matching)
-        if len(folders) > 1:
-            rows = latest_per_key(rows, self.keys, [*self.order, "_write_no"])
-        return rows.drop("_write_no")
+        return self._merged(self._live_folders(), matching)
 
     def written(self, matching: DataFrame | None = None) -> DataFrame:
         """Like `read`, but superseded rows may be among them, which saves a shuffle."""
@@ -56,9 +63,10 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or update rows, at most one per key, and return a scan of just these rows."""
-        if len(self._live_folders()) >= MAX_LIVE_FOLDERS:
-            self.compact()
-        return self._commit(rows, "changes")
+        live = self._live_folders()
+        if len(live) >= MAX_LIVE_FOLDERS:
+            self._fold(live)
+        return self._commit(rows, "changes" if live else "snapshot")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows, at most one per key, the whole table, and return a scan of it."""
@@ -70,9 +78,23 @@ class KeyedTable:
             self.replace(self.read())
 
     def obsolete_folders(self) -> list[str]:
-        """The folders before the last snapshot, for a retention policy to expire."""
+        """The folders that later ones have superseded, for a retention policy to expire."""
         live = self._live_folders()
-        return [folder for folder in self._all_folders() if live and folder < live[0]]
+        older = (folder for folder in self._all_folders() if live and folder < live[-1])
+        return [folder for folder in older if folder not in live]
+
+    def _fold(self, live: Sequence[str]) -> None:
+        sizes = [files.size(self.spark, folder) for folder in live]
+        rivalled = (place for place, own in enumerate(sizes[:-1]) if own <= sum(sizes[place + 1 :]))
+        first = next(rivalled, len(live) - 2)
+        kind = f"changes-since-{_number(live[first])}" if first else "snapshot"
+        self._commit(self._merged(live[first:], None), kind)
+
+    def _merged(self, folders: Sequence[str], matching: DataFrame | None) -> DataFrame:
+        rows = self._scan(folders, matching)
+        if len(folders) > 1:
+            rows = latest_per_key(rows, self.keys, [*self.order, "_write_no"])
+        return rows.drop("_write_no")
 
     def _scan(self, folders: Sequence[str], matching: DataFrame | None) -> DataFrame:
         if not folders:
@@ -80,29 +102,46 @@ class KeyedTable:
         rows = self.spark.read.schema(extend(self.schema, _write_no=INT)).parquet(*folders)
         if matching is None:
             return rows
-        return enrich(rows, matching.distinct(), matching.columns, "left_semi")
+        wanted = matching.dropna().distinct()
+        if self.indexed and matching.columns == [self.keys[0]]:
+            values = [value for (value,) in wanted.take(MAX_PUSHED_KEYS + 1)]
+            if len(values) <= MAX_PUSHED_KEYS:
+                starts = range(0, len(values), _KEYS_PER_LIST)
+                tests = (F.col(self.keys[0]).isin(values[n : n + _KEYS_PER_LIST]) for n in starts)
+                return rows.where(reduce(operator.or_, tests, F.lit(False)))
+        return enrich(rows, wanted, matching.columns, "left_semi")
 
     def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
-        names = [folder.rpartition("/")[2] for folder in self._all_folders()]
-        number = int(names[-1].partition("-")[0]) + 1 if names else 1
+        number = max(map(_number, self._all_folders()), default=0) + 1
         folder = f"{self.path}/{number:010d}-{kind}"
         rows = conform(rows, self.schema)
         # A snapshot has exactly the table's columns. Its missing number reads as the oldest.
-        if kind == "changes":
+        if kind != "snapshot":
             rows = rows.withColumn("_write_no", F.lit(number))
-        rows.write.parquet(folder)
+        if self.indexed and kind != "changes":
+            rows = rows.orderBy(*self.keys)
+        rows.write.options(**SPLITTABLE).parquet(folder)
         files.touch(self.spark, f"{folder}/{_MARKER}")
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def _all_folders(self) -> list[str]:
-        return files.find(self.spark, f"{self.path}/[0-9]*-{{changes,snapshot}}")
+        return files.find(self.spark, f"{self.path}/[0-9]*-{{changes*,snapshot}}")
 
     def _live_folders(self) -> list[str]:
-        """The last committed snapshot and the committed changes after it."""
-        markers = files.find(self.spark, f"{self.path}/*/{_MARKER}")
-        folders = [marker.rpartition("/")[0] for marker in markers]
-        snapshots = [index for index, folder in enumerate(folders) if folder.endswith("-snapshot")]
-        return folders[max(snapshots, default=0) :]
+        """The committed folders that no later one has taken in, oldest first."""
+        live: list[str] = []
+        for marker in files.find(self.spark, f"{self.path}/*/{_MARKER}"):
+            folder = marker.rpartition("/")[0]
+            if folder.endswith("-snapshot"):
+                live = []
+            elif since := folder.rpartition("/")[2].partition("-since-")[2]:
+                live = [older for older in live if _number(older) < int(since)]
+            live.append(folder)
+        return live
+
+
+def _number(folder: str) -> int:
+    return int(folder.rpartition("/")[2].partition("-")[0])
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:

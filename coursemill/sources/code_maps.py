@@ -54,7 +54,12 @@ class CodeMaps:
 
     def entries(self, raw_column: str) -> DataFrame:
         """The ``raw_code`` and ``std_code`` pairs that apply to a column."""
-        return self.table.where(f"map_name = '{MAP_OF_COLUMN[raw_column]}'").drop("map_name")
+        return self._dictionary(MAP_OF_COLUMN[raw_column])
+
+    def translate(self, rows: DataFrame, column: str, map_name: str, into: str) -> DataFrame:
+        """Add a column's standard code in the named dictionary; null if it has no entry."""
+        joined = rows.join(self._dictionary(map_name), F.expr(f"{column} = raw_code"), "left")
+        return joined.drop("raw_code").withColumnRenamed("std_code", into)
 
     def standardise(self, rows: DataFrame, *raw_columns: str, **renamed: str) -> DataFrame:
         """Add the standard code of each raw column; null if the code is null or has no entry.
@@ -63,8 +68,7 @@ class CodeMaps:
         """
         targets = {standard_column(column): column for column in raw_columns} | renamed
         for target, column in targets.items():
-            joined = rows.join(self.entries(column), F.expr(f"{column} = raw_code"), "left")
-            rows = joined.drop("raw_code").withColumnRenamed("std_code", target)
+            rows = self.translate(rows, column, MAP_OF_COLUMN[column], target)
         return rows
 
     def standardise_with_defaults(
@@ -83,3 +87,6 @@ class CodeMaps:
                 *rows.columns, standard.alias(standard_column(column))
             )
         return rows
+
+    def _dictionary(self, map_name: str) -> DataFrame:
+        return self.table.where(F.col("map_name") == map_name).drop("map_name")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,7 @@ from coursemill.operators.latest import CHANGE_ORDER, latest_per_key
 from coursemill.operators.stack import labelled, stack
 from coursemill.sources.code_maps import CODE_MAPS_SCHEMA, CODE_MAPS_TABLE, CodeMaps
 from coursemill.sources.feeds import Feed, is_delete
-from coursemill.sources.scan import require_columns, scan
+from coursemill.sources.scan import marking_absent, refuse_absent, require_columns, scan
 
 # A folder that holds a file or folder `<table>.parquet` per table, or each table's own location.
 RawLocation = str | Mapping[str, str]
@@ -24,14 +24,20 @@ RawLocation = str | Mapping[str, str]
 
 @dataclass(frozen=True, eq=False)
 class RawZone:
-    """The raw tables at a location, of which only the ``visible`` changes are read."""
+    """The raw tables at a location, of which only the ``visible`` changes are read.
+
+    A table that has a path in ``batches`` consists of just the files below that path.
+    """
 
     spark: SparkSession
     location: RawLocation
     visible: Column | None = None
+    batches: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
         """Where a table's files are."""
+        if table in self.batches:
+            return self.batches[table]
         if isinstance(self.location, Mapping):
             return self.location[table]
         return f"{str(self.location).rstrip('/')}/{table}.parquet"
@@ -92,9 +98,15 @@ class RawZone:
         latest = self.latest(feed, "tp_oper", *columns)
         return latest.where(~is_delete()).select(*feed.key, *columns)
 
-    def stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
-        """Like `changes`, as a stream of the files that appear at the feed's location."""
-        reader = self.spark.readStream.schema(feed.schema).option("recursiveFileLookup", "true")
+    def stream(
+        self, feed: Feed, files_per_batch: int | None = None, complete: bool = True
+    ) -> DataFrame:
+        """Like `changes`, as a stream of the files that appear at the feed's location.
+
+        If files must be ``complete``, one that lacks a key or time column stops the stream.
+        """
+        schema = marking_absent(feed.schema, feed.required) if complete else feed.schema
+        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", "true")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = self.path(feed.name)
@@ -102,7 +114,7 @@ class RawZone:
             # A file stream watches a folder or a pattern, so a single file is given as a pattern.
             parent, slash, name = path.rpartition("/")
             path = f"{parent}{slash}{{{name}}}"
-        changes = feed.timed(reader.parquet(path))
+        changes = feed.timed(refuse_absent(reader.parquet(path), feed.required))
         return changes if self.visible is None else changes.where(self.visible)
 
     @property

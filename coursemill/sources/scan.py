@@ -12,8 +12,16 @@ from pyspark.sql.types import StructField, StructType
 from coursemill import files
 from coursemill.functions.columns import quoted
 from coursemill.operators.conform import MissingColumnError
-from coursemill.operators.stack import stack
-from coursemill.schema import TEXT
+from coursemill.schema import TEXT, declare
+
+# Up to so many footers are read sooner than a job is started.
+FEW_FILES = 32
+
+# A file without rows is only a footer, so it is not larger than this.
+_MAX_FOOTER_BYTES = 1 << 20
+
+# A SQL literal that occurs in no data.
+_ABSENT = f"'~absent-{uuid4().hex}'"
 
 
 def scan(
@@ -45,29 +53,49 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def require_columns(spark: SparkSession, required: Mapping[str, Sequence[str]]) -> None:
     """Refuse the inputs if any file below a path lacks one of the text columns given for it.
 
-    All files are checked in one job, on the executors.
+    The footer of a file decides. Of many files, the executors first pick out the suspect ones.
     """
-    findings = stack(_absent_columns(spark, path, names) for path, names in required.items())
-    finding = findings.orderBy("file_path").first()
-    if finding:
-        raise MissingColumnError(f"{finding.file_path} lacks the required column {finding.names}")
+    for path, names in required.items():
+        listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        if len(listing._jdf.inputFiles()) <= FEW_FILES:
+            suspects = listing.inputFiles()
+        else:
+            suspects = (row.file for row in _suspect_files(listing, path, names).toLocalIterator())
+        for file in suspects:
+            present = {name.lower() for name in files.parquet_columns(spark, file) or names}
+            if lacking := ", ".join(name for name in names if name.lower() not in present):
+                raise MissingColumnError(f"{file} lacks the required column {lacking}")
 
 
-def _absent_columns(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """The ``file_path`` of incomplete files, with the ``names`` that they lack.
+def marking_absent(schema: StructType, names: Sequence[str]) -> StructType:
+    """The schema under which some text columns read as a mark, not as null, if a file lacks them.
 
-    Spark fills a column that a file lacks with the column's default value. A default that occurs
-    in no data thus tells an absent column from one full of nulls, and the statistics and
-    dictionaries of complete files let the reader skip most of their contents.
+    Spark fills such a column with its default value. The statistics and dictionaries of complete
+    files let a search for the mark skip most of their contents.
     """
-    absent = f"'~absent-{uuid4().hex}'"
-    fields = [StructField(name, TEXT, metadata={"EXISTS_DEFAULT": absent}) for name in names]
-    tests = {name: f"{quoted(name)} = {absent}" for name in names}
-    labels = ", ".join(f"CASE WHEN {test} THEN '{name}' END" for name, test in tests.items())
-    return (
-        spark.read.schema(StructType(fields))
-        .option("recursiveFileLookup", "true")
-        .parquet(path)
-        .where(" OR ".join(tests.values()))
-        .selectExpr("_metadata.file_path", f"concat_ws(', ', {labels}) AS names")
+    marked = {name: StructField(name, TEXT, metadata={"EXISTS_DEFAULT": _ABSENT}) for name in names}
+    return StructType([marked.get(field.name, field) for field in schema])
+
+
+def refuse_absent(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Make rows that are read under `marking_absent` fail as soon as one has the mark."""
+    refusals = (
+        f"WHEN {quoted(name)} = {_ABSENT}"
+        f" THEN raise_error(_metadata.file_path || ' lacks the required column {name}')"
+        for name in names
     )
+    return rows.where(f"CASE {' '.join(refusals)} ELSE true END")
+
+
+def _suspect_files(listing: DataFrame, path: str, names: Sequence[str]) -> DataFrame:
+    """Each ``file`` whose rows show that it lacks a column, or that has no row to show it."""
+    schema = marking_absent(declare(**dict.fromkeys(names, TEXT)), names)
+    rows = listing.sparkSession.read.schema(schema).parquet(path, recursiveFileLookup=True)
+
+    def files_of(frame: DataFrame, condition: str) -> DataFrame:
+        return frame.where(condition).selectExpr("_metadata.file_path AS file").distinct()
+
+    is_small = f"_metadata.file_size <= {_MAX_FOOTER_BYTES}"
+    rowless = files_of(listing, is_small).subtract(files_of(rows, is_small))
+    is_marked = " OR ".join(f"{quoted(name)} = {_ABSENT}" for name in names)
+    return files_of(rows, is_marked).union(rowless)

@@ -21,6 +21,9 @@ from coursemill.workspace import scratch_path
 
 COORDINATOR_LOOKUP = declare(curcod=TEXT, corcod=TEXT, cornomechefe=TEXT, dt_oper=TIME)
 
+# Every course that a coordinator has had, by which a rename finds its courses.
+_LED = declare(corcod=TEXT, curcod=TEXT)
+
 
 class CoordinatorLookup:
     """The stored lookup, and the latest record of every course and coordinator behind it."""
@@ -28,15 +31,19 @@ class CoordinatorLookup:
     def __init__(self, spark: SparkSession, path: str) -> None:
         def latest_records(feed: Feed) -> KeyedTable:
             schema = extend(without(feed.schema, feed.time_column, "landed_at"), changed_at=TIME)
-            return KeyedTable(spark, f"{path}/{feed.name}", schema, feed.key, CHANGE_ORDER)
+            folder = f"{path}/{feed.name}"
+            return KeyedTable(spark, folder, schema, feed.key, CHANGE_ORDER, indexed=True)
 
         self.records = {feed: latest_records(feed) for feed in (COURSES, COORDINATORS)}
+        self.ever_led = KeyedTable(spark, f"{path}/led", _LED, _LED.names, indexed=True)
         self.entries = KeyedTable(spark, f"{path}/lookup", COORDINATOR_LOOKUP, ["curcod"])
 
     def apply(self, changes: DataFrame) -> None:
         """Store changes of both feeds, and rewrite the entries of the courses that they reach."""
         steps = (partial(self._store, feed, changes) for feed in self.records)
-        courses, names = self._reached(*run_together(self.entries.spark, *steps))
+        reassigned, renamed = run_together(self.entries.spark, *steps)
+        self.ever_led.upsert(reassigned.where(all_present("corcod")))
+        courses, names = self._reached(reassigned, renamed)
         names = names.select("corcod", "cornomechefe", F.col("changed_at").alias("named_at"))
         entries = enrich(courses, names, ["corcod"])
         self.entries.upsert(entries.withColumn("dt_oper", F.greatest("changed_at", "named_at")))
@@ -50,7 +57,7 @@ class CoordinatorLookup:
         courses, names = self.records[COURSES], self.records[COORDINATORS]
         if not self.entries.exists():
             return courses.read(), names.read()
-        led = enrich(courses.written(), renamed.select("corcod"), ["corcod"], "left_semi")
+        led = self.ever_led.written(matching=renamed.select("corcod"))
         concerned = courses.read(matching=stack([reassigned, led]).select("curcod"))
         return concerned, names.read(matching=concerned.select("corcod"))
 

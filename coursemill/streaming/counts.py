@@ -1,8 +1,4 @@
-"""Running counts over the speciality feed.
-
-The counts live in the stream's state, and each micro-batch upserts the totals that it changed.
-Writing a total twice is harmless, which makes a repeated micro-batch harmless too.
-"""
+"""Running counts over the speciality feed, of which each micro-batch upserts those it changes."""
 
 from __future__ import annotations
 
@@ -17,41 +13,64 @@ from coursemill.functions.text import is_filled
 from coursemill.functions.times import day_of, elapsed, midnight_of
 from coursemill.plans.catalogue import with_unit_or_sentinel
 from coursemill.plans.monitoring.arrivals import LATE_AFTER
+from coursemill.schema import LONG, TEXT, TIME, declare
 from coursemill.sinks.table import KeyedTable
 from coursemill.sources.code_maps import is_unmapped
 from coursemill.sources.feeds import DELETE, INSERT, SPECIALITIES, UPDATE, has_valid_operation
 from coursemill.sources.raw_zone import RawLocation, RawZone
-from coursemill.streaming.runner import CATCH_UP, Pace, distinct_changes, run_stream
+from coursemill.streaming.deliveries import FirstDeliveries
+from coursemill.streaming.runner import CATCH_UP, Pace, run_stream
 from coursemill.workspace import scratch_path
 
+_COUNTED_CHANGES = declare(
+    change_id=LONG, espcampus=TEXT, tp_oper=TEXT, changed_at=TIME, landed_at=TIME
+)
+_WINDOW_KEY = ("window_start", "cd_unidade")
+_WINDOW_COUNTS = ("insert_count", "update_count", "delete_count", "other_count", "late_count")
+_WINDOW_TOTALS = declare(
+    window_start=TIME, cd_unidade=TEXT, **dict.fromkeys(_WINDOW_COUNTS, LONG), batch_id=LONG
+)
+
+# The monitor's state is one row per day, so a few partitions suit a cluster of any size.
+_DAY_STATE_SETTINGS = {"spark.sql.shuffle.partitions": "8"}
+
 
 def stream_change_windows(
     spark: SparkSession, raw: RawLocation, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count each unit's inserts, updates and deletes per day of change time; return the counts.
 
-    A change that lands more than a day after it happened is counted apart, not dropped. So no
-    window ever closes, and the state is one row per day and unit.
+    A change that lands more than a day after it happened is counted apart, not dropped, so no
+    window ever closes. Each total notes its last micro-batch, so a repeated one adds nothing.
     """
+    output = output or scratch_path(spark, "window-stream")
     zone = RawZone(spark, raw)
-    rows = zone.stream(SPECIALITIES, pace.files_per_batch).select(
-        "change_id", "espcampus", "tp_oper", "changed_at", "landed_at"
-    )
-    changes = distinct_changes(rows.where(all_present("changed_at")), pace)
+    changes = FirstDeliveries(spark, f"{output}/changes", _COUNTED_CHANGES)
+    totals = KeyedTable(spark, f"{output}/totals", _WINDOW_TOTALS, _WINDOW_KEY)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        fresh = with_unit_or_sentinel(changes.admit(batch, batch_id), zone.codes)
+        stored = totals.read().select(*_WINDOW_KEY, F.struct("*").alias("stored"))
+        counts = enrich(_count_per_window(fresh), stored, _WINDOW_KEY, even=True)
+        sums = {name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in _WINDOW_COUNTS}
+        pending = counts.where(~F.col("stored.batch_id").eqNullSafe(batch_id))
+        totals.upsert(pending.withColumns({**sums, "batch_id": F.lit(batch_id)}))
+
+    rows = zone.stream(SPECIALITIES, pace.files_per_batch).select(*_COUNTED_CHANGES.names)
+    writer = rows.where(all_present("changed_at")).writeStream.foreachBatch(add)
+    run_stream(spark, writer, output, pace)
+    return totals.read().drop("batch_id")
+
+
+def _count_per_window(changes: DataFrame) -> DataFrame:
     is_late, operation = elapsed("changed_at", "landed_at") > LATE_AFTER, F.col("tp_oper")
-    counts = (
-        with_unit_or_sentinel(changes, zone.codes)
-        .groupBy(midnight_of("changed_at").alias("window_start"), "cd_unidade")
-        .agg(
-            F.count_if(~is_late & (operation == INSERT)).alias("insert_count"),
-            F.count_if(~is_late & (operation == UPDATE)).alias("update_count"),
-            F.count_if(~is_late & (operation == DELETE)).alias("delete_count"),
-            F.count_if(~is_late & ~has_valid_operation()).alias("other_count"),
-            F.count_if(is_late).alias("late_count"),
-        )
+    return changes.groupBy(midnight_of("changed_at").alias("window_start"), "cd_unidade").agg(
+        F.count_if(~is_late & (operation == INSERT)).alias("insert_count"),
+        F.count_if(~is_late & (operation == UPDATE)).alias("update_count"),
+        F.count_if(~is_late & (operation == DELETE)).alias("delete_count"),
+        F.count_if(~is_late & ~has_valid_operation()).alias("other_count"),
+        F.count_if(is_late).alias("late_count"),
     )
-    output = output or scratch_path(spark, "window-stream")
-    return _keep_totals(counts, ["window_start", "cd_unidade"], output, pace)
 
 
 def stream_quality_monitor(
@@ -64,7 +83,8 @@ def stream_quality_monitor(
     """Count faulty speciality rows per landing day, flag bad days, and return the report."""
     zone = RawZone(spark, raw)
     coded = ("espcampus", "espturno", "espmodalidade")
-    rows = zone.codes.standardise(zone.stream(SPECIALITIES, pace.files_per_batch), *coded)
+    feed = zone.stream(SPECIALITIES, pace.files_per_batch, complete=False)
+    rows = zone.codes.standardise(feed, *coded)
     faults = {
         "missing_key_count": ~is_filled("espcod"),
         "bad_time_count": F.col("changed_at").isNull(),
@@ -76,12 +96,9 @@ def stream_quality_monitor(
         F.count_if(reduce(operator.or_, faults.values())).alias("bad_row_count"),
     )
     report = counts.withColumn("alert", F.col("bad_row_count") > max_bad_share * F.col("row_count"))
-    return _keep_totals(report, ["landing_day"], output or scratch_path(spark, "monitor"), pace)
-
-
-def _keep_totals(totals: DataFrame, keys: list[str], output: str, pace: Pace) -> DataFrame:
-    spark = totals.sparkSession
-    table = KeyedTable(spark, f"{output}/totals", totals.schema, keys)
-    writer = totals.writeStream.outputMode("update")
-    run_stream(spark, writer.foreachBatch(lambda batch, _: table.upsert(batch)), output, pace)
+    output = output or scratch_path(spark, "monitor")
+    table = KeyedTable(spark, f"{output}/totals", report.schema, ["landing_day"])
+    updates = report.writeStream.outputMode("update")
+    writer = updates.foreachBatch(lambda days, _: table.upsert(days))
+    run_stream(spark, writer, output, pace, _DAY_STATE_SETTINGS)
     return table.read()

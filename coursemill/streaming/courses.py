@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursemill import files
 from coursemill.functions.columns import all_present
 from coursemill.operators.latest import latest_per_key
 from coursemill.operators.skew import positioned
 from coursemill.operators.stack import stack
-from coursemill.plans.dimensions.course import SPECIALITY_VALUES, CourseLookups
+from coursemill.plans.dimensions.course import SPECIALITY_VALUES, CourseLookups, course_changes
 from coursemill.plans.loads.batch import publish_course_changes, read_course_dimension
 from coursemill.schema import FLAG, LONG, TEXT, TIME, declare
 from coursemill.sinks.table import KeyedTable
-from coursemill.sources.feeds import COURSE_FEEDS, SPECIALITIES, is_delete
+from coursemill.sources.feeds import COURSE_FEEDS, SPECIALITIES, SPECIALITY_LOOKUPS, is_delete
 from coursemill.sources.raw_zone import RawLocation, RawZone
 from coursemill.streaming.runner import CATCH_UP, Pace, run_stream
 from coursemill.workspace import scratch_path
@@ -34,14 +38,21 @@ def stream_course_dim_build(
 ) -> DataFrame:
     """Append course dimension rows as speciality changes land, and return the dimension.
 
-    Every micro-batch is one execution of the batch build, with the lookups as they are then. If
-    it is repeated after a stop, it replaces its own folder.
+    Every micro-batch is one execution of the batch build, with the lookups as they are then; these
+    are prepared again only when their feeds have grown. If a micro-batch is repeated after a stop,
+    it replaces its own folder.
     """
     output = output or scratch_path(spark, "course-stream")
     zone = RawZone(spark, raw)
 
+    @lru_cache(maxsize=1)
+    def lookups_of_size(*_feed_bytes: int) -> CourseLookups:
+        return CourseLookups.current_coordinators(zone.verified(*SPECIALITY_LOOKUPS)).stored()
+
     def publish(changes: DataFrame, batch_id: int) -> None:
-        publish_course_changes(changes, CourseLookups.current_coordinators(zone), output, batch_id)
+        sizes = (files.size(spark, zone.path(feed.name)) for feed in SPECIALITY_LOOKUPS)
+        lookups = replace(lookups_of_size(*sizes), codes=zone.codes)
+        publish_course_changes(course_changes(changes, lookups), output, batch_id)
 
     # Spark cannot tell which columns a batch function uses, so they are selected here.
     feed = zone.stream(SPECIALITIES, pace.files_per_batch)

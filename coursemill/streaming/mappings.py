@@ -3,26 +3,43 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.functions.columns import all_present
-from coursemill.operators.stack import stack
-from coursemill.schema import LONG, TEXT, declare
-from coursemill.sinks.table import KeyedTable
+from coursemill.functions.times import elapsed
+from coursemill.operators.lookup import enrich
+from coursemill.operators.skew import POSITION, JoinSide, find_hot_keys
+from coursemill.operators.stack import stack, stack_labelled
+from coursemill.schema import LONG, TEXT, TIME, declare
+from coursemill.session import run_together
+from coursemill.sinks.folders import publish_folder
 from coursemill.sources.feeds import INSERT, MAPPING_KEY, SPECIALITIES, UNIT_MAPPINGS
 from coursemill.sources.raw_zone import RawLocation, RawZone
-from coursemill.streaming.runner import CATCH_UP, Pace, distinct_changes, run_stream
+from coursemill.sources.scan import scan
+from coursemill.streaming.deliveries import FirstDeliveries
+from coursemill.streaming.runner import CATCH_UP, Pace, run_stream
 from coursemill.workspace import scratch_path
 
 # How long before and after an insert its mapping row may land.
 EARLIEST = timedelta(hours=6)
 LATEST = timedelta(hours=48)
+_DAYS_APART = ceil(max(EARLIEST, LATEST) / timedelta(days=1))
 
 PAIRINGS = declare(
     change_id=LONG, mapping_change_id=LONG, espcod=TEXT, espcampus=TEXT, ds_especialidade_mkt=TEXT
 )
+_INSERTS = declare(change_id=LONG, espcampus=TEXT, espcod=TEXT, landed_at=TIME)
+_MAPPINGS = declare(
+    change_id=LONG,
+    cd_unidade=TEXT,
+    cd_especialidade=TEXT,
+    ds_especialidade_mkt=TEXT,
+    landed_at=TIME,
+)
 
 
 def stream_mapping_join(
@@ -30,51 +47,56 @@ def stream_mapping_join(
 ) -> DataFrame:
     """Pair inserted specialities with the mapping rows that land around them; keep the unpaired.
 
-    An outer join of streams would hold an unpaired insert back until later data moves the
-    watermark. Here every insert is stored at once without a partner, and that row is hidden as
-    soon as a pair is stored, so the result is complete whenever it is read.
+    A join of two streams would need a watermark, and lose the files that arrive behind it. Both
+    sides are stored by landing day instead, and each micro-batch appends the pairs that it
+    completes. An insert counts as unpaired until it has a pair, so the result is always complete.
     """
     output = output or scratch_path(spark, "mapping-stream")
     zone = RawZone(spark, raw)
-    specialities = zone.stream(SPECIALITIES, pace.files_per_batch)
-    inserts = specialities.where(F.col("tp_oper") == INSERT).select(
-        "change_id", *MAPPING_KEY, "landed_at"
-    )
-    mappings = zone.stream(UNIT_MAPPINGS, pace.files_per_batch).select(
-        "change_id", *UNIT_MAPPINGS.key, "ds_especialidade_mkt", "landed_at"
-    )
-    rows = stack([_pairs(inserts, mappings, pace), inserts.drop("landed_at")])
-
-    table = KeyedTable(spark, f"{output}/pairings", PAIRINGS, ["change_id", "mapping_change_id"])
-    writer = rows.writeStream.foreachBatch(lambda batch, _: table.upsert(batch.distinct()))
-    run_stream(spark, writer, output, pace)
+    inserts = FirstDeliveries(spark, f"{output}/inserts", _INSERTS)
+    mappings = FirstDeliveries(spark, f"{output}/mappings", _MAPPINGS)
+
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        new_inserts, new_mappings = run_together(
+            spark,
+            partial(inserts.admit, batch.where("side = 'insert'"), batch_id),
+            partial(mappings.admit, batch.where("side = 'mapping'"), batch_id),
+        )
+        old_inserts = inserts.before(batch_id, new_mappings, _DAYS_APART)
+        offered = stack([new_mappings, mappings.before(batch_id, new_inserts, _DAYS_APART)])
+        pairs = stack([timely_pairs(new_inserts, offered), timely_pairs(old_inserts, new_mappings)])
+        publish_folder(pairs, f"{output}/pairs", batch_id=batch_id)
 
-    stored, is_pair = table.read(), all_present("mapping_change_id")
-    pairs, singles = stored.where(is_pair), stored.where(~is_pair)
-    return stack([pairs, singles.join(pairs.select("change_id").distinct(), "change_id", "anti")])
-
-
-def _pairs(inserts: DataFrame, mappings: DataFrame, pace: Pace) -> DataFrame:
-    """Join the streams within the time bounds, which also let Spark expire their state.
-
-    A time slot is part of the join key, so a hot key's rows meet only those of their own days.
+    specialities = zone.stream(SPECIALITIES, pace.files_per_batch)
+    sheet = zone.stream(UNIT_MAPPINGS, pace.files_per_batch)
+    sides = {
+        "insert": specialities.where(F.col("tp_oper") == INSERT).select(*_INSERTS.names),
+        "mapping": sheet.where(all_present(*UNIT_MAPPINGS.key)).select(*_MAPPINGS.names),
+    }
+    run_stream(spark, stack_labelled(sides, "side").writeStream.foreachBatch(pair), output, pace)
+    pairs = scan(spark, f"{output}/pairs", PAIRINGS, may_be_absent=True)
+    unpaired = inserts.read().join(pairs.select("change_id").distinct(), "change_id", "left_anti")
+    return stack([pairs, unpaired]).select(*PAIRINGS.names)
+
+
+def timely_pairs(inserts: DataFrame, mappings: DataFrame) -> DataFrame:
+    """Join distinct changes within the time bounds.
+
+    A time slot is part of the join key, so a key's rows meet only those of their own days. The rows
+    of a crowded slot are dealt out by their change numbers, on either side.
     """
-    opens, closes = F.col("landed_at") - EARLIEST, F.col("landed_at") + LATEST
-    waiting = distinct_changes(inserts.where(all_present(*MAPPING_KEY)), pace).withColumn(
-        "slot", F.explode(F.sequence(_slot(opens), _slot(closes)))
-    )
-    offered = (
-        distinct_changes(mappings.where(all_present(*UNIT_MAPPINGS.key)), pace)
-        .withColumn("mapping_slot", _slot(F.col("landed_at")))
-        .withColumnsRenamed({"change_id": "mapping_change_id", "landed_at": "mapped_at"})
+    slots = F.explode(F.sequence(_slot(-EARLIEST), _slot(LATEST))).alias("slot")
+    position = F.hash("change_id").alias(POSITION)
+    waiting = inserts.select(*_INSERTS.names, slots, position)
+    offered = mappings.select(*_MAPPINGS.names, _slot().alias("slot"), position).withColumnsRenamed(
+        {"change_id": "mapping_change_id", "landed_at": "mapped_at"}
     )
-    matches = [
-        *(F.col(ours) == F.col(theirs) for ours, theirs in MAPPING_KEY.items()),
-        F.col("slot") == F.col("mapping_slot"),
-        F.col("mapped_at").between(opens, closes),
-    ]
-    return waiting.join(offered, matches).select(*PAIRINGS.names)
+    on = {**MAPPING_KEY, "slot": "slot"}
+    hot_keys = find_hot_keys(JoinSide(waiting, list(on)), JoinSide(offered, list(on.values())))
+    in_time = elapsed("landed_at", "mapped_at").between(-EARLIEST, LATEST)
+    return enrich(waiting, offered, on, "inner", *hot_keys).where(in_time).select(*PAIRINGS.names)
 
 
-def _slot(time: Column) -> Column:
-    return F.floor(F.unix_seconds(time) / (EARLIEST + LATEST).total_seconds())
+def _slot(after_landing: timedelta = timedelta()) -> Column:
+    seconds = F.unix_seconds("landed_at") + after_landing.total_seconds()
+    return F.floor(seconds / (EARLIEST + LATEST).total_seconds())

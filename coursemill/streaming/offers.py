@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.functions.columns import all_present
-from coursemill.functions.times import day_of
 from coursemill.operators.lookup import enrich
 from coursemill.operators.stack import stack
 from coursemill.schema import LONG, TEXT, TIME, declare
+from coursemill.session import run_together
 from coursemill.sinks.table import KeyedTable
 from coursemill.sources.feeds import ED_HISTORY, ED_MODULES
 from coursemill.sources.raw_zone import RawLocation, RawZone
-from coursemill.sources.scan import scan
-from coursemill.streaming.runner import CATCH_UP, Pace, distinct_changes, run_stream
+from coursemill.streaming.deliveries import FirstDeliveries
+from coursemill.streaming.runner import CATCH_UP, Pace, run_stream
 from coursemill.workspace import scratch_path
 
 DISCOVERED_OFFERS = declare(ecur_cd=TEXT, tpof_cd=TEXT, known_since=TIME, module_count=LONG)
 
-# When a module was first seen in a course or under an offer type; the other code is null.
-_SIGHTINGS = declare(modu_cd=TEXT, ecur_cd=TEXT, tpof_cd=TEXT, seen_at=TIME, earliness=LONG)
+_HISTORY = declare(change_id=LONG, modu_cd=TEXT, tpof_cd=TEXT, changed_at=TIME, landed_at=TIME)
 
 
 def stream_deduplicate_changes(
@@ -28,13 +29,54 @@ def stream_deduplicate_changes(
 ) -> DataFrame:
     """Store every change of the history feed exactly once despite redelivery; return the target."""
     output = output or scratch_path(spark, "history-stream")
-    rows = RawZone(spark, raw).stream(ED_HISTORY, pace.files_per_batch)
-    changes = distinct_changes(rows.drop(ED_HISTORY.time_column), pace).select(
-        "change_id", *ED_HISTORY.key, "changed_at", day_of("landed_at").alias("landing_day")
-    )
-    target = f"{output}/history"
-    run_stream(spark, changes.writeStream.format("parquet").option("path", target), output, pace)
-    return scan(spark, target, changes.schema)
+    history = FirstDeliveries(spark, f"{output}/history", _HISTORY)
+    rows = RawZone(spark, raw).stream(ED_HISTORY, pace.files_per_batch).select(*_HISTORY.names)
+    run_stream(spark, rows.writeStream.foreachBatch(history.admit), output, pace)
+    return history.read().drop("landed_at", "batch_id")
+
+
+class OfferDiscovery:
+    """The stored pairs, and when each module was first seen in a course or under an offer type.
+
+    Every table of sightings is sorted by the code that it is searched by, which is its first.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        def sightings(name: str, *codes: str) -> KeyedTable:
+            schema = declare(**dict.fromkeys(codes, TEXT), seen_at=TIME, earliness=LONG)
+            return KeyedTable(spark, f"{path}/{name}", schema, codes, ["earliness"], indexed=True)
+
+        self.courses_of_module = sightings("courses_of_module", "modu_cd", "ecur_cd")
+        self.types_of_module = sightings("types_of_module", "modu_cd", "tpof_cd")
+        self.modules_of_course = sightings("modules_of_course", "ecur_cd", "modu_cd")
+        self.offers = KeyedTable(spark, f"{path}/offers", DISCOVERED_OFFERS, ["ecur_cd", "tpof_cd"])
+
+    def apply(self, mentions: DataFrame) -> None:
+        """Store the sightings, and recount the courses that have one of the mentioned modules."""
+        tables = (self.courses_of_module, self.types_of_module, self.modules_of_course)
+        steps = (partial(self._store, table, mentions) for table in tables)
+        modules, takes = self._reached(stack(run_together(self.offers.spark, *steps)))
+        takes = takes.selectExpr("modu_cd", "tpof_cd", "seen_at AS taken_at")
+        links = enrich(modules, takes, ["modu_cd"], "inner")
+        offers = links.groupBy("ecur_cd", "tpof_cd").agg(
+            F.min(F.greatest("seen_at", "taken_at")).alias("known_since"),
+            F.count("*").alias("module_count"),
+        )
+        self.offers.upsert(offers)
+
+    @staticmethod
+    def _store(table: KeyedTable, mentions: DataFrame) -> DataFrame:
+        own = mentions.where(all_present(*table.keys))
+        first = own.groupBy(*table.keys).agg(F.min("landed_at").alias("seen_at"))
+        return table.upsert(first.withColumn("earliness", -F.unix_micros("seen_at")))
+
+    def _reached(self, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """All modules of the courses concerned, and the offer types of those modules."""
+        if not self.offers.exists():
+            return self.modules_of_course.read(), self.types_of_module.read()
+        courses = self.courses_of_module.written(matching=seen.select("modu_cd"))
+        modules = self.modules_of_course.read(matching=courses.select("ecur_cd"))
+        return modules, self.types_of_module.read(matching=modules.select("modu_cd"))
 
 
 def stream_offer_discovery(
@@ -47,42 +89,11 @@ def stream_offer_discovery(
     courses whose modules it mentions.
     """
     output = output or scratch_path(spark, "offer-stream")
-    zone = RawZone(spark, raw)
-    sightings = KeyedTable(
-        spark, f"{output}/sightings", _SIGHTINGS, ["modu_cd", "ecur_cd", "tpof_cd"], ["earliness"]
-    )
-    offers = KeyedTable(spark, f"{output}/offers", DISCOVERED_OFFERS, ["ecur_cd", "tpof_cd"])
-
-    def discover(batch: DataFrame, _batch_id: int) -> None:
-        first = batch.groupBy(*sightings.keys).agg(F.min("landed_at").alias("seen_at"))
-        added = sightings.upsert(first.withColumn("earliness", -F.unix_micros("seen_at")))
-        offers.upsert(_offers(sightings, added.select("modu_cd") if offers.exists() else None))
-
+    zone, discovery = RawZone(spark, raw), OfferDiscovery(spark, output)
     mentions = stack(
-        zone.stream(feed, pace.files_per_batch)
-        .where(all_present("modu_cd", code))
-        .select("modu_cd", code, "landed_at")
+        zone.stream(feed, pace.files_per_batch).select("modu_cd", code, "landed_at")
         for feed, code in ((ED_MODULES, "ecur_cd"), (ED_HISTORY, "tpof_cd"))
     )
-    run_stream(spark, mentions.writeStream.foreachBatch(discover), output, pace)
-    return offers.read()
-
-
-def _offers(sightings: KeyedTable, mentioned: DataFrame | None) -> DataFrame:
-    """The pairs of the courses that have one of the ``mentioned`` modules, or of all courses."""
-    if mentioned is None:
-        modules = takes = sightings.read()
-    else:
-        courses = sightings.written(matching=mentioned).select("ecur_cd")
-        modules = sightings.read(matching=courses)
-        takes = sightings.read(matching=sightings.written(matching=courses).select("modu_cd"))
-    links = enrich(
-        modules.where(all_present("ecur_cd")).drop("tpof_cd"),
-        takes.where(all_present("tpof_cd")).selectExpr("modu_cd", "tpof_cd", "seen_at AS taken_at"),
-        ["modu_cd"],
-        "inner",
-    )
-    return links.groupBy("ecur_cd", "tpof_cd").agg(
-        F.min(F.greatest("seen_at", "taken_at")).alias("known_since"),
-        F.count("*").alias("module_count"),
-    )
+    writer = mentions.writeStream.foreachBatch(lambda batch, _: discovery.apply(batch))
+    run_stream(spark, writer, output, pace)
+    return discovery.offers.read()

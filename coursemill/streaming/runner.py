@@ -2,89 +2,43 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from coursemill.session import temporary_settings
 
-_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
-
-# Used unless the session sets them. State lives on disk, so that a backlog cannot exhaust the
-# heap, and no result waits for a watermark, so batches without data are not worth running.
-STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream consumes its files.
+    """How a stream consumes its files, which may appear in any order.
 
     Without ``every`` (an interval such as ``"1 minute"``) it works off what has landed and stops.
-    ``max_disorder`` concerns the jobs that expire state: files must appear in landing order to
-    within this time, and anything older is taken for a redelivery.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
-    max_disorder: str = "3 days"
 
 
 CATCH_UP = Pace()
 
 
-def distinct_changes(changes: DataFrame, pace: Pace) -> DataFrame:
-    """Drop redelivered rows, with state only for recent changes.
-
-    A copy repeats the landing time of its original. So either the original is still remembered,
-    or the copy is behind the watermark, however much later it arrives.
-    """
-    watermarked = _thinned(changes).withWatermark("landed_at", pace.max_disorder)
-    return watermarked.dropDuplicates(["change_id", "landed_at"])
-
-
-def _thinned(changes: DataFrame) -> DataFrame:
-    """Drop the copies that are read together, before they are shuffled.
-
-    Spark does that by itself for a batch, but not for a stream, where a change that is delivered
-    over and over would flood the one task that remembers it.
-    """
-
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["change_id"], return_index=True)[1])
-
-    return changes.mapInArrow(first_copies, changes.schema)
-
-
-def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> None:
+def run_stream(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    output: str,
+    pace: Pace,
+    settings: Mapping[str, str] | None = None,
+) -> None:
     """Run a stream with its checkpoint below the output, until it has caught up or is stopped."""
-    defaults = {
-        **STREAM_DEFAULTS,
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    settings = {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
     # A stream copies the session's settings when it starts.
-    with temporary_settings(spark, {**settings, "spark.sql.session.timeZone": "UTC"}):
+    with temporary_settings(spark, {**(settings or {}), "spark.sql.session.timeZone": "UTC"}):
         query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
-    behind = sum(operator.numRowsDroppedByWatermark for operator in operators)
-    if behind:
-        logger.warning("%d rows older than %s were taken for copies", behind, pace.max_disorder)

@@ -10,6 +10,7 @@ import pytest
 from coursemill.plans.learning.imputation import course_type_imputation, duration_imputation
 from coursemill.plans.learning.linkage import learned_cross_source_linkage
 from coursemill.plans.learning.match_model import MatchModel
+from coursemill.plans.learning.models import TokenClassifier
 from coursemill.plans.learning.shifts import suggest_shift_codes
 from coursemill.plans.learning.subjects import course_subject_clusters
 from coursemill.specs import sql_spec
@@ -77,6 +78,22 @@ def test_held_out_labels_teach_nothing(spark, tmp_path, taught):
     assert_rows(months, [(taught and float(taught),)])
 
 
+def test_four_hundred_separable_labels_are_all_learned(spark, tmp_path):
+    rows = [
+        change(n, espcod=str(n), esptipo=f"type {n % 400}", espdesc=f"Curso de tema{n % 400}")
+        for n in range(4_000)
+    ]
+    result = course_type_imputation(spark, write_zone(tmp_path, specialities=rows)).collect()
+    assert len(result) > 300 and all(row.predicted_type == row.known_type for row in result)
+
+
+def test_a_row_without_known_tokens_gets_the_commonest_label_at_its_share(spark):
+    rows = [(1, ["x"], "a"), (2, ["y"], "b"), (3, ["z"], "b"), (4, [], "b"), (5, ["new"], None)]
+    rows = spark.createDataFrame(rows, "id int, tokens array<string>, known string")
+    guesses = TokenClassifier.fit(rows, "known").likeliest(rows, "id", "id")
+    assert_rows(guesses.where("id = 5"), [(5, 0.75, "b")])
+
+
 def test_unmapped_shifts_are_read_from_display_names(spark, tmp_path):
     hints = {"M": "Manhã", "N": "Noite", "T1": "Manhã", "T3": "Noite", " ": "Noite"}
     rows = [
@@ -93,7 +110,7 @@ def test_unmapped_shifts_are_read_from_display_names(spark, tmp_path):
 def test_subjects_ignore_degrees_spelling_and_source(spark, tmp_path):
     dice = Random(1)
     fields = {"Física": "fisica", "MÚSICA": "musica", "Direito": "direito", "Gestão": "gestao"}
-    subjects = {"Bachareldo em Fsica Rural": "fisica", "Dirieto": "direito", "Xadrez": None}
+    subjects = {"Bachareldo em Fsica Rural": "fisica", "Dirieto": "direito", "Xadrez": "xadrez"}
     for field in [*fields] * 25:
         degree, kind = dice.choice(["", "Técnico em "]), dice.choice(["", "Rural", "Digital"])
         subjects[f"{degree}{field} de {invented_word(dice)} {kind}"] = fields[field]
@@ -103,6 +120,16 @@ def test_subjects_ignore_degrees_spelling_and_source(spark, tmp_path):
     assert_rows(clusters.select("ds_curso", "subject"), subjects.items())
 
 
+def test_every_named_course_gets_a_subject_however_rare(spark, tmp_path):
+    dice = Random(4)
+    names = [invented_word(dice) for _ in range(1_500)] * 10 + ["TI", "Mestrado", "???", " ", None]
+    rows = [change(n, espcod=str(n), espdesc=name) for n, name in enumerate(names)]
+    clusters = course_subject_clusters(spark, write_zone(tmp_path, specialities=rows))
+    assert clusters.count() == len(names)
+    unplaced = clusters.where("subject IS NULL OR cluster_id IS NULL")
+    assert_rows(unplaced.select("ds_curso"), [(" ",), (None,)])
+
+
 def test_match_weights_recover_planted_rates(spark):
     dice, rows = Random(2), []
     by_chance, if_match = {"a": 0.2, "b": 0.1, "c": 0.3, "noise": 0.5}, [0.95, 0.8, 0.9, 0.5]
@@ -130,6 +157,13 @@ def test_linkage_finds_twins_despite_typos_and_namesakes(spark, tmp_path):
         traits = {"tpcs_cd": kinds[number % 4], "ecur_tp_turno": shifts[number % 3]}
         courses.append(change(number, ecur_cd=code, ecur_nm=typed, modu_cd="m", **traits))
         twins[code] = f"twin{code}" if " " in typed else None
+    # An exact name of another type loses to a typo, and a short word tells two courses apart.
+    rivals = {"Química": "Longa", "Qumica": "Curta", "Física I": "Curta", "Física II": "Curta"}
+    for name, kind in rivals.items():
+        specialities.append(change(len(specialities), espcod=name, espdesc=name, esptipo=kind))
+    for name, twin in {"Química": "Qumica", "Física II": "Física II"}.items():
+        courses += [change(len(courses), ecur_cd=name, ecur_nm=name, modu_cd="m", tpcs_cd="Curta")]
+        twins[name] = twin
     zone = write_zone(
         tmp_path,
         specialities=specialities,

@@ -1,12 +1,15 @@
 """What loads leave behind when they are repeated, reordered, refused or stopped half way."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 
 from coursemill.operators.conform import MissingColumnError
 from coursemill.operators.lookup import RepeatedKeyError
-from coursemill.plans.dimensions.course import FULL_TARGET, course_dim_full_build
+from coursemill.plans.dimensions.course import COURSE_DIMENSION, FULL_TARGET, course_dim_full_build
+from coursemill.plans.dimensions.definition import read_entity
+from coursemill.plans.dimensions.entities import load_course_entity
+from coursemill.plans.dimensions.offer import course_parts
 from coursemill.plans.dimensions.shared import course_dim_all_sources
 from coursemill.plans.history.late_lookups import late_lookup_repair
 from coursemill.plans.history.versions import AssignmentHistory, merge_assignment_batch
@@ -17,11 +20,12 @@ from coursemill.plans.loads.batch import load_course_batch, read_course_dimensio
 from coursemill.plans.loads.gate import course_dim_gated_publish
 from coursemill.plans.loads.refresh import offer_dim_incremental_refresh
 from coursemill.plans.loads.republish import publish_landing_days
+from coursemill.plans.loads.restatement import apply_dictionary_release, publish_coded_changes
 from coursemill.plans.loads.upsert import CurrentCourses, merge_course_batch
 from coursemill.sources.feeds import SPECIALITIES
 from coursemill.sources.landing import land
 from coursemill.sources.raw_zone import RawZone
-from tests.support.compare import assert_matches_spec, assert_rows, multiset
+from tests.support.compare import assert_matches_spec, assert_rows, multiset, records
 from tests.support.zones import change, data_files, deliver, write_zone
 
 
@@ -180,3 +184,48 @@ def test_compacting_twice_drops_nothing_more(spark, awkward_zone, output):
     assert multiset(change_log_compaction(spark, {"specialities": output})) == multiset(once)
     assert spark.read.parquet(output).columns == [*SPECIALITIES.schema.names, "year", "month"]
     assert data_files(awkward_zone) == before
+
+
+def test_a_published_build_without_a_run_time_takes_the_clock(spark, zone, output):
+    started = datetime.now(UTC).replace(tzinfo=None)
+    (stamp,) = {row["dt_atlz"] for row in records(course_dim_full_build(spark, zone, output))}
+    assert started <= stamp <= datetime.now(UTC).replace(tzinfo=None)
+
+
+def test_template_runs_share_a_target_and_are_validated_after_saving(spark, zone, output, tmp_path):
+    batch = deliver(tmp_path / "landed", "specialities", [change(5, espcod="z")] * 2)
+    run_time = datetime(2024, 7, 1, 3)
+    load_course_entity(spark, zone, "offers", 8, output)
+    report = load_course_entity(spark, zone, "specialities", 7, output, batch, run_time)
+    findings = report.select("dataset", "row_count", "surplus_key_rows").distinct()
+    repeated = [("specialities", 2, 1), ("unit_mappings", 2, 1), ("result", 2, 1)]
+    assert_rows(findings, [*repeated, ("courses", 0, 0), ("coordinators", 0, 0)])
+    stored = records(read_entity(spark, output, COURSE_DIMENSION))
+    runs = sorted((row["id_execucao"], row["cd_curso"], row["dt_atlz"] > run_time) for row in stored)
+    assert runs == [(7, "z", False), (7, "z", False), (8, "a", True), (8, "b", True)]
+    assert data_files(f"{output}/dimension/id_sistema_origem=2/year=2024/month=7/day=1")
+
+
+def test_a_refresh_aggregates_only_the_history_of_the_affected_modules(spark, zone):
+    *_, history = course_parts(RawZone(spark, zone), spark.sql("SELECT 'b' AS ecur_cd"))
+    assert_rows(history.select("modu_cd"), [("n",)])
+
+
+def test_a_release_rewrites_only_the_days_that_it_changes_and_only_once(spark, zone, output):
+    deliver(zone, "specialities", [change(3, landed="2024-02-01", espcampus="U1", espturno="T")])
+    publish_coded_changes(spark, zone, output, 1)
+    other_day = data_files(f"{output}/landing_day=2024-01-31")
+
+    def release(execution_id, *entries):
+        rows = [dict(zip(("map_name", "raw_code", "std_code"), entry)) for entry in entries]
+        path = deliver(f"{output}-releases", "code_maps", rows)
+        restated = apply_dictionary_release(spark, path, output, execution_id)
+        return restated.select("change_id", "cd_unidade", "restated_columns", "id_execucao")
+
+    entries = ("turno", "T", "NOTURNO"), ("camcod", "U1", "10")
+    expected = [(1, "10", None, 1), (2, "10", None, 1), (3, "10", "ds_turno_padronizado", 2)]
+    assert_rows(release(2, *entries), expected)
+    written = data_files(output)
+    assert_rows(release(3, *entries), expected)
+    assert data_files(output) == written and other_day.items() <= written.items()
+    assert_rows(release(4, ("camcod", "U1", None)), [(n, None, "cd_unidade", 4) for n in (1, 2, 3)])

@@ -9,25 +9,25 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from coursemill.jobs import JOBS
+from coursemill.plans.dimensions.course import CourseLookups
+from coursemill.session import temporary_settings
+from coursemill.streaming.mappings import timely_pairs
 from coursemill.streaming.runner import Pace
 from tests.support.awkward import awkward_tables
-from tests.support.compare import assert_matches_spec, assert_rows
+from tests.support.compare import assert_matches_spec, assert_rows, largest_task_share
 from tests.support.zones import change, deliver, write_zone
 
-# The tables that each job streams. These jobs expire state, so they need files in landing order.
-IN_LANDING_ORDER = {
+# The tables that each job streams.
+STREAMED_TABLES = {
     "stream_deduplicate_changes": ["ed_history"],
     "stream_change_windows": ["specialities"],
     "stream_mapping_join": ["specialities", "unit_mappings"],
-}
-IN_ANY_ORDER = {
     "stream_course_dim_build": ["specialities"],
     "stream_current_upsert": ["specialities", "ed_courses"],
     "stream_coordinator_lookup": ["courses", "coordinators"],
     "stream_offer_discovery": ["ed_modules", "ed_history"],
     "stream_quality_monitor": ["specialities"],
 }
-STREAMED_TABLES = IN_LANDING_ORDER | IN_ANY_ORDER
 
 
 def stop_before_commit(patch):
@@ -48,8 +48,7 @@ def stop_before_commit(patch):
 def test_a_stream_resumes_without_losing_or_repeating_rows(spark, tmp_path, monkeypatch, name):
     tables = awkward_tables(seed=2)
     feeds = {table: tables.pop(table) for table in STREAMED_TABLES[name]}
-    if name in IN_ANY_ORDER:
-        feeds = {table: Random(3).sample(rows, len(rows)) for table, rows in feeds.items()}
+    feeds = {table: Random(3).sample(rows, len(rows)) for table, rows in feeds.items()}
     first_halves = {table: rows[: len(rows) // 2] for table, rows in feeds.items()}
     zone, output = write_zone(tmp_path / "raw", **tables, **first_halves), str(tmp_path / "output")
     JOBS[name](spark, zone, output)
@@ -57,13 +56,10 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, tmp_path, monk
     for table, rows in feeds.items():
         redelivered = first_halves[table][::9]
         deliver(zone, table, rows[len(rows) // 2 : -9] + redelivered)
-    if name != "stream_deduplicate_changes":
-        with monkeypatch.context() as patch:
-            stop_before_commit(patch)
-            with pytest.raises(StreamingQueryException, match="stopped for the test"):
-                JOBS[name](spark, zone, output)
-    else:
-        JOBS[name](spark, zone, output)
+    with monkeypatch.context() as patch:
+        stop_before_commit(patch)
+        with pytest.raises(StreamingQueryException, match="stopped for the test"):
+            JOBS[name](spark, zone, output)
 
     for table, rows in feeds.items():
         deliver(zone, table, rows[-12:])
@@ -85,11 +81,60 @@ def test_a_continuous_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_p
     assert_rows(running.result().select("change_id", "is_deleted"), [(2, True)])
 
 
-def test_rows_behind_the_watermark_are_reported(spark, tmp_path, caplog):
-    zone, output = str(tmp_path / "raw"), str(tmp_path / "output")
-    for number, landed in [(1, "2024-01-01"), (2, "2024-02-01"), (3, "2024-03-01")] * 2:
-        deliver(zone, "ed_history", [change(number, landed=landed)])
-        if number > 1:
-            stored = JOBS["stream_deduplicate_changes"](spark, zone, output)
-    assert_rows(stored.select("change_id"), [(1,), (2,), (3,)])
-    assert "taken for copies" in caplog.text
+@pytest.mark.parametrize(
+    ("name", "shown", "expected"),
+    [
+        ("stream_deduplicate_changes", ["change_id"], [(1,), (2,), (3,)]),
+        ("stream_change_windows", ["insert_count", "late_count"], [(1, 2)]),
+        ("stream_mapping_join", ["change_id", "mapping_change_id"], [(1, 1), (2, 2), (3, 3)]),
+    ],
+)
+def test_a_first_delivery_46_days_behind_counts_once(spark, tmp_path, name, shown, expected):
+    zone, output = write_zone(tmp_path / "raw"), str(tmp_path / "output")
+    key = {"espcod": "a", "cd_especialidade": "a", "espcampus": "U", "cd_unidade": "U"}
+    first, newest, behind = (
+        change(number, landed=day, tp_oper="I", **key)
+        for number, day in enumerate(["2024-02-01", "2024-02-16", "2024-01-01"], start=1)
+    )
+    for rows in ([first, newest], [behind, behind], [behind, first]):
+        for table in STREAMED_TABLES[name]:
+            deliver(zone, table, rows)
+        result = JOBS[name](spark, zone, output)
+    assert_rows(result.select(*shown), expected)
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_a_bulk_load_of_one_key_is_paired_by_all_tasks(spark):
+    rows = spark.range(800).selectExpr("id AS change_id", "timestamp_seconds(0) AS landed_at")
+    inserts = rows.selectExpr("*", "'U' AS espcampus", "'a' AS espcod")
+    sheet = ("'U' AS cd_unidade", "'a' AS cd_especialidade", "'' AS ds_especialidade_mkt")
+    pairs = timely_pairs(inserts, rows.where("change_id < 2").selectExpr("*", *sheet))
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert pairs.count() == 1_600 and largest_task_share(pairs) < 0.25
+
+
+def test_a_file_without_its_key_stops_the_build_but_not_the_monitor(spark, tmp_path):
+    zone = write_zone(tmp_path / "raw")
+    deliver(zone, "specialities", [change(1)], without=["espcod"])
+    with pytest.raises(StreamingQueryException, match="lacks the required column espcod"):
+        JOBS["stream_course_dim_build"](spark, zone, str(tmp_path / "output"))
+    assert not list(tmp_path.glob("output/dimension/*/*/*.parquet"))
+    assert_rows(JOBS["stream_quality_monitor"](spark, zone).select("missing_key_count"), [(1,)])
+
+
+def test_lookups_are_prepared_again_only_when_their_feeds_change(spark, tmp_path, monkeypatch):
+    zone = write_zone(tmp_path / "raw", courses=[change(1, curcod="c", corcod="k")])
+    for number in range(2):
+        deliver(zone, "specialities", [change(number, espcod="a", curcod="c")])
+    store, prepared = CourseLookups.stored, []
+
+    def store_then_name_the_coordinator(lookups):
+        prepared.append(store(lookups))
+        if len(prepared) == 1:
+            deliver(zone, "coordinators", [change(1, corcod="k", cornomechefe="Ana")])
+        return prepared[-1]
+
+    monkeypatch.setattr(CourseLookups, "stored", store_then_name_the_coordinator)
+    result = JOBS["stream_course_dim_build"](spark, zone, pace=Pace(files_per_batch=1))
+    assert len(prepared) == 2
+    assert result.count() == 2 and result.where("ds_coordenador_curso = 'Ana'").count() >= 1

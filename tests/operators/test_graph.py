@@ -5,7 +5,7 @@ from itertools import combinations, product
 from random import Random
 
 from coursemill.operators.graph import chain_ends, connected_components
-from coursemill.operators.similarity import close_pairs
+from coursemill.operators.similarity import close_pairs, spanning_links
 from tests.support import brute_force
 from tests.support.compare import assert_rows
 
@@ -67,3 +67,18 @@ def test_texts_among_themselves_give_each_pair_once(spark):
     found = close_pairs(_frame(spark, texts), block_rows=2)
     ordered = found.selectExpr("least(text, other)", "greatest(text, other)", "distance")
     assert_rows(ordered, _close(combinations(texts, 2)))
+
+
+def test_spanning_links_connect_exactly_what_all_close_pairs_connect(spark):
+    dice = Random(7)
+    texts = {*_similar_texts(7), *("".join(dice.choices("abcdef", k=8)) for _ in range(500))}
+    links = spanning_links(_frame(spark, sorted(texts))).where("text != other").collect()
+    expected = [pair[:2] for pair in _close(combinations(texts, 2))]
+    assert brute_force.components(list(map(tuple, links))) == brute_force.components(expected)
+
+
+def test_ten_thousand_numbered_names_need_about_as_many_links(spark):
+    names = spark.range(10_000).selectExpr("'coordenador ' || id")
+    links = list(map(tuple, spanning_links(names).collect()))
+    assert len(links) < 11_000
+    assert [len(group) for group in brute_force.components(links)] == [10_000]

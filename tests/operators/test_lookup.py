@@ -5,6 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from coursemill.operators import skew
 from coursemill.operators.latest import latest_per_key, latest_with_totals
 from coursemill.operators.lookup import RepeatedKeyError, enrich, require_unique
 from coursemill.operators.skew import (
@@ -13,6 +14,7 @@ from coursemill.operators.skew import (
     JoinSide,
     find_hot_keys,
     positioned,
+    thinned,
 )
 from coursemill.session import temporary_settings
 from coursemill.workspace import materialize
@@ -139,6 +141,23 @@ def test_spark_can_split_an_unsalted_join_between_two_aggregations(spark, skewed
     assert "skew=true" in physical_plan(totals)
 
 
+@pytest.mark.usefixtures("as_at_scale")
+def test_the_rows_that_leave_the_tasks_for_a_sample_do_not_grow(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_SAMPLE_ROWS", 1_000)
+    for size in (20_000, 200_000):
+        rows = materialize(spark.range(size).selectExpr("if(id % 3 = 0, 0, id) AS key"), "rows")
+        assert 850 < thinned([rows]).count() < 1_150
+        (hot,) = find_hot_keys(JoinSide(rows, ["key"]))
+        assert list(hot.parts.values()) == [pytest.approx(333, abs=60)]
+
+
+@pytest.mark.usefixtures("as_at_scale")
+@pytest.mark.parametrize(("even", "shuffles"), [(False, 4), (True, 2)])
+def test_an_even_join_reuses_the_shuffles_of_its_inputs(lookup, even, shuffles):
+    joined = enrich(lookup.groupBy("key").count(), lookup.groupBy("key").max(), ["key"], even=even)
+    assert physical_plan(joined).count("Exchange") == shuffles
+
+
 def test_a_lookup_with_a_repeated_key_is_refused_by_name(lookup):
     with pytest.raises(RepeatedKeyError, match="prices"):
         require_unique(lookup, ["key"], "prices")

@@ -18,8 +18,8 @@ def test_the_help_and_the_readme_list_every_job():
 
 def test_outputs_and_dates_must_be_given(capsys):
     with pytest.raises(SystemExit):
-        main(["course_dim_full_build", "--raw", "anywhere"])
-    assert "required: --output, --run-time" in capsys.readouterr().err
+        main(["course_dim_republish", "--raw", "anywhere"])
+    assert "required: --output, --first-day, --last-day" in capsys.readouterr().err
 
 
 @pytest.mark.usefixtures("spark")

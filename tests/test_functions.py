@@ -12,7 +12,7 @@ from coursemill.functions.keys import or_sentinel, published_key, surrogate_key
 from coursemill.functions.numbers import semesters, to_integer, to_number
 from coursemill.functions.text import blank_to_null, cleanse, fold_name, words
 from coursemill.functions.times import day_of, elapsed_seconds, parse_time, parse_time_leniently
-from coursemill.plans.learning.terms import respelt, subject_terms
+from coursemill.plans.learning.terms import name_terms, with_typos_corrected
 from tests.support.awkward import BAD_TIMES
 from tests.support.compare import records
 
@@ -96,11 +96,18 @@ def test_names_fold_to_plain_words(check):
     check(words("text"), {"Gestão - Pública": ["gestao", "publica"], None: []})
 
 
-def test_subject_terms_leave_out_degrees_and_correct_typos(check):
-    terms = subject_terms("text")
-    check(terms, {"Bachareldo em Física de Tecnologia": ["fisica", "tecnologia"], None: []})
-    expected = {"Fsica Rara": ["fisica"], "Músiac": ["musica"], "Arte Ante": ["arte"], "Aula": []}
-    check(respelt(terms, ["musica", "fisica", "arte"]), expected)
+def test_name_terms_leave_out_degrees_but_not_short_words(check):
+    expected = {"Bachareldo em Física de Tecnologia": ["fisica", "tecnologia"], None: []}
+    expected |= {"Física I": ["fisica", "i"], "Física II": ["fisica", "ii"]}
+    check(name_terms("text"), expected | {"Mestrado": ["mestrado"]})
+
+
+def test_typos_of_common_words_are_corrected_and_rare_words_stay(spark):
+    meant = {"fsica rara": "fisica rara", "musiac": "musica", "arte ante": "arte", "aula": "aula"}
+    common = {word: word for word in ("musica", "fisica", "arte")}
+    rows = [(name.split(), 10 if name in common else 1) for name in meant | common]
+    topics = with_typos_corrected(spark.createDataFrame(rows, ["terms", "count"])).collect()
+    assert {" ".join(row.terms): " ".join(row.topic) for row in topics} == meant | common
 
 
 def test_only_the_published_key_hides_a_missing_code(check):

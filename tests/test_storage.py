@@ -15,11 +15,12 @@ from coursemill.session import temporary_settings
 from coursemill.sinks import table as tables
 from coursemill.sinks.folders import EmptyReplacementError, publish_folder
 from coursemill.sinks.table import KeyedTable
+from coursemill.sources import scan
 from coursemill.sources.feeds import COURSES
 from coursemill.sources.landing import BY_DAY, land, read_batch
 from coursemill.sources.raw_zone import RawZone
 from coursemill.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, physical_plan
 from tests.support.zones import change, data_files, deliver
 
 VERSIONS = declare(key=TEXT, version=LONG)
@@ -39,11 +40,16 @@ def test_files_of_different_layouts_read_as_one_input(spark, tmp_path):
     assert_rows(rows.select("change_id", "curcod", "corcod"), [(1, "a", None), (2, "b", "7")])
 
 
-@pytest.mark.parametrize("column", ["espcod", "dt_atlz"])
-def test_an_absent_required_column_is_refused_but_a_null_one_is_not(spark, tmp_path, column):
+@pytest.mark.parametrize("few_files", [0, scan.FEW_FILES])
+@pytest.mark.parametrize(("column", "rows"), [("espcod", 1), ("dt_atlz", 1), ("espcod", 0)])
+def test_an_absent_required_column_is_refused_but_a_null_one_is_not(
+    spark, tmp_path, monkeypatch, few_files, column, rows
+):
+    monkeypatch.setattr(scan, "FEW_FILES", few_files)
     deliver(tmp_path, "specialities", [change(1, time=None)])
+    deliver(tmp_path, "specialities", [])
     assert read_feed(spark, str(tmp_path), "specialities").count() == 1
-    path = deliver(tmp_path, "specialities", [change(2, espcod="a")], without=[column])
+    path = deliver(tmp_path, "specialities", [change(2, espcod="a")] * rows, without=[column])
     with pytest.raises(MissingColumnError, match=f"{path}.* {column}"):
         read_feed(spark, str(tmp_path), "specialities")
 
@@ -115,6 +121,26 @@ def test_many_writes_are_folded_into_a_snapshot(spark, table, monkeypatch):
     assert len(table.obsolete_folders()) == 2
 
 
+def test_forty_small_writes_leave_the_snapshot_alone(spark, table, tmp_path):
+    table.upsert(spark.range(20_000).selectExpr("md5(string(id)) AS key", "0L AS version"))
+    for number in range(1, 41):
+        table.upsert(spark.sql(f"SELECT md5('{number % 25}') AS key, {number}L AS version"))
+    (snapshot,) = tmp_path.glob("*-snapshot")
+    assert not any(folder.endswith(snapshot.name) for folder in table.obsolete_folders())
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 16
+    assert table.read().count() == 20_000
+    assert_rows(table.read().where("version > 0").select("version"), zip(range(16, 41)))
+
+
+@pytest.mark.parametrize(("wanted", "is_pushed"), [(25, True), (600, False)])
+def test_an_indexed_table_hands_a_few_keys_to_the_reader(spark, tmp_path, wanted, is_pushed):
+    table = KeyedTable(spark, str(tmp_path), VERSIONS, ["key"], indexed=True)
+    table.upsert(spark.range(1_000).selectExpr("string(id) AS key", "id AS version"))
+    found = table.read(matching=spark.range(wanted).selectExpr("string(id) AS key"))
+    assert_rows(found.select("version"), zip(range(wanted)))
+    assert ("PushedFilters: [Or(" in physical_plan(found)) == is_pushed
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     assert stored.count() == 3
