@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.session import temporary_settings
 from coursemill.workspace import materialize
 
-# Any key beyond these holds under a thousandth of the rows, and is left to adaptive execution.
+# A key is hot from one row in so many on, so there are no more hot keys than that.
 HOT_KEYS = 1024
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -33,6 +33,19 @@ def private_name(label: str) -> str:
     return f"{label}_{uuid4().int}"
 
 
+def uniform_draw(seed: int, key: Column) -> Column:
+    """A multiple of 2 ** -53 in [0, 1) that depends on nothing but the seed and the key."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(1 << 53)
+
+
+def numbered_groups(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group rows by an integer column below ``count``, and deal the groups evenly to the tasks."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(count, max(configured, spark.sparkContext.defaultParallelism))
+    return rows.repartitionById(tasks, number).groupBy(number)
+
+
 def with_derived(
     rows: DataFrame, value: Column, derive: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
@@ -51,12 +64,11 @@ def with_summary(
     """Add columns that derive from the summary of each row's key, however skewed the keys are.
 
     ``summary`` has one row per ``key``, null included, and counts the key's rows in ``n_rows``.
-    ``derive`` gets that row as a struct, or null if there is none. The `HOT_KEYS` largest keys are
-    served by a broadcast, and their rows pass the join for all other keys dealt out by
-    ``spread_by``.
+    ``derive`` gets that row as a struct, or null if there is none. The `HOT_KEYS` are served by a
+    broadcast, and their rows pass the join for all other keys dealt out by ``spread_by``.
     """
     own, hot, cold = (private_name(label) for label in ("key", "hot", "cold"))
-    largest = summary.orderBy(F.desc("n_rows"), "key").limit(HOT_KEYS)
+    largest = summary.where(F.col("n_rows") * HOT_KEYS >= summary.agg(F.sum("n_rows")).scalar())
     served = rows.withColumn(own, key).join(
         F.broadcast(largest.select(F.struct("*").alias(hot))),
         F.col(own).eqNullSafe(F.col(hot)["key"]),

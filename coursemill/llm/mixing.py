@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursemill.llm.frames import store, with_summary
+from coursemill.llm.frames import store, uniform_draw, with_summary
 
 # `monotonically_increasing_id` keeps a row's place within its partition in so many low bits.
 _PLACE_BITS = 33
@@ -65,7 +65,7 @@ def mix_sources(
     if budget_share < 0 or max_epochs <= 0:
         raise ValueError("The budget must not be negative, and the epochs must be positive")
     source, own_id = F.col(source_column), F.col(id_column)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), own_id), 11) / float(1 << 53)
+    draw = uniform_draw(seed, own_id)
     size = F.greatest(size.cast("long"), F.lit(0))
     draws = documents.select(source.alias("key"), draw.alias("draw"), size.alias("size"))
     draws = store(draws, "draws")

@@ -8,9 +8,8 @@ against brute force on a sample of the queries.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from functools import partial
-from itertools import chain
 from math import ceil
 from typing import NamedTuple
 
@@ -19,11 +18,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from coursemill.llm.forest import Descent, Forest
-from coursemill.llm.frames import store
+from coursemill.llm.frames import numbered_groups, store
 
-_FOUND = "query_id long, vec_id long, score double, entries long"
+_FOUND = pa.schema(
+    {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "entries": pa.int64()}
+)
 
 
 class _Plan(NamedTuple):
@@ -127,7 +129,7 @@ def _ascend(entries: int, shard: _Shard, query: _Query, k: int) -> tuple[np.ndar
 def _visit_shards(
     rows: DataFrame, queries: DataFrame, plan: _Plan, blocks: int, search: _Search
 ) -> DataFrame:
-    """Run one task per shard and block of queries, and rank what they find."""
+    """Search each cell, which pairs a shard with a block of queries, and rank what is found."""
 
     def own(parts: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
@@ -140,19 +142,16 @@ def _visit_shards(
     cells = indexed.withColumn("block", every(blocks)).unionByName(
         asking.withColumn("shard", every(plan.shards))
     )
-    dealt = cells.repartitionById(plan.shards * blocks, F.col("shard") * blocks + F.col("block"))
-    found = dealt.mapInArrow(partial(_search_cell, plan, search), _FOUND)
+    cells = cells.withColumn("cell", F.col("shard") * blocks + F.col("block"))
+    found = numbered_groups(cells, "cell", plan.shards * blocks).applyInArrow(
+        lambda cell: _search_cell(plan, search, cell), from_arrow_schema(_FOUND)
+    )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= plan.k)
 
 
-def _search_cell(
-    plan: _Plan, search: _Search, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    batches = iter(batches)
-    if (first := next(batches, None)) is None:
-        return
-    cell = pa.Table.from_batches(chain([first], batches)).sort_by("id")
+def _search_cell(plan: _Plan, search: _Search, cell: pa.Table) -> pa.Table:
+    cell, found = cell.sort_by("id"), []
     lengths = pc.list_value_length(cell["vector"]).to_numpy()
     is_query = cell["is_query"].to_numpy()
     for length in np.intersect1d(lengths[is_query], lengths[~is_query]):
@@ -160,15 +159,11 @@ def _search_cell(
         query_ids, queries = _as_matrix(cell.filter((lengths == length) & is_query))
         shard = _Shard(ids, vectors, Forest(vectors, plan.trees, plan.seed))
         asked = map(_Query, query_ids, queries, shard.forest.descend(queries))
-        rows, scores, entries = zip(*(search(shard, query, plan.k) for query in asked))
-        yield pa.record_batch(
-            {
-                "query_id": np.repeat(query_ids, [len(part) for part in rows]),
-                "vec_id": ids[np.concatenate(rows)],
-                "score": np.concatenate(scores),
-                "entries": np.concatenate(entries),
-            }
-        )
+        answers = [search(shard, query, plan.k) for query in asked]
+        rows, scores, entries = map(np.concatenate, zip(*answers))
+        askers = np.repeat(query_ids, [len(answer[0]) for answer in answers])
+        found.append(pa.record_batch([askers, ids[rows], scores, entries], _FOUND))
+    return pa.Table.from_batches(found, _FOUND)
 
 
 def _as_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
