@@ -31,31 +31,34 @@ class SparseRows(NamedTuple):
 
 
 class BlockMaxIndex:
-    """An inverted index whose postings are grouped in cells, one per term and block of rows."""
+    """An inverted index whose postings are grouped in cells, one per term and block that has it."""
 
     def __init__(self, vectors: SparseRows, n_terms: int, block_rows: int = 128) -> None:
-        rows = owners(np.diff(vectors.bounds))
         self.block_rows = block_rows
-        self.n_blocks = -(-(len(vectors.bounds) - 1) // block_rows)
-        cells = vectors.terms * self.n_blocks + rows // block_rows
-        by_cell = np.argsort(cells, kind="stable")
-        self.cell_bounds = offsets(np.bincount(cells, minlength=n_terms * self.n_blocks))
-        self.slots = rows[by_cell] % block_rows
-        self.weights = vectors.weights[by_cell]
-        self.maxima = np.zeros((n_terms, self.n_blocks))
-        np.maximum.at(self.maxima.reshape(-1), cells, vectors.weights)
+        self.n_blocks = max(1, -(-(len(vectors.bounds) - 1) // block_rows))
+        by_term = np.argsort(vectors.terms, kind="stable")
+        blocks, self.slots = np.divmod(owners(np.diff(vectors.bounds))[by_term], block_rows)
+        self.weights = vectors.weights[by_term]
+        cell_of = vectors.terms[by_term] * self.n_blocks + blocks
+        cells, starts = np.unique(cell_of, return_index=True)
+        cell_terms, self.cell_blocks = np.divmod(cells, self.n_blocks)
+        self.term_bounds = offsets(np.bincount(cell_terms, minlength=n_terms))
+        self.cell_bounds = np.append(starts, len(cell_of))
+        self.maxima = np.maximum.reduceat(self.weights, starts)
 
     def nearest(
         self, terms: np.ndarray, weights: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` rows with the largest positive products, and those; ties go to earlier rows."""
-        ceilings = weights @ self.maxima[terms]
+        cells, lengths = _members(self.term_bounds, terms)
+        weights = np.repeat(weights, lengths)
+        ceilings = np.bincount(self.cell_blocks[cells], weights * self.maxima[cells])
         pending = np.argsort(-ceilings, kind="stable")[: np.count_nonzero(ceilings)]
         rows, products = np.zeros(0, np.int64), np.zeros(0)
         at_once, entry_bar = 4, 0.0
         while len(pending):
             blocks, pending = pending[:at_once], pending[at_once:]
-            scores = self._score(terms, weights, blocks)
+            scores = self._score(cells, weights, blocks)
             block, slot = np.nonzero((scores >= entry_bar) & (scores > 0))
             rows = np.concatenate([rows, blocks[block] * self.block_rows + slot])
             products = np.concatenate([products, scores[block, slot]])
@@ -67,14 +70,20 @@ class BlockMaxIndex:
             at_once *= 4
         return rows, products
 
-    def _score(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    def _score(self, cells: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
         """The exact products with all rows of some blocks, one line per block."""
-        cells = (blocks[:, None] + terms * self.n_blocks).ravel()
-        starts = self.cell_bounds[cells]
-        lengths = self.cell_bounds[cells + 1] - starts
-        postings = ranges(starts, lengths)
-        line = owners(lengths.reshape(len(blocks), -1).sum(axis=1))
-        parts = self.weights[postings] * np.repeat(np.tile(weights, len(blocks)), lengths)
-        places = line * self.block_rows + self.slots[postings]
+        line_of = np.full(self.n_blocks, -1)
+        line_of[blocks] = np.arange(len(blocks))
+        lines = line_of[self.cell_blocks[cells]]
+        opened = lines >= 0
+        postings, lengths = _members(self.cell_bounds, cells[opened])
+        parts = self.weights[postings] * np.repeat(weights[opened], lengths)
+        places = np.repeat(lines[opened], lengths) * self.block_rows + self.slots[postings]
         scores = np.bincount(places, parts, len(blocks) * self.block_rows)
         return scores.round(_DECIMALS).reshape(len(blocks), -1)
+
+
+def _members(bounds: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions that some runs cover, and how many each has."""
+    lengths = bounds[runs + 1] - bounds[runs]
+    return ranges(bounds[runs], lengths), lengths

@@ -4,23 +4,34 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.llm.frames import store
+from coursemill.llm.frames import store, uniform_draw
+
+
+class SampleSize(NamedTuple):
+    """How many texts of each label a classifier learns from at most, and how many bytes of them."""
+
+    texts: int = 8_000
+    bytes: int = 64 << 20
 
 
 class Examples(NamedTuple):
-    """Distinct texts (``id``, ``text``, ``label``), and the share of label 1 before sampling."""
+    """Distinct texts, their number per label, and the share of label 1 before sampling.
+
+    The ``rows`` have ``id``, ``text``, ``label`` and ``lot``, a seeded hash of the latter two.
+    """
 
     rows: DataFrame
+    counts: tuple[int, ...]
     positive_share: float
 
 
-def sample_examples(
-    texts: DataFrame, labels: DataFrame, max_per_class: int, seed: int = 0
-) -> Examples:
-    """Draw at most ``max_per_class`` of the ``texts`` (id, text) for each of ``labels`` (id, 0/1).
+def sample_examples(texts: DataFrame, labels: DataFrame, size: SampleSize, seed: int) -> Examples:
+    """Draw some of the ``texts`` (id, text) for each of the two ``labels`` (id, 0 or 1).
 
     Ids are drawn by hash before any text is read, so only the sample's texts are shuffled. Labels
     other than 0 and 1, null ids, ids with both labels and labels without a text row are ignored.
@@ -31,16 +42,32 @@ def sample_examples(
     per_id = labels.where(label.isin(0, 1)).groupBy("id").agg(F.avg(label).alias("label"))
     agreed = per_id.where(label.isin(0, 1)).withColumn("label", label.cast("int"))
     labelled = store(agreed.join(texts.select("id").distinct(), "id"), "labelled")
-
-    def draw(rows: DataFrame) -> DataFrame:
-        lot = F.xxhash64(F.lit(seed), *rows.columns)
-        zeros, ones = (rows.where(label == n).orderBy(lot).limit(max_per_class) for n in (0, 1))
-        return F.broadcast(zeros.union(ones))
+    zeros, ones = labelled.agg(F.count_if(label == 0), F.count_if(label == 1)).first()
+    # Tasks offer about twice the ids that are needed, however many labels there are.
+    is_offered = F.col("lot") * F.when(label == 1, ones).otherwise(zeros) < 2 * size.texts + 50
+    offered = labelled.withColumn("lot", uniform_draw(seed, F.col("id"))).where(is_offered)
+    ids = _first_lots(offered, size.texts)
 
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    distinct = texts.join(draw(labelled), "id").groupBy(text, "label").agg(F.min("id").alias("id"))
-    distinct = store(distinct.withColumn("text_hash", F.xxhash64("text")), "examples")
-    # An id can come with several texts, so the bound is applied once more.
-    rows = distinct.join(draw(distinct.select("text_hash", "label")), ["text_hash", "label"])
-    (share,) = labelled.agg(F.avg("label")).first()
-    return Examples(rows.select("id", "text", "label"), 0.5 if share is None else share)
+    drawn = texts.join(F.broadcast(ids), "id").groupBy(text, "label").agg(F.min("id").alias("id"))
+    measures = {"lot": F.xxhash64(F.lit(seed), "text", "label"), "bytes": F.octet_length("text")}
+    drawn = store(drawn.withColumns(measures).where(F.col("bytes") <= size.bytes), "examples")
+    return Examples(*_within(drawn, size), ones / (zeros + ones) if zeros + ones else 0.5)
+
+
+def _first_lots(rows: DataFrame, count: int) -> DataFrame:
+    zeros, ones = (rows.where(F.col("label") == n).orderBy("lot").limit(count) for n in (0, 1))
+    return zeros.union(ones)
+
+
+def _within(drawn: DataFrame, size: SampleSize) -> tuple[DataFrame, tuple[int, ...]]:
+    """Each label's first texts that keep both bounds. An id may have brought several texts."""
+    lots = _first_lots(drawn.select("label", "lot", "bytes"), size.texts).toArrow().sort_by("lot")
+    is_taken, counts = F.lit(False), []
+    for label in (0, 1):
+        own = lots.filter(pc.equal(lots["label"], label))
+        taken = own["lot"].to_numpy()[np.cumsum(own["bytes"].to_numpy()) <= size.bytes]
+        counts.append(len(taken))
+        if len(taken):
+            is_taken |= (F.col("label") == label) & (F.col("lot") <= int(taken[-1]))
+    return drawn.where(is_taken).select("id", "text", "label", "lot"), tuple(counts)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from coursemill.llm.arrays import offsets
 from coursemill.llm.calibration import class_weights, fit_temperature, sigmoid
-from coursemill.llm.examples import sample_examples
+from coursemill.llm.examples import SampleSize, sample_examples
 from coursemill.llm.network import Network, constant_network, train_network
 from coursemill.llm.random_indexing import POOLED_PARTS, learn_context_vectors, pool
 from coursemill.llm.words import map_texts
@@ -42,7 +42,7 @@ def fit_quality(
     documents: DataFrame,
     labels: DataFrame,
     *,
-    max_examples_per_class: int = 10_000,
+    sample_size: SampleSize = SampleSize(texts=10_000),
     hidden_units: int = 32,
     seed: int = 0,
     id_column: str = "doc_id",
@@ -50,14 +50,14 @@ def fit_quality(
 ) -> QualityModel:
     """Learn word vectors from all documents, and a network from ``labels`` (id, 1 if good, else 0).
 
-    The network and its temperature see at most ``max_examples_per_class`` texts of each label. See
+    The network and its temperature see no more of each label than ``sample_size``. See
     `sample_examples` for odd labels. With examples of one label only, every text gets that label as
     its score, and without any, 0.5.
     """
     text = F.col(text_column).cast("string").alias("text")
     texts = documents.select(F.col(id_column).alias("id"), text)
     context_vectors = learn_context_vectors(texts)
-    examples = sample_examples(texts, labels, max_examples_per_class, seed)
+    examples = sample_examples(texts, labels, sample_size, seed)
     features, truth = _pooled_examples(examples.rows, context_vectors)
     if len(np.unique(truth)) < 2:
         logit = 0.0 if not len(truth) else np.inf if truth[0] else -np.inf
@@ -90,8 +90,7 @@ def _pooled_examples(examples: DataFrame, context_vectors: np.ndarray) -> tuple[
         return pa.ListArray.from_arrays(bounds, pool(context_vectors, texts).ravel())
 
     vector = map_texts(F.col("text"), pooled, "array<float>").alias("vector")
-    place = F.xxhash64("text", "label").alias("place")
-    table = examples.select(place, "label", vector).toArrow().sort_by("place")
+    table = examples.select("lot", "label", vector).toArrow().sort_by("lot")
     features = table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, _WIDTH)
     return features.astype(np.float64), table["label"].to_numpy()
 

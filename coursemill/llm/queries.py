@@ -18,9 +18,9 @@ from coursemill.llm.licences import scan_licences
 from coursemill.llm.main_text import extract_main_text
 from coursemill.llm.mixing import mix_sources, repeating_weights, word_count
 from coursemill.llm.neighbours import nearest_neighbours
-from coursemill.llm.quality import fit_quality, quality_of
+from coursemill.llm.quality import QualityModel, fit_quality, quality_of
 from coursemill.llm.simhash import near_duplicate_groups
-from coursemill.llm.toxicity import fit_toxicity, toxicity_of
+from coursemill.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_of
 from coursemill.llm.warc import read_archives, write_archives
 from coursemill.workspace import scratch_path
 
@@ -59,19 +59,29 @@ def language_model_scores(spark: SparkSession, corpus: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *figures)
 
 
+def toxicity_model(spark: SparkSession, corpus: str) -> ToxicityModel:
+    """Learn toxicity from three quarters of the corpus's labelled documents."""
+    labels = TOXICITY_HOLD_OUT.training_labels(spark, corpus, "toxic")
+    return fit_toxicity(read_table(spark, corpus, "documents"), labels)
+
+
 def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
     """Give every document its probability of being toxic, with the words and examples behind it."""
-    documents = read_table(spark, corpus, "documents")
-    model = fit_toxicity(documents, TOXICITY_HOLD_OUT.training_labels(spark, corpus, "toxic"))
+    documents, model = read_table(spark, corpus, "documents"), toxicity_model(spark, corpus)
     judged = documents.select("doc_id", toxicity_of(F.col("text"), model).alias("toxicity"))
     verdict = _verdict(TOXICITY_HOLD_OUT, F.col("toxicity.score"))
     return judged.select(*verdict, "toxicity.cues", "toxicity.examples")
 
 
+def quality_model(spark: SparkSession, corpus: str) -> QualityModel:
+    """Learn quality from four fifths of the corpus's labelled documents."""
+    labels = QUALITY_HOLD_OUT.training_labels(spark, corpus, "quality")
+    return fit_quality(read_table(spark, corpus, "documents"), labels)
+
+
 def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
     """Give every document its probability of being of good quality."""
-    documents = read_table(spark, corpus, "documents")
-    model = fit_quality(documents, QUALITY_HOLD_OUT.training_labels(spark, corpus, "quality"))
+    documents, model = read_table(spark, corpus, "documents"), quality_model(spark, corpus)
     judged = documents.select("doc_id", quality_of(F.col("text"), model).alias("quality"))
     return judged.select(*_verdict(QUALITY_HOLD_OUT, F.col("quality")))
 

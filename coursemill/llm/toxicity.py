@@ -2,8 +2,9 @@
 
 Toxic words are a tiny part of a toxic text, so over all words a text's nearest examples share its
 language and topic but not its label. The vocabulary is therefore selected first (Yang and Pedersen,
-"A comparative study on feature selection in text categorization", 1997): every word that the
-examples tie to toxicity is a term of its own, and all other words count as one more term.
+"A comparative study on feature selection in text categorization", 1997): every word or stem that
+the examples tie to toxicity is a cue. A word counts as the strongest cue among its forms, which
+unites the inflections of an insult, and all other words count as one more term.
 """
 
 from __future__ import annotations
@@ -21,9 +22,12 @@ from pyspark.sql import functions as F
 from coursemill.llm.arrays import offsets, owners, ranges
 from coursemill.llm.block_max import BlockMaxIndex, SparseRows
 from coursemill.llm.calibration import class_weights, fit_logistic, sigmoid
-from coursemill.llm.examples import sample_examples
+from coursemill.llm.examples import Examples, SampleSize, sample_examples
 from coursemill.llm.words import Words, encode_words, filled_pieces, map_texts, sliced
 
+# The lengths at which a word is cut to a stem.
+STEM_LETTERS = range(4, 9)
+
 # Keeps the vote of an example at distance 0 finite.
 _DISTANCE_FLOOR = 0.05
 
@@ -52,36 +56,35 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     *,
-    max_examples_per_class: int = 8_000,
-    max_cues: int = 4_096,
+    sample_size: SampleSize = SampleSize(),
     min_evidence: float = 10.83,
     min_lift: float = 4.0,
     neighbours: int = 25,
+    seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
     """Index a sample of the documents that ``labels`` (id, 1 if toxic or else 0) covers.
 
-    A word is a cue if toxic examples have it ``min_lift`` times as often as others, with a
-    likelihood-ratio statistic of ``min_evidence`` (by default p < 0.001). The model's size is
-    bounded by ``max_examples_per_class`` and by ``max_cues``, the strongest cues. Document
-    frequencies cover all documents. Votes are calibrated on each example's other neighbours.
+    A word or stem is a cue if toxic examples have it ``min_lift`` times as often as others, with a
+    likelihood-ratio statistic of ``min_evidence`` (by default p < 0.001). Cues and postings come
+    from the words of the sample, so ``sample_size`` bounds the model. Document frequencies cover
+    all documents. Votes are calibrated on each example's other neighbours.
 
     See `sample_examples` for odd labels. Without toxic examples every text scores 0, and with only
     toxic ones 1.
     """
     texts = documents.select(id_column, _readable(F.col(text_column))).toDF("id", "text")
-    examples = sample_examples(texts, labels, max_examples_per_class)
-    cues = _select_cues(examples.rows, max_cues, min_evidence, min_lift)
+    examples = sample_examples(texts, labels, sample_size, seed)
+    cues = _select_cues(examples, min_evidence, min_lift)
     idf = _inverse_frequencies(texts, cues)
     vector = map_texts(
         F.col("text"), partial(_vector_lists, cues, idf), "array<struct<term long, weight double>>"
     )
-    place = F.xxhash64("id", "text").alias("place")
-    table = examples.rows.select("id", "label", place, vector.alias("vector")).toArrow()
+    table = examples.rows.select("id", "label", "lot", vector.alias("vector")).toArrow()
     # Examples with equally many terms have similar weights, which keeps block maxima tight.
     table = table.append_column("terms", pc.list_value_length(table["vector"]))
-    table = table.sort_by([("terms", "ascending"), ("place", "ascending")])
+    table = table.sort_by([("terms", "ascending"), ("lot", "ascending")])
     entries = table["vector"].combine_chunks().flatten()
     vectors = SparseRows(
         offsets(table["terms"].to_numpy()), *(part.to_numpy() for part in entries.flatten())
@@ -101,8 +104,9 @@ def fit_toxicity(
 def toxicity_of(text: Column, model: ToxicityModel, evidence: int = 3) -> Column:
     """A struct of the probability that a text is toxic (``score``), its ``cues`` and ``examples``.
 
-    The latter lists the ``id``, ``label`` and ``cosine`` of the ``evidence`` nearest voters.
-    Equally near examples rank by their place in the index, which is the same in every run.
+    The former are the text's distinct words that count as cues, sorted. The latter are the
+    ``evidence`` nearest voters, each with ``id``, ``label`` and ``cosine``. Equally near ones rank
+    by their place in the index, which is the same in every run.
 
     It depends on the text alone, so other columns may hold anything under any name, repeated rows
     get equal results, and no rows give no rows. Null and empty texts have no neighbours and get the
@@ -129,21 +133,30 @@ def _plain_words(texts: pa.Array) -> Words:
     return Words(plain.dictionary, ids, np.diff(offsets(per_word)[offsets(spelled.lengths)]))
 
 
-def _select_cues(examples: DataFrame, limit: int, min_evidence: float, min_lift: float) -> pa.Array:
-    sizes = dict(examples.groupBy("label").count().collect())
-    if len(sizes) < 2:
+def _forms(words: pa.Array) -> pa.Array:
+    """All the words, followed for each of the `STEM_LETTERS` by all their stems."""
+    cut = (pc.utf8_slice_codeunits(words, 0, letters) for letters in STEM_LETTERS)
+    star, nothing = (pa.scalar(mark, words.type) for mark in ("*", ""))
+    return pa.concat_arrays([words, *(pc.binary_join_element_wise(s, star, nothing) for s in cut)])
+
+
+def _select_cues(examples: Examples, min_evidence: float, min_lift: float) -> pa.Array:
+    """All cues, the strongest first. Of equally strong ones, shorter stems go first, words last."""
+    n_clean, n_toxic = examples.counts
+    if not (n_clean and n_toxic):
         return pa.array([], pa.string())
-    per_slice = examples.mapInArrow(_count_by_label, "word string, clean long, toxic long")
-    counts = per_slice.groupBy("word").sum().toDF(*per_slice.columns)
+    per_slice = examples.rows.mapInArrow(_count_by_label, "form string, clean long, toxic long")
+    counts = per_slice.groupBy("form").sum().toDF(*per_slice.columns)
     clean, toxic = F.col("clean"), F.col("toxic")
     evidence = 2 * (
-        _log_likelihood(toxic, sizes[1])
-        + _log_likelihood(clean, sizes[0])
-        - _log_likelihood(toxic + clean, sizes[0] + sizes[1])
+        _log_likelihood(toxic, n_toxic)
+        + _log_likelihood(clean, n_clean)
+        - _log_likelihood(toxic + clean, n_toxic + n_clean)
     )
-    is_cue = (toxic / sizes[1] >= min_lift * clean / sizes[0]) & (evidence >= min_evidence)
-    strongest = counts.where(is_cue).orderBy(evidence.desc(), "word").limit(limit)
-    return pa.array([row.word for row in strongest.collect()], pa.string())
+    is_cue = (toxic / n_toxic >= min_lift * clean / n_clean) & (evidence >= min_evidence)
+    order = {"weakness": -evidence, "is_word": ~F.col("form").endswith("*"), "form": F.col("form")}
+    cues = counts.where(is_cue).withColumns(order).select(*order).toArrow()
+    return cues.sort_by([(name, "ascending") for name in order])["form"].combine_chunks()
 
 
 def _log_likelihood(hits: Column, trials: int) -> Column:
@@ -153,13 +166,15 @@ def _log_likelihood(hits: Column, trials: int) -> Column:
 
 
 def _count_by_label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many clean and toxic texts of a slice each form occurs."""
     for batch in sliced(batches):
         words = _plain_words(batch["text"])
-        size = len(words.vocabulary)
-        rows, ids, _ = _tally(words.lengths, words.ids, size)
-        counts = np.bincount(2 * ids + batch["label"].to_numpy()[rows], minlength=2 * size)
-        clean, toxic = counts.reshape(-1, 2).T
-        yield pa.record_batch({"word": words.vocabulary, "clean": clean, "toxic": toxic})
+        forms = _forms(words.vocabulary).dictionary_encode()
+        forms_of, size = forms.indices.to_numpy().reshape(1 + len(STEM_LETTERS), -1), len(forms)
+        rows, ids, _ = _tally(words.lengths * len(forms_of), forms_of.T[words.ids].ravel(), size)
+        cells = 2 * ids + batch["label"].to_numpy()[rows]
+        clean, toxic = np.bincount(cells, minlength=2 * len(forms.dictionary)).reshape(-1, 2).T
+        yield pa.record_batch({"form": forms.dictionary, "clean": clean, "toxic": toxic})
 
 
 def _tally(lengths: np.ndarray, ids: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
@@ -168,17 +183,18 @@ def _tally(lengths: np.ndarray, ids: np.ndarray, size: int) -> tuple[np.ndarray,
     return *np.divmod(pairs, max(size, 1)), counts
 
 
-def _term_counts(cues: pa.Array, texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """The `_tally` of terms: the cues by their number, and then the term for all other words."""
+def _with_terms(cues: pa.Array, texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The texts' words, and for each the number of its strongest cue, or the one after the last."""
     words = _plain_words(texts)
-    term_of = pc.index_in(words.vocabulary, cues).fill_null(len(cues)).to_numpy()
-    return _tally(words.lengths, term_of[words.ids], len(cues) + 1)
+    ranks = pc.index_in(_forms(words.vocabulary), cues).fill_null(len(cues)).to_numpy()
+    return words, ranks.reshape(1 + len(STEM_LETTERS), -1).min(axis=0)[words.ids]
 
 
 def _inverse_frequencies(texts: DataFrame, cues: pa.Array) -> np.ndarray:
     def list_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            yield pa.record_batch({"term": _term_counts(cues, batch["text"])[1]})
+            words, terms = _with_terms(cues, batch["text"])
+            yield pa.record_batch({"term": _tally(words.lengths, terms, len(cues) + 1)[1]})
 
     frequencies = np.zeros(len(cues) + 1)
     terms = texts.select("text").mapInArrow(list_terms, "term long")
@@ -187,16 +203,16 @@ def _inverse_frequencies(texts: DataFrame, cues: pa.Array) -> np.ndarray:
     return 1 + np.log((1 + texts.count()) / (1 + frequencies))
 
 
-def _vectors(cues: pa.Array, idf: np.ndarray, texts: pa.Array) -> SparseRows:
+def _vectors(idf: np.ndarray, words: Words, terms: np.ndarray) -> SparseRows:
     """Unit vectors of (1 + ln tf) idf."""
-    rows, terms, counts = _term_counts(cues, texts)
+    rows, terms, counts = _tally(words.lengths, terms, len(idf))
     weights = (1 + np.log(counts)) * idf[terms]
     weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
-    return SparseRows(offsets(np.bincount(rows, minlength=len(texts))), terms, weights)
+    return SparseRows(offsets(np.bincount(rows, minlength=len(words.lengths))), terms, weights)
 
 
 def _vector_lists(cues: pa.Array, idf: np.ndarray, texts: pa.Array) -> pa.Array:
-    vectors = _vectors(cues, idf, texts)
+    vectors = _vectors(idf, *_with_terms(cues, texts))
     entries = pa.StructArray.from_arrays([vectors.terms, vectors.weights], ["term", "weight"])
     return pa.ListArray.from_arrays(vectors.bounds, entries)
 
@@ -227,21 +243,29 @@ def _calibrated(model: ToxicityModel, vectors: SparseRows, toxic_share: float) -
 
 
 def _judge(model: ToxicityModel, evidence: int, texts: pa.Array) -> pa.Array:
-    vectors = _vectors(model.cues, model.idf, texts)
-    found = _search(model.index, vectors, model.neighbours)
+    words, terms = _with_terms(model.cues, texts)
+    found = _search(model.index, _vectors(model.idf, words, terms), model.neighbours)
     votes = np.array([model.vote(*voters) for voters in found])
     rows, cosines = (np.concatenate([part[:evidence] for part in side]) for side in zip(*found))
     shown = pa.StructArray.from_arrays(
         [model.example_ids.take(rows), model.labels[rows], cosines], ["id", "label", "cosine"]
     )
     shown_bounds = offsets(np.array([min(len(voters), evidence) for voters, _ in found]))
-    is_cue = vectors.terms < len(model.cues)
-    cues = model.cues.take(vectors.terms[is_cue])
     return pa.StructArray.from_arrays(
         [
             sigmoid(model.slope * votes + model.intercept),
-            pa.ListArray.from_arrays(offsets(is_cue)[vectors.bounds], cues),
+            _distinct_words(words, terms < len(model.cues)),
             pa.ListArray.from_arrays(shown_bounds, shown),
         ],
         ["score", "cues", "examples"],
     )
+
+
+def _distinct_words(words: Words, wanted: np.ndarray) -> pa.Array:
+    """For each text, the sorted list of its wanted words."""
+    lengths = np.diff(offsets(wanted)[offsets(words.lengths)])
+    chosen = words.vocabulary.take(words.ids[wanted])
+    ordered = chosen.unique().sort()
+    rows, places, _ = _tally(lengths, pc.index_in(chosen, ordered).to_numpy(), len(ordered))
+    bounds = offsets(np.bincount(rows, minlength=len(lengths)))
+    return pa.ListArray.from_arrays(bounds, ordered.take(places))

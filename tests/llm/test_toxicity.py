@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from coursemill.llm.arrays import offsets
 from coursemill.llm.block_max import BlockMaxIndex, SparseRows
-from coursemill.llm.toxicity import fit_toxicity, toxicity_of
+from coursemill.llm.toxicity import STEM_LETTERS, fit_toxicity, toxicity_of
 from tests.llm.support import INSULTS, ODD_TEXTS, frame, insulting, prose, with_extras, words_of
 
 LABELS = "doc_id long, toxic int"
@@ -72,11 +72,20 @@ def test_unseen_texts_are_told_apart_with_evidence(spark, model):
             assert all(example.label == 1 and example.id % 5 == 0 for example in verdict.examples)
 
 
+def test_unseen_inflections_of_an_insult_are_caught_by_their_stem(spark, model):
+    (verdict,) = judge(spark, [(1, f"{prose(Random(3), 60)} Blorgs, ökelpöken grumply")], model)
+    assert verdict.score > 0.9 and verdict.cues == ["blorgs", "grumply", "ökelpöken"]
+
+
 def test_cosines_are_those_of_tf_idf_over_the_whole_corpus(spark, model):
-    cues = set(model.cues.to_pylist())
+    ranks = {cue: rank for rank, cue in enumerate(model.cues.to_pylist())}
+
+    def strongest_cue(word):
+        forms = [word, *(f"{word[:letters]}*" for letters in STEM_LETTERS)]
+        return min(ranks.get(form, len(ranks)) for form in forms)
 
     def terms(text):
-        return Counter(word in cues and word for word in words_of((text or "").lower(), r"\w+"))
+        return Counter(map(strongest_cue, words_of((text or "").lower(), r"\w+")))
 
     frequency = Counter(term for _, text in CORPUS for term in terms(text))
 
