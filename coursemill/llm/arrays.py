@@ -3,8 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
+PACKED_RUN = "struct<width byte, bytes binary>"
+
+# The least values that need 2, 3, ..., 8 bytes.
+_WIDER_FROM = np.array([1 << 8 * width for width in range(1, 8)], np.uint64)
+
 
 def offsets(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs begins, followed by where the last one ends."""
@@ -22,6 +29,12 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
 
 
+def joined(pieces: pa.Array, separator: bytes = b" ") -> bytes:
+    """Strings in UTF-8 or binary values, with a separator between them."""
+    together = pa.LargeListArray.from_arrays([0, len(pieces)], pieces.cast(pa.large_binary()))
+    return pc.binary_join(together, pa.scalar(separator, pa.large_binary()))[0].as_py()
+
+
 def pack(values: np.ndarray) -> bytes:
     """Compress non-negative integers; bytes of equal significance are put side by side first."""
     width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
@@ -47,3 +60,29 @@ def unpack_signed(packed: bytes) -> np.ndarray:
     """The integers that `pack_signed` was given."""
     folded = unpack(packed).view(np.int64)
     return (folded >> 1) ^ -(folded & 1)
+
+
+def pack_runs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One `PACKED_RUN` per non-empty run of non-negative integers, as wide as its greatest needs.
+
+    Unlike `pack`, it costs next to nothing per run, so runs may be as short as one value.
+    """
+    values, lengths = values.astype("<u8"), np.diff(bounds)
+    widths = 1 + _WIDER_FROM.searchsorted(np.maximum.reduceat(values, bounds[:-1]), "right")
+    kept = values.view(np.uint8)[_low_bytes(widths, lengths)]
+    buffers = [None, pa.py_buffer(offsets(widths * lengths).astype(np.int32)), pa.py_buffer(kept)]
+    packed = pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+    return pa.StructArray.from_arrays([widths.astype(np.int8), packed], ["width", "bytes"])
+
+
+def unpack_runs(runs: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The unsigned 64-bit integers of any rows that `pack_runs` has made, and the rows' bounds."""
+    widths, packed = runs.combine_chunks().flatten()
+    lengths = pc.binary_length(packed).to_numpy() // widths.to_numpy()
+    values = np.zeros(8 * lengths.sum(), np.uint8)
+    values[_low_bytes(widths.to_numpy(), lengths)] = np.frombuffer(joined(packed, b""), np.uint8)
+    return values.view("<u8"), offsets(lengths)
+
+
+def _low_bytes(widths: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.repeat(np.arange(8) < widths[:, None], lengths, axis=0).ravel()

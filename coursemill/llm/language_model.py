@@ -9,14 +9,15 @@ The model is never pruned, so it grows with the corpus and fits no single machin
 3. Each block compiles the answers into the part of the automaton that its texts can reach, and
    traverses it once.
 
-N-grams are told apart by 64-bit hashes, and travel as compressed arrays rather than as rows.
+N-grams are told apart by 64-bit hashes. All that one block has for one shard travel in one row,
+and no Python code runs per row, so the work stays linear even if such a row holds a single n-gram.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import islice, pairwise
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +27,17 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.llm.arrays import offsets, pack, unpack
+from coursemill.llm.arrays import PACKED_RUN, joined, offsets, pack, pack_runs, unpack, unpack_runs
 from coursemill.llm.automaton import END, TokenStream, build_automaton
-from coursemill.llm.frames import store
-from coursemill.llm.words import encode_words, hash_words, join_words, sliced
+from coursemill.llm.frames import numbered_groups, store
+from coursemill.llm.words import encode_words, hash_words, sliced
 
 _BLOCK = (
     "block long, ids array<{id}>, training array<boolean>, vocabulary binary, labels binary,"
     " tokens long, train_tokens long"
 )
-_QUESTION = "shard int, block long, hash_steps binary, counts binary"
-_ANSWER = "block long, shard int, counts binary, distinct_seen long"
+_QUESTION = f"shard int, block long, first_hash long, hash_steps {PACKED_RUN}, counts {PACKED_RUN}"
+_ANSWER = f"block long, shard int, counts {PACKED_RUN}, distinct_seen long"
 _SCORE = (
     "id {id}, training boolean, n_tokens long, n_known long, train_tokens long,"
     " base_score double, score double"
@@ -99,7 +100,7 @@ def _corpus_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     """For each block and shard, the training counts of the block's n-grams of one order."""
     streams = blocks.select("block", "training", "vocabulary", "labels")
     questions = streams.mapInArrow(partial(_ask_shards, order, shards), _QUESTION)
-    answers = questions.repartitionById(shards, "shard").mapInArrow(_answer_blocks, _ANSWER)
+    answers = numbered_groups(questions, "shard", shards).applyInArrow(_answer_blocks, _ANSWER)
     return store(answers, f"counts-{order}").withColumn("order", F.lit(order))
 
 
@@ -117,7 +118,7 @@ def _encode_blocks(block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Itera
                 "block": [TaskContext.get().partitionId() << 32 | number],
                 "ids": pa.ListArray.from_arrays([0, len(batch)], batch["id"]),
                 "training": pa.ListArray.from_arrays([0, len(batch)], batch["training"]),
-                "vocabulary": [zstandard.compress(join_words(words.vocabulary.take(by_frequency)))],
+                "vocabulary": [zstandard.compress(joined(words.vocabulary.take(by_frequency)))],
                 "labels": [pack(labels)],
                 "tokens": [len(labels)],
                 "train_tokens": [int((words.lengths[training] + 1).sum())],
@@ -144,38 +145,34 @@ def _ask_shards(
         distinct, counts = np.unique(hashes, return_counts=True)
         counts -= np.bincount(np.searchsorted(distinct, np.sort(held_out)), minlength=len(counts))
         owner = (distinct >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-        bounds = [0, *(np.flatnonzero(np.diff(owner)) + 1), len(distinct)]
-        parts = [slice(start, stop) for start, stop in pairwise(bounds)]
-        steps = (np.diff(distinct[part], prepend=np.uint64(0)) for part in parts)
-        if len(distinct):
-            yield pa.record_batch(
-                {
-                    "shard": owner[bounds[:-1]].astype(np.int32),
-                    "block": pa.repeat(block["block"][0], len(parts)),
-                    "hash_steps": [pack(step) for step in steps],
-                    "counts": [pack(counts[part]) for part in parts],
-                }
-            )
-
-
-def _answer_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = np.flatnonzero(np.diff(owner.astype(np.int64), prepend=-1))
+        bounds, steps = np.append(starts, len(distinct)), np.diff(distinct, prepend=np.uint64(0))
+        steps[starts] = 0
+        yield pa.record_batch(
+            {
+                "shard": owner[starts].astype(np.int32),
+                "block": pa.repeat(block["block"][0], len(starts)),
+                "first_hash": distinct[starts].view(np.int64),
+                "hash_steps": pack_runs(steps, bounds),
+                "counts": pack_runs(counts, bounds),
+            }
+        )
+
+
+def _answer_blocks(questions: pa.Table) -> pa.Table:
     """Add up one shard. Its first answer also tells how many of its n-grams occur in training."""
-    batches = list(batches)
-    if not batches:
-        return
-    questions = pa.Table.from_batches(batches)
-    hashes = [np.cumsum(unpack(steps.as_py())) for steps in questions["hash_steps"]]
-    bounds = offsets(np.array([len(part) for part in hashes]))
-    hashes = np.concatenate(hashes)
+    hashes, bounds = unpack_runs(questions["hash_steps"])
+    np.cumsum(hashes, out=hashes)
+    first_hashes = questions["first_hash"].to_numpy().view(np.uint64)
+    hashes += np.repeat(first_hashes - hashes[bounds[:-1]], np.diff(bounds))
     numbers = np.unique(hashes, return_inverse=True)[1]
-    counts = np.concatenate([unpack(part.as_py()) for part in questions["counts"]])
-    totals = np.bincount(numbers, counts).astype(np.int64)
-    yield pa.record_batch(
+    totals = np.bincount(numbers, unpack_runs(questions["counts"])[0]).astype(np.int64)
+    return pa.table(
         {
-            "block": questions["block"].combine_chunks(),
-            "shard": questions["shard"].combine_chunks(),
-            "counts": [pack(totals[numbers[start:stop]]) for start, stop in pairwise(bounds)],
-            "distinct_seen": [np.count_nonzero(totals)] + [0] * (len(questions) - 1),
+            "block": questions["block"],
+            "shard": questions["shard"],
+            "counts": pack_runs(totals[numbers], bounds),
+            "distinct_seen": np.count_nonzero(totals) * (np.arange(len(questions)) == 0),
         }
     )
 
@@ -209,6 +206,5 @@ def _score_block(
 
 
 def _counts_of_order(answers: pa.Table, order: int) -> np.ndarray:
-    parts = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")["counts"]
-    counts = [unpack(part.as_py()).view(np.int64) for part in parts]
-    return np.concatenate(counts) if counts else np.zeros(0, np.int64)
+    runs = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")["counts"]
+    return unpack_runs(runs)[0].view(np.int64)

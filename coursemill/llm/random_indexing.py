@@ -19,8 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.llm.arrays import offsets, owners, pack_signed, unpack_signed
-from coursemill.llm.words import encode_words, hash_words, join_words, sliced
+from coursemill.llm.arrays import joined, offsets, owners, pack_signed, unpack_signed
+from coursemill.llm.words import encode_words, hash_words, sliced
 
 BUCKETS = 1 << 16
 DIMENSIONS = 64
@@ -119,7 +119,7 @@ def _shapes(vocabulary: pa.Array) -> np.ndarray:
     for number, members in enumerate(_CHARACTER_KINDS):
         kind_of[list(members)] = 1 << number
     starts = offsets(pc.binary_length(vocabulary).to_numpy() + 1)[:-1]
-    return np.bitwise_or.reduceat(kind_of[np.frombuffer(join_words(vocabulary), np.uint8)], starts)
+    return np.bitwise_or.reduceat(kind_of[np.frombuffer(joined(vocabulary), np.uint8)], starts)
 
 
 def _sum_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,9 +23,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.llm.arrays import offsets, owners, ranges
+from coursemill.llm.arrays import joined, offsets, owners, ranges
 from coursemill.llm.frames import private_name, store, with_summary
-from coursemill.llm.words import join_words, map_texts, split_at_spaces
+from coursemill.llm.words import map_texts, split_at_spaces
 from coursemill.operators.graph import connected_components
 
 BITS = 64
@@ -110,13 +110,13 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     words, lengths = split_at_spaces(pc.ascii_lower(texts))
-    joined, word_starts = join_words(words), offsets(pc.binary_length(words).to_numpy() + 1)
+    spaced, word_starts = joined(words), offsets(pc.binary_length(words).to_numpy() + 1)
     width = np.minimum(lengths, shingle_words)
     shingles = np.where(lengths > 0, lengths - width + 1, 0)
     first, text_of = ranges(offsets(lengths)[:-1], shingles), owners(shingles)
     spans = zip(word_starts[first].data, (word_starts[first + width[text_of]] - 1).data)
     digest = xxhash.xxh64_intdigest
-    hashes = np.fromiter((digest(joined[a:b], SHINGLE_SEED) for a, b in spans), "<u8", len(first))
+    hashes = np.fromiter((digest(spaced[a:b], SHINGLE_SEED) for a, b in spans), "<u8", len(first))
     cells = text_of.astype(np.int64) * 256
     votes = [
         np.bincount(cells + byte, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE

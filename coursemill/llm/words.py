@@ -54,12 +54,6 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(words))
 
 
-def join_words(words: pa.Array) -> bytes:
-    """The words in UTF-8, with one space between them."""
-    together = pa.LargeListArray.from_arrays([0, len(words)], words.cast(pa.large_binary()))
-    return pc.binary_join(together, pa.scalar(b" ", pa.large_binary()))[0].as_py()
-
-
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
     """Cut texts into even runs of about ``limit`` bytes or less. No text is ever cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES

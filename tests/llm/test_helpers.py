@@ -3,28 +3,56 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from coursemill.llm import frames
-from coursemill.llm.arrays import pack, pack_signed, unpack, unpack_signed
-from coursemill.llm.examples import sample_examples
-from coursemill.llm.frames import with_summary
+from coursemill.llm.arrays import (
+    offsets,
+    pack,
+    pack_runs,
+    pack_signed,
+    unpack,
+    unpack_runs,
+    unpack_signed,
+)
+from coursemill.llm.examples import SampleSize, sample_examples
+from coursemill.llm.frames import numbered_groups, with_summary
 from coursemill.llm.words import split_at_spaces, text_slices
 from coursemill.session import temporary_settings
 from tests.llm.support import frame, some_texts
-from tests.support.compare import assert_rows, largest_task_share
+from tests.support.compare import assert_rows, largest_task_share, physical_plan
 
 LABELS = "doc_id long, label int"
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(0, 2**64 - 1)), st.lists(st.integers(-(2**61), 2**61)))
 def test_packing_loses_nothing(unsigned, signed):
     assert unpack(pack(np.array(unsigned, np.uint64))).tolist() == unsigned
     assert unpack_signed(pack_signed(np.array(signed, np.int64))).tolist() == signed
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 2**64 - 1), min_size=1)))
+def test_packed_runs_can_be_unpacked_from_any_row_on(runs):
+    values = np.array([value for run in runs for value in run], np.uint64)
+    packed = pack_runs(values, offsets(np.array([len(run) for run in runs], int)))
+    for first in range(min(len(runs), 2) + 1):
+        found, bounds = unpack_runs(pa.chunked_array([packed[first:]]))
+        assert [run.tolist() for run in np.split(found, bounds[1:])[:-1]] == runs[first:]
+
+
+def test_numbered_groups_share_tasks_after_a_single_shuffle(spark):
+    rows = spark.range(600).selectExpr("int(id % 30) AS number")
+    sizes = numbered_groups(rows, "number", 30).applyInArrow(
+        lambda group: pa.table({"size": [len(group)]}), "size long"
+    )
+    assert physical_plan(sizes).count("Exchange") == 1
+    assert_rows(sizes, [(20,)] * 30)
+
+
 def test_slices_are_bounded_and_hold_every_word():
     texts = pa.array(["a b", None, "", "x " * 500, *["some words here"] * 100])
     slices = text_slices(texts, limit=500)
@@ -35,7 +63,7 @@ def test_slices_are_bounded_and_hold_every_word():
 
 @pytest.mark.usefixtures("as_at_scale")
 def test_a_summary_reaches_hot_cold_and_null_keys_without_a_crowded_task(spark, monkeypatch):
-    monkeypatch.setattr(frames, "HOT_KEYS", 2)
+    monkeypatch.setattr(frames, "HOT_KEYS", 4)
     keyed = "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 4 = 1 THEN id END AS key"
     rows = spark.range(2_000).selectExpr("id", keyed)
     summary = rows.where("id != 1").groupBy("key").agg(F.count("*").alias("n_rows"))
@@ -48,14 +76,23 @@ def test_a_summary_reaches_hot_cold_and_null_keys_without_a_crowded_task(spark,
 def test_odd_labels_are_ignored_and_copies_count_once(spark):
     texts = [(1, "a"), (1, "a"), (2, "a"), (3, "b"), (4, "c"), (5, "d"), (6, None), (None, "e")]
     labels = [(1, 1), (1, 1), (2, 1), (3, 0), (3, 1), (4, None), (5, 7), (6, 0), (None, 0), (8, 0)]
-    examples = sample_examples(frame(spark, texts), frame(spark, labels, LABELS), 10)
-    assert_rows(examples.rows, [(1, "a", 1), (6, "", 0)])
+    examples = sample_examples(frame(spark, texts), frame(spark, labels, LABELS), SampleSize(), 0)
+    assert_rows(examples.rows.drop("lot"), [(1, "a", 1), (6, "", 0)])
     assert examples.positive_share == pytest.approx(2 / 3)
 
 
 def test_each_class_is_bounded_even_if_one_id_has_many_texts(spark):
     texts = some_texts(100) + [(0, f"text {number}") for number in range(50)]
     labels = frame(spark, [(number, int(number == 0)) for number in range(100)], LABELS)
-    examples = sample_examples(frame(spark, texts), labels, 5)
+    examples = sample_examples(frame(spark, texts), labels, SampleSize(texts=5), 0)
     assert_rows(examples.rows.groupBy("label").count(), [(0, 5), (1, 5)])
-    assert examples.positive_share == pytest.approx(0.01)
+    assert (examples.counts, examples.positive_share) == ((5, 5), pytest.approx(0.01))
+
+
+def test_each_class_is_bounded_in_bytes_and_no_text_is_cut(spark):
+    texts = [(number, f"{number:010d}") for number in range(40)] + [(40, "x" * 1_000)]
+    labels = frame(spark, [(number, int(number >= 38)) for number in range(41)], LABELS)
+    examples = sample_examples(frame(spark, texts), labels, SampleSize(bytes=75), 0)
+    lengths = examples.rows.groupBy("label", F.length("text")).count()
+    assert_rows(lengths, [(0, 10, 7), (1, 10, 2)])
+    assert examples.counts == (7, 2)

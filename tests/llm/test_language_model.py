@@ -54,6 +54,13 @@ def test_scores_follow_the_formula_however_the_work_is_cut(spark, order, block_b
     assert_same_scores(map(tuple, scores.collect()), expected)
 
 
+def test_shards_may_outnumber_the_ngrams_of_a_block(spark):
+    rows = some_texts(12)
+    options = {"prior": PRIOR, "block_bytes": 100, "shard_ngrams": 4}
+    scores = score_texts(frame(spark, rows), F.lit(True), **options)
+    assert_same_scores(map(tuple, scores.collect()), by_formula(rows, lambda _: True, 3))
+
+
 def test_without_training_rows_all_scores_are_zero(spark):
     scores = score_texts(frame(spark, [(1, "a b"), (2, None)]), F.lit(False))
     expected = [(1, False, 3, 0, 0, 0.0, 0.0), (2, False, 1, 0, 0, 0.0, 0.0)]
