@@ -1,8 +1,9 @@
 """Turn a raw corpus into a training mix: filter it, deduplicate it, decontaminate it and mix it.
 
-Each stage takes the documents that the one before kept, and the corpus folder, which holds the
-``labels`` and the ``benchmark``. Rows are judged by their own texts, so any column may be null and
-rows and ids may repeat. Other columns pass through, and no documents give no documents.
+Each stage takes the documents that the one before kept, and the corpus folder. That holds the
+``benchmark``, and the ``labels`` with the ``documents`` they describe, from which the classifiers
+learn. Rows are judged by their own texts, so any column may be null and rows and ids may repeat.
+Other columns pass through, and no documents give no documents.
 """
 
 from __future__ import annotations
@@ -13,22 +14,21 @@ from pyspark.sql import functions as F
 from coursemill.llm.decontamination import drop_contaminated
 from coursemill.llm.frames import read_table, store
 from coursemill.llm.mixing import mixed_rows, repeating_weights, word_count
-from coursemill.llm.quality import fit_quality, quality_of
-from coursemill.llm.queries import QUALITY_HOLD_OUT, SOURCE_WEIGHTS, THRESHOLD, TOXICITY_HOLD_OUT
+from coursemill.llm.quality import quality_of
+from coursemill.llm.queries import SOURCE_WEIGHTS, THRESHOLD, quality_model, toxicity_model
 from coursemill.llm.simhash import drop_near_duplicates
-from coursemill.llm.toxicity import fit_toxicity, toxicity_of
+from coursemill.llm.toxicity import toxicity_of
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. If no document is labelled, all stay."""
-    model = fit_quality(docs, QUALITY_HOLD_OUT.training_labels(spark, sf_dir, "quality"))
-    return docs.where(quality_of(F.col("text"), model) >= THRESHOLD)
+    return docs.where(quality_of(F.col("text"), quality_model(spark, sf_dir)) >= THRESHOLD)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the nearest labelled examples vote toxic. Without toxic examples, all stay."""
-    model = fit_toxicity(docs, TOXICITY_HOLD_OUT.training_labels(spark, sf_dir, "toxic"))
-    return docs.where(toxicity_of(F.col("text"), model, evidence=0)["score"] < THRESHOLD)
+    toxicity = toxicity_of(F.col("text"), toxicity_model(spark, sf_dir), evidence=0)
+    return docs.where(toxicity["score"] < THRESHOLD)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
