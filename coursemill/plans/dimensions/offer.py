@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.functions.columns import all_present
-from coursemill.functions.keys import SENTINEL, surrogate_key
-from coursemill.operators.conform import conform
+from coursemill.functions.keys import SENTINEL
 from coursemill.operators.latest import CHANGE_ORDER, latest_per_key
 from coursemill.operators.lookup import enrich
 from coursemill.plans.dimensions.course import COURSE_DIMENSION
