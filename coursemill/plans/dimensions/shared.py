@@ -27,7 +27,7 @@ from coursemill.workspace import scratch_path
 
 def _speciality_dimension(zone: RawZone) -> DataFrame:
     changes = positioned(zone.changes(SPECIALITIES))
-    return course_changes(changes, CourseLookups.current_coordinators(zone))
+    return course_changes(changes, CourseLookups.current_coordinators(zone, changes))
 
 
 # Each source's id, its feeds, and how its rows are built.
