@@ -24,13 +24,13 @@ _CONVERTERS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that the arguments name, then save its result or show the first rows of it."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    job, given = JOBS[options.job], dict(vars(options))
+    job, given = jobs[options.job], dict(vars(options))
     if given.get("table"):
         given["raw"] = dict(options.table)
     given["pace"] = Pace(**_accepted_by(Pace, given))
@@ -43,11 +43,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser whose help texts are the jobs' docstrings."""
     parser = argparse.ArgumentParser(prog="coursemill")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         _describe_job(commands.add_parser(name, help=summary, description=description), job)

@@ -200,8 +200,8 @@ def test_template_runs_share_a_target_and_are_validated_after_saving(spark, zone
     findings = report.select("dataset", "row_count", "surplus_key_rows").distinct()
     repeated = [("specialities", 2, 1), ("unit_mappings", 2, 1), ("result", 2, 1)]
     assert_rows(findings, [*repeated, ("courses", 0, 0), ("coordinators", 0, 0)])
-    stored = records(read_entity(spark, output, COURSE_DIMENSION))
-    runs = sorted((row["id_execucao"], row["cd_curso"], row["dt_atlz"] > run_time) for row in stored)
+    rows = records(read_entity(spark, output, COURSE_DIMENSION))
+    runs = sorted((row["id_execucao"], row["cd_curso"], row["dt_atlz"] > run_time) for row in rows)
     assert runs == [(7, "z", False), (7, "z", False), (8, "a", True), (8, "b", True)]
     assert data_files(f"{output}/dimension/id_sistema_origem=2/year=2024/month=7/day=1")
 
