@@ -1,13 +1,20 @@
 """The whole-table queries, on the generated corpus."""
 
+import re
+from collections import Counter
+from html import unescape
 from statistics import mean
 from zlib import crc32
 
+import numpy as np
 import pytest
 
+from coursemill.cli import main
 from coursemill.llm import queries, reference_sql
-from tests.llm.support import ODD_TEXTS, write_corpus
-from tests.support.compare import assert_matches_sql
+from coursemill.llm.__main__ import JOBS
+from tests.llm.plain_simhash import groups_by_brute_force
+from tests.llm.support import ODD_TEXTS, words_of, write_corpus
+from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.zones import read_table
 
 STATED = [
@@ -62,3 +69,64 @@ def test_the_language_model_beats_single_words_on_held_out_texts(spark, sample_z
     assert_holds_out(rows, sample_zone, 7, 2)
     assert {row.train_tokens for row in rows} == {sum(row[2] for row in rows if not row.held_out)}
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
+
+
+def test_neighbours_reach_the_recall_of_nine_in_ten(spark, sample_zone):
+    table = read_table(sample_zone, "embeddings")
+    ids, vectors = (np.array([row[name] for row in table]) for name in ("vec_id", "embedding"))
+    products = vectors @ vectors.T
+    np.fill_diagonal(products, -np.inf)
+    nearest = ids[np.argsort(-products, kind="stable")[:, :20]]
+    truth = {(own, other) for own, row in zip(ids, nearest) if own % 20 == 0 for other in row}
+    found = queries.embedding_neighbours(spark, sample_zone).collect()
+    assert len(found) == len(truth)
+    assert mean((row.query_id, row.vec_id) in truth for row in found) >= 0.9
+
+
+def test_page_texts_are_the_blocks_of_the_generated_articles(spark, sample_zone):
+    def article(html):
+        blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", html)[1])
+        plain = (unescape(block.replace("<b>", "").replace("<br>", " ")) for block in blocks)
+        return "\n\n".join(" ".join(block.split()) for block in plain if block.strip())
+
+    texts = {page["page_id"]: article(page["html"]) for page in read_table(sample_zone, "pages")}
+    found = queries.page_texts(spark, sample_zone).select("page_id", "text", "n_chars")
+    assert_rows(found, [(page_id, text, len(text)) for page_id, text in texts.items()])
+
+
+def test_groups_are_those_of_comparing_all_fingerprints(spark, sample_zone):
+    rows = [(row["doc_id"], row["text"]) for row in read_table(sample_zone, "documents")]
+    groups = groups_by_brute_force(rows)
+    expected = [(doc_id, f"{bits % 2**64:016x}", group) for doc_id, bits, group in groups]
+    assert_rows(queries.simhash_groups(spark, sample_zone), expected)
+
+
+def test_the_mix_weighs_sources_in_turn_and_comes_near_their_targets(spark, sample_zone):
+    documents = {row["doc_id"]: row for row in read_table(sample_zone, "documents")}
+    sizes = {doc_id: len(words_of(row["text"])) for doc_id, row in documents.items()}
+    sources = sorted({row["source"] for row in documents.values()})
+    weights = {source: number % 3 + 1 for number, source in enumerate(sources)}
+    level, taken = sum(sizes.values()) / sum(weights.values()), Counter()
+    for row in queries.source_mix(spark, sample_zone).collect():
+        source = documents[row.doc_id]["source"]
+        assert (row.size, row.target) == (sizes[row.doc_id], pytest.approx(level * weights[source]))
+        taken[source] += row.taken
+    targets = {source: level * weight for source, weight in weights.items()}
+    assert taken == pytest.approx(targets, abs=max(sizes.values()) / 2)
+
+
+def test_the_licence_command_finds_exactly_the_generated_notices(spark, sample_zone, tmp_path):
+    notices = {
+        "All rights reserved.": "LicenseRef-All-Rights-Reserved",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "Released under the MIT License.": "MIT",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+    }
+    expected = [
+        (row["doc_id"], next(filter(None, map(notices.get, row["text"].split("\n"))), None))
+        for row in read_table(sample_zone, "documents")
+    ]
+    saved = str(tmp_path / "licences")
+    main(["document_licences", "--corpus", sample_zone, "--save-result", saved], JOBS)
+    assert_rows(spark.read.parquet(saved).select("doc_id", "licence"), expected)
