@@ -53,8 +53,8 @@ class MatchModel:
         """Learn from the name ``distance`` and a boolean per field, null if a value is missing.
 
         Spark sums the ``pairs`` that the rows stand for per pattern. Each column has three possible
-        values, so the patterns are few, and their sums are all that the fit needs. Agreeing is
-        never allowed to count against a match.
+        values, so the patterns are few, and their sums are all that the fit needs. Neither
+        agreeing nor a closer name is ever allowed to count against a match.
         """
         fields = list(agree_by_chance)
         patterns = candidates.groupBy("distance", *fields).sum("pairs").collect()
@@ -72,6 +72,7 @@ class MatchModel:
         matches = pairs * _PRIOR_MATCH_SHARE
         for _ in range(_FITTING_STEPS):
             shares = rate(matches @ at_distance, pairs @ at_distance, _PRIOR_MATCH_SHARE)
+            shares = np.minimum.accumulate(shares)
             seen = rate(matches @ agrees, matches @ (agrees | disagrees), _PRIOR_AGREEMENT)
             if_match = np.maximum(seen, by_chance)
             share = at_distance @ shares
