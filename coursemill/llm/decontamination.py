@@ -6,8 +6,8 @@ of them, so only that many, the rarest in the corpus, are joined. A phrase that
 corpus shares thus brings no candidates unless a window has nothing rarer. Candidates must leave
 room for the whole window in the document, and are then compared with it word by word.
 
-The corpus is read once, and no text is shuffled: a shingle that also occurs in the benchmark is
-kept with the few words around it.
+The corpus is read once, and no text is shuffled: a shingle that passes a Bloom filter of the
+benchmark's shingles is kept with the few words around it.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from coursemill.llm.frames import private_name, store
 # After lower-casing: a run of ASCII letters and digits, and of any character outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-# Up to so many 8-byte hashes of benchmark shingles are broadcast; more are joined by a shuffle.
-BROADCAST_SHINGLES = 4_000_000
+# The Bloom filter is a broadcast table with at most so many rows, of 64 bits each.
+FILTER_ROWS = 1 << 22
 
 
 def find_contamination(
@@ -33,7 +33,7 @@ def find_contamination(
     window_words: int = 10,
     shingle_words: int = 5,
     min_containment: float = 1.0,
-    broadcast_shingles: int = BROADCAST_SHINGLES,
+    filter_rows: int = FILTER_ROWS,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -41,7 +41,8 @@ def find_contamination(
 
     A window is ``window_words`` consecutive words of an item, or all of a shorter item. It occurs
     in a stretch of its own size that has ``min_containment`` of its shingles in their places; 1
-    asks for the very same words. Words match `WORD`, with A-Z in lower case.
+    asks for the very same words. Words match `WORD`, with A-Z in lower case. A benchmark that is
+    too large for ``filter_rows`` lets more shingles into the join, but never changes a result.
 
     Returns one row per input row: the id, ``text_hash`` (XXH64), ``n_words``, ``n_hit`` (words
     inside any occurrence), ``spans`` (each run of such words as ``first`` and ``last``, from 1) and
@@ -57,7 +58,7 @@ def find_contamination(
     item_windows = store(_item_windows(benchmark, window_words), "item-windows")
     shingles = store(_window_shingles(item_windows, shingle_words, min_containment), "shingles")
     texts = documents.select(_identity(id_column, text_column), _words(text_column))
-    postings = _postings(texts, shingles, window_words, shingle_words, broadcast_shingles)
+    postings = _postings(texts, shingles, window_words, shingle_words, filter_rows)
     postings = store(postings, "postings")
     shared = postings.where(F.col("shingle").isNotNull())
     occurrences = _occurrences(shared, store(_prefixes(shingles, shared), "prefixes"))
@@ -125,12 +126,11 @@ def _window_shingles(windows: DataFrame, shingle_words: int, min_containment: fl
 
 
 def _postings(
-    texts: DataFrame, shingles: DataFrame, window_words: int, shingle_words: int, limit: int
+    texts: DataFrame, shingles: DataFrame, window_words: int, shingle_words: int, filter_rows: int
 ) -> DataFrame:
-    """Where documents have benchmark shingles, and one row that ``opens_row`` for each document."""
-    count, widths = shingles.agg(F.count_distinct("shingle"), F.collect_set("width")).first()
+    """Where documents may have benchmark shingles, and one row that ``opens_row`` for each."""
+    (widths,) = shingles.agg(F.collect_set("width")).first()
     widths = sorted(widths) or [shingle_words]
-    wanted = shingles.select("shingle").distinct()
     position, width = F.col("position"), F.col("width")
     reach = window_words - shingle_words
     context_start = F.greatest(position - reach, F.lit(1))
@@ -141,18 +141,26 @@ def _postings(
         F.size("words").alias("n_words"),
         ((position == 1) & (width == widths[0])).alias("opens_row"),
         position,
-        F.xxhash64(F.slice("words", position, width)).alias("found"),
+        F.xxhash64(F.slice("words", position, width)).alias("shingle"),
         context_start.alias("context_start"),
         F.concat_ws(" ", F.slice("words", context_start, reach + window_words)).alias("context"),
     )
-    joined = places.join(
-        F.broadcast(wanted) if count <= limit else store(wanted, "distinct-shingles"),
-        F.col("found") == F.col("shingle"),
-        "left",
-    )
-    is_shared = F.col("shingle").isNotNull()
-    kept = joined.where(is_shared | F.col("opens_row")).drop("found")
-    return kept.withColumn("context", F.when(is_shared, F.col("context")))
+    filtered = _bloom_filtered(places, shingles, filter_rows).where("passes OR opens_row")
+    shared = {name: F.when(F.col("passes"), F.col(name)) for name in ("shingle", "context")}
+    return filtered.withColumns(shared).drop("passes")
+
+
+def _bloom_filtered(rows: DataFrame, members: DataFrame, filter_rows: int) -> DataFrame:
+    """Add ``passes``, which is true for each ``shingle`` among the members and for few others.
+
+    The low bits of a hash choose a row of the filter, and its high bits three bits of that row.
+    """
+    slot = F.pmod("shingle", F.lit(filter_rows))
+    mask = F.expr(" | ".join(f"shiftleft(1L, int((shingle >> {n}) & 63))" for n in (46, 52, 58)))
+    bloom = members.groupBy(slot.alias("slot")).agg(F.bit_or(mask).alias("bits"))
+    passes = F.col("bits").bitwiseAND(mask) == mask
+    probed = rows.join(F.broadcast(bloom), slot == F.col("slot"), "left")
+    return probed.select(*rows.columns, passes.alias("passes"))
 
 
 def _prefixes(shingles: DataFrame, postings: DataFrame) -> DataFrame:

@@ -28,8 +28,8 @@ def by_brute_force(text, items):
 
 
 @pytest.mark.usefixtures("as_at_scale")
-@pytest.mark.parametrize("broadcast_shingles", [0, 10_000])
-def test_texts_of_very_few_distinct_words_match_brute_force(spark, broadcast_shingles):
+@pytest.mark.parametrize("filter_rows", [1, 10_000])
+def test_texts_of_very_few_distinct_words_match_brute_force(spark, filter_rows):
     dice = Random(0)
 
     def babble(length):
@@ -39,7 +39,7 @@ def test_texts_of_very_few_distinct_words_match_brute_force(spark, broadcast_shi
     items += [(6, babble(12)), (7, items[4][1]), (8, None), (9, "?!"), (None, "row"), (10, "ÉCOLE")]
     rows = [(number, babble(dice.randrange(40))) for number in range(80)] + ODD_TEXTS
     documents = with_extras(frame(spark, rows), "row words position shingle n_hit")
-    options = {"broadcast_shingles": broadcast_shingles}
+    options = {"filter_rows": filter_rows}
     found = find_contamination(documents, benchmark(spark, items), **options).collect()
     results = [(row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids)) for row in found]
     expected = [(doc_id, *by_brute_force(text, items)) for doc_id, text in rows]
