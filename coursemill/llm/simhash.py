@@ -156,7 +156,8 @@ def close_pairs(
         *(F.when(_is_viable(difference, chain, budgets), n) for n, chain in enumerate(chains))
     )
     once = (a < b) | (difference.bitwiseAND(masks[F.col("chain")]) != 0)
-    met = probes.join(index, ["chain", "bits"])
+    # Spark's size estimates ignore generated rows, so it must not pick a broadcast here.
+    met = probes.join(index.hint("merge"), ["chain", "bits"])
     candidates = met.where(once & (first_viable == F.col("chain")))
     return candidates.where(F.bit_count(difference) <= max_distance).select("a", "b")
 

@@ -9,7 +9,7 @@ import pytest
 from coursemill.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
 from tests.llm.plain_simhash import distance, groups_by_brute_force, signed
 from tests.llm.support import ODD_TEXTS, frame, prose, some_texts, with_extras
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, physical_plan
 
 
 @pytest.mark.parametrize(
@@ -27,6 +27,10 @@ def test_every_close_pair_is_found_exactly_once(spark, max_distance, segments, c
     assert Counter(tuple(sorted(pair)) for pair in pairs) == Counter(expected)
 
 
+def test_the_probes_of_a_small_table_are_not_broadcast(spark):
+    assert "Broadcast" not in physical_plan(close_pairs(spark.range(1_000), max_distance=2))
+
+
 @pytest.mark.usefixtures("as_at_scale")
 def test_groups_follow_chains_of_near_copies(spark):
     dice = Random(5)
