@@ -17,14 +17,12 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coursemill.llm.bloom import FILTER_ROWS, decide_suspects, with_bloom_test
 from coursemill.llm.frames import private_name, store
 
 # After lower-casing: a run of ASCII letters and digits, and of any character outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-# The Bloom filter is a broadcast table with at most so many rows, of 64 bits each.
-FILTER_ROWS = 1 << 22
-
 
 def find_contamination(
     documents: DataFrame,
@@ -89,7 +87,8 @@ def drop_contaminated(
     name = private_name("row")
     row = F.struct(F.col(id_column).alias("id"), "text_hash").alias(name)
     hit = store(found.where("n_hit > 0").select(row).distinct(), "contaminated")
-    return documents.join(hit, _identity(id_column, text_column) == F.col(name), "left_anti")
+    named = documents.withColumn(name, _identity(id_column, text_column))
+    return decide_suspects(named, name, hit, lambda rest: rest.join(hit, name, "anti")).drop(name)
 
 
 def _identity(id_column: str, text_column: str) -> Column:
@@ -145,22 +144,9 @@ def _postings(
         context_start.alias("context_start"),
         F.concat_ws(" ", F.slice("words", context_start, reach + window_words)).alias("context"),
     )
-    filtered = _bloom_filtered(places, shingles, filter_rows).where("passes OR opens_row")
+    tested = with_bloom_test(places, "shingle", shingles.select("shingle"), "passes", filter_rows)
     shared = {name: F.when(F.col("passes"), F.col(name)) for name in ("shingle", "context")}
-    return filtered.withColumns(shared).drop("passes")
-
-
-def _bloom_filtered(rows: DataFrame, members: DataFrame, filter_rows: int) -> DataFrame:
-    """Add ``passes``, which is true for each ``shingle`` among the members and for few others.
-
-    The low bits of a hash choose a row of the filter, and its high bits three bits of that row.
-    """
-    slot = F.pmod("shingle", F.lit(filter_rows))
-    mask = F.expr(" | ".join(f"shiftleft(1L, int((shingle >> {n}) & 63))" for n in (46, 52, 58)))
-    bloom = members.groupBy(slot.alias("slot")).agg(F.bit_or(mask).alias("bits"))
-    passes = F.col("bits").bitwiseAND(mask) == mask
-    probed = rows.join(F.broadcast(bloom), slot == F.col("slot"), "left")
-    return probed.select(*rows.columns, passes.alias("passes"))
+    return tested.where("passes OR opens_row").withColumns(shared).drop("passes")
 
 
 def _prefixes(shingles: DataFrame, postings: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.llm.arrays import joined, offsets, owners, ranges
+from coursemill.llm.bloom import decide_suspects
 from coursemill.llm.frames import private_name, store, with_summary
 from coursemill.llm.words import map_texts, split_at_spaces
 from coursemill.operators.graph import connected_components
@@ -92,9 +93,16 @@ def drop_near_duplicates(
         shingle_words=shingle_words,
         max_distance=max_distance,
     )
-    leaders = groups.select(F.col("component_id").alias(name)).distinct()
-    distinct = documents.withColumn(name, identity).dropDuplicates([name])
-    return distinct.join(leaders, name, "left_semi").drop(name)
+    loses = (F.col("doc_id") != F.col("component_id")).alias("loses")
+    counted = groups.groupBy(F.col("doc_id").alias(name), loses).count()
+    surplus = store(counted.where("loses OR count > 1"), "surplus-rows")
+    losers = surplus.where("loses").select(name)
+
+    def one_of_each(rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates([name]).join(losers, name, "anti")
+
+    named = documents.withColumn(name, identity)
+    return decide_suspects(named, name, surplus, one_of_each).drop(name)
 
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:

@@ -1,4 +1,4 @@
-"""Packed arrays, slices of texts, the skew-proof summary join and the sample of examples."""
+"""Packed arrays, slices of texts, the summary join, the Bloom filter and the sample of examples."""
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from coursemill.llm.arrays import (
     unpack_runs,
     unpack_signed,
 )
+from coursemill.llm.bloom import decide_suspects, with_bloom_test
 from coursemill.llm.examples import SampleSize, sample_examples
 from coursemill.llm.frames import numbered_groups, with_summary
 from coursemill.llm.words import split_at_spaces, text_slices
@@ -73,6 +74,19 @@ def test_a_summary_reaches_hot_cold_and_null_keys_without_a_crowded_task(spark,
     assert_rows(sized.groupBy("size").count(), [(1_000, 1_000), (500, 500), (1, 499), (None, 1)])
 
 
+def test_a_crowded_bloom_filter_passes_all_members_and_few_others(spark):
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("hash"))
+    tested = with_bloom_test(rows, "hash", rows.where("id < 600").select("hash"), "passes", 100)
+    passed = {row.id for row in tested.where("passes").collect()}
+    assert passed >= set(range(600)) and len(passed) < 600 + 0.03 * 20_000
+
+
+def test_only_suspects_are_left_to_the_decision(spark):
+    rows = spark.range(100).selectExpr("nullif(id, 0) AS id")
+    suspects = rows.where("id > 2 OR id IS NULL")
+    assert_rows(decide_suspects(rows, "id", suspects, lambda rest: rest.limit(0)), [(1,), (2,)])
+
+
 def test_odd_labels_are_ignored_and_copies_count_once(spark):
     texts = [(1, "a"), (1, "a"), (2, "a"), (3, "b"), (4, "c"), (5, "d"), (6, None), (None, "e")]
     labels = [(1, 1), (1, 1), (2, 1), (3, 0), (3, 1), (4, None), (5, 7), (6, 0), (None, 0), (8, 0)]
