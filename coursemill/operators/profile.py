@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from coursemill.functions.columns import all_present, quoted
@@ -15,7 +16,8 @@ from coursemill.operators.stack import stack_labelled
 class DataSet(NamedTuple):
     """Rows that a load read or wrote, where they are, and the key that should identify them.
 
-    Of rows that were `observed` while they were written, only the key is read again.
+    Of rows that were `observed` while they were written, only the key is read again. Columns that
+    were added after that, such as those of the folder, count as filled.
     """
 
     name: str
@@ -28,7 +30,8 @@ class DataSet(NamedTuple):
 def observed(rows: DataFrame) -> tuple[DataFrame, Observation]:
     """The rows, whose columns are profiled into the observation by the job that writes them."""
     observation = Observation()
-    return rows.observe(observation, F.to_json(_findings(rows)).alias("findings")), observation
+    counts = ", ".join(f"'{name}', {count}" for name, count in _counts(rows).items())
+    return rows.observe(observation, F.expr(f"to_json(map({counts})) AS counts")), observation
 
 
 def profile(*data_sets: DataSet) -> DataFrame:
@@ -51,27 +54,30 @@ def profile(*data_sets: DataSet) -> DataFrame:
     )
 
 
-def _column_counts(data_set: DataSet) -> DataFrame:
-    rows = data_set.rows
-    counted = rows.select(_findings(rows).alias("findings"))
-    # Spark observes nothing if it can tell beforehand that there are no rows.
-    if data_set.observation and (known := data_set.observation.get.get("findings")):
-        findings = F.from_json(F.lit(known), counted.schema["findings"].dataType)
-        counted = rows.sparkSession.range(1, numPartitions=1).select(findings.alias("findings"))
-    return counted.withColumn("path", F.lit(data_set.path))
+def _counts(rows: DataFrame) -> dict[str, str]:
+    """The aggregates that a profile needs, each once, by name."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    nulls = {f"null {name}": f"count_if({quoted(name)} IS NULL)" for name in rows.columns}
+    blanks = {f"blank {name}": f"count_if(trim({quoted(name)}) = '')" for name in texts}
+    return {"rows": "count(*)", **nulls, **blanks}
 
 
-def _findings(rows: DataFrame) -> Column:
-    def finding(name: str, kind: str) -> str:
-        blanks = f"count_if(trim({quoted(name)}) = '')" if kind == "string" else "0L"
-        return f"""struct(
+def _column_counts(data_set: DataSet) -> DataFrame:
+    source, counts = data_set.rows, _counts(data_set.rows)
+    # Spark observes nothing if it can tell beforehand that there are no rows.
+    if data_set.observation and (known := data_set.observation.get.get("counts")):
+        source, counts = source.sparkSession.range(1, numPartitions=1), json.loads(known)
+    findings = (
+        f"""struct(
             '{name.lower()}' AS column_name,
-            count(*) AS row_count,
-            count(*) - count({quoted(name)}) AS null_count,
-            {blanks} AS blank_count
+            bigint({counts["rows"]}) AS row_count,
+            bigint({counts.get(f"null {name}", 0)}) AS null_count,
+            bigint({counts.get(f"blank {name}", 0)}) AS blank_count
         )"""
-
-    return F.expr(f"array({', '.join(finding(name, kind) for name, kind in rows.dtypes)})")
+        for name in data_set.rows.columns
+    )
+    counted = source.selectExpr(f"array({', '.join(findings)}) AS findings")
+    return counted.withColumn("path", F.lit(data_set.path))
 
 
 def _complete_keys(data_set: DataSet) -> DataFrame:

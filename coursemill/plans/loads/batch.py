@@ -74,9 +74,7 @@ class BatchLoader:
     def load(self, batch: Batch) -> DataFrame:
         """Publish a batch, then store and return the validation of its inputs and its result."""
         rows = read_batch(self.spark, SPECIALITIES, batch.path)
-        built = course_changes(SPECIALITIES.timed(positioned(rows)), self.lookups)
-        execution = F.lit(batch.execution_id).cast("bigint")
-        built, counts = observed(built.withColumn("id_execucao", execution))
+        built, counts = observed(course_changes(SPECIALITIES.timed(positioned(rows)), self.lookups))
         result = publish_course_changes(built, self.output, batch.execution_id)
         findings = profile(
             DataSet(SPECIALITIES.name, batch.path, rows, SPECIALITIES.key),
