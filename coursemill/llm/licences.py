@@ -1,9 +1,9 @@
 """Find licences in texts by the Dice coefficient over word bigrams, in native Spark functions.
 
-A licence is usually a small part of a text, so passages are compared: every line, every run of
-lines that read like a licence, and the whole text. Sets of sizes ``a`` and ``b`` can reach no more
-than ``2 min(a, b) / (a + b)``, which rules out most templates by size alone. The templates are
-constants of the plan, so the scan is one pass over the texts without a shuffle.
+A licence is usually a small part of a text, so passages are compared: every sentence, every line,
+every run of sentences that read like a licence, and the whole text. Sets of sizes ``a`` and ``b``
+can reach no more than ``2 min(a, b) / (a + b)``, which rules out most templates by size alone. The
+templates are constants of the plan, so the scan is one pass over the texts without a shuffle.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from coursemill.llm.licence_texts import TEMPLATES
 # After lower-casing: letters and digits. Points inside version numbers, as in 2.0, do not split.
 _WORD = r"[\p{L}\p{N}]++(?:\.[0-9]++){0,3}"
 
+# A point before a number, as in "v. 2.0", ends no sentence.
+_SENTENCE_END = r"[.!?]\s++(?![0-9]|$)"
+
 
 def scan_licences(
     documents: DataFrame,
@@ -31,9 +34,9 @@ def scan_licences(
 
     Case, punctuation, line wrapping and the spelling "licence" make no difference.
     ``licence_matches`` lists each passage's best ``licence`` with its ``dice``, ``first_line`` and
-    ``last_line`` (from 1), the best first; ``licence`` and ``dice`` repeat that one. Of nested
-    passages, only the one that matches the larger template is listed. Ties go to the larger
-    template, then to the earlier passage, then to the licence that sorts first.
+    ``last_line`` (from 1), the best first; ``licence`` and ``dice`` repeat that one. Of
+    overlapping passages, only the one that matches the larger template is listed. Ties go to the
+    larger template, then to the earlier passage, then to the licence that sorts first.
 
     Without a match, as for null and empty texts, the list is empty and the other two are null.
     Texts of any length are read whole. Only the text counts, so other columns may hold anything;
@@ -43,12 +46,12 @@ def scan_licences(
         raise ValueError("There must be a template, and the coefficient must lie in (0, 1]")
     catalogue, known = _compile(documents.sparkSession, templates)
 
-    def passage(bigrams: Column, first_line: Column, last_line: Column) -> Column:
+    def passage(words: Column, first: Column, last: Column) -> Column:
         return _let(
-            F.array_distinct(bigrams),
+            F.array_distinct(_bigrams(words)),
             lambda distinct: F.struct(
-                first_line.alias("first_line"),
-                last_line.alias("last_line"),
+                first.alias("first"),
+                last.alias("last"),
                 F.size(distinct).alias("size"),
                 F.filter(distinct, lambda bigram: bigram.isin(known)).alias("shared"),
             ),
@@ -59,26 +62,26 @@ def scan_licences(
         shared = F.size(own["shared"])
         return _dice(shared, own["size"], shared) >= min_dice
 
-    def matches(lines: Column) -> Column:
+    def matches(sentences: Column) -> Column:
         def stretch(span: Column) -> Column:
             first, last = span["first"], span["last"]
-            words = F.flatten(F.slice(lines, first, last - first + 1))
-            return passage(_bigrams(words), first, last)
+            words = F.flatten(F.slice(sentences, first + 1, last - first + 1)["words"])
+            return passage(words, first, last)
 
-        single = F.transform(lines, lambda words, n: passage(_bigrams(words), n + 1, n + 1))
-        passages = _let(
-            single, lambda each: F.concat(each, F.transform(_longer_spans(each), stretch))
-        )
-        promising = F.filter(passages, can_match)
+        def with_longer(single: Column) -> Column:
+            return F.concat(single, F.transform(_longer_spans(single, sentences), stretch))
+
+        single = F.transform(sentences, lambda sentence, n: passage(sentence["words"], n, n))
+        promising = F.filter(_let(single, with_longer), can_match)
         best = F.transform(promising, lambda own: _best_template(own, catalogue, min_dice))
-        return _let(F.sort_array(F.array_compact(best)), _outermost)
+        kept = _let(F.sort_array(F.array_compact(best)), _outermost)
+        return F.transform(kept, lambda match: _with_lines(match, sentences))
 
     def reported(found: Column) -> dict[str, Column]:
         best = F.get(found, 0)
         return {"licence": best["licence"], "dice": best["dice"], "licence_matches": found}
 
-    lines = F.transform(F.split(_normalised(F.col(text_column)), "\n"), _words)
-    return with_derived(documents, _let(lines, matches), reported)
+    return with_derived(documents, _let(_sentences(F.col(text_column)), matches), reported)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -95,6 +98,18 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
+def _sentences(text: Column) -> Column:
+    """The ``words`` and the ``line`` of each sentence; a line break ends one too."""
+
+    def of_line(line: Column, n: Column) -> Column:
+        return F.transform(
+            F.split(line, _SENTENCE_END),
+            lambda sentence: F.struct(_words(sentence).alias("words"), (n + 1).alias("line")),
+        )
+
+    return F.flatten(F.transform(F.split(_normalised(text), "\n"), of_line))
+
+
 def _bigrams(words: Column) -> Column:
     """A 64-bit hash of every two adjacent words."""
 
@@ -116,25 +131,32 @@ def _compile(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple
     return catalogue, sorted({bigram for own in sets for bigram in own})
 
 
-def _longer_spans(lines: Column) -> Column:
-    """The whole text, and the runs of lines of which half the bigrams occur in templates.
+def _longer_spans(single: Column, sentences: Column) -> Column:
+    """The ``first`` and ``last`` sentence of the text, of each line, and of each licence-like run.
 
-    Lines of fewer than two words neither belong to a run nor end it.
+    In such a run, half the bigrams of every sentence occur in templates. Sentences of fewer than
+    two words neither belong to it nor end it.
     """
 
-    def alike(line: Column) -> Column:
-        return F.coalesce(2 * F.size(line["shared"]) >= line["size"], F.lit(False))
-
     def span(first: Column, last: Column) -> Column:
         return F.struct(first.alias("first"), last.alias("last"))
 
-    def runs(worded: Column) -> Column:
-        opening = F.filter(worded, lambda line, n: alike(line) & ~alike(F.get(worded, n - 1)))
-        closing = F.filter(worded, lambda line, n: alike(line) & ~alike(F.get(worded, n + 1)))
-        return F.zip_with(opening["first_line"], closing["last_line"], span)
+    def runs(parts: Column, kind: Callable[[Column], Column]) -> Column:
+        def ends(step: int) -> Column:
+            def is_end(part: Column, n: Column) -> Column:
+                return kind(part) != F.coalesce(kind(F.get(parts, n + step)), F.lit(0))
+
+            return F.filter(parts, is_end)["first"]
+
+        return F.zip_with(ends(-1), ends(1), span)
+
+    def alike(part: Column) -> Column:
+        return F.when(2 * F.size(part["shared"]) >= part["size"], 1)
 
-    found = _let(F.filter(lines, lambda line: line["size"] > 0), runs)
-    spans = F.array_union(found, F.array(span(F.lit(1), F.size(lines))))
+    lines = runs(single, lambda part: F.get(sentences, part["first"])["line"])
+    worded = F.filter(single, lambda part: part["size"] > 0)
+    whole = F.array(span(F.lit(0), F.size(single) - 1))
+    spans = F.concat(whole, lines, _let(worded, lambda parts: runs(parts, alike)))
     return F.filter(spans, lambda own: own["first"] < own["last"])
 
 
@@ -156,8 +178,8 @@ def _best_template(passage: Column, catalogue: Column, min_dice: float) -> Colum
         return F.struct(
             (-_dice(common, size, own)).alias("minus_dice"),
             (-own).alias("minus_size"),
-            passage["first_line"].alias("first_line"),
-            passage["last_line"].alias("last_line"),
+            passage["first"].alias("first"),
+            passage["last"].alias("last"),
             template["licence"].alias("licence"),
         )
 
@@ -166,31 +188,31 @@ def _best_template(passage: Column, catalogue: Column, min_dice: float) -> Colum
 
 
 def _outermost(matches: Column) -> Column:
-    """Of two matches of which one contains the other, keep that with the larger template.
+    """Of two matches that overlap, keep that with the larger template.
 
     For templates of equal size it is the closer match, and then the shorter passage.
     """
 
     def extent(match: Column) -> Column:
-        return match["last_line"] - match["first_line"]
+        return match["last"] - match["first"]
 
     def rank(match: Column) -> Column:
         return F.array(match["minus_size"], match["minus_dice"], extent(match))
 
     def overlap(one: Column, other: Column) -> Column:
-        return (one["first_line"] <= other["last_line"]) & (other["first_line"] <= one["last_line"])
+        return (one["first"] <= other["last"]) & (other["first"] <= one["last"])
 
     def stands(match: Column, longer: Column) -> Column:
         rivals = F.when(extent(match) > 0, matches).otherwise(longer)
         return ~F.exists(rivals, lambda other: overlap(match, other) & (rank(other) < rank(match)))
 
-    def shown(match: Column) -> Column:
-        names = ("licence", "first_line", "last_line")
-        licence, first, last = (match[name].alias(name) for name in names)
-        return F.struct(licence, (-match["minus_dice"]).alias("dice"), first, last)
-
-    kept = _let(
+    distinct = F.filter(matches, lambda match, n: ~match.eqNullSafe(F.get(matches, n - 1)))
+    return _let(
         F.filter(matches, lambda match: extent(match) > 0),
-        lambda longer: F.filter(matches, lambda match: stands(match, longer)),
+        lambda longer: F.filter(distinct, lambda match: stands(match, longer)),
     )
-    return F.transform(kept, shown)
+
+
+def _with_lines(match: Column, sentences: Column) -> Column:
+    lines = (sentences[match[end]]["line"].alias(f"{end}_line") for end in ("first", "last"))
+    return F.struct(match["licence"].alias("licence"), (-match["minus_dice"]).alias("dice"), *lines)

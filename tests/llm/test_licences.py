@@ -31,7 +31,7 @@ def test_pruning_loses_nothing_that_comparing_all_templates_finds(spark, min_dic
     dice, texts = Random(0), []
     for _, template in [*TEXTS.items()] * 4 + dice.sample(TEMPLATES, 30):
         loss = dice.random() / 4
-        kept = [word for word in template.split() if dice.random() > loss]
+        kept = [word.rstrip(".") for word in template.split() if dice.random() > loss]
         texts.append(" ".join([*kept, prose(dice, dice.randrange(1 + len(kept) // 2))]))
     sets, expected = [bigrams(text) for _, text in TEMPLATES], []
     for own in map(bigrams, texts):
@@ -57,6 +57,20 @@ def test_versions_and_adjacent_notices_are_kept_apart(spark):
     assert found == [("GPL-2.0", 1.0, 1, 1), ("GPL-3.0", 1.0, 3, 3), ("CC-BY-NC-4.0", 1.0, 2, 2)]
 
 
+def test_a_notice_is_found_in_the_middle_of_a_paragraph(spark):
+    before, after = prose(Random(1), 80), prose(Random(2), 80)
+    notice = "Copyright 2020 Made-up Inc. All rights reserved."
+    header = " ".join(TEXTS["MPL-2.0"].split())
+    (found,) = matches(spark, f"{before}. {notice} {after}\n{before}! {header} {after}")
+    assert found == [("MPL-2.0", 1.0, 2, 2), ("LicenseRef-All-Rights-Reserved", 1.0, 1, 1)]
+
+
+def test_a_foreign_sentence_does_not_break_up_a_line(spark):
+    edited = " ".join(TEXTS["MIT"].split()).replace("The above", "Have a nice day. The above")
+    ((licence, dice, *lines),) = matches(spark, f"{prose(Random(3), 500)}\n{edited}")[0]
+    assert (licence, lines) == ("MIT", [2, 2]) and 0.95 < dice < 1
+
+
 def test_ties_go_to_the_licence_that_sorts_first(spark):
     templates = [("b", "free for all"), ("a", "Free, for all!"), ("no bigram", "free")]
     assert matches(spark, "free for all", templates=templates) == [[("a", 1.0, 1, 1)]]
