@@ -63,6 +63,11 @@ def positioned(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn(POSITION, F.expr("hash(_metadata.file_name, _metadata.row_index)"))
 
 
+def positioned_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Add `POSITION` to rows that some columns tell apart, such as the latest row of each key."""
+    return rows.withColumn(POSITION, F.expr(f"hash({quoted(*keys)})"))
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread `positioned` rows whose files have too few splits, ahead of costly work per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

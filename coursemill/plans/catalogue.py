@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from coursemill.functions.keys import or_sentinel
 from coursemill.functions.numbers import to_integer
 from coursemill.operators.lookup import enrich
+from coursemill.operators.skew import POSITION, JoinSide, find_hot_keys, positioned_by
 from coursemill.sources.code_maps import CodeMaps
-from coursemill.sources.feeds import COORDINATORS, COURSES, UNIT_MAPPINGS
+from coursemill.sources.feeds import COORDINATORS, COURSES, SPECIALITIES, UNIT_MAPPINGS
 from coursemill.sources.raw_zone import RawZone
 
 
@@ -37,6 +38,15 @@ def course_coordinators(zone: RawZone) -> DataFrame:
     return enrich(course_assignments(zone), coordinator_names(zone), ["corcod"]).drop("corcod")
 
 
+def enrich_by_course(specialities: DataFrame, lookup: DataFrame, zone: RawZone) -> DataFrame:
+    """Look up the ``curcod`` of rows with one ``espcod`` each, splitting courses that have many.
+
+    Such a course has at least as many changes, so the raw feed is sampled, which needs no shuffle.
+    """
+    (hot,) = find_hot_keys(JoinSide(zone.rows(SPECIALITIES), ["curcod"]))
+    return enrich(positioned_by(specialities, "espcod"), lookup, ["curcod"], hot=hot).drop(POSITION)
+
+
 def with_unit_or_sentinel(specialities: DataFrame, codes: CodeMaps) -> DataFrame:
     """Add ``cd_unidade``, which is the sentinel where the campus is null or unmapped."""
     mapped = codes.standardise(specialities, "espcampus")

@@ -158,6 +158,10 @@ class CourseLookups:
         )
         return replace(self, mappings=mappings, coordinators=coordinators)
 
+    def split_for(self, changes: DataFrame) -> CourseLookups:
+        """The same lookups with the hot keys of some changes, unless they have these already."""
+        return replace(self, hot_changes=self.hot_changes or find_hot_keys(*_join_sides(changes)))
+
     def join(self, changes: DataFrame) -> DataFrame:
         """Add the mapped values and the coordinator's name to speciality changes."""
         by_mapping, by_course = self.hot_changes or (NO_HOT_KEYS, NO_HOT_KEYS)
@@ -220,9 +224,8 @@ def as_incremental_load(described: DataFrame) -> DataFrame:
 
 def course_changes(changes: DataFrame, lookups: CourseLookups) -> DataFrame:
     """The dimension rows that a batch of `positioned` speciality changes makes."""
-    if not lookups.hot_changes:
-        lookups = replace(lookups, hot_changes=find_hot_keys(*_join_sides(changes)))
-    return conform(as_incremental_load(describe_courses(changes, lookups)), COURSE_DIMENSION)
+    described = describe_courses(changes, lookups.split_for(changes))
+    return conform(as_incremental_load(described), COURSE_DIMENSION)
 
 
 def course_dim_full_build(

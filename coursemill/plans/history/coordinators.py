@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from coursemill.functions.columns import differs
 from coursemill.operators.as_of import as_of_join, overlap_join
-from coursemill.operators.lookup import enrich
 from coursemill.operators.versions import dated_versions
-from coursemill.plans.catalogue import course_coordinators
+from coursemill.plans.catalogue import course_coordinators, enrich_by_course
 from coursemill.sources.feeds import COORDINATORS, COURSES, SPECIALITIES
 from coursemill.sources.raw_zone import RawLocation, RawZone
 from coursemill.workspace import materialize
@@ -40,7 +39,8 @@ def coordinator_change_propagation(spark: SparkSession, raw: RawLocation) -> Dat
     zone = RawZone(spark, raw)
     live = materialize(zone.live(SPECIALITIES, "curcod", "landed_at"), "live")
     current = course_coordinators(zone).withColumnRenamed("cornomechefe", "current_name")
-    both = enrich(_with_coordinator_as_of(live, "espcod", zone, "landed_at"), current, ["curcod"])
+    published = _with_coordinator_as_of(live, "espcod", zone, "landed_at")
+    both = enrich_by_course(published, current, zone)
     return both.where(differs("cornomechefe", "current_name")).select(
         F.col("espcod").alias("cd_curso"),
         "curcod",

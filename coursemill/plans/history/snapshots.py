@@ -11,7 +11,7 @@ from coursemill.functions.numbers import to_number
 from coursemill.functions.times import instant
 from coursemill.operators.compare import snapshot_changes
 from coursemill.operators.lookup import enrich
-from coursemill.plans.catalogue import course_coordinators, latest_mappings
+from coursemill.plans.catalogue import course_coordinators, enrich_by_course, latest_mappings
 from coursemill.plans.dimensions.course import DIMENSION_NAMES
 from coursemill.sinks.folders import write_new
 from coursemill.sources.feeds import MAPPING_KEY, SPECIALITIES
@@ -33,7 +33,7 @@ def course_dim_as_of(
     zone = known.where(F.col("changed_at") < instant(effective_time))
     rows = zone.live(SPECIALITIES, "espdesc", "espcampus", "curcod", "changed_at")
     rows = enrich(rows, latest_mappings(zone, "ds_especialidade_mkt"), MAPPING_KEY, even=True)
-    rows = enrich(rows, course_coordinators(zone), ["curcod"])
+    rows = enrich_by_course(rows, course_coordinators(zone), known)
     rows = zone.codes.standardise(rows, "espcampus").withColumnsRenamed(DIMENSION_NAMES)
     return rows.select(
         "cd_curso",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.operators.latest import CHANGE_ORDER, latest_per_key
+from coursemill.operators.skew import positioned_by
 from coursemill.plans.dimensions.course import CourseLookups, as_incremental_load, describe_courses
 from coursemill.schema import FLAG, LONG, TEXT, TIME, declare, extend
 from coursemill.session import run_together
@@ -29,6 +30,13 @@ CURRENT_COURSES = declare(
 _STORED = extend(CURRENT_COURSES, changed_at=TIME, change_id=LONG, is_deleted=FLAG)
 
 
+def latest_courses(changes: DataFrame, lookups: CourseLookups) -> DataFrame:
+    """The dimension row of each speciality's last change, and whether it ``is_deleted``."""
+    latest = latest_per_key(changes.dropna(subset=["espcod"]), ["espcod"])
+    described = describe_courses(positioned_by(latest, "espcod"), lookups.split_for(changes))
+    return as_incremental_load(described).withColumn("is_deleted", is_delete())
+
+
 class CurrentCourses:
     """The stored table of current courses.
 
@@ -43,9 +51,7 @@ class CurrentCourses:
     def merge(self, batch_path: str, lookups: CourseLookups) -> None:
         """Merge the speciality files below a path; only each course's last change is enriched."""
         changes = SPECIALITIES.timed(read_batch(self.table.spark, SPECIALITIES, batch_path))
-        latest = latest_per_key(changes.dropna(subset=["espcod"]), ["espcod"])
-        rows = as_incremental_load(describe_courses(latest, lookups))
-        self.table.upsert(rows.withColumn("is_deleted", is_delete()))
+        self.table.upsert(latest_courses(changes, lookups))
 
     def read(self) -> DataFrame:
         """The courses that exist now."""
@@ -68,7 +74,7 @@ def course_dim_upsert(
     batches, lookups = run_together(
         spark,
         lambda: land(zone.rows(SPECIALITIES), scratch_path(spark, "landing")),
-        lambda: CourseLookups.current(zone).stored(),
+        lambda: CourseLookups.current(zone).split_for(zone.rows(SPECIALITIES)).stored(),
     )
     for batch in batches:
         courses.merge(batch.path, lookups)

@@ -9,9 +9,14 @@ from coursemill.jobs import JOBS
 from coursemill.operators.skew import positioned
 from coursemill.plans.dimensions.course import CourseLookups, course_changes
 from coursemill.plans.dimensions.offer import offer_dimension
+from coursemill.plans.history.snapshots import course_dim_as_of
+from coursemill.plans.loads.upsert import latest_courses
+from coursemill.session import temporary_settings
+from coursemill.sources.code_maps import CodeMaps
 from coursemill.sources.feeds import SPECIALITIES
 from coursemill.sources.raw_zone import RawZone
-from tests.support.compare import physical_plan
+from tests.support.compare import assert_rows, largest_task_share, physical_plan
+from tests.support.zones import change, write_zone
 
 
 @pytest.fixture
@@ -35,6 +40,24 @@ def test_audits_neither_pair_all_rows_nor_gather_them(spark, awkward_zone, name)
     assert not re.search("NestedLoop|Cartesian|Python|SinglePartition", plan)
 
 
+@pytest.mark.usefixtures("as_at_scale")
+def test_a_course_with_all_the_specialities_is_spread_over_the_tasks(spark, tmp_path, monkeypatch):
+    raw = write_zone(
+        tmp_path,
+        specialities=[change(n, espcod=str(n), espcampus="1", curcod="c") for n in range(2_000)],
+        courses=[change(1, curcod="c", corcod="k")],
+        coordinators=[change(1, corcod="k", cornomechefe="Ana")],
+    )
+    zone = RawZone(spark, raw)
+    # With the dictionaries broadcast, the rows stay where the join by course has put them.
+    monkeypatch.setattr(RawZone, "codes", CodeMaps(zone.codes.table.hint("broadcast")))
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        merged = latest_courses(zone.changes(SPECIALITIES), CourseLookups.current(zone))
+        for rows in (merged, course_dim_as_of(spark, raw)):
+            assert largest_task_share(rows) < 0.2
+            assert_rows(rows.select("ds_coordenador_curso"), [("Ana",)] * 2_000)
+
+
 def test_scans_read_only_the_columns_in_use(zone):
     plan = physical_plan(zone.live(SPECIALITIES, "espcampus"))
     columns = re.findall(r"(\w+):", re.search("ReadSchema: struct<(.*)>", plan).group(1))
