@@ -7,7 +7,8 @@ corpus shares thus brings no candidates unless a window has nothing rarer. Candi
 room for the whole window in the document, and are then compared with it word by word.
 
 The corpus is read once, and no text is shuffled: a shingle that passes a Bloom filter of the
-benchmark's shingles is kept with the few words around it.
+benchmark's shingles is kept with the few words around it. An item that has leaked into a large
+share of the corpus is verified by many tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursemill.llm.bloom import FILTER_ROWS, decide_suspects, with_bloom_test
-from coursemill.llm.frames import private_name, store
+from coursemill.llm.frames import join_evenly, private_name, store
 
 # After lower-casing: a run of ASCII letters and digits, and of any character outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -171,7 +172,8 @@ def _occurrences(postings: DataFrame, prefixes: DataFrame) -> DataFrame:
         lambda place: F.slice(stretch, place, width) != F.slice(words, place, width),
     )
     contained = (stretch == words) | ((F.col("spare") > 0) & (F.size(missing) <= F.col("spare")))
-    verified = postings.join(prefixes, "shingle").where(long_enough & in_place & contained)
+    candidates = join_evenly(postings, prefixes, "shingle", F.struct("row", "position"))
+    verified = candidates.where(long_enough & in_place & contained)
     return verified.select("row", "window", start.alias("start"), "length").distinct()
 
 
@@ -184,6 +186,6 @@ def _findings(occurrences: DataFrame, item_windows: DataFrame) -> DataFrame:
     firsts = F.filter(hit, lambda place, n: ~F.get(hit, n - 1).eqNullSafe(place - 1))
     lasts = F.filter(hit, lambda place, n: ~F.get(hit, n + 1).eqNullSafe(place + 1))
     spans = F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("first"), b.alias("last")))
-    named = occurrences.select("row", "window").distinct().join(item_windows, "window")
+    named = join_evenly(occurrences, item_windows, "window", F.struct("row", "start"))
     items = named.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     return hits.select("row", F.size(hit).alias("n_hit"), spans.alias("spans")).join(items, "row")

@@ -83,5 +83,23 @@ def with_summary(
     return joined.withColumns(dict(derive(F.coalesce(hot, cold)))).drop(own, hot, cold)
 
 
+def join_evenly(rows: DataFrame, partners: DataFrame, key: str, spread_by: Column) -> DataFrame:
+    """Pair stored rows with all partners of their key, however many rows share it; null has none.
+
+    A key gets one part for every 1 / `HOT_KEYS` of the rows that it holds, which bounds the keys
+    that are broadcast. Its rows are dealt out by ``spread_by``, and its partners go to every part.
+    """
+    parts, part = private_name("parts"), private_name("part")
+    part_rows = rows.count() // HOT_KEYS + 1
+    shares = rows.groupBy(key).agg(F.floor(F.count("*") / part_rows).alias(parts))
+    hot = F.broadcast(shares.where(F.col(parts) > 1))
+    count = F.coalesce(parts, F.lit(1))
+    dealt = rows.join(hot, key, "left").withColumn(part, F.pmod(F.xxhash64(spread_by), count))
+    copied = partners.join(hot, key, "left").withColumn(
+        part, F.explode(F.sequence(F.lit(0), count - 1))
+    )
+    return dealt.drop(parts).join(copied.drop(parts), [key, part]).drop(part)
+
+
 def _salted(key: Column, salt: Column) -> Column:
     return F.struct(key.alias("key"), salt.alias("salt"))

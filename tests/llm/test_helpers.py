@@ -1,4 +1,4 @@
-"""Packed arrays, slices of texts, the summary join, the Bloom filter and the sample of examples."""
+"""Packed arrays, slices of texts, the skewed joins, the Bloom filter and the sample of examples."""
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +19,11 @@ from coursemill.llm.arrays import (
 )
 from coursemill.llm.bloom import decide_suspects, with_bloom_test
 from coursemill.llm.examples import SampleSize, sample_examples
-from coursemill.llm.frames import numbered_groups, with_summary
+from coursemill.llm.frames import join_evenly, numbered_groups, with_summary
 from coursemill.llm.words import split_at_spaces, text_slices
 from coursemill.session import temporary_settings
 from tests.llm.support import frame, some_texts
-from tests.support.compare import assert_rows, largest_task_share, physical_plan
+from tests.support.compare import assert_rows, largest_task_share, multiset, physical_plan
 
 LABELS = "doc_id long, label int"
 
@@ -74,6 +74,16 @@ def test_a_summary_reaches_hot_cold_and_null_keys_without_a_crowded_task(spark,
     assert_rows(sized.groupBy("size").count(), [(1_000, 1_000), (500, 500), (1, 499), (None, 1)])
 
 
+@pytest.mark.usefixtures("as_at_scale")
+def test_a_hot_key_meets_all_its_partners_without_a_crowded_task(spark):
+    rows = spark.range(3_000).selectExpr("id", "nullif(if(id % 2 = 0, 0, id), 7) AS key")
+    partners = spark.range(900).selectExpr("id AS partner", "nullif(id % 300, 7) AS key")
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        paired, plain = join_evenly(rows, partners, "key", rows.id), rows.join(partners, "key")
+        assert largest_task_share(paired) < 0.2 < 0.8 < largest_task_share(plain)
+    assert multiset(paired) == multiset(plain)
+
+
 def test_a_crowded_bloom_filter_passes_all_members_and_few_others(spark):
     rows = spark.range(20_000).select("id", F.xxhash64("id").alias("hash"))
     tested = with_bloom_test(rows, "hash", rows.where("id < 600").select("hash"), "passes", 100)
