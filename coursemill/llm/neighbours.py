@@ -89,23 +89,35 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return rows.where(usable).groupBy("id").agg(F.max("vector").alias("vector"))
 
 
-class _Shard(NamedTuple):
+class _Shard:
     """Vectors of one length in the order of their ids, and their forest."""
 
-    ids: np.ndarray
-    vectors: np.ndarray
-    forest: Forest
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, plan: _Plan) -> None:
+        self.ids, self.vectors = ids, vectors
+        self.rough_vectors = _rough(vectors)
+        self.forest = Forest(vectors, plan.trees, plan.seed)
 
     def best(self, rows: np.ndarray, query: _Query, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` best of some ascending rows, never the query's own, and their scores."""
-        rows = rows[self.ids[rows] != query.id]
+        rows = self._contenders(rows[self.ids[rows] != query.id], _rough(query.vector), k)
         # Unlike a matrix product, this rounds equal rows equally wherever they stand.
         scores = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query.vector)
-        bar = np.partition(scores, -k)[-k] if len(rows) > k else -np.inf
-        close = np.flatnonzero(scores >= bar)
-        chosen = close[np.argsort(-scores[close], kind="stable")[:k]]
+        chosen = np.argsort(-scores, kind="stable")[:k]
         return rows[chosen], scores[chosen]
 
+    def _contenders(self, rows: np.ndarray, rough_query: np.ndarray, k: int) -> np.ndarray:
+        """The rows that single precision, with all its rounding, cannot rule out of the best."""
+        if len(rows) <= k:
+            return rows
+        scores = self.rough_vectors.take(rows, axis=0) @ rough_query
+        rounding = (len(rough_query) + 2) * np.finfo(np.float32).eps * np.abs(rough_query).sum()
+        return rows[scores >= np.partition(scores, -k)[-k] - 2 * rounding]
+
+
+def _rough(values: np.ndarray) -> np.ndarray:
+    """The values in single precision, all scaled by one factor to lie between -1 and 1."""
+    return (values / np.abs(values).max()).astype(np.float32)
+
 
 class _Query(NamedTuple):
     id: int
@@ -157,7 +169,7 @@ def _search_cell(plan: _Plan, search: _Search, cell: pa.Table) -> pa.Table:
     for length in np.intersect1d(lengths[is_query], lengths[~is_query]):
         ids, vectors = _as_matrix(cell.filter((lengths == length) & ~is_query))
         query_ids, queries = _as_matrix(cell.filter((lengths == length) & is_query))
-        shard = _Shard(ids, vectors, Forest(vectors, plan.trees, plan.seed))
+        shard = _Shard(ids, vectors, plan)
         asked = map(_Query, query_ids, queries, shard.forest.descend(queries))
         answers = [search(shard, query, plan.k) for query in asked]
         rows, scores, entries = map(np.concatenate, zip(*answers))

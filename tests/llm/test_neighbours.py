@@ -55,6 +55,15 @@ def test_ties_go_to_the_smaller_id_in_a_flood_of_equal_vectors(spark):
     assert_rows(found.drop("sampled_recall"), [(1, 1, 0, 6.5), (1, 2, 2, 6.5), (1, 3, 3, 6.5)])
 
 
+def test_differences_below_single_precision_decide_the_ranks(spark):
+    random = np.random.default_rng(2)
+    vectors = 1e60 * (random.normal(size=16) + random.normal(0, 1e-8, (300, 16)))
+    rows = frame(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<double>")
+    found = nearest_neighbours(rows, rows.where("vec_id = 0"), k=5)
+    truth = 1 + np.argsort(-(vectors[1:] @ vectors[0]))[:5]
+    assert_rows(found.select("rank", "vec_id"), enumerate(truth.tolist(), start=1))
+
+
 def test_unusable_rows_take_no_part_and_few_rows_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(1, [1.0, 0.0]), (2, [-1.0, 0.0]), (2, [-1.0, 0.0]), (3, [2.0, 1.0]), (3, [1.0, 9.0])]
