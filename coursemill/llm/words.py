@@ -68,12 +68,21 @@ def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
     for batch in batches:
         for rows in text_slices(batch["text"], limit):
             yield batch[rows]
+        _release_memory()
 
 
 def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """A column that holds what ``function`` makes of each text; it gets them slice by slice."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts)])
+        result = pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts)])
+        _release_memory()
+        return result
 
     return F.arrow_udf(apply, returns)(text.cast("string"))
+
+
+def _release_memory() -> None:
+    """Hand back what Arrow and NumPy have freed, or an idle worker would keep its largest size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
