@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.functions.columns import all_present, quoted
-from coursemill.operators.skew import NO_HOT_KEYS, POSITION, HotKeys
+from coursemill.operators.skew import NO_HOT_KEYS, POSITION, HotKeys, stored_bytes
 
 
 class RepeatedKeyError(ValueError):
@@ -25,6 +25,12 @@ def require_unique(lookup: DataFrame, keys: Sequence[str], name: str) -> DataFra
     return lookup
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Tell whether all that a lookup reads is within the session's threshold for broadcasts."""
+    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
+    return stored_bytes(lookup) <= settings.autoBroadcastJoinThreshold()
+
+
 def enrich(
     rows: DataFrame,
     lookup: DataFrame,

@@ -42,13 +42,13 @@ def thinned(frames: Sequence[DataFrame]) -> DataFrame:
     rows are counted first, unless even one row per stored byte would stay within the bound.
     """
     part_rows = int(frames[0].sparkSession.conf.get(PART_ROWS_SETTING, str(DEFAULT_PART_ROWS)))
-    if sum(map(_stored_bytes, frames)) > part_rows * MAX_SAMPLE_ROWS:
+    if sum(map(stored_bytes, frames)) > part_rows * MAX_SAMPLE_ROWS:
         all_rows = stack(rows.select() for rows in frames).count()
         part_rows = max(part_rows, all_rows / MAX_SAMPLE_ROWS)
     return stack(rows.sample(1 / part_rows, seed=1) for rows in frames)
 
 
-def _stored_bytes(rows: DataFrame) -> int:
+def stored_bytes(rows: DataFrame) -> int:
     """The size of all that a frame reads. Spark takes a source of unknown size to be huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
@@ -15,7 +16,8 @@ from coursemill.functions.numbers import semesters, to_number
 from coursemill.functions.text import blank_to_null
 from coursemill.functions.times import in_utc, instant
 from coursemill.operators.conform import conform
-from coursemill.operators.lookup import enrich
+from coursemill.operators.lookup import enrich, fits_broadcast
+from coursemill.operators.partitioned import PartitionedLookup
 from coursemill.operators.skew import (
     NO_HOT_KEYS,
     POSITION,
@@ -24,6 +26,7 @@ from coursemill.operators.skew import (
     find_hot_keys,
     on_all_cores,
     positioned,
+    stored_bytes,
 )
 from coursemill.plans.catalogue import course_coordinators, latest_mappings
 from coursemill.schema import DOUBLE, INT, LONG, TEXT, TIME, declare, extend
@@ -99,6 +102,9 @@ MAPPED_VALUES = ("ds_especialidade_mkt", "fl_migrar")
 # The date of a trial run, whose rows should be the same whenever it is made.
 TRIAL_RUN_TIME = datetime(2024, 7, 1, 3)
 
+# The stored bytes of a batch and of the sheet per task; as rows they take about ten times as much.
+_PARTITION_BYTES = 8 << 20
+
 
 @dataclass(frozen=True)
 class CourseLookups:
@@ -106,6 +112,7 @@ class CourseLookups:
 
     A lookup that keeps all versions comes with the keys that have too many of them for one task.
     ``hot_changes`` are those of the changes to be enriched, in the mapping and in the course join.
+    ``one_coordinator`` declares that no course has several rows in ``coordinators``.
     """
 
     mappings: DataFrame
@@ -114,6 +121,8 @@ class CourseLookups:
     hot_mappings: HotKeys = NO_HOT_KEYS
     hot_coordinators: HotKeys = NO_HOT_KEYS
     hot_changes: Sequence[HotKeys] = ()
+    one_coordinator: bool = False
+    kept_mappings: PartitionedLookup | None = None
 
     @classmethod
     def all_versions(cls, zone: RawZone, changes: DataFrame | None = None) -> CourseLookups:
@@ -144,7 +153,8 @@ class CourseLookups:
         """Every row of the mapping sheet, and each course's current coordinator."""
         mappings, coordinators = _all_mappings(zone), course_coordinators(zone)
         hot_mappings, *hot_changes = _sample_together(mappings, changes)
-        return cls(mappings, coordinators, zone.codes, hot_mappings, hot_changes=hot_changes)
+        lookups = cls(mappings, coordinators, zone.codes, hot_mappings, one_coordinator=True)
+        return replace(lookups, hot_changes=hot_changes)
 
     @classmethod
     def current(cls, zone: RawZone) -> CourseLookups:
@@ -162,9 +172,38 @@ class CourseLookups:
         """The same lookups with the hot keys of some changes, unless they have these already."""
         return replace(self, hot_changes=self.hot_changes or find_hot_keys(*_join_sides(changes)))
 
+    @contextmanager
+    def kept_for(self, changes: DataFrame, batch_bytes: int) -> Iterator[CourseLookups]:
+        """The same lookups with the sheet partitioned once, for all batches of some changes.
+
+        ``batch_bytes`` is the stored size of the largest batch.
+        """
+        if not self._can_share_a_shuffle:
+            yield self
+            return
+        lookups = self.split_for(changes)
+        cores = changes.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, (batch_bytes + stored_bytes(self.mappings)) // _PARTITION_BYTES)
+        sheet = PartitionedLookup.of(self.mappings, MAPPING_KEY, lookups.hot_changes[0], tasks)
+        with sheet.kept():
+            yield replace(lookups, kept_mappings=sheet)
+
+    @property
+    def _can_share_a_shuffle(self) -> bool:
+        """A key with very many rows in the sheet has to be split in a join of its own."""
+        return self.one_coordinator and not self.hot_mappings.parts
+
     def join(self, changes: DataFrame) -> DataFrame:
-        """Add the mapped values and the coordinator's name to speciality changes."""
+        """Add the mapped values and the coordinator's name to speciality changes.
+
+        Where each of the two joins would shuffle the changes, they share one shuffle if they can.
+        """
         by_mapping, by_course = self.hot_changes or (NO_HOT_KEYS, NO_HOT_KEYS)
+        sheet, both = self.kept_mappings, (self.mappings, self.coordinators)
+        if not sheet and self._can_share_a_shuffle and not any(map(fits_broadcast, both)):
+            sheet = PartitionedLookup.of(self.mappings, MAPPING_KEY, by_mapping)
+        if sheet:
+            return sheet.join(changes, self.coordinators, ["curcod"], by_course)
         rows = enrich(changes, self.mappings, MAPPING_KEY, "left", by_mapping, self.hot_mappings)
         return enrich(rows, self.coordinators, ["curcod"], "left", by_course, self.hot_coordinators)
 

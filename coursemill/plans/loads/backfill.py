@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,13 @@ from coursemill.plans.loads.batch import publish_course_changes
 from coursemill.schema import LONG, TIME, declare
 from coursemill.sinks.table import KeyedTable
 from coursemill.sources.feeds import SPECIALITIES, SPECIALITY_LOOKUPS
-from coursemill.sources.landing import Batch, monthly_batches, read_batch, require_complete_batches
+from coursemill.sources.landing import (
+    Batch,
+    largest_batch_bytes,
+    monthly_batches,
+    read_batch,
+    require_complete_batches,
+)
 from coursemill.sources.raw_zone import RawLocation, RawZone
 
 LEDGER = declare(
@@ -41,6 +50,22 @@ class Backfill:
         batches = monthly_batches(self.spark, self.landing)
         return [batch for batch in batches if batch.execution_id not in recorded]
 
+    @contextmanager
+    def prepared_for(self, batches: Sequence[Batch]) -> Iterator[None]:
+        """Let the writes of some batches share one sample and one shuffle of the mapping sheet."""
+        if not batches:
+            yield
+            return
+        paths = (batch.path for batch in batches)
+        rows = self.spark.read.schema(SPECIALITIES.schema).parquet(*paths, recursiveFileLookup=True)
+        stored = self.lookups
+        try:
+            with stored.kept_for(rows, largest_batch_bytes(self.spark, batches)) as kept:
+                self.lookups = kept
+                yield
+        finally:
+            self.lookups = stored
+
     def write(self, batch: Batch) -> DataFrame:
         """Publish a batch, and return the ledger entry that describes what the target now holds."""
         rows = read_batch(self.spark, SPECIALITIES, batch.path)
@@ -68,6 +93,7 @@ def backfill_course_dimension(
     backfill = Backfill(spark, raw, landing, output)
     pending = backfill.pending()
     require_complete_batches(spark, SPECIALITIES, *(batch.path for batch in pending))
-    for batch in pending:
-        backfill.record(backfill.write(batch))
+    with backfill.prepared_for(pending):
+        for batch in pending:
+            backfill.record(backfill.write(batch))
     return backfill.ledger.read()

@@ -7,12 +7,14 @@ folder per execution.
 from __future__ import annotations
 
 import logging
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursemill.operators.lookup import fits_broadcast
 from coursemill.operators.profile import DataSet, observed, profile
 from coursemill.operators.skew import positioned
 from coursemill.plans.dimensions.course import BATCH_TARGET, CourseLookups, course_changes
@@ -25,7 +27,13 @@ from coursemill.sources.feeds import (
     SPECIALITY_SOURCE_ID,
     UNIT_MAPPINGS,
 )
-from coursemill.sources.landing import Batch, land, read_batch, require_complete_batches
+from coursemill.sources.landing import (
+    Batch,
+    land,
+    largest_batch_bytes,
+    read_batch,
+    require_complete_batches,
+)
 from coursemill.sources.raw_zone import RawLocation, RawZone
 from coursemill.sources.scan import scan
 from coursemill.workspace import materialize, scratch_path
@@ -113,7 +121,14 @@ def course_dim_batch_build(
         lambda: land(zone.rows(SPECIALITIES), scratch_path(spark, "landing")),
         lambda: BatchLoader.of(zone, output, zone.rows(SPECIALITIES)).stored(),
     )
-    run_together(spark, *(partial(loader.load, batch) for batch in batches))
+    if fits_broadcast(loader.lookups.mappings):
+        shared = nullcontext(loader.lookups)
+    else:
+        batch_bytes = largest_batch_bytes(spark, batches)
+        shared = loader.lookups.kept_for(zone.rows(SPECIALITIES), batch_bytes)
+    with shared as lookups:
+        load = replace(loader, lookups=lookups).load
+        run_together(spark, *(partial(load, batch) for batch in batches))
     return read_course_dimension(spark, output)
 
 

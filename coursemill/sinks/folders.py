@@ -13,6 +13,9 @@ from coursemill.schema import LONG
 from coursemill.sources.scan import scan
 from coursemill.workspace import SPLITTABLE
 
+# These folders are kept, and their repetitive text is about a third smaller than with Snappy.
+_CODEC = "zstd"
+
 
 class Published(NamedTuple):
     """A folder that has been published, and a scan of it with the types that were written."""
@@ -35,7 +38,7 @@ def regrouped(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
 
 def write_folders(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
     """Write a new partitioned data set; it is an error if the path exists."""
-    rows.write.options(**SPLITTABLE).partitionBy(*folders).parquet(path)
+    rows.write.options(**SPLITTABLE).partitionBy(*folders).parquet(path, compression=_CODEC)
 
 
 def publish_folders(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
@@ -63,14 +66,14 @@ def publish_folder(rows: DataFrame, path: str, **folder: int) -> Published:
         if was_kept and not scan(spark, location, rows.schema).isEmpty():
             raise EmptyReplacementError(f"The load for {location} is empty; the folder was kept")
     else:
-        rows.drop(*folder).write.parquet(location)
+        rows.drop(*folder).write.parquet(location, compression=_CODEC)
     return Published(location, scan(spark, location, rows.schema, root=path))
 
 
 def _swap_in(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
     """Stage the files, and exchange folders only once every task has succeeded."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*folders).parquet(path)
+    writer.partitionBy(*folders).parquet(path, compression=_CODEC)
 
 
 def write_new(rows: DataFrame, path: str) -> DataFrame:

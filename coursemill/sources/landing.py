@@ -47,6 +47,11 @@ def monthly_batches(spark: SparkSession, root: str) -> list[Batch]:
     return sorted(batches)
 
 
+def largest_batch_bytes(spark: SparkSession, batches: Sequence[Batch]) -> int:
+    """The stored size of the largest batch, or zero if there is none."""
+    return max((files.size(spark, batch.path) for batch in batches), default=0)
+
+
 def read_batch(
     spark: SparkSession,
     feed: Feed,

@@ -68,3 +68,17 @@ def largest_task_share(frame):
 def physical_plan(frame):
     """The plan that Spark would start with, as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def times_shuffled(frame):
+    """How many shuffles each column passes through, in the plan that Spark would start with."""
+    counts, steps = Counter(), [frame._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            step = step.executedPlan()
+        if step.nodeName() == "Exchange":
+            counts.update(set(step.schema().fieldNames()))
+        children = step.children()
+        steps.extend(children.apply(number) for number in range(children.size()))
+    return counts
